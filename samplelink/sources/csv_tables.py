@@ -43,6 +43,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, null_text: str
         mode="FAILFAST",
         multiLine=True,
         escape='"',
+        # Left unset, this is the NUL character, which would then vanish from quoted fields.
+        charToEscapeQuoteEscaping='"',
     )
     return fields.select(
         [clean_field(own.name, null_text).cast(own.dataType).alias(own.name) for own in schema]

@@ -59,14 +59,31 @@ class Database:
         )
 
 
+@dataclass(frozen=True)
+class Inbox:
+    """A folder of raw files as the table ``lab_files``, identified by path and time of change."""
+
+    path: str
+    name_glob: str = "*"
+
+    def load(self, spark: SparkSession, table: str) -> DataFrame:
+        options = {"pathGlobFilter": self.name_glob, "recursiveFileLookup": True}
+        return spark.read.load(self.path, "binaryFile", **options).selectExpr(
+            "xxhash64(path, modificationTime) AS file_id",
+            "substring_index(path, '/', -1) AS file_name",
+            "convert_timezone('UTC', modificationTime) AS received_at",
+            "content",
+        )
+
+
 # A plain path is a folder of Parquet tables. A mapping gives each table its own location.
-Location = str | PathLike | Folder | Database
+Location = str | PathLike | Folder | Database | Inbox
 Source = Location | Mapping[str, Location]
 
 
-def locate(source: Source, table: str) -> Folder | Database:
+def locate(source: Source, table: str) -> Folder | Database | Inbox:
     location = source[table] if isinstance(source, Mapping) else source
-    return location if isinstance(location, Folder | Database) else Folder(str(location))
+    return Folder(str(location)) if isinstance(location, str | PathLike) else location
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:

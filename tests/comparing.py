@@ -16,10 +16,13 @@ def bag(rows) -> Counter:
         rows = rows.toArrow()
     if isinstance(rows, pa.Table):
         rows = zip(*(column.to_pylist() for column in rows.columns))
-    return Counter(
-        tuple(float(f"{value:.10g}") if isinstance(value, float) else value for value in row)
-        for row in rows
-    )
+    return Counter(tuple(map(_comparable, row)) for row in rows)
+
+
+def _comparable(value):
+    if isinstance(value, float):
+        return float(f"{value:.10g}")
+    return tuple(value.values()) if isinstance(value, dict) else value
 
 
 def assert_same_rows(actual, expected) -> None:
