@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplelink.functions.dates import in_years
-from samplelink.operators.keys import lookup, masked_key
+from samplelink.operators.keys import lookup, masked_key, prefilter
+from samplelink.operators.stacking import stack
+from samplelink.workspace import checkpoint
 
 DECISION_COLUMNS = ("match_rule", "match_tier", "candidate_count", "capture_id", "subject_id")
 
@@ -77,8 +79,8 @@ def linkable(captures: DataFrame) -> DataFrame:
 
 def on_days_of(captures: DataFrame, samples: DataFrame) -> DataFrame:
     """Only the captures on a grid and day of ``samples``, to link a few samples cheaply."""
-    days = samples.selectExpr("grid", "sample_date AS capture_date").distinct()
-    return lookup(captures, days, ["grid", "capture_date"], "left_semi")
+    days = samples.selectExpr("grid", "sample_date AS capture_date")
+    return prefilter(captures, days, days.columns)
 
 
 def count_and_lowest(count: str, prefix: str = "") -> list[Column]:
@@ -156,42 +158,18 @@ class Linker:
 
         ``match_rule`` is ``unique``, a tie-breaker's name or ``fallback`` for a linked sample. An
         unlinked one is ``unmatched`` without candidates, ``pruned`` if the tie-breakers passed
-        none of them, and a ``violation`` if several remain. ``singled_out`` lists the captures
-        that were alone in passing some tie-breaker.
+        none of them, and a ``violation`` if several remain. Only the few contested samples go
+        through the tie-breakers. The result is checkpointed, so it is cheap to use several times.
         """
-        tested = self._run_tests(self.search(samples)).withColumn(
-            "singled_out",
-            F.expr(
-                "collect_list(IF(passed_count = 1, passed_capture_id, NULL)) "
-                f"OVER (PARTITION BY {', '.join(self.sample_key)})"
-            ),
-        )
-        best = self._first_per_sample(tested, "passed_count = 1 DESC NULLS LAST, test_number")
-        test_names = F.lit([test.name for _, test in self._tests])
-        has_fallback = F.col("layout").isin([name for name, own in self.rules.items() if own.fallback])
-        match_rule = (
-            F.when(F.expr("candidate_count = 0"), "unmatched")
-            .when(F.expr("candidate_count = 1"), "unique")
-            .when(F.expr("passed_count = 1"), F.get(test_names, "test_number"))
-            .when(has_fallback, "fallback")
-            .when(F.expr("test_number IS NOT NULL AND passed_count IS NULL"), "pruned")
-            .otherwise("violation")
-        )
-        chosen = {
-            name: F.expr(
-                f"CASE WHEN match_rule IN ('unique', 'fallback') THEN {name} "
-                f"WHEN passed_count = 1 THEN passed_{name} END"
-            )
-            for name in ("capture_id", "subject_id")
-        }
-        return (
-            best.withColumn("match_rule", match_rule)
-            .withColumns(chosen)
-            .drop("passed_capture_id", "passed_subject_id")
+        searched = checkpoint(self.search(samples))
+        plain = searched.where("candidate_count <= 1").selectExpr(
+            "*", "IF(candidate_count = 1, 'unique', 'unmatched') AS match_rule"
         )
+        contested = checkpoint(self._break_ties(searched.where("candidate_count > 1")))
+        return stack([plain, contested])
 
     def candidates(self, searched: DataFrame) -> DataFrame:
-        """Pair the result of ``search`` or ``decide`` with the candidates of each sample.
+        """Pair checkpointed rows of ``search`` or ``decide`` with each sample's candidates.
 
         ``capture_id``, ``subject_id`` and ``capture`` are the candidate's; the sample's own choice
         becomes ``chosen_id``. Filter the samples first, so that only wanted pairs are formed.
@@ -201,7 +179,8 @@ class Linker:
             .withColumnRenamed("capture_id", "chosen_id")
             .drop("subject_id")
         )
-        return lookup(samples, self.pool.drop("layout", "match_tier"), ["link_key"], "inner")
+        pool = prefilter(self.pool, samples, ["link_key"]).drop("layout", "match_tier")
+        return lookup(samples, pool, ["link_key"], "inner")
 
     def violations(self, decisions: DataFrame) -> DataFrame:
         """The captures that remain for each sample that had to have at most one."""
@@ -214,31 +193,52 @@ class Linker:
             "coalesce(passed_count, candidate_count) AS remaining_count",
         )
 
-    def _run_tests(self, searched: DataFrame) -> DataFrame:
-        """Repeat contested samples per tie-breaker, with how many candidates pass it, and which."""
+    def _break_ties(self, contested: DataFrame) -> DataFrame:
+        """Decide samples with several candidates, listing in ``singled_out`` each test's choice."""
+        tested = self._run_tests(contested).selectExpr(
+            "*",
+            "collect_list(IF(passed_count = 1, passed_capture_id, NULL)) "
+            f"OVER (PARTITION BY {', '.join(self.sample_key)}) AS singled_out",
+        )
+        best = self._first_per_sample(tested, "passed_count = 1 DESC NULLS LAST, test_number")
+        test_names = F.lit([test.name for _, test in self._tests])
+        with_fallback = [name for name, own in self.rules.items() if own.fallback]
+        match_rule = (
+            F.when(F.expr("passed_count = 1"), F.get(test_names, "test_number"))
+            .when(F.col("layout").isin(with_fallback), "fallback")
+            .when(F.expr("test_number IS NOT NULL AND passed_count IS NULL"), "pruned")
+            .otherwise("violation")
+        )
+        chosen = {
+            name: F.expr(
+                f"CASE WHEN passed_count = 1 THEN passed_{name} "
+                f"WHEN match_rule = 'fallback' THEN {name} END"
+            )
+            for name in ("capture_id", "subject_id")
+        }
+        return (
+            best.withColumn("match_rule", match_rule)
+            .withColumns(chosen)
+            .drop("passed_capture_id", "passed_subject_id")
+        )
+
+    def _run_tests(self, contested: DataFrame) -> DataFrame:
+        """Repeat each sample per tie-breaker, with how many candidates pass it, and which."""
         if not self._tests:
             untested = ("test_number", "passed_count", "passed_capture_id", "passed_subject_id")
-            return searched.withColumns(dict.fromkeys(untested, F.lit(None).cast("int")))
-        numbers = _positions_of_layout(self._tests)
+            return contested.withColumns(dict.fromkeys(untested, F.lit(None).cast("int")))
+        numbers = F.explode_outer(_positions_of_layout(self._tests))
         test_key = masked_key("test_number", [test.equal for _, test in self._tests])
         passed = (
-            self._rivals()
-            .withColumn("test_number", F.explode(numbers))
+            prefilter(self.pool, contested, ["link_key"])
+            .withColumn("test_number", numbers)
             .where(_by_position("test_number", [test.admits() for _, test in self._tests]))
             .select("link_key", "test_number", "capture.*")
             .groupBy("link_key", test_key.alias("test_key"))
             .agg(*count_and_lowest("passed_count", "passed_"))
         )
-        contested = F.when(F.expr("candidate_count > 1"), numbers)
-        asked = searched.withColumn("test_number", F.explode_outer(contested))
-        keys = ["link_key", "test_key"]
-        return lookup(asked.withColumn("test_key", test_key), passed, keys).drop("test_key")
-
-    def _rivals(self) -> DataFrame:
-        """The few pool rows that share their key. A hash collision only lets a spare row in."""
-        hashed = self.pool.withColumn("key_hash", F.xxhash64("link_key"))
-        shared = hashed.groupBy("key_hash").count().where("count > 1").drop("count")
-        return lookup(hashed, shared, ["key_hash"], "left_semi")
+        asked = contested.withColumn("test_number", numbers).withColumn("test_key", test_key)
+        return lookup(asked, passed, ["link_key", "test_key"]).drop("test_key")
 
     def _first_per_sample(self, rows: DataFrame, order: str) -> DataFrame:
         """A window is safe here: a sample has one row per tier or tie-breaker at most."""

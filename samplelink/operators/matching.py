@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplelink.operators.keys import lookup, masked_key
+from samplelink.operators.keys import lookup, masked_key, prefilter
 from samplelink.operators.linkage import Linker
 from samplelink.operators.ordering import OrderedGroups
 from samplelink.operators.stacking import stack
@@ -67,8 +67,7 @@ def _zip_classes(linker: Linker, searched: DataFrame) -> list[DataFrame]:
     tier and score, however many copies compete.
     """
     compared = [name for columns in POINTS.values() for name in columns]
-    keys = searched.select("link_key").distinct()
-    rivals = lookup(linker.pool, keys, ["link_key"], "left_semi")
+    rivals = prefilter(linker.pool, searched, ["link_key"])
     shared = ["layout", "link_key", "match_tier"]
     sides = searched.selectExpr(*shared, "true AS is_sample", "sample_id AS id", *compared).union(
         rivals.selectExpr(*shared, "false", "capture_id", *(f"capture.{name}" for name in compared))

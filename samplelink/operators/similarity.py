@@ -2,7 +2,7 @@
 
 Each operator first collapses equal samples and equal captures, and then joins on values that any
 near match must share. None compares everything within a large group, and none misses a match.
-All take the captures as ``linkage.linkable`` gives them.
+All take the captures as ``linkage.linkable`` gives them, and read the samples more than once.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplelink.functions.text import serial_label, word_set
-from samplelink.operators.keys import first_per_key, lookup
+from samplelink.operators.keys import first_per_key, lookup, prefilter
 from samplelink.operators.linkage import count_and_lowest
 from samplelink.workspace import checkpoint
 
@@ -27,13 +27,13 @@ def nearest_date(samples: DataFrame, captures: DataFrame, max_days: int) -> Data
     Best is the nearest, then the earlier, then the lowest id; ``fit_count`` counts them all.
     """
     key = ["grid", "tag_left", "tag_right", "sample_date"]
-    days = captures.dropna(subset=key).groupBy(*key).agg(*count_and_lowest("fits"))
     shifted = (
         samples.dropna(subset=key)
         .withColumn("day_offset", F.expr(f"explode(sequence(-{max_days}, {max_days}, 1))"))
         .where("day_offset != 0")
         .withColumn("sample_date", F.date_add("sample_date", "day_offset"))
     )
+    days = prefilter(captures, shifted, key).groupBy(*key).agg(*count_and_lowest("fits"))
     return (
         lookup(shifted, days, key, "inner")
         .groupBy(*SAMPLE_KEY)
@@ -62,7 +62,7 @@ def similar_tags(
     day = ["grid", "sample_date"]
     written = [*day, "tag_left", "tag_right"]
     cleaned = {ear: serial_label(ear) for ear in ("tag_left", "tag_right")}
-    samples = checkpoint(samples.withColumns(cleaned).select(*SAMPLE_KEY, *written).dropna())
+    samples = samples.withColumns(cleaned).select(*SAMPLE_KEY, *written).dropna()
     asked = samples.select(*written).distinct()
     days = asked.groupBy(*day).agg(F.expr(f"count(*) > {max_direct} AS crowded"))
 
@@ -71,7 +71,7 @@ def similar_tags(
         *written, f"explode(IF(crowded, {either_way}, array(''))) AS variant"
     )
     offered = (
-        lookup(captures, days, day, "inner")
+        lookup(prefilter(captures, samples, day), days, day, "inner")
         .withColumns(cleaned)
         .groupBy(*day, "crowded", F.expr("tag_left AS worn_left"), F.expr("tag_right AS worn_right"))
         .agg(*count_and_lowest("fits"))
@@ -137,10 +137,10 @@ def similar_comments(
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     worded = {"words": word_set("comments"), "wording": F.expr("sha2(array_join(words, ' '), 256)")}
-    samples = checkpoint(samples.select(*SAMPLE_KEY, *block, "comments").withColumns(worded))
+    samples = samples.select(*SAMPLE_KEY, *block, "comments").withColumns(worded)
     asked = samples.select(*block, "wording", "words").distinct()
     offered = checkpoint(
-        lookup(captures, samples.select(*block).distinct(), block, "left_semi")
+        prefilter(captures, samples, block)
         .withColumns(worded)
         .groupBy(*block, "wording", "words")
         .agg(*count_and_lowest("copies"))

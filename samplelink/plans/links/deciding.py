@@ -22,7 +22,7 @@ from samplelink.study import (
     Layout,
     rules_of,
 )
-from samplelink.workspace import output_folder
+from samplelink.workspace import checkpoint, output_folder
 
 
 class AmbiguousLinkError(ValueError):
@@ -54,7 +54,7 @@ def check_uniqueness(linker: Linker, decisions: DataFrame, folder: str, strict:
 def link_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """List each sample's candidates: the captures of the strictest key that finds any."""
     linker, samples = prepare_linking(spark, source, LAYOUTS)
-    return linker.candidates(linker.search(samples)).select(
+    return linker.candidates(checkpoint(linker.search(samples))).select(
         "layout", "sample_id", "capture_id", "subject_id", "match_tier", "candidate_count"
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplelink.functions.dates import in_years
-from samplelink.operators.keys import lookup, masked_key
+from samplelink.operators.keys import lookup, masked_key, prefilter
 from samplelink.operators.linkage import AS_SAMPLE, linkable
 from samplelink.operators.similarity import nearest_date, similar_comments, similar_tags
 from samplelink.plans.links.deciding import prepare_linking
@@ -28,7 +28,7 @@ def _unmatched_and_captures(
 ) -> tuple[DataFrame, DataFrame]:
     linker, samples = prepare_linking(spark, source, layouts)
     unmatched = linker.search(samples).where("candidate_count = 0")
-    return unmatched.selectExpr(*samples.columns), linker.captures
+    return checkpoint(unmatched.selectExpr(*samples.columns)), linker.captures
 
 
 def _by_ear(rows: DataFrame) -> DataFrame:
@@ -53,10 +53,9 @@ def unmatched_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
     all years that show one of its tags are searched for the one that comes closest.
     """
     unmatched, captures = _unmatched_and_captures(spark, source, LAYOUTS)
-    unmatched = checkpoint(unmatched)
     ears = _by_ear(unmatched)
     sightings = _by_ear(captures.withColumnsRenamed(AS_SAMPLE))
-    related = lookup(sightings, ears.select("tag").distinct(), ["tag"], "left_semi")
+    related = prefilter(sightings, ears, ["tag"])
     seen = _by_clue(related).groupBy("clue").agg(F.expr("bool_or(subject_id IS NULL) AS unnamed"))
     closest = (
         lookup(_by_clue(ears), seen, ["clue"], "inner")

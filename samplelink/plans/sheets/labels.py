@@ -13,8 +13,8 @@ from samplelink.study import BARE_PERIOD, COLUMN_YEARS, LAYOUT_2009_2011, LAYOUT
 
 SERIES_LABEL = r"\A[ \t]*([A-Za-z]+)([0-9]{1,9})[ \t]*\z"
 
-# Nine-digit numbers fall into about as many stretches as one stretch has numbers.
-STRETCH = 32_768
+# Numbers have nine digits at most, so a series has no more than a million such stretches.
+STRETCH = 1_000
 
 
 def split_vial_ids(

@@ -30,14 +30,12 @@ from samplelink.workspace import checkpoint, output_folder
 def linked_vials(linker: Linker, decisions: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """One vial row per linked sample, led by the sample's key, with its id still as typed."""
     linked = decisions.where("capture_id IS NOT NULL")
-    borrowers = [layout for layout in layouts if layout.borrows_comments]
-    if borrowers:
-        years = [year for layout in borrowers for year in layout.rules.years]
-        notes = linker.captures.where(in_years("capture_date", years))
-        borrows = F.col("layout").isin([layout.name for layout in borrowers])
-        linked = linked.join(
-            notes.selectExpr("capture_id", "comments AS borrowed"), "capture_id", "left"
-        ).withColumn("comments", F.when(borrows, F.col("borrowed")).otherwise(F.col("comments")))
+    for layout in layouts:
+        if layout.borrows_comments:
+            season = linker.captures.where(in_years("capture_date", layout.rules.years))
+            own = linked.where(F.col("layout") == layout.name).drop("comments")
+            noted = own.join(season.select("capture_id", "comments"), "capture_id")
+            linked = linked.where(F.col("layout") != layout.name).unionByName(noted)
     vials = linked.selectExpr("*", "year(sample_date) AS year", "1 AS vial_number")
     return vials.selectExpr(*linker.sample_key, *VIAL_COLUMNS)
 
@@ -73,7 +71,6 @@ def combined_vials(
     linker, samples = prepare_linking(spark, source, study.layouts)
     decisions = linker.decide(samples)
     if study.strict:
-        decisions = checkpoint(decisions)
         check_uniqueness(linker, decisions, output_folder(spark, None), strict=True)
     return combine(database, lab_vials(linker, decisions, study))
 
@@ -87,7 +84,7 @@ def _validated_vials(
     spark: SparkSession, source: Source, layout: Layout, output_dir: str | None, strict: bool
 ) -> DataFrame:
     linker, samples = prepare_linking(spark, source, [layout])
-    decisions = checkpoint(linker.decide(samples))
+    decisions = linker.decide(samples)
     check_uniqueness(linker, decisions, output_folder(spark, output_dir), strict)
     return linked_vials(linker, decisions, [layout]).drop("layout")
 
@@ -157,7 +154,7 @@ def vials_external(
     """
     folder = output_folder(spark, output_dir)
     linker, samples = prepare_linking(spark, source, study.layouts)
-    decisions = checkpoint(linker.decide(samples))
+    decisions = linker.decide(samples)
     check_uniqueness(linker, decisions, folder, study.strict)
     outputs.UNMATCHED.write(unmatched(decisions), folder)
     outputs.AMBIGUOUS.write(ambiguous(linker, decisions), folder)

@@ -15,6 +15,7 @@ COMMENTS = [
     *["PV H1234, H1235 H1235 x12345y", "pt 930", "calm (9:30)", "(10:30:15)", "(250g) PV J100"],
     *["(:::) (9:30)", "(9:30\n) (8:15 or so)", "(9:30", "x" * 5000 + " PV Z999 (7:05)"],
 ]
+RECAPTURE_NOTES = [{"comments": "Released"}, {"comments": "hndld"}, {"comments": None}]
 TAGS = [None, "A1", "A1", "A2", "A2", "B1", "B12", "a1", " A2 ", "A1\t", "AB21", "", "-", "RIP"]
 VIAL_IDS = [
     *[None, "", " ", "NA", "?", "No vial", "unknown", "V1, none", "V1,", "V2,\tV3 ,V2\r\n", " V4 "],
@@ -74,7 +75,7 @@ class _Maker(random.Random):
         for capture_id in self.sample(CAPTURE_IDS, len(CAPTURE_IDS)):
             row = self.capture(capture_id)
             if rows and self.random() < 0.25:
-                recaught = self.choice([{}, {"comments": "Released"}, {"wgt": row["wgt"]}])
+                recaught = self.choice([*RECAPTURE_NOTES, {}, {"wgt": row["wgt"]}])
                 row = rows[-1] | recaught | {"capture_id": capture_id}
             rows.append(row)
         return rows
