@@ -1,7 +1,7 @@
 """Collection times as integers ``HHMM``, so that 930 is 09:30.
 
-Apart from ``formatted_time``, the readers do not validate: ``29:99`` gives 2999. What the observer
-wrote stays visible, and ``is_time_of_day`` tells the two kinds apart.
+Most readers do not validate: ``29:99`` gives 2999. What the observer wrote stays visible, and
+``is_time_of_day`` tells real times from the rest.
 """
 
 from pyspark.sql import Column
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from samplelink.functions.numbers import truncated_number
 from samplelink.functions.text import first_group, trim_blanks
 
-TWELVE_HOUR = r"(?i)\A((?:0?[1-9]|1[0-2]):[0-5][0-9]) *[ap]m"
-AFTERNOON = r"(?i)\A[0-9:]+ *pm"
-TWENTY_FOUR_HOUR = r"\A((?:[01]?[0-9]|2[0-3]):[0-5][0-9]):[0-5][0-9]"
+TWELVE_HOUR = r"(?i)\A[ \t]*((?:0?[1-9]|1[0-2]):[0-5][0-9]) *[ap]m"
+AFTERNOON = r"(?i)\A[ \t]*[0-9:]+ *pm"
+TWENTY_FOUR_HOUR = r"\A[ \t]*((?:[01]?[0-9]|2[0-3]):[0-5][0-9]):[0-5][0-9]"
 IN_PARENTHESES = r"\(([0-9:]{3,5}).*\)"
 
 
@@ -37,14 +37,15 @@ def colon_time(text: Column | str) -> Column:
     return truncated_number(F.regexp_replace(trim_blanks(text), r"\A([^:]*):", "$1"))
 
 
+def twelve_hour_time(text: Column | str) -> Column:
+    """A text that starts with a valid time like ``1:05 PM``."""
+    half_day = F.when(F.regexp_like(text, F.lit(AFTERNOON)), 1200).otherwise(0)
+    return _digits(F.regexp_extract(text, TWELVE_HOUR, 1)) % 1200 + half_day
+
+
 def formatted_time(text: Column | str) -> Column:
     """A text that starts with a valid time like ``1:05 PM`` or ``13:05:00``."""
-    text = trim_blanks(text)
-    half_day = F.when(text.rlike(AFTERNOON), 1200).otherwise(0)
-    return F.coalesce(
-        _digits(F.regexp_extract(text, TWELVE_HOUR, 1)) % 1200 + half_day,
-        _digits(F.regexp_extract(text, TWENTY_FOUR_HOUR, 1)),
-    )
+    return F.coalesce(twelve_hour_time(text), _digits(F.regexp_extract(text, TWENTY_FOUR_HOUR, 1)))
 
 
 def time_in_parentheses(comments: Column | str) -> Column:

@@ -9,6 +9,11 @@ BLANKS = " \t"
 WHITE_SPACE = " \t\r\n"
 
 
+def sql_text(value: str) -> str:
+    """A setting as a string literal, for use inside an SQL expression."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def trim_blanks(text: Column | str, blanks: str = BLANKS) -> Column:
     """Trim spaces and tabs; Spark's plain ``trim`` leaves tabs."""
     return F.btrim(text, F.lit(blanks))

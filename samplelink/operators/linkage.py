@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplelink.functions.dates import in_years
+from samplelink.functions.text import sql_text
 from samplelink.operators.keys import lookup, masked_key, prefilter
 from samplelink.operators.stacking import stack
 from samplelink.workspace import checkpoint
@@ -251,8 +252,8 @@ def _positions_of_layout(steps: Sequence[tuple[str, object]]) -> Column:
     """The positions in ``steps``, a list of (layout, step), that belong to the row's layout."""
     positions = {}
     for position, (layout, _) in enumerate(steps):
-        positions.setdefault(layout, []).append(str(position))
-    cases = [f"WHEN '{layout}' THEN array({', '.join(own)})" for layout, own in positions.items()]
+        positions.setdefault(sql_text(layout), []).append(str(position))
+    cases = [f"WHEN {layout} THEN array({', '.join(own)})" for layout, own in positions.items()]
     return F.expr(f"CASE layout {' '.join(cases)} END")
 
 

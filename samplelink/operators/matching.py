@@ -91,8 +91,8 @@ def _zip_classes(linker: Linker, searched: DataFrame) -> list[DataFrame]:
         ranked = members.selectExpr(
             "class", f"{level} > min({level}) OVER (PARTITION BY {', '.join(member)}) AS waits"
         )
-        waiting = ranked.where("waits").select("class").distinct()
-        pairs = checkpoint(_pair_in_order(lookup(members, waiting, ["class"], "left_anti")))
+        due = ranked.groupBy("class").agg(F.expr("bool_or(waits) AS waits")).where("NOT waits")
+        pairs = checkpoint(_pair_in_order(checkpoint(lookup(members, due, ["class"], "left_semi"))))
         matches.append(pairs)
         taken = pairs.selectExpr("layout", "stack(2, true, sample_id, false, capture_id)")
         members = lookup(members, taken.toDF(*member), member, "left_anti")
@@ -105,7 +105,7 @@ def _with_both_sides(members: DataFrame) -> DataFrame:
 
 
 def _pair_in_order(members: DataFrame) -> DataFrame:
-    queued = OrderedGroups.of(members, ["class", "is_sample"], ["id"], max_group_rows=0)
+    queued = OrderedGroups.of(members, ["class", "is_sample"], ["id"])
     return (
         queued.with_number("place")
         .rows.groupBy("class", "place", "layout", "match_tier", "agreement")

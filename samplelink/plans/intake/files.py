@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from samplelink.functions.numbers import whole_number
 from samplelink.operators.keys import lookup
-from samplelink.schemas import TEXT, VIAL_COLUMNS, VIALS
+from samplelink.schemas import TEXT, VIAL_COLUMNS, VIALS, WORKBOOK_SAMPLES
 from samplelink.sources.lab_files import (
     PREFERRED_SHEET,
+    SAMPLE_HEADERS,
+    Headers,
     decode_csv_files,
     decode_files,
     decode_workbooks,
@@ -61,6 +63,7 @@ def ingest_workbooks(
     output_dir: str | None = None,
     *,
     sheet_name: str = PREFERRED_SHEET,
+    headers: Headers = SAMPLE_HEADERS,
 ) -> DataFrame:
     """Store the workbooks of all layouts as one typed table of samples, each with its origin.
 
@@ -68,12 +71,17 @@ def ingest_workbooks(
     """
     folder = output_folder(spark, output_dir)
     records = decode_workbooks(read_table(spark, source, "lab_files"), sheet_name)
-    samples = sheet_rows(quarantined(records, folder)).drop("file_name", "received_at")
+    samples = sheet_rows(quarantined(records, folder), headers).to(WORKBOOK_SAMPLES)
     return store(samples, f"{folder}/workbook_samples")
 
 
 def ingest_file_set(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, name_part: str = "2010"
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    name_part: str = "2010",
+    headers: Headers = SAMPLE_HEADERS,
 ) -> DataFrame:
     """Stack the samples of all workbooks and CSV files whose name contains ``name_part``.
 
@@ -82,7 +90,7 @@ def ingest_file_set(
     """
     files = read_table(spark, source, "lab_files").where(F.col("file_name").contains(name_part))
     records = quarantined(decode_files(files), output_folder(spark, output_dir))
-    return sheet_rows(records).drop("received_at", "sheet_year")
+    return sheet_rows(records, headers).drop("received_at", "sheet_year")
 
 
 def ingest_vial_csv(
@@ -123,8 +131,8 @@ def ingest_vial_csv(
 def lab_file_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Check every delivery before loading: whether it can be read, its headers and its size.
 
-    ``first_copy_id`` names the first delivery with the same bytes, found by SHA-256 so that no
-    content is shuffled. ``is_latest`` marks the last delivery of each file name.
+    ``first_copy_id`` names the first delivery with the same bytes, going by their SHA-256.
+    ``is_latest`` marks the last delivery of each file name.
     """
     files = read_table(spark, source, "lab_files")
     decoded = decode_files(files).groupBy("file_id").agg(

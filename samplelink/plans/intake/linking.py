@@ -13,7 +13,13 @@ from samplelink.plans.sheets.standardizing import standardize
 from samplelink.plans.vials.linking import ambiguous, linked_vials, unmatched, vials_external
 from samplelink.schemas import FULL_SHEET, SAMPLE_COLUMNS, SOURCE_TABLES
 from samplelink.sources.csv_tables import write_csv
-from samplelink.sources.lab_files import decode_files, sheet_rows
+from samplelink.sources.lab_files import (
+    PREFERRED_SHEET,
+    SAMPLE_HEADERS,
+    Headers,
+    decode_files,
+    sheet_rows,
+)
 from samplelink.sources.tables import Source, locate, read_table
 from samplelink.study import LAYOUT_2010, LAYOUTS, STUDY, Layout, Study, rules_of
 from samplelink.workspace import checkpoint, output_folder, store
@@ -55,6 +61,8 @@ def load_lab_sheets(
     output_dir: str | None = None,
     *,
     layouts: Sequence[Layout] = LAYOUTS,
+    sheet_name: str = PREFERRED_SHEET,
+    headers: Headers = SAMPLE_HEADERS,
 ) -> DataFrame:
     """Build the sheet tables that stage 2 reads from the raw files, and return all their rows.
 
@@ -66,10 +74,10 @@ def load_lab_sheets(
     name = F.col("file_name")
     layout = F.coalesce(*(F.when(name.startswith(own.file_prefix), own.name) for own in layouts))
     files = read_table(spark, source, "lab_files").where(layout.isNotNull())
-    records = quarantined(decode_files(files), folder)
+    records = quarantined(decode_files(files, sheet_name), folder)
     readable = records.where("source_row = 1").select("file_name", "file_id", "received_at")
     current = first_per_key(readable, ["file_name"], DELIVERY_ORDER)
-    rows = sheet_rows(records.join(current, "file_id", "left_semi"))
+    rows = sheet_rows(records.join(current, "file_id", "left_semi"), headers)
     rows = rows.withColumns({"layout": layout, "source_file": name})
     in_order = OrderedGroups.of(rows, ["layout"], ["source_file", "source_row"], max_group_rows=0)
     sheets = checkpoint(in_order.with_number("sample_id").rows.select("layout", *FULL_SHEET.names))

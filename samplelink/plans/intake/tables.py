@@ -24,8 +24,8 @@ def capture_snapshot(
 ) -> DataFrame:
     """Store the linkable captures from ``first_year`` on by year, to spare the database.
 
-    With ``only_year``, just that year is loaded again, even if nothing is left of it, and the
-    others stay as they are. Returns the whole stored table.
+    A load replaces the years that it brings and leaves the others. With ``only_year``, just that
+    year is read and replaced, even if nothing is left of it. Returns the whole stored table.
     """
     path = f"{output_folder(spark, output_dir)}/capture_snapshot"
     captures = (
@@ -34,8 +34,9 @@ def capture_snapshot(
         .selectExpr(*CAPTURE_COLUMNS)
     )
     if only_year is None:
-        by_year = captures.withColumn("capture_year", F.year("capture_date"))
-        by_year.write.parquet(path, mode="overwrite", partitionBy="capture_year")
+        writer = captures.withColumn("capture_year", F.year("capture_date")).write
+        writer.partitionBy("capture_year").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path, mode="overwrite")
     else:
         season = captures.where(in_years("capture_date", [only_year]))
         season.write.parquet(f"{path}/capture_year={only_year}", mode="overwrite")

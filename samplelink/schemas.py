@@ -95,6 +95,22 @@ SOURCE_TABLES = {
 }
 
 CAPTURES_BY_YEAR = _table(**_CAPTURE, capture_year=INT)
+WORKBOOK_SAMPLES = _table(
+    file_id=ID,
+    source_row=INT,
+    grid=TEXT,
+    sample_date=DATE,
+    obs=TEXT,
+    tag_left=TEXT,
+    tag_right=TEXT,
+    vial_id=TEXT,
+    raw_time=TEXT,
+    comments=TEXT,
+    locx=TEXT,
+    locy=TEXT,
+    weight=GRAMS,
+    sheet_year=INT,
+)
 VIALS = _table(**_VIAL)
 FLAGGED_VIALS = _table(**_VIAL, problem_duplicate=FLAG)
 SAMPLES = _table(**_SAMPLE)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from samplelink.functions.dates import sheet_date
 from samplelink.functions.numbers import decimal_number, whole_number
-from samplelink.functions.text import clean_field
+from samplelink.functions.text import clean_field, sql_text
 from samplelink.sources import xlsx
 
 cloudpickle.register_pickle_by_value(xlsx)
@@ -29,6 +29,8 @@ RECORDS = (
 IS_WORKBOOK = "endswith(file_name, '.xlsx')"
 IS_CSV = "endswith(file_name, '.csv')"
 
+Headers = Mapping[str, Sequence[str]]
+
 PREFERRED_SHEET = "Updated Data"
 
 # The headers under which the lab's layouts keep each sample column.
@@ -65,7 +67,7 @@ def decode_workbooks(files: DataFrame, preferred_sheet: str = PREFERRED_SHEET) -
     decode = partial(
         xlsx.decode_batches, preferred_sheet=preferred_sheet, schema=to_arrow_schema(schema)
     )
-    return files.where(IS_WORKBOOK).select(*DELIVERY, "content").mapInArrow(decode, schema)
+    return _spread(files.where(IS_WORKBOOK)).mapInArrow(decode, schema)
 
 
 def decode_csv_files(files: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def decode_csv_files(files: DataFrame) -> DataFrame:
     lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
     headers = _csv_fields(F.expr("coalesce(get(lines, 0), '')"))
     return (
-        files.where(IS_CSV)
+        _spread(files.where(IS_CSV))
         .select(*DELIVERY, F.length("content").alias("bytes"), lines.alias("lines"))
         .withColumns(
             {
@@ -98,6 +100,15 @@ def decode_csv_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """Deal the files out to all cores.
+
+    One Parquet row group can hold thousands of them, and decoding costs far more than moving them.
+    """
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
+    return files.select(*DELIVERY, "content").repartition(tasks, "file_id")
+
+
 def _csv_fields(line: Column) -> Column:
     def unquote(field: Column) -> Column:
         parts = rf'(?s)\A"({_QUOTED})"?(.*)'
@@ -109,7 +120,7 @@ def _csv_fields(line: Column) -> Column:
     return F.transform(written, unquote)
 
 
-def with_named_columns(records: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
+def with_named_columns(records: DataFrame, headers: Headers) -> DataFrame:
     """Add a text column for each entry of ``headers``, from the leftmost field with such a header.
 
     Each record carries its own file's headers, so files of any column order stack without a join.
@@ -119,21 +130,24 @@ def with_named_columns(records: DataFrame, headers: Mapping[str, Sequence[str]])
     values = F.when(F.expr(IS_WORKBOOK), F.col("fields")).when(F.isnull("problem"), cleaned)
     columns = {}
     for name, spellings in headers.items():
-        places = ", ".join(f"array_position(headers, '{spelling}')" for spelling in spellings)
+        places = ", ".join(f"array_position(headers, {sql_text(own)})" for own in spellings)
         leftmost = f"CAST(array_min(array_remove(array({places}), 0L)) AS int)"
         columns[name] = F.expr(f"try_element_at(_values, {leftmost})")
     return records.withColumn("_values", values).withColumns(columns).drop("_values")
 
 
-def sheet_rows(records: DataFrame) -> DataFrame:
-    """The sound records below the headers, with the typed columns of a lab sheet."""
+def sheet_rows(records: DataFrame, headers: Headers = SAMPLE_HEADERS) -> DataFrame:
+    """The sound records below the headers, with the typed columns of a lab sheet.
+
+    ``headers`` replaces the usual spellings of the columns that it names.
+    """
     typed = {
         "sample_date": sheet_date("sample_date"),
         "weight": decimal_number("weight"),
         "sheet_year": whole_number("sheet_year"),
     }
     sound = records.where("source_row > 1 AND problem IS NULL")
-    named = with_named_columns(sound, SAMPLE_HEADERS)
+    named = with_named_columns(sound, SAMPLE_HEADERS | dict(headers))
     return named.withColumns(typed).selectExpr(*DELIVERY, "source_row", *SAMPLE_HEADERS)
 
 

@@ -1,6 +1,7 @@
 """Reading a source table as a stream, and running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,6 +10,15 @@ from samplelink.schemas import SOURCE_TABLES
 from samplelink.sources.keyed_table import KeyedTable
 from samplelink.sources.tables import Folder, Source, locate, read_table
 
+# No key is ever forgotten, so the state would outgrow the executors' memory, where Spark keeps it
+# by default.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_table(
     spark: SparkSession, source: Source, table: str, files_per_batch: int | None
@@ -52,5 +62,19 @@ def upsert_into(totals: DataFrame, table: KeyedTable) -> DataFrame:
 
     Each batch brings the whole new totals of the keys it touched, so replaying it does no harm.
     """
-    for_each_batch(totals, table.path, lambda batch, _: table.merge(batch))
+    with _state_on_disk(totals.sparkSession):
+        for_each_batch(totals, table.path, lambda batch, _: table.merge(batch))
     return table.read()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply those ``STATE_SETTINGS`` that the session leaves open, and take them back after."""
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

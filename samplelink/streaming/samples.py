@@ -1,17 +1,18 @@
 """Linking samples as the lab types them in."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from samplelink.functions.dates import in_years
+from samplelink.operators.keys import lookup, prefilter
 from samplelink.operators.linkage import DECISION_COLUMNS, Linker, linkable, on_days_of
+from samplelink.operators.stacking import stack
 from samplelink.plans.sheets.standardizing import standardize
 from samplelink.plans.vials import outputs
 from samplelink.plans.vials.linking import ambiguous, unmatched
 from samplelink.schemas import SAMPLE_COLUMNS
 from samplelink.sources.csv_tables import write_csv
 from samplelink.sources.tables import Source, read_table
-from samplelink.streaming.runner import append_to, for_each_batch, stream_table
+from samplelink.streaming.runner import for_each_batch, stream_table
 from samplelink.study import LAYOUT_2009_2011, LAYOUT_2010, Layout, rules_of
 from samplelink.workspace import checkpoint, output_folder, store
 
@@ -66,20 +67,34 @@ def stream_sample_capture_pairs(
 ) -> DataFrame:
     """Pair samples and captures on the strictest key while both are still being typed in.
 
-    Whichever side comes first waits in the join's state, across restarts, for as long as it takes.
+    Whichever side comes first has to wait without limit, so every row is kept. It waits in a
+    Parquet table rather than in the state of a streaming join, which would tie all rows of a key
+    to one task for good. Each batch adds the pairs in which at least one side is new.
     """
-    key = F.struct(*layout.rules.block, *layout.rules.tiers[0]).alias("link_key")
-    samples = _stream_samples(spark, source, layout, files_per_batch)
-    captures = (
-        linkable(stream_table(spark, source, "captures", files_per_batch))
-        .where(in_years("sample_date", layout.rules.years))
-        .where(layout.rules.capture_filter)
-    )
-    pairs = (
-        samples.select(key, "sample_id", "vial_id")
-        .join(captures.select(key, "capture_id", "subject_id"), "link_key")
-        .selectExpr(
-            "sample_id", "capture_id", "subject_id", "link_key.sample_date AS capture_date", "vial_id"
+    folder = output_folder(spark, output_dir)
+    path, waiting = f"{folder}/sample_capture_pairs", f"{folder}/waiting_rows"
+    key = [*layout.rules.block, *layout.rules.tiers[0]]
+    captures = linkable(stream_table(spark, source, "captures", files_per_batch))
+    sides = [
+        _stream_samples(spark, source, layout, files_per_batch).select(*key, "sample_id", "vial_id"),
+        captures.where(layout.rules.capture_filter).select(*key, "capture_id", "subject_id"),
+    ]
+
+    def pair(samples: DataFrame, captures: DataFrame) -> DataFrame:
+        samples = samples.where("sample_id IS NOT NULL").select(*key, "sample_id", "vial_id")
+        captures = captures.where("sample_id IS NULL").select(*key, "capture_id", "subject_id")
+        return lookup(samples, captures, key, "inner").selectExpr(
+            "sample_id", "capture_id", "subject_id", "sample_date AS capture_date", "vial_id"
         )
-    )
-    return append_to(pairs, f"{output_folder(spark, output_dir)}/sample_capture_pairs")
+
+    def add_pairs(arrived: DataFrame, batch: int) -> None:
+        new = store(arrived, f"{waiting}/batch={batch}")
+        pairs = [pair(new, new)]
+        if batch > 0:
+            earlier = spark.read.parquet(waiting).where(f"batch < {batch}")
+            earlier = checkpoint(prefilter(earlier, new, key))
+            pairs += [pair(new, earlier), pair(earlier, new)]
+        store(stack(pairs), f"{path}/batch={batch}")
+
+    for_each_batch(stack(sides).where(in_years("sample_date", layout.rules.years)), path, add_pairs)
+    return spark.read.parquet(path).drop("batch")

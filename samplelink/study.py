@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from samplelink.functions.clock import colon_time, formatted_time, numeric_time
+from samplelink.functions import clock
 from samplelink.functions.dates import in_years
 from samplelink.functions.grammar import BareGrammar, Grammar, MarkedGrammar
 from samplelink.operators.cleaning import PLACEHOLDER
@@ -16,7 +16,12 @@ from samplelink.operators.linkage import LinkRules, TieBreaker
 FIELD_DAY = ("grid", "sample_date")
 OBSERVER_DAY = ("grid", "sample_date", "obs")
 TAG_TIERS = (("tag_left", "tag_right"), ("tag_left",), ("tag_right",))
-TIME_STYLES = {"numeric": numeric_time, "colon": colon_time, "formatted": formatted_time}
+TIME_STYLES = {
+    "numeric": clock.numeric_time,
+    "colon": clock.colon_time,
+    "twelve_hour": clock.twelve_hour_time,
+    "formatted": clock.formatted_time,
+}
 
 # The two word lists are what observers wrote for a recapture that gave no sample.
 SAME_LOCATION = TieBreaker("location", equal=("locx", "locy"))
