@@ -51,19 +51,25 @@ def build_parser() -> argparse.ArgumentParser:
     for name in jobs.__all__:
         job = getattr(jobs, name)
         text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, parents=[shared], help=text.split("\n")[0], description=text)
+        command = commands.add_parser(
+            name, parents=[shared], help=text.split("\n")[0], description=text
+        )
         for option in _options(job).values():
             flag = "--" + option.name.replace("_", "-")
             command.add_argument(flag, default=option.default, **OPTION_TYPES[option.annotation])
         if _takes_study(job):
-            command.add_argument("--strict", action="store_true", help="stop on a link that is not unique")
+            command.add_argument(
+                "--strict", action="store_true", help="stop on a link that is not unique"
+            )
     return parser
 
 
 def _source(args: argparse.Namespace) -> Source:
     source = dict.fromkeys(SOURCE_TABLES, Folder(args.source, args.format))
     if args.database:
-        login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
+        login = {
+            key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ
+        }
         source |= dict.fromkeys(DATABASE_TABLES, Database(args.database, options=login))
     if args.inbox:
         source["lab_files"] = Inbox(args.inbox)

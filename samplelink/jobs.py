@@ -55,6 +55,7 @@ from samplelink.plans.links.repairs import (
     relink_nearest_date,
     relink_similar_comments,
     relink_similar_tags,
+    repair_worklist,
     unmatched_diagnosis,
 )
 from samplelink.plans.links.verdicts import apply_link_reviews, link_outcome_summary
@@ -100,6 +101,7 @@ from samplelink.plans.vials.linking import (
     vials_combined,
     vials_external,
 )
+from samplelink.plans.vials.tracing import vial_conflict_origins
 from samplelink.streaming.captures import stream_daily_effort, stream_vial_extraction
 from samplelink.streaming.deliveries import stream_lab_file_intake, stream_vial_conflicts
 from samplelink.streaming.samples import stream_link_samples, stream_sample_capture_pairs
@@ -145,6 +147,7 @@ __all__ = [
     "relink_nearest_date",
     "relink_similar_comments",
     "relink_similar_tags",
+    "repair_worklist",
     "report_ambiguous",
     "report_unmatched",
     "sample_accounting",
@@ -167,6 +170,7 @@ __all__ = [
     "tag_lineage",
     "unmatched_diagnosis",
     "vial_conflict_clusters",
+    "vial_conflict_origins",
     "vial_conflict_summary",
     "vial_csv_round_trip",
     "vial_records_upsert",

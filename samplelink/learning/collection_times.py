@@ -26,7 +26,9 @@ def fit_effects(examples: DataFrame) -> DataFrame:
     grows, so the model is a table and is applied by joins.
     """
     cells = checkpoint(
-        examples.groupBy(*FACTORS).agg(F.expr("count(*) AS n"), F.expr("avg(observed_minute) AS rest"))
+        examples.groupBy(*FACTORS).agg(
+            F.expr("count(*) AS n"), F.expr("avg(observed_minute) AS rest")
+        )
     )
     overall = cells.selectExpr(
         "'overall' AS factor",

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from samplelink.functions.clock import handwritten_time, is_time_of_day
 from samplelink.learning.holdout import is_holdout, write_report
+from samplelink.operators.extraction import CommentPeriod, seasonal_reading
 from samplelink.sources.tables import Source, read_table
-from samplelink.study import STUDY, CommentPeriod
+from samplelink.study import STUDY
 from samplelink.workspace import checkpoint, output_folder
 
 KINDS = ("other", "label", "time")
@@ -30,34 +31,23 @@ CLUE_SLOTS = 2**14
 
 
 def find_spans(captures: DataFrame, periods: Sequence[CommentPeriod]) -> DataFrame:
-    """One row per span, with its ``clues`` and the ``grammar_kind`` that its season's grammar gives.
+    """One row per span, with its ``clues`` and the ``grammar_kind`` that extraction gives it.
 
     ``is_example`` marks the spans of comments in which the grammar found both a label and a time.
     """
     comments = F.col("comments")
-    readings = [
-        F.when(
-            F.year("capture_date").isin(*period.years) & period.grammar.has_note(comments),
-            F.struct(
-                F.regexp_replace(period.grammar.first_id(comments), r"\s", "").alias("first"),
-                F.regexp_replace(period.grammar.second_id(comments), r"\s", "").alias("second"),
-                F.regexp_replace(period.grammar.time_text(comments), r"\s", "").alias("time"),
-            ),
-        )
-        for period in periods
-    ]
     text = F.lower(comments)
     cut = captures.where(comments.rlike("[0-9]")).select(
         "capture_id",
         is_holdout("capture_id"),
-        F.coalesce(*readings).alias("read"),
+        seasonal_reading(periods).alias("read"),
         F.regexp_extract_all(text, F.lit(SPAN), 0).alias("spans"),
         F.split(text, SPAN).alias("gaps"),
     )
     spans = cut.selectExpr("*", "posexplode(spans) AS (position, span)").selectExpr(
         "capture_id",
         "is_holdout",
-        "read",
+        "IF(read.has_note, read, NULL) AS read",
         "position + 1 AS span_number",
         "span",
         "replace(span, ' ', '') AS compact",
@@ -69,7 +59,7 @@ def find_spans(captures: DataFrame, periods: Sequence[CommentPeriod]) -> DataFra
         "shape": F.expr("regexp_replace(regexp_replace(compact, '^[a-z]', 'a'), '[0-9]', '9')"),
         "start": F.expr("compact RLIKE '^[a-z]'"),
         "clock": F.expr("compact RLIKE '^[0-9].{2}'") & is_time_of_day(F.col("as_time")),
-        "word_before": F.regexp_extract(F.reverse("before"), "[a-z]+", 0),
+        "word_before": F.regexp_extract("before", r"(?<![a-z])([a-z]++)[^a-z]*+\z", 1),
         "word_after": F.regexp_extract("after", r"\A ?([a-z]+|.?)", 1),
     }
     grammar_kind = """
@@ -85,12 +75,13 @@ def find_spans(captures: DataFrame, periods: Sequence[CommentPeriod]) -> DataFra
         "is_holdout",
         F.expr("read.first IS NOT NULL AND read.time IS NOT NULL AS is_example"),
         F.expr(grammar_kind).alias("grammar_kind"),
-        F.array([F.concat_ws("=", F.lit(name), clue) for name, clue in clues.items()]).alias("clues"),
+        F.array([F.concat_ws("=", F.lit(name), clues[name]) for name in clues]).alias("clues"),
     )
 
 
 def _with_features(spans: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=CLUE_SLOTS, inputCol="clues", outputCol="features").transform(spans)
+    hashing = HashingTF(numFeatures=CLUE_SLOTS, inputCol="clues", outputCol="features")
+    return hashing.transform(spans)
 
 
 def fit_model(examples: DataFrame) -> NaiveBayesModel:

@@ -5,7 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samplelink.functions.text import sql_text
 from samplelink.learning.holdout import is_holdout, write_report
+from samplelink.operators.keys import lookup
 from samplelink.operators.linkage import linkable
 from samplelink.plans.links.verdicts import PAIR, read_verdicts
 from samplelink.plans.sheets.standardizing import samples_standardized
@@ -32,7 +34,7 @@ FEATURES = (
     "abs(weight - capture.weight) > 5",
     "comments = capture.comments",
     "comments != capture.comments",
-    f"capture.comments RLIKE '{NOT_EXCLUDED.comments_without}'",
+    f"capture.comments RLIKE {sql_text(NOT_EXCLUDED.comments_without)}",
 )
 
 
@@ -92,9 +94,10 @@ def holdout_quality(scored: DataFrame) -> dict:
 
     There is at most one score per combination of facts, so the tally of scores is small.
     """
-    tally = scored.where("is_holdout AND verdict IS NOT NULL").groupBy("score")
+    judged = scored.where("is_holdout AND verdict IS NOT NULL")
+    tally = judged.groupBy("score").agg(F.count_if("verdict"), F.count_if(~judged.verdict))
     matches = others = ranked_right = 0
-    for _, true, false in sorted(tally.agg(F.count_if("verdict"), F.expr("count_if(NOT verdict)")).collect()):
+    for _, true, false in sorted(tally.collect()):
         ranked_right += true * (others + false / 2)
         matches, others = matches + true, others + false
     area = ranked_right / (matches * others) if matches and others else None
@@ -108,7 +111,7 @@ def learned_link_scores(
     *,
     model_path: str | None = None,
 ) -> DataFrame:
-    """Score every nearby capture of each detailed sample, as a better last resort than the lowest id.
+    """Score each detailed sample's nearby captures, as a better last resort than the lowest id.
 
     The model learns from the verdicts outside the holdout and is stored as ``link_model``, next to
     a report on the holdout. With ``model_path``, an earlier model scores the samples instead.
@@ -129,6 +132,6 @@ def learned_link_scores(
     best = scored.groupBy("layout", "sample_id").agg(
         F.expr("min_by(capture_id, struct(-score, capture_id)) AS best_id")
     )
-    return scored.join(best, ["layout", "sample_id"]).selectExpr(
+    return lookup(scored, best, ["layout", "sample_id"]).selectExpr(
         *scored.columns, "capture_id = best_id AS is_best"
     )

@@ -5,6 +5,7 @@ expectation-maximization. The fit depends on the pairs only through how many sho
 agreement, so Spark counts the patterns once and the iterations run on those 64 numbers.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samplelink.operators.keys import lookup, masked_key
+from samplelink.operators.keys import lookup, masked_key, prefilter
 from samplelink.operators.linkage import linkable
 from samplelink.plans.sheets.standardizing import samples_standardized
 from samplelink.sources.tables import Source, read_table
@@ -22,63 +23,72 @@ from samplelink.workspace import checkpoint
 FIELDS = ("tag_left", "tag_right", "locx", "locy", "weight", "comments")
 LOWEST, HIGHEST = 0.0001, 0.9999
 
+# Up to this many comparisons per capture are cheaper than shuffling it once for every pattern.
+MAX_DIRECT_COMPARISONS = 200
+
 
 def count_patterns(
     samples: DataFrame,
     captures: DataFrame,
     block: Sequence[str],
     fields: Sequence[str],
-    max_direct: int | None = None,
+    max_direct: int = MAX_DIRECT_COMPARISONS,
 ) -> list[int]:
     """How many pairs within a ``block`` show each pattern, in which bit i is for ``fields[i]``.
 
-    Blocks of up to ``max_direct`` samples are compared pair by pair. In larger ones, the pairs that
-    agree on at least a given subset of fields are counted from group sizes, and the exact patterns
-    follow by inclusion and exclusion. By default both ways cost a row one step per pattern at most.
+    Only blocks of up to ``max_direct`` samples are compared pair by pair, so the work per capture
+    is bounded. The pairs of larger blocks are counted exactly without being formed.
     """
-    patterns = range(2 ** len(fields))
-    max_direct = len(patterns) if max_direct is None else max_direct
     samples = samples.select(*block, *fields).dropna(subset=block)
     captures = captures.select(*block, *fields)
     crowded = checkpoint(samples.groupBy(*block).count().where(f"count > {max_direct}"))
-
-    counts = [0 for _ in patterns]
+    counts = Counter()
     if not crowded.isEmpty():
-        both = samples.selectExpr("*", "true AS is_sample").union(captures.selectExpr("*", "false"))
-        for subset, pairs in _count_subsets(lookup(both, crowded, block, "left_semi"), block, fields):
-            counts[subset] = int(pairs)
-        for bit in (1 << position for position in range(len(fields))):
-            for pattern in patterns:
-                if not pattern & bit:
-                    counts[pattern] -= counts[pattern | bit]
+        packed = lookup(samples, crowded, block, "left_semi")
+        counts += _count_by_groups(packed, prefilter(captures, crowded, block), block, fields)
         samples = lookup(samples, crowded, block, "left_anti")
-
-    paired = samples.join(captures.select(*block, F.struct(*fields).alias("capture")), list(block))
-    agreeing = _bits([f"{name} = capture.{name}" for name in fields])
-    for pattern, pairs in paired.groupBy(F.expr(agreeing)).count().collect():
-        counts[pattern] += pairs
-    return counts
+    counts += _count_by_pairs(samples, captures, block, fields)
+    return [counts[pattern] for pattern in range(2 ** len(fields))]
 
 
 def _bits(conditions: Sequence[str]) -> str:
     return " + ".join(f"IF({holds}, {1 << bit}, 0)" for bit, holds in enumerate(conditions))
 
 
-def _count_subsets(rows: DataFrame, block: Sequence[str], fields: Sequence[str]) -> list:
-    subsets = [
-        [name for bit, name in enumerate(fields) if subset >> bit & 1]
-        for subset in range(2 ** len(fields))
-    ]
+def _count_by_pairs(
+    samples: DataFrame, captures: DataFrame, block: Sequence[str], fields: Sequence[str]
+) -> Counter:
+    paired = samples.join(captures.select(*block, F.struct(*fields).alias("capture")), list(block))
+    pattern = _bits([f"{name} = capture.{name}" for name in fields])
+    return Counter(dict(paired.groupBy(F.expr(pattern)).count().collect()))
+
+
+def _count_by_groups(
+    samples: DataFrame, captures: DataFrame, block: Sequence[str], fields: Sequence[str]
+) -> Counter:
+    """Count from group sizes the pairs that agree on at least each subset of the fields.
+
+    The pairs that agree on exactly that subset follow by inclusion and exclusion.
+    """
+    patterns = range(2 ** len(fields))
+    subsets = [[name for bit, name in enumerate(fields) if bits >> bit & 1] for bits in patterns]
     missing = _bits([f"{name} IS NULL" for name in fields])
-    return (
-        rows.withColumn("subset", F.expr(f"explode(sequence(0, {len(subsets) - 1}))"))
+    at_least = (
+        samples.selectExpr("*", "true AS is_sample")
+        .union(captures.selectExpr("*", "false"))
+        .withColumn("subset", F.expr(f"explode(sequence(0, {patterns[-1]}))"))
         .where(f"subset & ({missing}) = 0")
         .groupBy(*block, "subset", masked_key("subset", subsets))
         .agg(F.expr("CAST(count_if(is_sample) AS decimal(18)) * count_if(NOT is_sample) AS pairs"))
         .groupBy("subset")
         .sum("pairs")
-        .collect()
     )
+    counts = Counter({subset: int(pairs) for subset, pairs in at_least.collect()})
+    for bit in (1 << position for position in range(len(fields))):
+        for pattern in patterns:
+            if not pattern & bit:
+                counts[pattern] -= counts[pattern | bit]
+    return counts
 
 
 def fit_weights(counts: Sequence[int], iterations: int) -> tuple[np.ndarray, np.ndarray, float]:
@@ -115,5 +125,7 @@ def link_match_weights(spark: SparkSession, source: Source, *, iterations: int =
     if not any(counts):
         return spark.createDataFrame([], schema)
     m_prob, u_prob, share = fit_weights(counts, iterations)
-    columns = dict(field_name=FIELDS, m_prob=m_prob, u_prob=u_prob, match_share=[share] * len(FIELDS))
+    columns = dict(
+        field_name=FIELDS, m_prob=m_prob, u_prob=u_prob, match_share=[share] * len(FIELDS)
+    )
     return spark.createDataFrame(pa.table(columns), schema)

@@ -1,16 +1,26 @@
 """Vials from the database's own capture tables. Nothing here shuffles, so all of it streams."""
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplelink.functions.clock import handwritten_time
 from samplelink.functions.dates import in_years
 from samplelink.functions.grammar import Grammar
+from samplelink.operators.stacking import stack
 from samplelink.schemas import VIAL_COLUMNS
 
 
+@dataclass(frozen=True)
+class CommentPeriod:
+    """Seasons whose vials were noted in the captures' comments in one ``grammar``."""
+
+    years: tuple[int, ...]
+    grammar: Grammar
+
+
 def read_notes(captures: DataFrame, grammar: Grammar) -> DataFrame:
     """Add what ``grammar`` finds: ``first_id``, ``second_id``, ``time_text``, ``sample_time``."""
     comments = F.col("comments")
@@ -22,14 +32,35 @@ def read_notes(captures: DataFrame, grammar: Grammar) -> DataFrame:
     return captures.withColumns(found).withColumn("sample_time", handwritten_time("time_text"))
 
 
-def vials_in_comments(captures: DataFrame, grammar: Grammar, years: Iterable[int]) -> DataFrame:
-    """One vial for each capture of ``years`` with a note, and another if it has a second label.
+def seasonal_reading(periods: Iterable[CommentPeriod]) -> Column:
+    """What the grammar of a capture's season makes of it; null if no grammar covers the season.
+
+    A struct of ``has_note`` and the ``first`` and ``second`` label and ``time``, without spaces.
+    """
+    comments = F.col("comments")
+
+    def reading(grammar: Grammar) -> Column:
+        parts = {"first": grammar.first_id, "second": grammar.second_id, "time": grammar.time_text}
+        texts = [F.regexp_replace(parts[name](comments), r"\s", "").alias(name) for name in parts]
+        return F.struct(grammar.has_note(comments).alias("has_note"), *texts)
+
+    return F.coalesce(
+        *(F.when(in_years("capture_date", each.years), reading(each.grammar)) for each in periods)
+    )
+
+
+def vials_in_comments(captures: DataFrame, periods: Iterable[CommentPeriod]) -> DataFrame:
+    """One vial for each capture of ``periods`` with a note, and another if it has a second label.
 
     The first vial stays even if its label cannot be read. Both share the note's time.
     """
-    noted = captures.where(in_years("capture_date", years) & grammar.has_note(F.col("comments")))
+    notes = []
+    for period in periods:
+        season = captures.where(in_years("capture_date", period.years))
+        noted = season.where(period.grammar.has_note(F.col("comments")))
+        notes.append(read_notes(noted, period.grammar))
     return (
-        read_notes(noted, grammar)
+        stack(notes)
         .selectExpr(
             "*",
             "year(capture_date) AS year",

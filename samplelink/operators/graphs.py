@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplelink.operators.keys import lookup
-from samplelink.workspace import checkpoint
+from samplelink.workspace import checkpoint, checkpoint_pass
 
 # Each pass doubles the distance covered, and the number of steps is a 32-bit integer.
 MAX_DOUBLINGS = 30
@@ -60,7 +60,7 @@ def _roots(edges: DataFrame) -> DataFrame:
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     ends = edges.where("node != other").selectExpr("stack(2, node, other, other, node)")
-    return checkpoint(ends.toDF("node", "other").distinct())
+    return checkpoint_pass(ends.toDF("node", "other").distinct())
 
 
 def follow_chains(steps: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     reached = checkpoint(steps.selectExpr("*", "next AS last", "1 AS hops", "true AS moving"))
     for _ in range(MAX_DOUBLINGS):
         ahead = reached.selectExpr("node AS last", "struct(last, hops, moving) AS ahead")
-        reached = checkpoint(
+        reached = checkpoint_pass(
             lookup(reached, ahead, ["last"]).selectExpr(
                 "node",
                 "next",

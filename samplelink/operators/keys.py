@@ -11,30 +11,29 @@ MAX_BROADCAST_HASHES = 1_000_000
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys`` of the same types, with null equal to null.
 
-    The join runs on a hash of the keys and then compares the keys themselves, so it is exact.
-    Sorting by one integer is several times faster than by a key of many texts. It also gives
-    ``table`` a shuffle of its own even if it was just grouped by these keys, and adaptive
-    execution splits a hot key over many tasks only if both sides come straight from a shuffle.
+    The keys are compared as one struct, led by its hash so that sorting mostly compares integers.
+    This also gives ``table`` a shuffle of its own even if it was just grouped by these keys, and
+    adaptive execution splits a hot key over many tasks only if both sides come straight from one.
     """
     key = _key_of(rows, table, keys)
     values = [name for name in table.columns if name not in keys]
     hashed = rows.selectExpr("*", f"xxhash64({key}) AS _hash")
     keyed = table.selectExpr(f"xxhash64({key}) AS _key_hash", f"{key} AS _key", *values)
-    # Written as an equality, the second term would become part of the sort key again.
-    same_key = F.expr(f"_hash = _key_hash AND {key} <= _key AND {key} >= _key")
+    same_key = F.expr(f"_hash = _key_hash AND {key} = _key")
     return hashed.join(keyed, same_key, how).drop("_hash", "_key_hash", "_key")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Thin ``rows`` out to those whose ``keys`` occur in ``wanted``, ahead of an exact join.
 
-    Only hashes are compared, so a stray row may remain. ``wanted`` is counted first and should be
-    cheap to read. If it is small, its hashes are broadcast and ``rows`` is not shuffled at all.
+    ``wanted`` is counted first and should be cheap to read. If it is small, only the hashes of its
+    keys are broadcast: ``rows`` is then not shuffled at all, but a stray row may remain.
     """
-    hashed = f"xxhash64({_key_of(rows, wanted, keys)}) AS _wanted"
-    hashes = wanted.selectExpr(hashed)
-    hashes = F.broadcast(hashes) if wanted.count() <= MAX_BROADCAST_HASHES else hashes.distinct()
-    return lookup(rows.selectExpr("*", hashed), hashes, ["_wanted"], "left_semi").drop("_wanted")
+    if wanted.count() > MAX_BROADCAST_HASHES:
+        return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+    hashed = f"xxhash64({_key_of(rows, wanted, keys)})"
+    hashes = F.broadcast(wanted.selectExpr(f"{hashed} AS _wanted"))
+    return rows.join(hashes, F.expr(f"{hashed} = _wanted"), "left_semi")
 
 
 def _key_of(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> str:

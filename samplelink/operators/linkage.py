@@ -110,7 +110,9 @@ class Linker:
         self.rules = rules
         self.sample_key = ("layout", *sample_key)
         self.years = [year for own in rules.values() for year in own.years]
-        self._tiers = [(name, own.block + tier) for name, own in rules.items() for tier in own.tiers]
+        self._tiers = [
+            (name, own.block + tier) for name, own in rules.items() for tier in own.tiers
+        ]
         self._tests = [(name, test) for name, own in rules.items() for test in own.tie_breakers]
 
     def with_keys(self, rows: DataFrame) -> DataFrame:
@@ -133,7 +135,8 @@ class Linker:
         usable = (
             linkable(self.captures)
             .where(in_years("sample_date", self.years))
-            .select("*", F.struct("*").alias("capture"), F.explode(F.array(layouts)).alias("layout"))
+            .withColumn("capture", F.struct("*"))
+            .withColumn("layout", F.explode(F.array(layouts)))
         )
         return self.with_keys(usable).select(
             "layout", "match_tier", "link_key", "capture_id", "subject_id", "capture"
@@ -145,7 +148,7 @@ class Linker:
         return self.pool.groupBy("link_key").agg(*count_and_lowest("candidate_count"))
 
     def search(self, samples: DataFrame) -> DataFrame:
-        """Add each sample's ``link_key``, ``match_tier``, ``candidate_count`` and lowest capture."""
+        """Add ``link_key``, ``match_tier``, ``candidate_count`` and the lowest candidate."""
         tried = lookup(self.with_keys(samples), self.key_counts, ["link_key"])
         return self._first_per_sample(tried, "candidate_count IS NULL, match_tier").withColumns(
             {
@@ -259,4 +262,6 @@ def _positions_of_layout(steps: Sequence[tuple[str, object]]) -> Column:
 
 def _by_position(selector: str, values: Sequence[Column]) -> Column:
     """The value at the position that ``selector`` holds; the others are not evaluated."""
-    return F.coalesce(*(F.when(F.expr(f"{selector} = {n}"), value) for n, value in enumerate(values)))
+    return F.coalesce(
+        *(F.when(F.expr(f"{selector} = {n}"), value) for n, value in enumerate(values))
+    )

@@ -9,13 +9,13 @@ from samplelink.operators.keys import lookup, masked_key, prefilter
 from samplelink.operators.linkage import Linker
 from samplelink.operators.ordering import OrderedGroups
 from samplelink.operators.stacking import stack
-from samplelink.workspace import checkpoint
+from samplelink.workspace import checkpoint, checkpoint_pass
 
 # What a pair scores for agreeing on these columns. Each value is a bit of its own.
 POINTS = {4: ("locx", "locy"), 2: ("comments",), 1: ("weight",)}
 BEST = sum(POINTS)
 
-MAX_BLOCK_PAIRS = 256
+MAX_BLOCK_PAIRS = 1_000
 
 
 def match_one_to_one(
@@ -39,11 +39,12 @@ def match_one_to_one(
 
 
 def _walk_pairs(pairs: DataFrame, block: Sequence[str]) -> DataFrame:
-    agreement = " + ".join(
-        f"IF({' AND '.join(f'{name} = capture.{name}' for name in columns)}, {points}, 0)"
-        for points, columns in POINTS.items()
-    )
-    ranked = f"sort_array(collect_list(struct(match_tier, -({agreement}) AS cost, sample_id, capture_id)))"
+    """Sort the pairs of each small block into a list, and fold it into the accepted ones."""
+    cost = F.lit(0)
+    for points, columns in POINTS.items():
+        agrees = " AND ".join(f"{name} = capture.{name}" for name in columns)
+        cost -= F.when(F.expr(agrees), points).otherwise(0)
+    pair = F.struct("match_tier", cost.alias("cost"), "sample_id", "capture_id")
     accepted = """
         aggregate(ranked, slice(ranked, 1, 0), (taken, pair) -> IF(
             exists(taken, t -> t.sample_id = pair.sample_id OR t.capture_id = pair.capture_id),
@@ -52,7 +53,7 @@ def _walk_pairs(pairs: DataFrame, block: Sequence[str]) -> DataFrame:
     """
     return (
         pairs.groupBy(*block)
-        .agg(F.expr(f"{ranked} AS ranked"))
+        .agg(F.sort_array(F.collect_list(pair)).alias("ranked"))
         .selectExpr("layout", f"inline({accepted})")
         .selectExpr("layout", "sample_id", "capture_id", "match_tier", "-cost AS agreement")
     )
@@ -87,7 +88,7 @@ def _zip_classes(linker: Linker, searched: DataFrame) -> list[DataFrame]:
     member = ["layout", "is_sample", "id"]
     level = "struct(match_tier, -agreement)"
     matches = []
-    while not (members := checkpoint(_with_both_sides(members))).isEmpty():
+    while not (members := checkpoint_pass(_with_both_sides(members))).isEmpty():
         ranked = members.selectExpr(
             "class", f"{level} > min({level}) OVER (PARTITION BY {', '.join(member)}) AS waits"
         )

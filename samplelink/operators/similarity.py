@@ -73,7 +73,9 @@ def similar_tags(
     offered = (
         lookup(prefilter(captures, samples, day), days, day, "inner")
         .withColumns(cleaned)
-        .groupBy(*day, "crowded", F.expr("tag_left AS worn_left"), F.expr("tag_right AS worn_right"))
+        .groupBy(
+            *day, "crowded", F.expr("tag_left AS worn_left"), F.expr("tag_right AS worn_right")
+        )
         .agg(*count_and_lowest("fits"))
         .withColumn("variant", F.expr("IF(crowded, worn_left || ' ' || worn_right, '')"))
     )
@@ -92,7 +94,9 @@ def similar_tags(
             "levenshtein(tag_left, worn_left) + levenshtein(tag_right, worn_right) AS straight",
             "levenshtein(tag_left, worn_right) + levenshtein(tag_right, worn_left) AS crossed",
         )
-        .selectExpr("*", "least(straight, crossed) AS tag_distance", "crossed < straight AS is_swapped")
+        .selectExpr(
+            "*", "least(straight, crossed) AS tag_distance", "crossed < straight AS is_swapped"
+        )
         .where(f"tag_distance <= {max_distance}")
         .distinct()
     )
@@ -146,7 +150,9 @@ def similar_comments(
         .agg(*count_and_lowest("copies"))
     )
 
-    rare = _rarest_words(asked.unionByName(offered, allowMissingColumns=True), block, min_similarity)
+    rare = _rarest_words(
+        asked.unionByName(offered, allowMissingColumns=True), block, min_similarity
+    )
     met = lookup(
         rare.where("capture_id IS NULL").drop("capture_id"),
         rare.where("capture_id IS NOT NULL").drop("wording"),

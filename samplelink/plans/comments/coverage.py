@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from samplelink.operators.extraction import CommentPeriod, seasonal_reading
 from samplelink.sources.tables import Source, read_table
-from samplelink.study import BARE_PERIOD, MARKED_PERIOD, STUDY, CommentPeriod
+from samplelink.study import BARE_PERIOD, MARKED_PERIOD, STUDY
 
 # A word that looks like a vial label: one letter and three to five digits.
 MENTION = r"(?<![A-Za-z0-9])[A-Za-z][0-9]{3,5}(?![A-Za-z0-9])"
@@ -65,17 +66,6 @@ def missed_vial_mentions(
     are applied to the same row as the search, so nothing is joined.
     """
     comments = F.col("comments")
-    verdicts = [
-        F.when(
-            F.col("year").isin(*period.years),
-            F.struct(
-                period.grammar.has_note(comments).alias("has_note"),
-                F.regexp_replace(period.grammar.first_id(comments), r"\s", "").alias("first"),
-                F.regexp_replace(period.grammar.second_id(comments), r"\s", "").alias("second"),
-            ),
-        )
-        for period in periods
-    ]
     mentions = F.transform(F.regexp_extract_all(comments, F.lit(MENTION), 0), F.upper)
     reason = """
         CASE WHEN read IS NULL THEN 'other_year'
@@ -87,7 +77,7 @@ def missed_vial_mentions(
         read_table(spark, source, "captures")
         .where(comments.rlike(MENTION))
         .withColumn("year", F.year("capture_date"))
-        .withColumn("read", F.coalesce(*verdicts))
+        .withColumn("read", seasonal_reading(periods))
         .withColumn("vial_label", F.explode(F.array_distinct(mentions)))
         .selectExpr("capture_id", "vial_label", "year", reason)
         .where("reason IS NOT NULL")

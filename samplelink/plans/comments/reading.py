@@ -43,7 +43,8 @@ def extract_marked_vials(
 
 def normalize_clock(spark: SparkSession, source: Source) -> DataFrame:
     """Bring the hand-written times of 2012 into one form, and show which are no time of day."""
-    timed = read_table(spark, source, "captures_2012").withColumn("hhmm", handwritten_time("raw_time"))
+    captures = read_table(spark, source, "captures_2012")
+    timed = captures.withColumn("hhmm", handwritten_time("raw_time"))
     return timed.select(
         "capture_id",
         "raw_time",

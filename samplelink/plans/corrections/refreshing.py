@@ -16,10 +16,10 @@ from samplelink.operators.changes import (
     upserted_captures,
     valid_edits,
 )
-from samplelink.operators.keys import lookup
+from samplelink.operators.extraction import vials_in_comments
+from samplelink.operators.keys import lookup, prefilter
 from samplelink.operators.linkage import DECISION_COLUMNS, Linker, on_days_of
 from samplelink.plans.links.deciding import prepare_linking
-from samplelink.plans.vials.extracting import comment_vials
 from samplelink.schemas import CAPTURE_COLUMNS, SOURCE_TABLES, VIAL_COLUMNS
 from samplelink.sources.keyed_table import KeyedTable
 from samplelink.sources.tables import Source, read_table
@@ -60,13 +60,16 @@ def vials_incremental_refresh(
     key = ["capture_id", "vial_number"]
     table = KeyedTable(spark, f"{folder}/comment_vials", key)
     if not table.exists():
-        table.merge(comment_vials(read_table(spark, source, "captures"), study.comment_periods))
+        captures = read_table(spark, source, "captures")
+        table.merge(vials_in_comments(captures, study.comment_periods))
 
     deciding = checkpoint(deciding_edits(read_table(spark, source, "capture_edits")))
     old = table.read().join(deciding, "capture_id", "left_semi")
-    new = comment_vials(upserted_captures(deciding), study.comment_periods)
+    new = vials_in_comments(upserted_captures(deciding), study.comment_periods)
     kind = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
-    shown = [name if name in key else f"coalesce(new, old).{name} AS {name}" for name in VIAL_COLUMNS]
+    shown = [
+        name if name in key else f"coalesce(new, old).{name} AS {name}" for name in VIAL_COLUMNS
+    ]
     changes = store(
         differences(old, new, key).selectExpr(
             f"{kind} AS change_kind", *shown, "old.vial_id AS old_vial_id"
@@ -97,7 +100,7 @@ def links_incremental_refresh(
         table.merge(linker.decide(samples).selectExpr(*key, *DECISION_COLUMNS))
 
     edits = valid_edits(read_table(spark, source, "capture_edits"))
-    originals = linker.captures.join(edits.select("capture_id").distinct(), "capture_id", "left_semi")
+    originals = prefilter(linker.captures, edits, ["capture_id"])
     versions = originals.selectExpr(*CAPTURE_COLUMNS).union(upserted_captures(edits))
     touched = Linker(versions, linker.rules).search(samples).where("candidate_count > 0")
     touched = checkpoint(touched.selectExpr(*samples.columns))

@@ -28,7 +28,9 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     ]
     grain = F.expr("elt(int(grouping_id()) + 1, 'grid_year', 'grid', 'year') AS grain")
     parts = sketches.groupingSets([["grid", "year"], ["grid"], ["year"]], "grid", "year")
-    grains = stack([parts.agg(grain, *totals), sketches.agg(F.lit("total").alias("grain"), *totals)])
+    grains = stack(
+        [parts.agg(grain, *totals), sketches.agg(F.lit("total").alias("grain"), *totals)]
+    )
     return grains.select("grain", "grid", "year", "capture_count", "subject_estimate")
 
 

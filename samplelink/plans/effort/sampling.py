@@ -30,16 +30,22 @@ def vial_time_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def sampling_effort_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the captures and animals that gave a usable vial, by grid and year, grid, and in all."""
+    """Count the captures and animals that gave a usable vial, by grid and year with subtotals."""
     vials = usable_vials(spark, source).groupBy("capture_id").agg(F.count("*").alias("vials"))
     seasons = (
         read_table(spark, source, "captures")
         .join(vials, "capture_id", "left")
         .groupBy("subject_id", "grid", F.year("capture_date").alias("year"))
-        .agg(F.expr("count(*) AS captures"), F.expr("count(vials) AS sampled"), F.expr("sum(vials) AS vials"))
+        .agg(
+            F.expr("count(*) AS captures"),
+            F.expr("count(vials) AS sampled"),
+            F.expr("sum(vials) AS vials"),
+        )
     )
     in_each_grain = """
-        stack(3, 'grid_year', grid, year, 'grid', grid, NULL, 'total', NULL, NULL) AS (grain, grid, year)
+        stack(3, 'grid_year', grid, year,
+                 'grid', grid, NULL,
+                 'total', NULL, NULL) AS (grain, grid, year)
     """
     subjects = (
         seasons.selectExpr(in_each_grain, "subject_id", "captures", "sampled", "vials")
@@ -67,7 +73,9 @@ def subject_sampling_history(spark: SparkSession, source: Source) -> DataFrame:
     needs the vials themselves.
     """
     dates = stack(
-        read_table(spark, source, table).selectExpr("capture_id", "capture_date", f"'{table}' AS kept_in")
+        read_table(spark, source, table).selectExpr(
+            "capture_id", "capture_date", f"'{table}' AS kept_in"
+        )
         for table in ("captures", "captures_2012")
     )
     kept_in = F.when(F.col("year").isin(*COLUMN_YEARS), "captures_2012").otherwise("captures")

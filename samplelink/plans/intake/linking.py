@@ -51,7 +51,7 @@ def vials_from_lab_files(
     undecided = ambiguous(linker, decisions).selectExpr(*columns, "capture_id", "subject_id")
     write_csv(unmatched(decisions).selectExpr(*columns), f"{folder}/files_unmatched", "NA")
     write_csv(undecided, f"{folder}/files_ambiguous", "NA")
-    vials = linked_vials(linker, decisions, [layout]).drop("layout")
+    vials = linked_vials(linker, decisions, [layout], origin)
     return store(vials, f"{folder}/files_vials")
 
 

@@ -60,7 +60,9 @@ def source_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     )
     values = cells.groupBy("table_name", "column_name", "value").agg(F.count("*").alias("uses"))
     # An unused value for each column keeps the columns of an empty table in the result.
-    listed = ", ".join(f"('{table}', '{name}', 0)" for table in text_columns for name in text_columns[table])
+    listed = ", ".join(
+        f"('{table}', '{name}', 0)" for table in text_columns for name in text_columns[table]
+    )
     unused = spark.sql(f"VALUES {listed} AS unused(table_name, column_name, uses)")
     return (
         stack([values, unused])

@@ -6,86 +6,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplelink.functions.dates import in_years
-from samplelink.operators.keys import lookup, masked_key, prefilter
-from samplelink.operators.linkage import AS_SAMPLE, linkable
-from samplelink.operators.similarity import nearest_date, similar_comments, similar_tags
-from samplelink.plans.links.deciding import prepare_linking
-from samplelink.sources.tables import Source
-from samplelink.study import FIELD_DAY, LAYOUT_2006, LAYOUTS, Layout
+from samplelink.operators.diagnosis import diagnose
+from samplelink.operators.linkage import Linker, linkable
+from samplelink.operators.similarity import SAMPLE_KEY, nearest_date, similar_comments, similar_tags
+from samplelink.operators.stacking import stack
+from samplelink.plans.sheets.standardizing import read_sheets
+from samplelink.sources.tables import Source, read_table
+from samplelink.study import FIELD_DAY, LAYOUT_2006, LAYOUTS, Layout, rules_of
 from samplelink.workspace import checkpoint
 
-# From the likeliest reason down: what a capture has to share with the sample to suggest it.
-CLUES = {
-    "other_details": ("ear", "tag", "grid", "sample_date"),
-    "swapped_tags": ("tag", "other_tag", "grid", "sample_date"),
-    "other_grid": ("ear", "tag", "sample_date"),
-    "other_date": ("ear", "tag", "grid"),
-}
+MAX_DAYS = 3
+MAX_TAG_DISTANCE = 2
+MIN_SIMILARITY = 0.5
+
+TAGGED_DAY = (*FIELD_DAY, "tag_left", "tag_right")
+SHEET_ROW = (*SAMPLE_KEY, "source_file", "source_row", "vial_id")
 
 
 def _unmatched_and_captures(
     spark: SparkSession, source: Source, layouts: Sequence[Layout]
 ) -> tuple[DataFrame, DataFrame]:
-    linker, samples = prepare_linking(spark, source, layouts)
-    unmatched = linker.search(samples).where("candidate_count = 0")
-    return checkpoint(unmatched.selectExpr(*samples.columns)), linker.captures
-
-
-def _by_ear(rows: DataFrame) -> DataFrame:
-    ears = "stack(2, 'left', tag_left, tag_right, 'right', tag_right, tag_left)"
-    return rows.selectExpr("*", f"{ears} AS (ear, tag, other_tag)").where("tag IS NOT NULL")
+    linker = Linker(read_table(spark, source, "captures"), rules_of(layouts))
+    searched = linker.search(read_sheets(spark, source, layouts).where("is_due"))
+    unmatched = searched.where("candidate_count = 0").select(*SHEET_ROW, *TAGGED_DAY, "comments")
+    return checkpoint(unmatched), linker.captures
 
 
-def _by_clue(ears: DataFrame) -> DataFrame:
-    """Repeat each ear for the clues whose columns it has all filled in."""
-    filled = [" AND ".join(f"{name} IS NOT NULL" for name in columns) for columns in CLUES.values()]
-    return (
-        ears.selectExpr("*", f"posexplode(array({', '.join(filled)})) AS (clue_number, is_filled)")
-        .where("is_filled")
-        .withColumn("clue", masked_key("clue_number", list(CLUES.values())))
-    )
+def _reworded(unmatched: DataFrame, captures: DataFrame, min_similarity: float) -> DataFrame:
+    """Only the layout of 2006 has the comment in its key, so only there can rewording hurt."""
+    samples = unmatched.where(F.col("layout") == LAYOUT_2006.name)
+    season = linkable(captures).where(in_years("sample_date", LAYOUT_2006.rules.years))
+    return similar_comments(samples, season, TAGGED_DAY, min_similarity)
 
 
 def unmatched_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
     """Give each unmatched sample the likeliest reason why no capture was found.
 
     The sample itself may be at fault (``outside_period``, ``no_tags``). Otherwise the captures of
-    all years that show one of its tags are searched for the one that comes closest.
+    all years that show one of its tags are searched for the one that comes closest: on its grid
+    and day (``no_subject``, ``other_details``, ``swapped_tags``), on that day (``other_grid``) or
+    on that grid (``other_date``). Failing all, the reason is ``unknown_tags``.
     """
     unmatched, captures = _unmatched_and_captures(spark, source, LAYOUTS)
-    ears = _by_ear(unmatched)
-    sightings = _by_ear(captures.withColumnsRenamed(AS_SAMPLE))
-    related = prefilter(sightings, ears, ["tag"])
-    seen = _by_clue(related).groupBy("clue").agg(F.expr("bool_or(subject_id IS NULL) AS unnamed"))
-    closest = (
-        lookup(_by_clue(ears), seen, ["clue"], "inner")
-        .groupBy("layout", "sample_id")
-        .agg(
-            F.expr("min(clue_number) AS clue_number"),
-            F.expr("bool_or(unnamed AND clue_number = 0) AS no_subject"),
-        )
-    )
-    in_period = F.lit(False)
-    for layout in LAYOUTS:
-        in_period |= (F.col("layout") == layout.name) & in_years("sample_date", layout.rules.years)
-    reason = (
-        F.when(~in_period.eqNullSafe(True), "outside_period")
-        .when(F.expr("tag_left IS NULL AND tag_right IS NULL"), "no_tags")
-        .when(F.col("no_subject"), "no_subject")
-        .when(F.isnotnull("clue_number"), F.get(F.lit(list(CLUES)), "clue_number"))
-        .otherwise("unknown_tags")
-    )
-    diagnosed = unmatched.join(closest, ["layout", "sample_id"], "left")
-    return diagnosed.select("layout", "sample_id", reason.alias("reason"))
+    return diagnose(unmatched, captures, rules_of(LAYOUTS)).select(*SAMPLE_KEY, "reason")
 
 
-def relink_nearest_date(spark: SparkSession, source: Source, *, max_days: int = 3) -> DataFrame:
+def relink_nearest_date(
+    spark: SparkSession, source: Source, *, max_days: int = MAX_DAYS
+) -> DataFrame:
     """Propose a capture for unmatched samples whose date was copied up to ``max_days`` off."""
     unmatched, captures = _unmatched_and_captures(spark, source, LAYOUTS)
     return nearest_date(unmatched, linkable(captures), max_days)
 
 
-def relink_similar_tags(spark: SparkSession, source: Source, *, max_distance: int = 2) -> DataFrame:
+def relink_similar_tags(
+    spark: SparkSession, source: Source, *, max_distance: int = MAX_TAG_DISTANCE
+) -> DataFrame:
     """Propose a capture for unmatched samples whose tags were mistyped or put on the wrong ears.
 
     Case and padding are forgiven, and so are up to ``max_distance`` edits over both tags.
@@ -95,13 +71,42 @@ def relink_similar_tags(spark: SparkSession, source: Source, *, max_distance: in
 
 
 def relink_similar_comments(
-    spark: SparkSession, source: Source, *, min_similarity: float = 0.5
+    spark: SparkSession, source: Source, *, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """Propose a capture for unmatched samples of 2006 whose comment was reworded in copying.
 
     Grid, date and tags must still be equal, and ``min_similarity`` of the words be shared.
     """
     unmatched, captures = _unmatched_and_captures(spark, source, [LAYOUT_2006])
-    season = linkable(captures).where(in_years("sample_date", LAYOUT_2006.rules.years))
-    block = [*FIELD_DAY, "tag_left", "tag_right"]
-    return similar_comments(unmatched, season, block, min_similarity).drop("layout")
+    return _reworded(unmatched, captures, min_similarity).drop("layout")
+
+
+def repair_worklist(spark: SparkSession, source: Source) -> DataFrame:
+    """List each unmatched sample by file and row, with the reason and the likeliest capture.
+
+    The three kinds of near match are tried together, and the smallest slip wins: a reworded
+    comment, then tags that differ only in case or ear, then a shifted date, then mistyped tags.
+    ``is_disputed`` warns that another kind of slip points to a different capture.
+    """
+    unmatched, captures = _unmatched_and_captures(spark, source, LAYOUTS)
+    by_comment = _reworded(unmatched, captures, MIN_SIMILARITY)
+    by_tags = similar_tags(unmatched, linkable(captures), MAX_TAG_DISTANCE)
+    by_date = nearest_date(unmatched, linkable(captures), MAX_DAYS)
+    proposals = [
+        by_comment.selectExpr("*", "'comment' AS slip", "0 AS gravity"),
+        by_tags.selectExpr("*", "'tags' AS slip", "IF(tag_distance = 0, 1, 3) AS gravity"),
+        by_date.selectExpr("*", "'date' AS slip", "2 AS gravity"),
+    ]
+    best = (
+        stack(proposals)
+        .groupBy(*SAMPLE_KEY)
+        .agg(
+            F.expr("min_by(struct(slip, capture_id, subject_id), gravity) AS proposal"),
+            F.expr("min(capture_id) != max(capture_id) AS is_disputed"),
+        )
+    )
+    return (
+        diagnose(unmatched, captures, rules_of(LAYOUTS))
+        .join(checkpoint(best), list(SAMPLE_KEY), "left")
+        .select(*SHEET_ROW, "reason", "proposal.*", "is_disputed")
+    )

@@ -66,7 +66,9 @@ def sheet_database_crosscheck(spark: SparkSession, source: Source) -> DataFrame:
     compared without padding and case.
     """
     sheet = read_table(spark, source, LAYOUT_2009_2011.table)
-    in_sheet = split_id_lists(sheet.where(F.col("sheet_year").isin(*BARE_PERIOD.years, *COLUMN_YEARS)))
+    in_sheet = split_id_lists(
+        sheet.where(F.col("sheet_year").isin(*BARE_PERIOD.years, *COLUMN_YEARS))
+    )
     in_database = vials_2008(spark, source).union(vials_2012(spark, source))
     sides = [
         in_database.selectExpr("year", "vial_id", "true AS in_database"),

@@ -45,7 +45,10 @@ def subject_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     return (
         clusters(worn, "subject_id", "tag")
         .selectExpr(
-            "subject_id", "cluster_id", "member_count AS cluster_size", "label_count AS cluster_tags"
+            "subject_id",
+            "cluster_id",
+            "member_count AS cluster_size",
+            "label_count AS cluster_tags",
         )
         .distinct()
     )

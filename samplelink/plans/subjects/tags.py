@@ -67,7 +67,8 @@ def tag_lineage(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.expr("max(struct(capture_date, capture_id, ear)) AS seen"))
     )
     dated = lookup(lookup(changes, debuts, ["tag"]), debuts.toDF("node", "old_debut"), ["node"])
-    steps = dated.where("debut > old_debut").groupBy("node").agg(F.expr("max_by(tag, seen) AS next"))
+    replacements = dated.where("debut > old_debut")
+    steps = replacements.groupBy("node").agg(F.max_by("tag", "seen").alias("next"))
     chains = follow_chains(steps).withColumnRenamed("node", "tag")
     return debuts.join(chains, "tag", "left").selectExpr(
         "tag",

@@ -59,7 +59,10 @@ def vial_conflict_clusters(spark: SparkSession, source: Source) -> DataFrame:
         clusters(uses.dropna(), "capture_id", "vial_id")
         .where("member_count > 1")
         .selectExpr(
-            "vial_id", "cluster_id", "label_count AS cluster_vials", "member_count AS cluster_captures"
+            "vial_id",
+            "cluster_id",
+            "label_count AS cluster_vials",
+            "member_count AS cluster_captures",
         )
         .distinct()
     )
@@ -77,7 +80,8 @@ def approx_frequent_vial_ids(
     ids = read_table(spark, source, "vial_records").where("vial_id IS NOT NULL")
     ids = ids.select(trim_blanks("vial_id").alias("vial_id"))
     total_count = ids.count()
-    suspects = ids.freqItems(["vial_id"], min_share).selectExpr("explode(vial_id_freqItems) AS vial_id")
+    sketch = ids.freqItems(["vial_id"], min_share)
+    suspects = sketch.selectExpr("explode(vial_id_freqItems) AS vial_id")
     return (
         ids.join(F.broadcast(suspects), "vial_id")
         .groupBy("vial_id")

@@ -4,22 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samplelink.operators.extraction import vials_in_columns, vials_in_comments
-from samplelink.operators.stacking import stack
+from samplelink.operators.extraction import CommentPeriod, vials_in_columns, vials_in_comments
 from samplelink.plans.vials import outputs
 from samplelink.sources.tables import Source, read_table
-from samplelink.study import BARE_PERIOD, COLUMN_YEARS, MARKED_PERIOD, STUDY, CommentPeriod, Study
+from samplelink.study import BARE_PERIOD, COLUMN_YEARS, MARKED_PERIOD, STUDY, Study
 from samplelink.workspace import output_folder
 
 
-def comment_vials(captures: DataFrame, periods: Sequence[CommentPeriod]) -> DataFrame:
-    """The vials noted in comments, each period read by its own grammar."""
-    return stack(vials_in_comments(captures, period.grammar, period.years) for period in periods)
-
-
 def database_vials(spark: SparkSession, source: Source, study: Study) -> DataFrame:
     """The rows of ``vials_database``, unpublished."""
-    noted = comment_vials(read_table(spark, source, "captures"), study.comment_periods)
+    noted = vials_in_comments(read_table(spark, source, "captures"), study.comment_periods)
     return noted.union(vials_2012(spark, source, years=study.column_years))
 
 
@@ -27,7 +21,7 @@ def vials_2008(
     spark: SparkSession, source: Source, *, period: CommentPeriod = BARE_PERIOD
 ) -> DataFrame:
     """Extract the vials of 2008, when comments held bare labels such as ``P1234 0930``."""
-    return comment_vials(read_table(spark, source, "captures"), [period])
+    return vials_in_comments(read_table(spark, source, "captures"), [period])
 
 
 def vials_2012(
@@ -41,7 +35,7 @@ def vials_2014_2017(
     spark: SparkSession, source: Source, *, period: CommentPeriod = MARKED_PERIOD
 ) -> DataFrame:
     """Extract the vials of 2014 to 2017, when comments held notes like ``PV H1234 PT 9:30``."""
-    return comment_vials(read_table(spark, source, "captures"), [period])
+    return vials_in_comments(read_table(spark, source, "captures"), [period])
 
 
 def vials_database(

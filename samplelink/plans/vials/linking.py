@@ -27,8 +27,10 @@ from samplelink.study import (
 from samplelink.workspace import checkpoint, output_folder
 
 
-def linked_vials(linker: Linker, decisions: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """One vial row per linked sample, led by the sample's key, with its id still as typed."""
+def linked_vials(
+    linker: Linker, decisions: DataFrame, layouts: Sequence[Layout], origin: Sequence[str] = ()
+) -> DataFrame:
+    """One vial row per linked sample, led by its ``origin`` columns, with the id still as typed."""
     linked = decisions.where("capture_id IS NOT NULL")
     for layout in layouts:
         if layout.borrows_comments:
@@ -37,13 +39,12 @@ def linked_vials(linker: Linker, decisions: DataFrame, layouts: Sequence[Layout]
             noted = own.join(season.select("capture_id", "comments"), "capture_id")
             linked = linked.where(F.col("layout") != layout.name).unionByName(noted)
     vials = linked.selectExpr("*", "year(sample_date) AS year", "1 AS vial_number")
-    return vials.selectExpr(*linker.sample_key, *VIAL_COLUMNS)
+    return vials.selectExpr(*origin, *VIAL_COLUMNS)
 
 
 def lab_vials(linker: Linker, decisions: DataFrame, study: Study) -> DataFrame:
     """The linked vials with placeholder ids dropped and lists of ids split."""
-    vials = linked_vials(linker, decisions, study.layouts)
-    return split_id_lists(vials, study.placeholder).drop(*linker.sample_key)
+    return split_id_lists(linked_vials(linker, decisions, study.layouts), study.placeholder)
 
 
 def unmatched(searched: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def combined_vials(
 
 def _layout_vials(spark: SparkSession, source: Source, layout: Layout) -> DataFrame:
     linker, samples = prepare_linking(spark, source, [layout])
-    return linked_vials(linker, linker.decide(samples), [layout]).drop("layout")
+    return linked_vials(linker, linker.decide(samples), [layout], ["sample_id"])
 
 
 def _validated_vials(
@@ -86,7 +87,7 @@ def _validated_vials(
     linker, samples = prepare_linking(spark, source, [layout])
     decisions = linker.decide(samples)
     check_uniqueness(linker, decisions, output_folder(spark, output_dir), strict)
-    return linked_vials(linker, decisions, [layout]).drop("layout")
+    return linked_vials(linker, decisions, [layout], ["sample_id"])
 
 
 def vials_2006(

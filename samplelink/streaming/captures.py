@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samplelink.plans.vials.extracting import comment_vials
+from samplelink.operators.extraction import vials_in_comments
 from samplelink.sources.keyed_table import KeyedTable
 from samplelink.sources.tables import Source
 from samplelink.streaming.runner import append_to, stream_table, upsert_into
@@ -23,7 +23,7 @@ def stream_vial_extraction(
 ) -> DataFrame:
     """Append the vials in the comments of newly entered captures to a stored table."""
     captures = stream_table(spark, source, "captures", files_per_batch)
-    vials = comment_vials(captures, study.comment_periods)
+    vials = vials_in_comments(captures, study.comment_periods)
     return append_to(vials, f"{output_folder(spark, output_dir)}/extracted_vials")
 
 

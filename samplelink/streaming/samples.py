@@ -76,7 +76,9 @@ def stream_sample_capture_pairs(
     key = [*layout.rules.block, *layout.rules.tiers[0]]
     captures = linkable(stream_table(spark, source, "captures", files_per_batch))
     sides = [
-        _stream_samples(spark, source, layout, files_per_batch).select(*key, "sample_id", "vial_id"),
+        _stream_samples(spark, source, layout, files_per_batch).select(
+            *key, "sample_id", "vial_id"
+        ),
         captures.where(layout.rules.capture_filter).select(*key, "capture_id", "subject_id"),
     ]
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from samplelink.functions import clock
 from samplelink.functions.dates import in_years
-from samplelink.functions.grammar import BareGrammar, Grammar, MarkedGrammar
+from samplelink.functions.grammar import BareGrammar, MarkedGrammar
 from samplelink.operators.cleaning import PLACEHOLDER
 from samplelink.operators.deduplication import CONFLICT_ON
+from samplelink.operators.extraction import CommentPeriod
 from samplelink.operators.linkage import LinkRules, TieBreaker
 
 FIELD_DAY = ("grid", "sample_date")
@@ -121,14 +122,6 @@ def rules_of(layouts: Iterable[Layout]) -> dict[str, LinkRules]:
     return {layout.name: layout.rules for layout in layouts}
 
 
-@dataclass(frozen=True)
-class CommentPeriod:
-    """Seasons whose vials were noted in the captures' comments in one ``grammar``."""
-
-    years: tuple[int, ...]
-    grammar: Grammar
-
-
 BARE_PERIOD = CommentPeriod((2008,), BareGrammar())
 MARKED_PERIOD = CommentPeriod((2014, 2015, 2016, 2017), MarkedGrammar())
 COLUMN_YEARS = (2012,)

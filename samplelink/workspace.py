@@ -34,6 +34,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_pass(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for rows that one pass of a loop hands to the next.
+
+    A checkpoint keeps the planner's size estimate, and joins multiply estimates. Within a dozen
+    passes the number has millions of digits and planning stalls. A written table has its real size.
+    """
+    return store(rows, f"{shared_folder(rows.sparkSession)}/pass-{uuid4().hex}")
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite the Parquet table at ``path`` with ``rows``, and return what it then holds."""
     rows.write.parquet(path, mode="overwrite")

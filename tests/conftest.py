@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+            # Any join without a key fails the test that runs it.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

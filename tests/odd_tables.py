@@ -7,7 +7,18 @@ from tests.workbooks import csv_file, text_rows, workbook
 
 COMMENTS = [
     *[None, "", "ok", "ok", "calm in bag", "Released", "hndld", "Handled", "handled twice"] * 3,
-    *["NA", " NA\t", " ok ", "OK", "o k", "bag, in calm", "calm calm bag", "\t", "?!", "größer 元気 🌲"],
+    *[
+        "NA",
+        " NA\t",
+        " ok ",
+        "OK",
+        "o k",
+        "bag, in calm",
+        "calm calm bag",
+        "\t",
+        "?!",
+        "größer 元気 🌲",
+    ],
     *['say "hi", twice', '"', "back\\slash\\", '\\"', "#1", "a\r\nb", "\nok\n", "lone\rreturn"],
     *["P1234 0930", "p1234 p1234, 1:15 pm p1236", "trap12345", "P0001;29:99", "p123"],
     *["PV H1234 PT 9:30", "pv: h1234; j1235", "Scat H123 and H124 pr-1h15pm", "scat h999 0930"],
@@ -30,7 +41,12 @@ X_POSITIONS = [
     *["2.5", "B.5", "b.45000000000000000000000000000000000000001", " 2.45 ", "2.4", "2.35"] * 2,
     *[None, "", "?", "AB.5", "Z", "-0.04", "007", "1234567890", "999999999.94", "3.", "2,5"],
 ]
-MOMENTS = [None, datetime(2010, 6, 8, 23, 59), datetime(2010, 6, 9), datetime(2019, 1, 1, 0, 0, 0, 1)]
+MOMENTS = [
+    None,
+    datetime(2010, 6, 8, 23, 59),
+    datetime(2010, 6, 9),
+    datetime(2019, 1, 1, 0, 0, 0, 1),
+]
 SHEET_YEARS = {"2006": [2006], "2007": [2007], "2009_2011": [2009, 2011], "2010": [2010]}
 CAPTURE_IDS = [*range(-5, 1195), 2**63 - 1]
 
@@ -119,18 +135,24 @@ class _Maker(random.Random):
         return rows
 
     def lab_file(self, file_id, sheet, records):
-        name = self.choice(["lab_2010_{}.csv", "lab_2010_{}.xlsx", "vials_{}.csv", "lab_2007_{}.xlsx"])
+        name = self.choice(
+            ["lab_2010_{}.csv", "lab_2010_{}.xlsx", "vials_{}.csv", "lab_2007_{}.xlsx"]
+        )
         headers = {"Grid": "grid", "Date": "sample_date", "Obs": "obs", "Taglft": "tag_left"}
         headers |= {"Tag R": "tag_right", "LocX": "locx", " LocY": "locy", "SqWt": "weight"}
         headers |= {"Vial": "vial_id", "Comments": "comments", "Ptime": "raw_time", "Time": "grid"}
         headers |= {"Year": "sheet_year", "": "obs", "NA": "obs"}
         if name.startswith("vials"):
-            sheet = [row | {"year": self.choice([2010, 2010, "n/a", 2**31, "+7"])} for row in records]
+            sheet = [
+                row | {"year": self.choice([2010, 2010, "n/a", 2**31, "+7"])} for row in records
+            ]
             headers = {column: column for column in records[0]}
         shown = self.sample(list(headers), len(headers) - self.randrange(2))
         picked = self.sample(sheet, self.randrange(12))
         rows = [shown, *([row.get(headers[header]) for header in shown] for row in picked)]
-        rows.insert(self.randrange(1, len(rows) + 1), self.choice([[], ["short"], [*shown, "long"]]))
+        rows.insert(
+            self.randrange(1, len(rows) + 1), self.choice([[], ["short"], [*shown, "long"]])
+        )
         whole = csv_file(rows) if name.endswith("csv") else workbook({"Data": text_rows(rows)})
         # Deliberately damaged deliveries: absent, empty, cut off, or in the wrong encoding.
         damaged = [None, b"", whole[: len(whole) * 2 // 3], "Grid\nG".encode("utf-16")]
@@ -152,7 +174,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         for capture_id, raw_time in enumerate(RAW_TIMES * 4, start=1150)
     ]
     for layout, years in SHEET_YEARS.items():
-        season = [row for row in captures if row["capture_date"] and row["capture_date"].year in years]
+        season = [
+            row for row in captures if row["capture_date"] and row["capture_date"].year in years
+        ]
         tables[f"sheet_{layout}"] = [make.sheet_row(number, years, season) for number in range(250)]
     edits = [
         make.capture(make.choice([*[None] * 8, *range(1000, 1250)]))
@@ -175,6 +199,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         for review_id in range(3000)
     ]
     tables["lab_files"] = [
-        make.lab_file(file_id, tables["sheet_2010"], tables["vial_records"]) for file_id in range(90)
+        make.lab_file(file_id, tables["sheet_2010"], tables["vial_records"])
+        for file_id in range(90)
     ]
     return tables

@@ -23,7 +23,9 @@ def shuffled_batches(rows, count=3):
         ("vial_records_upsert", "vial_records", "rejected_vial_records"),
     ],
 )
-def test_batches_in_any_order_and_twice(spark, odd_rows, odd_source, tmp_path, name, table, quarantine):
+def test_batches_in_any_order_and_twice(
+    spark, odd_rows, odd_source, tmp_path, name, table, quarantine
+):
     batches = shuffled_batches(odd_rows[table])
     for number, batch in enumerate([*batches, batches[0]]):
         arrived = write_tables(tmp_path / f"batch{number}", **{table: batch})
@@ -36,11 +38,18 @@ def test_batches_in_any_order_and_twice(spark, odd_rows, odd_source, tmp_path, n
 @pytest.mark.parametrize(
     ("job", "stored", "key", "rebuilt"),
     [
-        (jobs.vials_incremental_refresh, "comment_vials", ["capture_id", "vial_number"], "comment_vials"),
+        (
+            jobs.vials_incremental_refresh,
+            "comment_vials",
+            ["capture_id", "vial_number"],
+            "comment_vials",
+        ),
         (jobs.links_incremental_refresh, "links", ["layout", "sample_id"], "link_decisions"),
     ],
 )
-def test_refreshed_table_equals_a_rebuild(spark, odd_rows, odd_source, tmp_path, job, stored, key, rebuilt):
+def test_refreshed_table_equals_a_rebuild(
+    spark, odd_rows, odd_source, tmp_path, job, stored, key, rebuilt
+):
     source = dict.fromkeys(odd_rows, odd_source) | {"capture_edits": tmp_path / "log"}
     for batch in shuffled_batches(odd_rows["capture_edits"], 2):
         write_tables(tmp_path / "log", capture_edits=batch)

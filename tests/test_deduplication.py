@@ -28,7 +28,9 @@ def vials(spark):
 
 
 def test_repeats_collapse_and_conflicts_stay_whole(spark):
-    kept = deduplicate(vials(spark)).select("vial_id", "capture_id", "sample_time", "problem_duplicate")
+    kept = deduplicate(vials(spark)).select(
+        "vial_id", "capture_id", "sample_time", "problem_duplicate"
+    )
     expected = [
         ("repeat", 5, None, False),
         ("blank", 1, None, False),

@@ -38,7 +38,11 @@ def source(request):
 
 
 def located_captures(source):
-    return [row for row in read_rows(source, "captures") if None not in (row["grid"], row["capture_date"])]
+    return [
+        row
+        for row in read_rows(source, "captures")
+        if None not in (row["grid"], row["capture_date"])
+    ]
 
 
 def test_subject_counts(spark, source):
@@ -46,7 +50,12 @@ def test_subject_counts(spark, source):
     for row in located_captures(source):
         grid, year = row["grid"], row["capture_date"].year
         if row["subject_id"] is not None:
-            for key in (("grid_year", grid, year), ("grid", grid, None), ("year", None, year), ("total", None, None)):
+            for key in (
+                ("grid_year", grid, year),
+                ("grid", grid, None),
+                ("year", None, year),
+                ("total", None, None),
+            ):
                 groups[key].append(row["subject_id"])
     estimates = jobs.approx_subject_counts(spark, source).collect()
     assert Counter(row[:3] for row in estimates) == Counter(groups.keys())
@@ -78,4 +87,6 @@ def test_frequent_ids(spark, source):
     counts = Counter(own.strip(" \t") for own in ids if own is not None)
     total = counts.total()
     expected = {(own, count, total) for own, count in counts.items() if count * 1000 >= total}
-    assert {tuple(row) for row in jobs.approx_frequent_vial_ids(spark, source).collect()} == expected
+    assert {
+        tuple(row) for row in jobs.approx_frequent_vial_ids(spark, source).collect()
+    } == expected

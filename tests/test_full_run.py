@@ -14,7 +14,7 @@ class Stopped(Exception):
 
 @pytest.fixture
 def writes(monkeypatch):
-    """The names of the outputs written so far. The job stops after any that is in ``stop_after``."""
+    """The names of the outputs written so far. The job stops after any in ``stop_after``."""
 
     class Log(list):
         stop_after = ()
@@ -82,7 +82,9 @@ def test_stages_hand_over_through_their_published_outputs(spark, odd_source, tmp
 
 
 def test_command_line_passes_options_on(spark, odd_source, tmp_path, capsys):
-    cli.main(["comment_shapes", "--source", odd_source, "--top", "1", "--result", f"{tmp_path}/top"])
+    cli.main(
+        ["comment_shapes", "--source", odd_source, "--top", "1", "--result", f"{tmp_path}/top"]
+    )
     assert {row.shape_rank for row in spark.read.parquet(f"{tmp_path}/top").collect()} == {1}
     run = ["vials_full_run", "--source", odd_source, "--output-dir", str(tmp_path)]
     cli.main([*run, "--stages", "extract", "--strict"])

@@ -32,6 +32,12 @@ def test_clusters_of_every_shape(spark):
     assert_same_rows(found, merged_one_by_one(pairs))
 
 
+def test_long_chain_takes_few_passes_and_planning_keeps_up(spark):
+    pairs = spark.range(400_000).selectExpr("(id + 1) DIV 2 AS member", "id DIV 2 AS label")
+    totals = clusters(pairs, "member", "label").drop("member", "label").distinct()
+    assert_same_rows(totals, [(0, 200_001, 200_000)])
+
+
 def test_chains_are_followed_to_their_end(spark):
     steps = {n: n + 1 for n in range(70)} | {100: 35, 101: 35, 200: 201}
 

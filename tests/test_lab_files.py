@@ -30,12 +30,19 @@ def read_workbook(content):
         return minidom.parseString(archive.read(f"xl/{part}")).getElementsByTagName(tag)
 
     def text(element, tag):
-        return "".join(node.data for own in element.getElementsByTagName(tag) for node in own.childNodes)
+        return "".join(
+            node.data for own in element.getElementsByTagName(tag) for node in own.childNodes
+        )
 
-    sheets = {own.getAttribute("name"): own.getAttribute("r:id") for own in elements("workbook.xml", "sheet")}
+    sheets = {
+        own.getAttribute("name"): own.getAttribute("r:id")
+        for own in elements("workbook.xml", "sheet")
+    }
     name = "Updated Data" if "Updated Data" in sheets else next(iter(sheets))
     links = elements("_rels/workbook.xml.rels", "Relationship")
-    (part,) = [link.getAttribute("Target") for link in links if link.getAttribute("Id") == sheets[name]]
+    (part,) = [
+        link.getAttribute("Target") for link in links if link.getAttribute("Id") == sheets[name]
+    ]
     has_shared = "xl/sharedStrings.xml" in archive.namelist()
     shared = [text(item, "t") for item in elements("sharedStrings.xml", "si")] if has_shared else []
     rows = {1: []}
@@ -112,7 +119,9 @@ def named(files, pattern):
 
 
 def last_deliveries(files):
-    in_order = sorted(files, key=lambda file: (file["received_at"] or datetime.min, file["file_id"]))
+    in_order = sorted(
+        files, key=lambda file: (file["received_at"] or datetime.min, file["file_id"])
+    )
     return list({file["file_name"]: file for file in in_order}.values())
 
 
@@ -136,7 +145,9 @@ def test_workbook_cells(spark, source, files):
 
 
 def test_workbook_samples(spark, source, files):
-    expected = picked(samples_of(named(files, r"\.xlsx$")), ["file_id", "source_row", *SAMPLE_HEADERS])
+    expected = picked(
+        samples_of(named(files, r"\.xlsx$")), ["file_id", "source_row", *SAMPLE_HEADERS]
+    )
     assert_same_rows(jobs.ingest_workbooks(spark, source), expected)
 
 
@@ -162,7 +173,10 @@ def test_vial_lists(spark, source, files, tmp_path):
     expected = []
     for origin, headers, fields in records_of(named(files, r"^vials.*\.csv$")):
         status = "ok" if len(fields) == len(headers) else "field_count"
-        row = {name: leftmost(headers, fields, [name]) if status == "ok" else None for name in VIAL_COLUMNS}
+        row = {
+            name: leftmost(headers, fields, [name]) if status == "ok" else None
+            for name in VIAL_COLUMNS
+        }
         for name, text in row.items():
             if text is not None and name not in ("vial_id", "comments"):
                 limit = 2**63 if name.endswith("_id") else 2**31
@@ -174,7 +188,9 @@ def test_vial_lists(spark, source, files, tmp_path):
     assert_same_rows(stored, [row[:2] + row[3:] for row in expected if row[2] == "ok"])
     quarantine = spark.read.parquet(str(tmp_path / "quarantine")).where("size(fields) > 0")
     assert_same_rows(
-        quarantine.select("file_id", "source_row", "reason"), [row[:3] for row in expected if row[2] != "ok"]
+        quarantine.select("file_id", "source_row", "reason"), [
+            row[:3] for row in expected if row[2] != "ok"
+        ]
     )
 
 
@@ -195,10 +211,15 @@ def test_files_link_like_the_sheet_of_2010(spark, source, files, tmp_path):
     rows = [row | {"sample_id": n} for n, row in enumerate(samples_of(named(files, "2010")))]
     sheets = {layout.table: [] for layout in LAYOUTS} | {"sheet_2010": rows}
     loaded = write_tables(tmp_path, captures=read_rows(source, "captures"), **sheets)
-    linked = [rows[vial["sample_id"]] | vial for vial in run_sql(statement("vials_2010"), loaded).to_pylist()]
+    linked = [
+        rows[vial["sample_id"]] | vial
+        for vial in run_sql(statement("vials_2010"), loaded).to_pylist()
+    ]
     assert linked
     assert_same_rows(
-        jobs.vials_from_lab_files(spark, source), picked(linked, ["file_id", "source_row", *VIAL_COLUMNS])
+        jobs.vials_from_lab_files(spark, source), picked(
+            linked, ["file_id", "source_row", *VIAL_COLUMNS]
+        )
     )
 
 
@@ -219,7 +240,10 @@ def test_all_layouts_load_and_link_from_files(spark, source, files, tmp_path):
 
 
 def deliveries(tmp_path, suffix, *contents):
-    rows = [dict(file_id=n, file_name=f"lab_2010_{n}{suffix}", content=own) for n, own in enumerate(contents)]
+    rows = [
+        dict(file_id=n, file_name=f"lab_2010_{n}{suffix}", content=own)
+        for n, own in enumerate(contents)
+    ]
     return write_tables(tmp_path, lab_files=rows)
 
 
@@ -236,7 +260,12 @@ def test_every_kind_of_cell(spark, tmp_path):
     sheets = {"Notes": text_rows([["Remark"], ["skip"]]), "Updated Data": rows}
     source = deliveries(tmp_path, ".xlsx", workbook(sheets, shared))
     cells = jobs.ingest_workbook_cells(spark, source).drop("file_id", "sheet_name")
-    expected = [(4, 2, "Vial", "A1"), (4, 4, None, "2.50"), (4, 28, None, "a\rb"), (5, 1, None, "NA")]
+    expected = [
+        (4, 2, "Vial", "A1"),
+        (4, 4, None, "2.50"),
+        (4, 28, None, "a\rb"),
+        (5, 1, None, "NA"),
+    ]
     assert_same_rows(cells, expected)
     first = jobs.ingest_workbook_cells(spark, source, sheet_name="Absent")
     assert_same_rows(first, [(0, "Notes", 2, 1, "Remark", "skip")])
@@ -256,7 +285,9 @@ def test_damaged_workbook_gives_no_rows_and_harms_no_other(spark, tmp_path):
         b"PK",
     ]
     source = deliveries(tmp_path, ".xlsx", sound, *damaged)
-    assert_same_rows(jobs.ingest_workbooks(spark, source, tmp_path).select("file_id", "vial_id"), [(0, "A1")])
+    assert_same_rows(
+        jobs.ingest_workbooks(spark, source, tmp_path).select("file_id", "vial_id"), [(0, "A1")]
+    )
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == len(damaged)
 
 
@@ -265,17 +296,25 @@ def test_awkward_csv(spark, tmp_path):
     source = deliveries(
         tmp_path,
         ".csv",
-        '\ufeff\r\n\n Vial ,Comments,Vial\nA1,5" tail,x\n\n \n" A2 ","a\r\n""b""",\r\nA3,b\rc,"cut'.encode(),
+        '\ufeff\r\n\n Vial ,Comments,Vial\nA1,5" tail,x\n\n \n'
+        '" A2 ","a\r\n""b""",\r\nA3,b\rc,"cut'.encode(),
         csv_file([["Comments", "Vial"], [long_text, "NA"]]),
     )
-    expected = [(0, 2, "A1", '5" tail'), (0, 4, "A2", 'a\r\n"b"'), (0, 5, "A3", "b\rc"), (1, 2, None, long_text)]
+    expected = [
+        (0, 2, "A1", '5" tail'),
+        (0, 4, "A2", 'a\r\n"b"'),
+        (0, 5, "A3", "b\rc"),
+        (1, 2, None, long_text),
+    ]
     loaded = jobs.ingest_file_set(spark, source)
     assert_same_rows(loaded.select("file_id", "source_row", "vial_id", "comments"), expected)
 
 
 def test_files_can_lie_in_a_folder(spark, tmp_path):
     (tmp_path / "june").mkdir()
-    (tmp_path / "june" / "lab 2010.xlsx").write_bytes(workbook({"S": text_rows([["Vial"], ["A1"]])}))
+    (tmp_path / "june" / "lab 2010.xlsx").write_bytes(
+        workbook({"S": text_rows([["Vial"], ["A1"]])})
+    )
     (tmp_path / "lab_2010.csv").write_text("Grid,Vial\nG,A2\n")
     (tmp_path / "lab_2011.csv").write_text("Vial\nA3\n")
     loaded = jobs.ingest_file_set(spark, Inbox(str(tmp_path))).select("file_name", "vial_id")

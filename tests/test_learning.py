@@ -18,7 +18,9 @@ from samplelink.study import DETAILED_LAYOUTS, OBSERVER_DAY
 from tests.comparing import assert_same_rows, run_sql
 from tests.tables import read_rows, write_tables
 
-DETAILED_SAMPLES = f"(FROM ({statement('samples_standardized')}) WHERE layout IN ('2009_2011', '2010'))"
+DETAILED_SAMPLES = (
+    f"(FROM ({statement('samples_standardized')}) WHERE layout IN ('2009_2011', '2010'))"
+)
 
 
 def agreements(source):
@@ -41,11 +43,15 @@ def test_match_weights_equal_a_fit_on_all_pairs(spark, source):
         return math.prod(rate if agrees else 1 - rate for agrees, rate in zip(pair, rates))
 
     def rates(weights):
-        return [clamp(sum(w * p[n] for w, p in zip(weights, pairs)) / sum(weights)) for n in range(6)]
+        return [
+            clamp(sum(w * p[n] for w, p in zip(weights, pairs)) / sum(weights)) for n in range(6)
+        ]
 
     m_prob, u_prob, share = [0.9] * 6, [0.1] * 6, 0.1
     for _ in range(20):
-        odds = [share * likelihood(p, m_prob) / ((1 - share) * likelihood(p, u_prob)) for p in pairs]
+        odds = [
+            share * likelihood(p, m_prob) / ((1 - share) * likelihood(p, u_prob)) for p in pairs
+        ]
         weights = [own / (1 + own) for own in odds]
         share = clamp(statistics.fmean(weights))
         m_prob, u_prob = rates(weights), rates([1 - weight for weight in weights])
@@ -57,7 +63,9 @@ def test_match_weights_equal_a_fit_on_all_pairs(spark, source):
 def test_patterns_are_counted_alike_with_and_without_pairs(spark, odd_source, max_direct):
     samples = jobs.samples_standardized(spark, odd_source, layouts=DETAILED_LAYOUTS)
     captures = linkable(read_table(spark, odd_source, "captures"))
-    expected = Counter(sum(flag << n for n, flag in enumerate(pair)) for pair in agreements(odd_source))
+    expected = Counter(
+        sum(flag << n for n, flag in enumerate(pair)) for pair in agreements(odd_source)
+    )
     counts = count_patterns(samples, captures, OBSERVER_DAY, FIELDS, max_direct)
     assert counts == [expected[pattern] for pattern in range(64)]
 
@@ -88,8 +96,12 @@ def test_link_scores_rank_the_holdout_without_having_seen_it(spark, study_source
     report = json.loads((tmp_path / "link_model_report.json").read_text())
     assert report["area_under_roc"] == pytest.approx(area)
 
-    reviews = [row for row in read_rows(study_source, "link_reviews") if (row["sample_id"] or 0) % 5]
-    blind = defaultdict(lambda: study_source, link_reviews=write_tables(tmp_path, link_reviews=reviews))
+    reviews = [
+        row for row in read_rows(study_source, "link_reviews") if (row["sample_id"] or 0) % 5
+    ]
+    blind = defaultdict(
+        lambda: study_source, link_reviews=write_tables(tmp_path, link_reviews=reviews)
+    )
     rounded = ["layout", "sample_id", "capture_id", "round(score, 6)"]
     for options in ({}, {"model_path": str(tmp_path / "link_model")}):
         again = jobs.learned_link_scores(spark, blind, **options)
@@ -127,7 +139,10 @@ def test_times_beat_the_median_on_the_holdout_without_having_seen_it(spark, stud
         row if (row["capture_id"] or 0) % 5 else row | {"sample_time": 2359}
         for row in read_rows(study_source, "vial_records")
     ]
-    misled = {"captures": study_source, "vial_records": write_tables(tmp_path, vial_records=records)}
+    misled = {
+        "captures": study_source,
+        "vial_records": write_tables(tmp_path, vial_records=records),
+    }
     for options in ({}, {"model_path": str(tmp_path / "time_model")}):
         again = jobs.learned_time_imputation(spark, misled, **options)
         assert_same_rows(again.drop("observed_minute"), predicted.drop("observed_minute"))
@@ -139,28 +154,42 @@ def test_times_are_noon_with_nothing_to_learn_from(spark, tmp_path):
         captures=[{"capture_id": 1}, {"capture_id": 5}],
         vial_records=[{"capture_id": 1, "sample_time": 999}, {"capture_id": 5, "sample_time": 930}],
     )
-    assert_same_rows(jobs.learned_time_imputation(spark, source), [(1, None, False, 720), (5, 570, True, 720)])
+    assert_same_rows(
+        jobs.learned_time_imputation(spark, source), [(1, None, False, 720), (5, 570, True, 720)]
+    )
 
 
 def test_comment_model_reads_wordings_that_the_grammar_cannot(spark, tmp_path):
     rng = random.Random(8)
     known = ["PV {label} PT {time}", "pv: {label} at {time}", "Scat {label} pr {time}"]
-    unknown = ["PV #{label} {time}", "tube {label} picked up around {time}", "{time} - took {label}"]
+    unknown = [
+        "PV #{label} {time}",
+        "tube {label} picked up around {time}",
+        "{time} - took {label}",
+    ]
     asides = ["{n} ticks", "foot {n} mm", "trap {n}", "heavy (2{n}g)", "calm", "4°C 元気"]
     captures, expected = [{"capture_id": -1}, {"capture_id": -2, "comments": ""}], set()
     for capture_id in range(1500):
-        label, hour, minute = f"H{rng.randrange(100, 9999)}", rng.randrange(7, 16), rng.randrange(60)
+        label = f"H{rng.randrange(100, 9999)}"
+        hour, minute = rng.randrange(7, 16), rng.randrange(60)
         time = rng.choice(["{}:{:02}", "{:02}{:02}", "{}h{:02}"]).format(hour, minute)
         note = rng.choice(unknown if capture_id >= 1200 else known).format(label=label, time=time)
         parts = rng.sample([note, rng.choice(asides).format(n=rng.randrange(10, 99))], 2)
-        captures.append(dict(capture_id=capture_id, capture_date=date(2015, 6, 1), comments="; ".join(parts)))
+        captures.append(
+            dict(capture_id=capture_id, capture_date=date(2015, 6, 1), comments="; ".join(parts))
+        )
         if capture_id >= 1200:
             expected |= {(capture_id, label, None), (capture_id, None, hour * 100 + minute)}
     source = write_tables(tmp_path, captures=captures)
     spans = jobs.learned_comment_extraction(spark, source, tmp_path)
-    found = {tuple(row) for row in spans.where("is_new").select("capture_id", "vial_id", "sample_time").collect()}
+    found = {
+        tuple(row)
+        for row in spans.where("is_new").select("capture_id", "vial_id", "sample_time").collect()
+    }
     assert len(found & expected) >= 0.97 * max(len(found), len(expected))
-    again = jobs.learned_comment_extraction(spark, source, model_path=str(tmp_path / "comment_model"))
+    again = jobs.learned_comment_extraction(
+        spark, source, model_path=str(tmp_path / "comment_model")
+    )
     assert_same_rows(again, spans)
 
 

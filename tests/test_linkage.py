@@ -39,9 +39,19 @@ CASES = {
         [{"comments": "RELEASED"}, {}, {"comments": None}],
         ("exclusion", 1, 1),
     ),
-    "comments need both tags": (2010, {"tag_right": "X"}, [{"comments": "x"}, {}], ("fallback", 2, 0)),
+    "comments need both tags": (
+        2010,
+        {"tag_right": "X"},
+        [{"comments": "x"}, {}],
+        ("fallback", 2, 0),
+    ),
     "two exact fits": (2006, {}, [{}, {}], ("violation", 1, None)),
-    "no comment to go by": (2006, {"comments": None}, [{"comments": None}], ("unmatched", None, None)),
+    "no comment to go by": (
+        2006,
+        {"comments": None},
+        [{"comments": None}],
+        ("unmatched", None, None),
+    ),
     "one tag is not enough": (2006, {"tag_right": "X"}, [{}], ("unmatched", None, None)),
     "lone handled capture": (2007, {}, [{"comments": "handled"}], ("unique", 1, 0)),
     "handled one drops": (2007, {}, [{"comments": "hndld"}, {}], ("keyword", 1, 1)),

@@ -39,8 +39,8 @@ def test_one_to_one_equals_walking_all_pairs(spark, source):
     assert_same_rows(jobs.link_one_to_one(spark, source), walk_all_pairs(source))
 
 
-@pytest.mark.parametrize("max_block_pairs", [0, 10**6])
-def test_either_way_of_matching_suffices_alone(spark, odd_source, max_block_pairs):
+@pytest.mark.parametrize("max_block_pairs", [0, 100, 10**6])
+def test_result_is_the_same_wherever_large_blocks_begin(spark, odd_source, max_block_pairs):
     linker, samples = prepare_linking(spark, odd_source, DETAILED_LAYOUTS)
     matched = match_one_to_one(linker, samples, OBSERVER_DAY, max_block_pairs)
     assert_same_rows(matched, walk_all_pairs(odd_source))
@@ -55,7 +55,8 @@ def test_billions_of_pairs_among_copies_are_never_formed(spark, tmp_path):
         sheet_2009_2011=[],
     )
     assert jobs.vials_2010(spark, source).where("capture_id = 0").count() == len(copies)
-    assert jobs.link_one_to_one(spark, source).where("sample_id = capture_id").count() == len(copies)
+    matched = jobs.link_one_to_one(spark, source)
+    assert matched.where("sample_id = capture_id").count() == len(copies)
 
 
 @pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
@@ -69,6 +70,8 @@ def test_tag_variants_miss_no_match(spark, odd_source, max_distance):
 
 @pytest.mark.parametrize("least", [0.1, 0.75, 1.0])
 def test_rare_words_miss_no_match(spark, study_source, least):
-    sql = statement("relink_similar_comments").replace("similarity >= 0.5", f"similarity >= {least}")
+    sql = statement("relink_similar_comments").replace(
+        "similarity >= 0.5", f"similarity >= {least}"
+    )
     found = jobs.relink_similar_comments(spark, study_source, min_similarity=least)
     assert_same_rows(found, run_sql(sql, study_source))

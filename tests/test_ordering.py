@@ -30,7 +30,9 @@ def test_sliced_window_equals_plain_window(rows, group, max_group_rows):
     window = Window.partitionBy(*group).orderBy(F.asc_nulls_last("day"), "id")
     plain = [F.lag(F.struct("day")), F.sum("amount"), F.row_number()]
     assert ordered.is_cut == (max_group_rows < 1000)
-    assert_same_rows(ordered.with_number("n").rows, rows.select("*", *(f.over(window) for f in plain)))
+    assert_same_rows(
+        ordered.with_number("n").rows, rows.select("*", *(f.over(window) for f in plain))
+    )
 
 
 def test_large_group_is_spread_over_slices(rows):

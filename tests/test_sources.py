@@ -15,7 +15,9 @@ from tests.comparing import assert_matches_statement, assert_same_rows
 from tests.tables import frame, write_tables
 
 
-@pytest.mark.parametrize("job", [jobs.capture_snapshot, jobs.vials_full_run, jobs.stream_daily_effort])
+@pytest.mark.parametrize(
+    "job", [jobs.capture_snapshot, jobs.vials_full_run, jobs.stream_daily_effort]
+)
 def test_missing_column_stops_the_job(spark, odd_source, tmp_path, job):
     captures = read_table(spark, odd_source, "captures")
     captures.drop("tag_left").write.parquet(str(tmp_path / "captures.parquet"))
@@ -53,7 +55,9 @@ def test_database_is_read_in_ranges_and_filters_by_itself(spark, odd_source):
 
 def test_loading_one_year_again_replaces_only_that_year(spark, tmp_path):
     def captures(name, *ids_and_years):
-        rows = [dict(capture_id=n, subject_id=1, capture_date=date(y, 6, 1)) for n, y in ids_and_years]
+        rows = [
+            dict(capture_id=n, subject_id=1, capture_date=date(y, 6, 1)) for n, y in ids_and_years
+        ]
         return write_tables(tmp_path / name, captures=rows)
 
     jobs.capture_snapshot(spark, captures("old", (1, 2006), (2, 2007), (3, 2008)), tmp_path)
@@ -85,7 +89,9 @@ def test_failed_write_does_not_pass_as_finished(spark, tmp_path):
     output, vials = CsvOutput("vials", VIALS), frame(spark, VIALS, [{"year": 2010}]).repartition(2)
     output.write(vials, tmp_path)
     with pytest.raises(Exception, match="disk full"):
-        output.write(vials.withColumn("comments", F.raise_error("disk full").cast("string")), tmp_path)
+        output.write(
+            vials.withColumn("comments", F.raise_error("disk full").cast("string")), tmp_path
+        )
     with pytest.raises(UnfinishedOutputError):
         output.read(spark, tmp_path)
 
@@ -109,7 +115,9 @@ def test_merge_that_stops_midway_changes_nothing(spark, tmp_path):
     numbers = spark.range(8, numPartitions=4)
     table.merge(numbers.selectExpr("id", "'old' AS value"))
     with pytest.raises(Exception, match="disk full"):
-        table.merge(numbers.selectExpr("id", "IF(id = 7, raise_error('disk full'), 'bad') AS value"))
+        table.merge(
+            numbers.selectExpr("id", "IF(id = 7, raise_error('disk full'), 'bad') AS value")
+        )
     assert_same_rows(table.read(), [(n, "old") for n in range(8)])
     table.merge(numbers.where("id < 2").selectExpr("id", "'new' AS value"))
     assert_same_rows(table.read(), [(n, "new" if n < 2 else "old") for n in range(8)])

@@ -51,6 +51,8 @@ def test_batches_restarts_and_replays_change_nothing(spark, odd_rows, odd_source
         assert_same_rows(stored, run_sql(statement(name), odd_source))
     if name == "stream_link_samples":
         for report in ("report_unmatched", "report_ambiguous"):
-            written = spark.read.csv(f"{output}/streamed_{report}", header=True, multiLine=True, escape='"')
-            expected = f"SELECT sample_id::VARCHAR FROM ({statement(report)}) WHERE layout = '2009_2011'"
-            assert_same_rows(written.select("sample_id"), run_sql(expected, odd_source))
+            written = spark.read.csv(
+                f"{output}/streamed_{report}", header=True, multiLine=True, escape='"'
+            )
+            sql = f"SELECT sample_id::VARCHAR FROM ({statement(report)}) WHERE layout = '2009_2011'"
+            assert_same_rows(written.select("sample_id"), run_sql(sql, odd_source))

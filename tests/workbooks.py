@@ -24,7 +24,9 @@ def workbook(sheets: dict[str, str], shared: str | None = None) -> bytes:
     links = [(f"r{n}", "worksheet", parts[name]) for n, name in enumerate(sheets)]
     files = {
         "_rels/.rels": _links(("r", "officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{RELATIONS}"><sheets>{listed}</sheets></workbook>',
+        "xl/workbook.xml": (
+            f'<workbook {MAIN} xmlns:r="{RELATIONS}"><sheets>{listed}</sheets></workbook>'
+        ),
     }
     for name, rows in sheets.items():
         files[f"xl/{parts[name]}"] = f"<worksheet {MAIN}><sheetData>{rows}</sheetData></worksheet>"
