@@ -37,6 +37,14 @@ def prepare_linking(
     return linker, samples_standardized(spark, source, layouts=layouts)
 
 
+def _prepare_without_vials(
+    spark: SparkSession, source: Source, layouts: Sequence[Layout]
+) -> tuple[Linker, DataFrame]:
+    """Spark cannot prune columns through the linker's checkpoint, so these are dropped first."""
+    linker, samples = prepare_linking(spark, source, layouts)
+    return linker, samples.drop("vial_id", "sample_time")
+
+
 def check_uniqueness(linker: Linker, decisions: DataFrame, folder: str, strict: bool) -> DataFrame:
     """Publish and return the violations among ``decisions``; if ``strict``, any is an error."""
     path = f"{folder}/report_violations"
@@ -53,7 +61,7 @@ def check_uniqueness(linker: Linker, decisions: DataFrame, folder: str, strict:
 
 def link_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """List each sample's candidates: the captures of the strictest key that finds any."""
-    linker, samples = prepare_linking(spark, source, LAYOUTS)
+    linker, samples = _prepare_without_vials(spark, source, LAYOUTS)
     return linker.candidates(checkpoint(linker.search(samples))).select(
         "layout", "sample_id", "capture_id", "subject_id", "match_tier", "candidate_count"
     )
@@ -63,7 +71,7 @@ def link_decisions(
     spark: SparkSession, source: Source, *, layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
     """Record for every sample its capture and the rule that chose it, or why it has none."""
-    linker, samples = prepare_linking(spark, source, layouts)
+    linker, samples = _prepare_without_vials(spark, source, layouts)
     return linker.decide(samples).selectExpr(*linker.sample_key, *DECISION_COLUMNS)
 
 
@@ -75,7 +83,7 @@ def link_uniqueness_violations(
     These layouts have too few details to choose by. No rows means that the check passed; with
     ``strict``, any row stops the job.
     """
-    linker, samples = prepare_linking(spark, source, EARLY_LAYOUTS)
+    linker, samples = _prepare_without_vials(spark, source, EARLY_LAYOUTS)
     folder = output_folder(spark, output_dir)
     return check_uniqueness(linker, linker.decide(samples), folder, strict)
 
@@ -86,7 +94,7 @@ def link_rule_evidence(spark: SparkSession, source: Source) -> DataFrame:
     ``is_rival`` marks a capture that lost although some rule singles it out, which means that the
     rules contradict each other.
     """
-    linker, samples = prepare_linking(spark, source, DETAILED_LAYOUTS)
+    linker, samples = _prepare_without_vials(spark, source, DETAILED_LAYOUTS)
     return linker.candidates(linker.decide(samples).where("candidate_count > 1")).select(
         "layout",
         "sample_id",
@@ -107,5 +115,5 @@ def link_one_to_one(spark: SparkSession, source: Source) -> DataFrame:
     For analyses that allow one sample per capture. Stricter keys go first, then closer agreement
     on location, comment and weight. A sample whose candidates are all taken stays unlinked.
     """
-    linker, samples = prepare_linking(spark, source, DETAILED_LAYOUTS)
+    linker, samples = _prepare_without_vials(spark, source, DETAILED_LAYOUTS)
     return match_one_to_one(linker, samples, OBSERVER_DAY)

@@ -101,12 +101,11 @@ def decode_csv_files(files: DataFrame) -> DataFrame:
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    """Deal the files out to all cores.
+    """Deal the files out over the cluster.
 
     One Parquet row group can hold thousands of them, and decoding costs far more than moving them.
     """
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
-    return files.select(*DELIVERY, "content").repartition(tasks, "file_id")
+    return files.select(*DELIVERY, "content").repartition("file_id")
 
 
 def _csv_fields(line: Column) -> Column:

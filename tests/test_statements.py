@@ -1,18 +1,47 @@
 """Every job that has an SQL statement returns exactly what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from samplelink import jobs
 from samplelink.statements import stated_names, statement
-from tests.comparing import assert_matches_statement, run_sql
+from tests.comparing import assert_matches_statement, assert_same_rows, run_sql
 
 STATED = sorted(stated_names() & set(jobs.__all__))
 UNSTATED = sorted(set(jobs.__all__) - stated_names())
 
 
+@pytest.fixture(scope="module")
+def sources(study_source, odd_source, empty_source):
+    return {"study": study_source, "odd": odd_source, "empty": empty_source}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, sources):
+    """The jobs of all selected tests, run side by side since small jobs leave most cores idle."""
+
+    def run(name, tables):
+        return getattr(jobs, name)(spark, sources[tables]).toArrow()
+
+    selected = [test for test in request.session.items if "runs" in test.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["study", "odd", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, source, name):
-    assert_matches_statement(getattr(jobs, name)(spark, source), name, source)
+def test_job_matches_its_statement(runs, sources, name, tables):
+    assert_matches_statement(runs[name, tables].result(), name, sources[tables])
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", UNSTATED)
+def test_job_without_statement_bears_empty_tables(runs, name, tables):
+    expected = [("total", None, None, 0, 0)] if name == "approx_subject_counts" else []
+    assert_same_rows(runs[name, tables].result(), expected)
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -24,30 +53,3 @@ def test_odd_tables_reach_every_way_of_deciding(odd_source):
     decisions = run_sql(statement("link_decisions"), odd_source)
     assert len(set(decisions["match_rule"].to_pylist())) == 10
     assert set(decisions["match_tier"].to_pylist()) == {None, 1, 2, 3}
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "capture_snapshot",
-        "captures_apply_edits",
-        "links_incremental_refresh",
-        "sample_row_numbers",
-        "sampling_effort_rollup",
-        "source_column_profile",
-        "stream_daily_effort",
-        "stream_link_samples",
-        "stream_vial_extraction",
-        "subject_identity_clusters",
-        "tag_lineage",
-        "vials_full_run",
-    ],
-)
-def test_job_matches_its_statement_on_empty_tables(spark, empty_source, name):
-    assert_matches_statement(getattr(jobs, name)(spark, empty_source), name, empty_source)
-
-
-@pytest.mark.parametrize("name", UNSTATED)
-def test_job_without_statement_bears_empty_tables(spark, empty_source, name):
-    rows = [tuple(row) for row in getattr(jobs, name)(spark, empty_source).collect()]
-    assert rows == ([("total", None, None, 0, 0)] if name == "approx_subject_counts" else [])
