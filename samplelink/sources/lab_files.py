@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from samplelink.functions.dates import sheet_date
 from samplelink.functions.numbers import decimal_number, whole_number
-from samplelink.functions.text import clean_field, sql_text
+from samplelink.functions.text import clean_field, sql_text, trim_blanks
 from samplelink.sources import xlsx
 
 cloudpickle.register_pickle_by_value(xlsx)
@@ -125,14 +125,19 @@ def with_named_columns(records: DataFrame, headers: Headers) -> DataFrame:
     Each record carries its own file's headers, so files of any column order stack without a join.
     A malformed record gets nulls.
     """
-    cleaned = F.transform("fields", lambda field: clean_field(field))
-    values = F.when(F.expr(IS_WORKBOOK), F.col("fields")).when(F.isnull("problem"), cleaned)
-    columns = {}
-    for name, spellings in headers.items():
-        places = ", ".join(f"array_position(headers, {sql_text(own)})" for own in spellings)
-        leftmost = f"CAST(array_min(array_remove(array({places}), 0L)) AS int)"
-        columns[name] = F.expr(f"try_element_at(_values, {leftmost})")
-    return records.withColumn("_values", values).withColumns(columns).drop("_values")
+    meanings = ", ".join(f"{sql_text(own)}, '{name}'" for name in headers for own in headers[name])
+    cleaned = F.transform(
+        F.transform("fields", lambda field: trim_blanks(field)),
+        lambda field: F.when(~field.isin("", "NA"), field),
+    )
+    aligned = {
+        "_names": F.expr(f"transform(headers, header -> try_element_at(map({meanings}), header))"),
+        "_values": F.when(F.expr(IS_WORKBOOK), F.col("fields")).when(F.isnull("problem"), cleaned),
+    }
+    columns = [
+        f"get(_values, int(array_position(_names, '{name}')) - 1) AS {name}" for name in headers
+    ]
+    return records.withColumns(aligned).selectExpr(*records.columns, *columns)
 
 
 def sheet_rows(records: DataFrame, headers: Headers = SAMPLE_HEADERS) -> DataFrame:

@@ -5,6 +5,7 @@ travel inside the task and executors need no copy of the library.
 """
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -12,6 +13,7 @@ import zlib
 from collections.abc import Iterator
 from itertools import islice
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 
@@ -21,10 +23,14 @@ RECORDS_PER_BATCH = 10_000
 LAST_ROW = 1_048_576
 LAST_COLUMN = 16_384
 
-# What zipfile, zlib and the XML parser raise for damaged, encrypted or foreign content.
+# Spreadsheets store control characters like _x000D_, since XML cannot hold them.
+ESCAPE = re.compile("_x(00[0-9A-Fa-f]{2})_")
+
+# What unzipping and parsing raise for damaged, encrypted or foreign content.
 DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
@@ -69,18 +75,22 @@ def read_sheet(content: bytes, preferred: str) -> tuple[str, dict[int, list[str
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         workbook = _related_parts(archive, "")["officeDocument"]
         parts = _related_parts(archive, workbook)
-        sheets = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")
+        contents = ElementTree.fromstring(archive.read(workbook))
+        # The XML namespace, which differs between the format's strict and transitional forms.
+        space = contents.tag.removesuffix("workbook")
+        sheets = list(contents.iter(f"{space}sheet"))
         sheet = next((sheet for sheet in sheets if sheet.get("name") == preferred), sheets[0])
-        attributes = {_local_name(name): value for name, value in sheet.items()}
+        attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
         shared = []
         if "sharedStrings" in parts:
-            shared = [_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
+            items = _elements(archive, parts["sharedStrings"], f"{space}si")
+            shared = [_text(item, space) for item in items]
         rows, number = {}, 0
-        for row in _elements(archive, parts[attributes["id"]], "row"):
+        for row in _elements(archive, parts[attributes["id"]], f"{space}row"):
             number = int(row.get("r", number + 1))
             if not 1 <= number <= LAST_ROW:
                 raise ValueError(f"row {number} lies outside the sheet")
-            if fields := _fields(row, shared):
+            if fields := _fields(row, shared, space):
                 rows[number] = fields
         return attributes["name"], rows
 
@@ -95,19 +105,19 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return paths
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
+def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if _local_name(element.tag) == name:
+            if element.tag == tag:
                 yield element
                 element.clear()
 
 
-def _fields(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
+def _fields(row: Element, shared: list[str], space: str) -> list[str | None]:
     values, column = {}, 0
-    for cell in row.iterfind("{*}c"):
+    for cell in row.findall(f"{space}c"):
         column = _column_number(cell.get("r", "")) or column + 1
-        if value := _value(cell, shared).strip(" \t"):
+        if value := _value(cell, shared, space).strip(" \t"):
             values[column] = value
     return [values.get(column) for column in range(1, max(values, default=0) + 1)]
 
@@ -121,28 +131,23 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _value(cell: ElementTree.Element, shared: list[str]) -> str:
-    stored = cell.findtext("{*}v", "")
+def _value(cell: Element, shared: list[str], space: str) -> str:
+    stored = cell.findtext(f"{space}v", "")
     match cell.get("t"):
         case "e":
             return ""
         case "s" if stored:
             return shared[int(stored)]
         case "inlineStr":
-            return "".join(map(_text, cell.iterfind("{*}is")))
+            return "".join([_text(item, space) for item in cell])
     return _unescape(stored)
 
 
-def _text(item: ElementTree.Element) -> str:
+def _text(item: Element, space: str) -> str:
     """Plain text, or formatted pieces joined. Phonetic hints are left out."""
-    pieces = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    return _unescape("".join(piece.text or "" for piece in pieces))
+    pieces = [item, *item.findall(f"{space}r")]
+    return _unescape("".join([piece.findtext(f"{space}t", "") for piece in pieces]))
 
 
 def _unescape(text: str) -> str:
-    """Spreadsheets store control characters like ``_x000D_``, since XML cannot hold them."""
-    return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda code: chr(int(code[1], 16)), text)
-
-
-def _local_name(name: str) -> str:
-    return name.rpartition("}")[2]
+    return ESCAPE.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
