@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -78,6 +79,8 @@ def _source(args: argparse.Namespace) -> Source:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("samplelink").setLevel(logging.INFO)
     job = getattr(jobs, args.job)
     options = {name: getattr(args, name) for name in _options(job)}
     if _takes_study(job):

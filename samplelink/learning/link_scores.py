@@ -55,10 +55,11 @@ def nearby_pairs(samples: DataFrame, captures: DataFrame) -> DataFrame:
         "grid", ears, f"{week(0)} AS week", "capture_id", "struct(*) AS capture"
     )
     facts = ", ".join(f"({feature}) IS TRUE" for feature in FEATURES)
+    # Spark's size estimate overlooks that rows were repeated, and would broadcast far too many.
     return (
         samples.selectExpr("*", ears)
         .selectExpr("*", weeks)
-        .join(filed, key)
+        .join(filed.hint("merge"), key)
         .where(f"abs(datediff(sample_date, capture.sample_date)) <= {MAX_DAYS_APART}")
         .where("ear = 'left' OR (tag_left = capture.tag_left) IS NOT TRUE")
         .selectExpr(*PAIR, f"array({facts}) AS facts")

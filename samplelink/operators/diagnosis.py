@@ -25,8 +25,9 @@ def diagnose(
     ears = _by_ear(unmatched)
     related = prefilter(_by_ear(captures.withColumnsRenamed(AS_SAMPLE)), ears, ["tag"])
     seen = _by_clue(related).groupBy("clue").agg(F.expr("bool_or(subject_id IS NULL) AS unnamed"))
+    # Spark's size estimate overlooks that rows were repeated, and would broadcast far too many.
     closest = (
-        lookup(_by_clue(ears), seen, ["clue"], "inner")
+        lookup(_by_clue(ears), seen.hint("merge"), ["clue"], "inner")
         .groupBy("layout", "sample_id")
         .agg(
             F.expr("min(clue_number) AS clue_number"),

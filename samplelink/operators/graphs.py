@@ -35,7 +35,7 @@ def _roots(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges (node, other) a ``root`` that its whole component shares.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Each node joins the neighbour with the lowest hash, which shrinks every
+    analysis", 2020). Each node joins the neighbour with the lowest hash, which on average shrinks a
     component by a constant factor per pass, whatever its shape. Finished components drop out.
     """
     roots = edges.selectExpr("node", "node AS root").limit(0)
@@ -49,15 +49,18 @@ def _roots(edges: DataFrame) -> DataFrame:
             "node", f"IF(xxhash64({seed}, node) < xxhash64({seed}, other), node, other) AS leader"
         )
         contractions.append(leaders)
-        edges = edges.where("node < other")
-        for _end in ("node", "other"):
-            edges = lookup(edges, leaders, ["node"]).selectExpr("other AS node", "leader AS other")
+        edges = _lead_and_turn(_lead_and_turn(edges.where("node < other"), leaders), leaders)
     for leaders in reversed(contractions):
         followed = lookup(leaders, roots.withColumnRenamed("node", "leader"), ["leader"])
         roots = followed.selectExpr("node", "coalesce(root, leader) AS root")
     return roots
 
 
+def _lead_and_turn(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Replace each edge's first end by its leader, and put the other end first."""
+    return lookup(edges, leaders, ["node"]).selectExpr("other AS node", "leader AS other")
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     ends = edges.where("node != other").selectExpr("stack(2, node, other, other, node)")
     return checkpoint_pass(ends.toDF("node", "other").distinct())

@@ -7,12 +7,13 @@ All take the captures as ``linkage.linkable`` gives them, and read the samples m
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplelink.functions.text import serial_label, word_set
 from samplelink.operators.keys import first_per_key, lookup, prefilter
 from samplelink.operators.linkage import count_and_lowest
+from samplelink.operators.stacking import stack
 from samplelink.workspace import checkpoint
 
 SAMPLE_KEY = ("layout", "sample_id")
@@ -134,53 +135,66 @@ def similar_comments(
 ) -> DataFrame:
     """The capture of a sample's ``block`` whose comment shares the largest part of its words.
 
-    ``similarity`` is the Jaccard index of the two word sets; ties go to the lowest id. Sets of that
-    similarity must share one of their few rarest words (Bayardo, Ma and Srikant, "Scaling up all
-    pairs similarity search", 2007), so only those words are joined before whole sets are compared.
+    ``similarity`` is the Jaccard index of the two word sets; ties go to the lowest id.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
-    worded = {"words": word_set("comments"), "wording": F.expr("sha2(array_join(words, ' '), 256)")}
-    samples = samples.select(*SAMPLE_KEY, *block, "comments").withColumns(worded)
-    asked = samples.select(*block, "wording", "words").distinct()
+    question = [*block, "wording"]
     offered = checkpoint(
-        prefilter(captures, samples, block)
-        .withColumns(worded)
-        .groupBy(*block, "wording", "words")
+        _with_words(prefilter(captures, samples, block))
+        .groupBy(*question, "words")
         .agg(*count_and_lowest("copies"))
     )
-
-    rare = _rarest_words(
-        asked.unionByName(offered, allowMissingColumns=True), block, min_similarity
-    )
-    met = lookup(
-        rare.where("capture_id IS NULL").drop("capture_id"),
-        rare.where("capture_id IS NOT NULL").drop("wording"),
-        [*block, "word"],
-        "inner",
-    )
-    pairs = lookup(met.drop("word").distinct(), asked, [*block, "wording"])
+    samples = _with_words(samples).select(*SAMPLE_KEY, *question, "words")
+    asked = samples.select(*question, "words").distinct()
+    pairs = lookup(_share_a_rare_word(asked, offered, block, min_similarity), asked, question)
     noted = offered.selectExpr("capture_id", "subject_id", "words AS noted")
     scored = lookup(pairs, noted, ["capture_id"]).selectExpr(
-        *block,
-        "wording",
+        *question,
         "capture_id",
         "subject_id",
         "size(array_intersect(words, noted)) / size(array_union(words, noted)) AS similarity",
     )
-    close = scored.where(F.col("similarity") >= min_similarity)
-    best = first_per_key(close, [*block, "wording"], ["-similarity", "capture_id"])
-    return lookup(samples, best, [*block, "wording"], "inner").select(
-        *SAMPLE_KEY, "capture_id", "subject_id", "similarity"
-    )
+    best = first_per_key(scored, question, ["-similarity", "capture_id"])
+    close = best.where(F.col("similarity") >= min_similarity)
+    return lookup(samples, close, question, "inner").drop(*question, "words")
+
 
+def _with_words(rows: DataFrame) -> DataFrame:
+    """Add the comment's ``words``, and their digest ``wording`` to join by."""
+    worded = rows.withColumn("words", word_set("comments"))
+    return worded.withColumn("wording", F.sha2(F.array_join("words", " "), 256))
 
-def _rarest_words(sets: DataFrame, block: Sequence[str], min_similarity: float) -> DataFrame:
-    """Of each word set, one word more than a set of that similarity may lack, rarest first."""
-    owner = [*block, "wording", "capture_id"]
-    needed = f"size(words) - ceil(size(words) * {min_similarity}D - 1e-9) + 1 AS needed"
-    words = sets.selectExpr(*owner, needed, "explode(words) AS word")
-    uses = words.groupBy(*block, "word").count()
-    rarity = f"row_number() OVER (PARTITION BY {', '.join(owner)} ORDER BY count, word) AS rarity"
-    ranked = lookup(words, uses, [*block, "word"]).selectExpr("*", rarity)
-    return checkpoint(ranked.where("rarity <= needed").select(*owner, "word"))
+
+def _share_a_rare_word(
+    asked: DataFrame, offered: DataFrame, block: Sequence[str], min_similarity: float
+) -> DataFrame:
+    """The pairs of an asked ``wording`` and an offered ``capture_id`` that may be similar enough.
+
+    With all words ordered rarest first, two sets can share only what comes from their first common
+    word on. That word must therefore come early in both (Xiao, Wang, Lin and Yu, "Efficient
+    similarity joins for near duplicate detection", 2008).
+    """
+    # A hair less than asked for, so that no pair exactly on the limit is lost to arithmetic.
+    least = min_similarity * (1 - 1e-9)
+    owner, word = [*block, "wording", "capture_id"], [*block, "word"]
+    words = stack([asked, offered]).selectExpr(
+        *owner, "size(words) AS size", "explode(words) AS word"
+    )
+    commonest_first = Window.partitionBy(*owner).orderBy(F.desc("count"), "word")
+    early = checkpoint(
+        lookup(words, words.groupBy(*word).count(), word)
+        .withColumn("from_here", F.row_number().over(commonest_first))
+        .where(F.col("from_here") >= least * F.col("size"))
+    )
+    in_samples = early.where("capture_id IS NULL").drop("capture_id")
+    in_captures = early.where("capture_id IS NOT NULL").selectExpr(
+        *word, "capture_id", "struct(size, from_here) AS other"
+    )
+    most_shared = F.least("from_here", "other.from_here")
+    return (
+        lookup(in_samples, in_captures, word, "inner")
+        .where(most_shared >= least * (F.expr("size + other.size") - most_shared))
+        .select(*owner)
+        .distinct()
+    )

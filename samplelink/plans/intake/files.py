@@ -13,6 +13,7 @@ from samplelink.sources.lab_files import (
     decode_csv_files,
     decode_files,
     decode_workbooks,
+    last_deliveries,
     rejects,
     sheet_rows,
     with_named_columns,
@@ -21,10 +22,10 @@ from samplelink.sources.tables import Source, read_table
 from samplelink.workspace import checkpoint, output_folder, store
 
 
-def quarantined(records: DataFrame, folder: str) -> DataFrame:
-    """Decode ``records`` once, and set the damaged ones aside in ``folder`` with their reason."""
+def quarantined(records: DataFrame, folder: str, name: str) -> DataFrame:
+    """Decode ``records`` once, and list the damaged ones in the table ``quarantine/<name>``."""
     records = checkpoint(records)
-    rejects(records).write.parquet(f"{folder}/quarantine", mode="overwrite")
+    store(rejects(records), f"{folder}/quarantine/{name}")
     return records
 
 
@@ -42,7 +43,7 @@ def ingest_workbook_cells(
     """
     records = decode_workbooks(read_table(spark, source, "lab_files"), sheet_name)
     return (
-        quarantined(records, output_folder(spark, output_dir))
+        quarantined(records, output_folder(spark, output_dir), "workbooks")
         .where("source_row > 1")
         .selectExpr("*", "posexplode(fields) AS (position, cell_value)")
         .where("cell_value IS NOT NULL")
@@ -71,8 +72,8 @@ def ingest_workbooks(
     """
     folder = output_folder(spark, output_dir)
     records = decode_workbooks(read_table(spark, source, "lab_files"), sheet_name)
-    samples = sheet_rows(quarantined(records, folder), headers).to(WORKBOOK_SAMPLES)
-    return store(samples, f"{folder}/workbook_samples")
+    samples = sheet_rows(quarantined(records, folder, "workbooks"), headers)
+    return store(samples.to(WORKBOOK_SAMPLES), f"{folder}/workbook_samples")
 
 
 def ingest_file_set(
@@ -89,7 +90,7 @@ def ingest_file_set(
     of fields than their header, go to the quarantine table.
     """
     files = read_table(spark, source, "lab_files").where(F.col("file_name").contains(name_part))
-    records = quarantined(decode_files(files), output_folder(spark, output_dir))
+    records = quarantined(decode_files(files), output_folder(spark, output_dir), "file_set")
     return sheet_rows(records, headers).drop("received_at", "sheet_year")
 
 
@@ -120,7 +121,7 @@ def ingest_vial_csv(
         *VIAL_COLUMNS,
     )
     vials = (
-        quarantined(checked, folder)
+        quarantined(checked, folder, "vial_lists")
         .where("source_row IS NOT NULL")
         .selectExpr("file_id", "source_row", "coalesce(problem, 'ok') AS status", *VIAL_COLUMNS)
     )
@@ -140,20 +141,15 @@ def lab_file_audit(spark: SparkSession, source: Source) -> DataFrame:
         F.expr("max(IF(source_row = 1, array_join(headers, '|'), NULL)) AS headers"),
         F.expr("nullif(count(source_row), 0) - 1 AS data_rows"),
     )
-    deliveries = files.selectExpr(
-        "file_id", "file_name", "sha2(content, 256) AS digest", "struct(received_at, file_id) AS at"
-    )
-    originals = deliveries.dropna(subset="digest").groupBy("digest")
-    names = deliveries.groupBy("file_name")
-    audited = deliveries.join(decoded, "file_id", "left")
-    audited = lookup(audited, originals.agg(F.min("file_id").alias("first_copy_id")), ["digest"])
-    audited = lookup(audited, names.agg(F.max("at").alias("last_at")), ["file_name"])
-    return audited.selectExpr(
-        "file_id",
-        "file_name",
-        "coalesce(status, 'skipped') AS status",
-        "headers",
-        "data_rows",
-        "first_copy_id",
-        "at = last_at AS is_latest",
+    digests = files.selectExpr("file_id", "file_name", "sha2(content, 256) AS digest")
+    originals = digests.dropna().groupBy("digest").agg(F.min("file_id").alias("first_copy_id"))
+    latest = last_deliveries(files.drop("content")).selectExpr("file_id", "true AS is_latest")
+    return (
+        lookup(digests, originals, ["digest"])
+        .join(decoded, "file_id", "left")
+        .join(latest, "file_id", "left")
+        .fillna({"status": "skipped", "is_latest": False})
+        .select(
+            "file_id", "file_name", "status", "headers", "data_rows", "first_copy_id", "is_latest"
+        )
     )

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samplelink.operators.keys import first_per_key, newest_first
 from samplelink.operators.linkage import Linker
 from samplelink.operators.ordering import OrderedGroups
 from samplelink.plans.intake.files import ingest_file_set, quarantined
@@ -18,15 +17,14 @@ from samplelink.sources.lab_files import (
     SAMPLE_HEADERS,
     Headers,
     decode_files,
+    last_deliveries,
+    readable_deliveries,
     sheet_rows,
 )
 from samplelink.sources.tables import Source, locate, read_table
 from samplelink.study import LAYOUT_2010, LAYOUTS, STUDY, Layout, Study, rules_of
 from samplelink.workspace import checkpoint, output_folder, store
 
-# Of several deliveries of one file name, the last received counts, and then the highest id.
-DELIVERY_ORDER = (newest_first("received_at"), "~file_id")
-
 
 def vials_from_lab_files(
     spark: SparkSession,
@@ -74,9 +72,8 @@ def load_lab_sheets(
     name = F.col("file_name")
     layout = F.coalesce(*(F.when(name.startswith(own.file_prefix), own.name) for own in layouts))
     files = read_table(spark, source, "lab_files").where(layout.isNotNull())
-    records = quarantined(decode_files(files, sheet_name), folder)
-    readable = records.where("source_row = 1").select("file_name", "file_id", "received_at")
-    current = first_per_key(readable, ["file_name"], DELIVERY_ORDER)
+    records = quarantined(decode_files(files, sheet_name), folder, "lab_sheets")
+    current = last_deliveries(readable_deliveries(records))
     rows = sheet_rows(records.join(current, "file_id", "left_semi"), headers)
     rows = rows.withColumns({"layout": layout, "source_file": name})
     in_order = OrderedGroups.of(rows, ["layout"], ["source_file", "source_row"], max_group_rows=0)

@@ -1,6 +1,7 @@
 """All four stages as one job that can be stopped and started again."""
 
 import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from samplelink.sources.tables import Source
 from samplelink.study import STUDY, Study
 from samplelink.workspace import output_folder, read_note, write_note
 
+log = logging.getLogger(__name__)
+
 
 def _extract(spark: SparkSession, source: Source, folder: str, study: Study) -> None:
     vials_database(spark, source, folder, study=study)
@@ -71,6 +74,7 @@ def vials_full_run(
             continue
         if position > finished:
             raise UnfinishedOutputError(f"stage {name} needs stage {STAGES[finished]} to run first")
+        log.info("running stage %s into %s", name, folder)
         _record_progress(spark, folder, settings, position)
         run(spark, source, folder, study)
         finished = position + 1

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from samplelink.functions.text import clean_field
-from samplelink.workspace import is_committed
+from samplelink.workspace import MARK_COMMIT, is_committed
 
 # A file with line breaks inside fields cannot be split, so each is kept small enough for one task.
 RECORDS_PER_FILE = 2_000_000
@@ -18,7 +18,7 @@ class UnfinishedOutputError(RuntimeError):
 
 def write_csv(rows: DataFrame, path: str, null_text: str = "") -> None:
     """Overwrite the folder ``path`` with CSV files, each with a header and doubled quotes."""
-    rows.write.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
+    rows.write.options(maxRecordsPerFile=RECORDS_PER_FILE, **MARK_COMMIT).csv(
         path,
         mode="overwrite",
         header=True,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplelink.operators.keys import first_per_key, lookup
-from samplelink.workspace import is_committed, list_names
+from samplelink.workspace import MARK_COMMIT, is_committed, list_names
 
 
 class KeyedTable:
@@ -69,8 +69,8 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, kind: str) -> None:
         version = self.version() + 1
-        numbered = rows.withColumn("_version", F.lit(version))
-        numbered.write.parquet(f"{self.path}/{version:09}-{kind}", mode="overwrite")
+        writer = rows.withColumn("_version", F.lit(version)).write.options(**MARK_COMMIT)
+        writer.parquet(f"{self.path}/{version:09}-{kind}", mode="overwrite")
 
     def _parts(self) -> list[str]:
         """The newest committed snapshot and the committed changes after it, oldest first."""

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from samplelink.functions.dates import sheet_date
 from samplelink.functions.numbers import decimal_number, whole_number
 from samplelink.functions.text import clean_field, sql_text, trim_blanks
+from samplelink.operators.keys import first_per_key, newest_first
 from samplelink.sources import xlsx
 
 cloudpickle.register_pickle_by_value(xlsx)
@@ -155,6 +156,15 @@ def sheet_rows(records: DataFrame, headers: Headers = SAMPLE_HEADERS) -> DataFra
     return named.withColumns(typed).selectExpr(*DELIVERY, "source_row", *SAMPLE_HEADERS)
 
 
+def readable_deliveries(records: DataFrame) -> DataFrame:
+    return records.where("source_row = 1").select(*DELIVERY)
+
+
+def last_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Of each file name the last delivery received, and then the one with the highest id."""
+    return first_per_key(deliveries, ["file_name"], [newest_first("received_at"), "~file_id"])
+
+
 def rejects(records: DataFrame) -> DataFrame:
     """The unreadable files and bad records, with the reason and the fields as they were written."""
     return records.where("problem IS NOT NULL").selectExpr(

@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from samplelink.operators.cleaning import clean_text
 from samplelink.operators.deduplication import CONFLICT_ON
-from samplelink.operators.keys import first_per_key, lookup
-from samplelink.plans.intake.linking import DELIVERY_ORDER
+from samplelink.operators.keys import lookup
 from samplelink.sources.keyed_table import KeyedTable
-from samplelink.sources.lab_files import DELIVERY, decode_files, rejects, sheet_rows
+from samplelink.sources.lab_files import (
+    DELIVERY,
+    decode_files,
+    last_deliveries,
+    readable_deliveries,
+    rejects,
+    sheet_rows,
+)
 from samplelink.sources.tables import Source
 from samplelink.streaming.runner import for_each_batch, stream_table, upsert_into
 from samplelink.workspace import checkpoint, output_folder, store
@@ -60,15 +66,14 @@ def stream_lab_file_intake(
     def load(files: DataFrame, batch: int) -> None:
         records = checkpoint(decode_files(files))
         store(rejects(records), f"{folder}/streamed_quarantine/batch={batch}")
-        arrived = records.where("source_row = 1").select(*DELIVERY)
+        arrived = readable_deliveries(records)
         versions = arrived
         if table.exists():
             names = arrived.select("file_name").distinct()
             stored = table.read().where("source_row IS NULL").select(*DELIVERY)
             versions = arrived.union(lookup(stored, names, ["file_name"], "left_semi"))
-        current = first_per_key(versions, ["file_name"], DELIVERY_ORDER)
         rows = sheet_rows(records).unionByName(arrived, allowMissingColumns=True)
-        table.merge(rows.join(current, "file_id", "left_semi"))
+        table.merge(rows.join(last_deliveries(versions), "file_id", "left_semi"))
 
     files = stream_table(spark, source, "lab_files", files_per_batch)
     for_each_batch(files.where(F.col("file_name").contains(name_part)), table.path, load)

@@ -1,11 +1,17 @@
 """The cluster's shared working folder, and small file operations on any Hadoop file system."""
 
+import logging
 import re
 import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
+# The write option for the marker that ``is_committed`` looks for. Some clusters turn it off.
+MARK_COMMIT = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
@@ -25,7 +31,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or else a new one in the shared folder."""
-    return str(output_dir) if output_dir else f"{shared_folder(spark)}/output-{uuid4().hex}"
+    if not output_dir:
+        output_dir = f"{shared_folder(spark)}/output-{uuid4().hex}"
+        log.info("no output folder was given; writing to %s", output_dir)
+    return str(output_dir)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -160,7 +160,7 @@ def test_file_set_and_its_quarantine(spark, source, files, tmp_path):
         for origin, headers, fields in records_of(chosen)
         if len(fields) != len(headers)
     ]
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).where("reason IS NOT NULL")
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine/file_set").where("reason IS NOT NULL")
     assert rejected
     assert_same_rows(quarantine.select("file_id", "source_row"), rejected)
 
@@ -186,7 +186,7 @@ def test_vial_lists(spark, source, files, tmp_path):
     assert_same_rows(jobs.ingest_vial_csv(spark, source, tmp_path), expected)
     stored = spark.read.parquet(str(tmp_path / "delivered_vials"))
     assert_same_rows(stored, [row[:2] + row[3:] for row in expected if row[2] == "ok"])
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).where("size(fields) > 0")
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine/vial_lists").where("size(fields) > 0")
     assert_same_rows(
         quarantine.select("file_id", "source_row", "reason"), [
             row[:3] for row in expected if row[2] != "ok"
@@ -288,7 +288,7 @@ def test_damaged_workbook_gives_no_rows_and_harms_no_other(spark, tmp_path):
     assert_same_rows(
         jobs.ingest_workbooks(spark, source, tmp_path).select("file_id", "vial_id"), [(0, "A1")]
     )
-    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == len(damaged)
+    assert spark.read.parquet(str(tmp_path / "quarantine/workbooks")).count() == len(damaged)
 
 
 def test_awkward_csv(spark, tmp_path):

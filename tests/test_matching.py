@@ -1,6 +1,7 @@
 """One-to-one links and near matches, against going through all pairs."""
 
 from datetime import date
+from random import Random
 
 import pytest
 
@@ -11,7 +12,7 @@ from samplelink.operators.similarity import similar_tags
 from samplelink.plans.links.deciding import prepare_linking
 from samplelink.sources.tables import read_table
 from samplelink.statements import statement
-from samplelink.study import DETAILED_LAYOUTS, OBSERVER_DAY
+from samplelink.study import DETAILED_LAYOUTS, LAYOUTS, OBSERVER_DAY
 from tests.comparing import assert_same_rows, run_sql
 from tests.tables import write_tables
 
@@ -68,10 +69,24 @@ def test_tag_variants_miss_no_match(spark, odd_source, max_distance):
     assert_same_rows(found, run_sql(sql, odd_source))
 
 
-@pytest.mark.parametrize("least", [0.1, 0.75, 1.0])
-def test_rare_words_miss_no_match(spark, study_source, least):
-    sql = statement("relink_similar_comments").replace(
-        "similarity >= 0.5", f"similarity >= {least}"
+@pytest.mark.parametrize("least", [0.1, 0.5, 0.6, 0.75, 1.0])
+def test_rare_words_miss_no_match_in_a_crowded_block(spark, tmp_path, least):
+    rng, day = Random(9), date(2006, 6, 1)
+
+    def comments():
+        words = rng.choices(range(40), weights=range(1, 41), k=rng.randrange(9))
+        return " ".join(f"w{word}" for word in words) or None
+
+    sheets = {layout.table: [] for layout in LAYOUTS}
+    sheets["sheet_2006"] = [
+        dict(sample_id=n, sample_date=day, comments=comments()) for n in range(300)
+    ]
+    captures = [
+        dict(capture_id=n, subject_id=n, capture_date=day, comments=comments()) for n in range(900)
+    ]
+    source = write_tables(tmp_path, captures=captures, **sheets)
+    expected = run_sql(
+        statement("relink_similar_comments").replace(">= 0.5", f">= {least}"), source
     )
-    found = jobs.relink_similar_comments(spark, study_source, min_similarity=least)
-    assert_same_rows(found, run_sql(sql, study_source))
+    assert expected.num_rows > 0
+    assert_same_rows(jobs.relink_similar_comments(spark, source, min_similarity=least), expected)

@@ -110,7 +110,8 @@ def test_keyed_table_replaces_and_removes_whole_keys(spark, tmp_path, compact_af
     assert_same_rows(table.read(), [("a", 3), ("c", 4), ("c", 4), (None, 2)])
 
 
-def test_merge_that_stops_midway_changes_nothing(spark, tmp_path):
+def test_merge_that_stops_midway_changes_nothing(spark, settings, tmp_path):
+    settings({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
     table = KeyedTable(spark, str(tmp_path / "table"), ["id"])
     numbers = spark.range(8, numPartitions=4)
     table.merge(numbers.selectExpr("id", "'old' AS value"))
