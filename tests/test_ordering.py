@@ -1,14 +1,16 @@
 """Sliced windows give what plain windows give."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from samplelink.operators.ordering import OrderedGroups
-from tests.comparing import assert_same_rows
-from tests.tables import frame
+from samplelink import jobs
+from samplelink.operators.ordering import MAX_GROUP_ROWS, OrderedGroups
+from tests.comparing import assert_matches_statement, assert_same_rows
+from tests.tables import frame, write_tables
 
 
 @pytest.fixture
@@ -38,3 +40,37 @@ def test_sliced_window_equals_plain_window(rows, group, max_group_rows):
 def test_large_group_is_spread_over_slices(rows):
     sliced = OrderedGroups.of(rows, ["owner"], ["day", "id"], 100).sliced
     assert max(row["count"] for row in sliced.groupBy("_slice").count().collect()) <= 100
+
+
+@pytest.fixture(scope="module")
+def one_busy_animal(tmp_path_factory, odd_rows):
+    """The odd tables, and one animal with more captures and vials on a day than a task may hold."""
+    rng = random.Random(3)
+    busy = [
+        dict(
+            capture_id=10_000 + n,
+            subject_id=1,
+            capture_date=date(2015, 6, 1 + n // (2 * MAX_GROUP_ROWS)),
+            tag_left=f"L{n // 3000}",
+            tag_right=rng.choice(["R1"] * 500 + ["R2", None]),
+            comments=f"PV K{n:05} PT {rng.randrange(7, 12)}:00",
+        )
+        for n in range(3 * MAX_GROUP_ROWS)
+    ]
+    folder = write_tables(tmp_path_factory.mktemp("busy"), **odd_rows)
+    return write_tables(folder, captures=busy)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "tag_history",
+        "tag_lineage",
+        "subject_sampling_history",
+        "sample_row_numbers",
+        "vial_conflict_summary",
+    ],
+)
+def test_job_is_right_across_slices(spark, settings, one_busy_animal, name):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert_matches_statement(getattr(jobs, name)(spark, one_busy_animal), name, one_busy_animal)
