@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from samplelink.functions.text import sql_text
 from samplelink.learning.holdout import is_holdout, write_report
-from samplelink.operators.keys import lookup
+from samplelink.operators.keys import lookup, pair_up, prefilter
 from samplelink.operators.linkage import linkable
 from samplelink.plans.links.verdicts import PAIR, read_verdicts
 from samplelink.plans.sheets.standardizing import samples_standardized
@@ -51,15 +51,16 @@ def nearby_pairs(samples: DataFrame, captures: DataFrame) -> DataFrame:
         return f"floor((unix_date(sample_date) + {shift}) / {2 * MAX_DAYS_APART + 1})"
 
     weeks = f"explode(sequence({week(-MAX_DAYS_APART)}, {week(MAX_DAYS_APART)})) AS week"
-    filed = linkable(captures).selectExpr(
-        "grid", ears, f"{week(0)} AS week", "capture_id", "struct(*) AS capture"
+    asking = samples.selectExpr("*", ears).selectExpr("*", weeks).dropna(subset=key)
+    filed = (
+        linkable(captures)
+        .selectExpr("grid", ears, f"{week(0)} AS week", "capture_id", "struct(*) AS capture")
+        .dropna(subset=key)
     )
     facts = ", ".join(f"({feature}) IS TRUE" for feature in FEATURES)
     # Spark's size estimate overlooks that rows were repeated, and would broadcast far too many.
     return (
-        samples.selectExpr("*", ears)
-        .selectExpr("*", weeks)
-        .join(filed.hint("merge"), key)
+        pair_up(asking, prefilter(filed, asking, key).hint("merge"), key, ["sample_id"])
         .where(f"abs(datediff(sample_date, capture.sample_date)) <= {MAX_DAYS_APART}")
         .where("ear = 'left' OR (tag_left = capture.tag_left) IS NOT TRUE")
         .selectExpr(*PAIR, f"array({facts}) AS facts")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_HASHES = 1_000_000
 
+LANE_ROWS = 32
+MAX_LANES = 100_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys`` of the same types, with null equal to null.
@@ -23,6 +26,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return hashed.join(keyed, same_key, how).drop("_hash", "_key_hash", "_key")
 
 
+def pair_up(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], identity: Sequence[str]
+) -> DataFrame:
+    """An inner ``lookup`` for jobs whose result is the pairs themselves.
+
+    A key that is common on both sides makes many pairs from few bytes, which adaptive execution
+    cannot foresee. So the ``rows`` of such a key are dealt into lanes by their ``identity``, and
+    its ``partners`` are repeated for each lane. ``rows`` should be cheap to read.
+    """
+    crowded = rows.groupBy(*keys).count().where(f"count > {LANE_ROWS}")
+    if crowded.isEmpty():
+        return lookup(rows, partners, keys, "inner")
+    lanes = crowded.selectExpr(*keys, f"least(ceil(count / {LANE_ROWS}), {MAX_LANES}) AS _lanes")
+
+    def in_lanes(side: DataFrame, lane: str) -> DataFrame:
+        counted = lookup(side, lanes, keys).fillna({"_lanes": 1})
+        return counted.withColumn("_lane", F.expr(lane)).drop("_lanes")
+
+    dealt = in_lanes(rows, f"pmod(xxhash64({', '.join(identity)}), _lanes)")
+    repeated = in_lanes(partners, "explode(sequence(0, _lanes - 1))")
+    return lookup(dealt, repeated.hint("merge"), [*keys, "_lane"], "inner").drop("_lane")
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Thin ``rows`` out to those whose ``keys`` occur in ``wanted``, ahead of an exact join.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from samplelink.functions.dates import in_years
 from samplelink.functions.text import sql_text
-from samplelink.operators.keys import lookup, masked_key, prefilter
+from samplelink.operators.keys import lookup, masked_key, pair_up, prefilter
 from samplelink.operators.stacking import stack
 from samplelink.workspace import checkpoint
 
@@ -184,7 +184,7 @@ class Linker:
             .drop("subject_id")
         )
         pool = prefilter(self.pool, samples, ["link_key"]).drop("layout", "match_tier")
-        return lookup(samples, pool, ["link_key"], "inner")
+        return pair_up(samples, pool, ["link_key"], self.sample_key)
 
     def violations(self, decisions: DataFrame) -> DataFrame:
         """The captures that remain for each sample that had to have at most one."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from samplelink.functions.dates import in_years
-from samplelink.operators.keys import lookup, prefilter
+from samplelink.operators.keys import pair_up, prefilter
 from samplelink.operators.linkage import DECISION_COLUMNS, Linker, linkable, on_days_of
 from samplelink.operators.stacking import stack
 from samplelink.plans.sheets.standardizing import standardize
@@ -85,7 +85,7 @@ def stream_sample_capture_pairs(
     def pair(samples: DataFrame, captures: DataFrame) -> DataFrame:
         samples = samples.where("sample_id IS NOT NULL").select(*key, "sample_id", "vial_id")
         captures = captures.where("sample_id IS NULL").select(*key, "capture_id", "subject_id")
-        return lookup(samples, captures, key, "inner").selectExpr(
+        return pair_up(samples, captures, key, ["sample_id"]).selectExpr(
             "sample_id", "capture_id", "subject_id", "sample_date AS capture_date", "vial_id"
         )
 

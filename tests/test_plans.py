@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from samplelink import jobs, workspace
 from samplelink.operators import keys
 from samplelink.operators.deduplication import deduplicate
-from samplelink.operators.keys import lookup, prefilter
+from samplelink.operators.keys import lookup, pair_up, prefilter
 from samplelink.operators.linkage import Linker
 from samplelink.plans.links.deciding import prepare_linking
 from samplelink.schemas import SAMPLES, SOURCE_TABLES, VIALS
@@ -90,6 +91,16 @@ def test_records_of_one_vial_id_are_split_over_tasks(spark, settings):
     assert "skew=true" in plan and "ReusedExchange" in plan and "Window" not in plan
 
 
+def test_pairs_of_one_key_are_all_formed_and_by_many_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    rows = spark.range(9_000, numPartitions=1).selectExpr("id", f"{A_THIRD_IS_NULL} AS key")
+    partners = rows.where("id < 600").withColumnRenamed("id", "partner")
+    pairs = pair_up(rows, partners, ["key"], ["id"])
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == pairs.distinct().count() == 3_000 * 200 + 400
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_lookup_tells_apart_keys_that_hash_alike(spark):
     pairs = [("a", None), (None, "a"), (None, None)]
     rows = frame(spark, "first string, second string", pairs)
