@@ -33,7 +33,9 @@ OPTION_TYPES = {
 
 def _options(job: Callable) -> dict[str, inspect.Parameter]:
     parameters = inspect.signature(job).parameters
-    return {name: own for name, own in parameters.items() if own.annotation in OPTION_TYPES}
+    return {
+        name: option for name, option in parameters.items() if option.annotation in OPTION_TYPES
+    }
 
 
 def _takes_study(job: Callable) -> bool:

@@ -35,8 +35,8 @@ def diagnose(
         )
     )
     in_period = F.lit(False)
-    for layout, own in rules.items():
-        in_period |= (F.col("layout") == layout) & in_years("sample_date", own.years)
+    for layout, rule in rules.items():
+        in_period |= (F.col("layout") == layout) & in_years("sample_date", rule.years)
     reason = (
         F.when(~in_period.eqNullSafe(True), "outside_period")
         .when(F.expr("tag_left IS NULL AND tag_right IS NULL"), "no_tags")

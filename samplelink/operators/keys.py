@@ -64,8 +64,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 
 def _key_of(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> str:
     """The keys as one struct. Equal values of different types would hash differently."""
-    own, other = dict(rows.dtypes), dict(table.dtypes)
-    if differing := [name for name in keys if own[name] != other[name]]:
+    left, right = dict(rows.dtypes), dict(table.dtypes)
+    if differing := [name for name in keys if left[name] != right[name]]:
         raise TypeError(f"the keys {differing} have different types on the two sides")
     return f"struct({', '.join(keys)})"
 

@@ -109,11 +109,11 @@ class Linker:
         self.captures = captures
         self.rules = rules
         self.sample_key = ("layout", *sample_key)
-        self.years = [year for own in rules.values() for year in own.years]
+        self.years = [year for rule in rules.values() for year in rule.years]
         self._tiers = [
-            (name, own.block + tier) for name, own in rules.items() for tier in own.tiers
+            (name, rule.block + tier) for name, rule in rules.items() for tier in rule.tiers
         ]
-        self._tests = [(name, test) for name, own in rules.items() for test in own.tie_breakers]
+        self._tests = [(name, test) for name, rule in rules.items() for test in rule.tie_breakers]
 
     def with_keys(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every tier of its layout, adding ``match_tier`` and ``link_key``."""
@@ -129,8 +129,8 @@ class Linker:
     def pool(self) -> DataFrame:
         """Each usable capture under each of its keys, with its values in the struct ``capture``."""
         layouts = [
-            F.when(in_years("sample_date", own.years) & F.expr(own.capture_filter), name)
-            for name, own in self.rules.items()
+            F.when(in_years("sample_date", rule.years) & F.expr(rule.capture_filter), name)
+            for name, rule in self.rules.items()
         ]
         usable = (
             linkable(self.captures)
@@ -206,7 +206,7 @@ class Linker:
         )
         best = self._first_per_sample(tested, "passed_count = 1 DESC NULLS LAST, test_number")
         test_names = F.lit([test.name for _, test in self._tests])
-        with_fallback = [name for name, own in self.rules.items() if own.fallback]
+        with_fallback = [name for name, rule in self.rules.items() if rule.fallback]
         match_rule = (
             F.when(F.expr("passed_count = 1"), F.get(test_names, "test_number"))
             .when(F.col("layout").isin(with_fallback), "fallback")
@@ -256,7 +256,7 @@ def _positions_of_layout(steps: Sequence[tuple[str, object]]) -> Column:
     positions = {}
     for position, (layout, _) in enumerate(steps):
         positions.setdefault(sql_text(layout), []).append(str(position))
-    cases = [f"WHEN {layout} THEN array({', '.join(own)})" for layout, own in positions.items()]
+    cases = [f"WHEN {layout} THEN array({', '.join(positions[layout])})" for layout in positions]
     return F.expr(f"CASE layout {' '.join(cases)} END")
 
 

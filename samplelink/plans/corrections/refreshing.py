@@ -1,7 +1,8 @@
 """Jobs that keep a stored table in ``output_dir`` in step with the log of capture edits.
 
 The first run builds the table from the uncorrected captures. Every run then merges only what the
-edits change, so a job can be stopped anywhere and run again.
+edits change, so captures that are added later have to arrive as edits too. A job can be stopped
+anywhere and run again.
 """
 
 from pyspark.sql import DataFrame, SparkSession

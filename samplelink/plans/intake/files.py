@@ -111,7 +111,9 @@ def ingest_vial_csv(
     numeric = [field for field in VIALS if field.dataType != TEXT]
     typed = {name: F.col(f"{name}_text") for name in VIAL_COLUMNS}
     typed |= {field.name: whole_number(typed[field.name], field.dataType) for field in numeric}
-    unread = " OR ".join(f"{own.name} IS NULL AND {own.name}_text IS NOT NULL" for own in numeric)
+    unread = " OR ".join(
+        f"{field.name} IS NULL AND {field.name}_text IS NOT NULL" for field in numeric
+    )
     checked = texts.withColumns(typed).selectExpr(
         "file_id",
         "file_name",

@@ -70,17 +70,19 @@ def load_lab_sheets(
     """
     folder = output_folder(spark, output_dir)
     name = F.col("file_name")
-    layout = F.coalesce(*(F.when(name.startswith(own.file_prefix), own.name) for own in layouts))
-    files = read_table(spark, source, "lab_files").where(layout.isNotNull())
+    layout_name = F.coalesce(
+        *(F.when(name.startswith(layout.file_prefix), layout.name) for layout in layouts)
+    )
+    files = read_table(spark, source, "lab_files").where(layout_name.isNotNull())
     records = quarantined(decode_files(files, sheet_name), folder, "lab_sheets")
     current = last_deliveries(readable_deliveries(records))
     rows = sheet_rows(records.join(current, "file_id", "left_semi"), headers)
-    rows = rows.withColumns({"layout": layout, "source_file": name})
+    rows = rows.withColumns({"layout": layout_name, "source_file": name})
     in_order = OrderedGroups.of(rows, ["layout"], ["source_file", "source_row"], max_group_rows=0)
     sheets = checkpoint(in_order.with_number("sample_id").rows.select("layout", *FULL_SHEET.names))
-    for own in layouts:
-        sheet = sheets.where(F.col("layout") == own.name).select(*SOURCE_TABLES[own.table].names)
-        store(sheet, f"{folder}/{own.table}.parquet")
+    for layout in layouts:
+        sheet = sheets.where(F.col("layout") == layout.name)
+        store(sheet.to(SOURCE_TABLES[layout.table]), f"{folder}/{layout.table}.parquet")
     return sheets
 
 

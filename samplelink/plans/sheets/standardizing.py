@@ -35,7 +35,7 @@ def standardize(sheet: DataFrame, layout: Layout) -> DataFrame:
 
 def read_sheets(spark: SparkSession, source: Source, layouts: Sequence[Layout]) -> DataFrame:
     """All rows of the layouts' sheets, standardized."""
-    return stack(standardize(read_table(spark, source, own.table), own) for own in layouts)
+    return stack(standardize(read_table(spark, source, layout.table), layout) for layout in layouts)
 
 
 def samples_standardized(

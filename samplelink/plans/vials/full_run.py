@@ -3,6 +3,7 @@
 import json
 import logging
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ def vials_full_run(
     if unknown := set(stages or ()) - set(STAGES):
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
     folder = output_folder(spark, output_dir)
-    settings = repr((source, study))
+    settings = sha256(f"{source} {study}".encode()).hexdigest()
     finished = _finished_stages(spark, folder, settings)
     if stages is None:
         stages = STAGES[finished:] or STAGES

@@ -35,8 +35,8 @@ def linked_vials(
     for layout in layouts:
         if layout.borrows_comments:
             season = linker.captures.where(in_years("capture_date", layout.rules.years))
-            own = linked.where(F.col("layout") == layout.name).drop("comments")
-            noted = own.join(season.select("capture_id", "comments"), "capture_id")
+            borrowers = linked.where(F.col("layout") == layout.name).drop("comments")
+            noted = borrowers.join(season.select("capture_id", "comments"), "capture_id")
             linked = linked.where(F.col("layout") != layout.name).unionByName(noted)
     vials = linked.selectExpr("*", "year(sample_date) AS year", "1 AS vial_number")
     return vials.selectExpr(*origin, *VIAL_COLUMNS)

@@ -47,7 +47,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, null_text: str
         charToEscapeQuoteEscaping='"',
     )
     return fields.select(
-        [clean_field(own.name, null_text).cast(own.dataType).alias(own.name) for own in schema]
+        [
+            clean_field(column.name, null_text).cast(column.dataType).alias(column.name)
+            for column in schema
+        ]
     )
 
 

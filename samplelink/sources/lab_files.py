@@ -126,7 +126,9 @@ def with_named_columns(records: DataFrame, headers: Headers) -> DataFrame:
     Each record carries its own file's headers, so files of any column order stack without a join.
     A malformed record gets nulls.
     """
-    meanings = ", ".join(f"{sql_text(own)}, '{name}'" for name in headers for own in headers[name])
+    meanings = ", ".join(
+        f"{sql_text(header)}, '{name}'" for name in headers for header in headers[name]
+    )
     cleaned = F.transform(
         F.transform("fields", lambda field: trim_blanks(field)),
         lambda field: F.when(~field.isin("", "NA"), field),

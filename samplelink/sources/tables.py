@@ -37,7 +37,7 @@ class Database:
     place to rename columns. ``options`` holds JDBC options such as ``user`` and ``password``.
     """
 
-    url: str = field(repr=False)
+    url: str
     relations: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
@@ -103,6 +103,6 @@ def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
     missing = [name for name in schema.names if name not in present]
     if missing:
         raise MissingColumnError(f"table {table} lacks the columns: {', '.join(missing)}")
-    return rows.selectExpr(
-        *(f"CAST({own.name} AS {own.dataType.simpleString()}) AS {own.name}" for own in schema)
+    return rows.select(
+        [rows[column.name].cast(column.dataType).alias(column.name) for column in schema]
     )

@@ -1,6 +1,7 @@
 """Linking samples as the lab types them in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from samplelink.functions.dates import in_years
 from samplelink.operators.keys import pair_up, prefilter
@@ -75,10 +76,9 @@ def stream_sample_capture_pairs(
     path, waiting = f"{folder}/sample_capture_pairs", f"{folder}/waiting_rows"
     key = [*layout.rules.block, *layout.rules.tiers[0]]
     captures = linkable(stream_table(spark, source, "captures", files_per_batch))
+    samples = _stream_samples(spark, source, layout, files_per_batch)
     sides = [
-        _stream_samples(spark, source, layout, files_per_batch).select(
-            *key, "sample_id", "vial_id"
-        ),
+        samples.select(*key, "sample_id", "vial_id"),
         captures.where(layout.rules.capture_filter).select(*key, "capture_id", "subject_id"),
     ]
 
@@ -93,8 +93,9 @@ def stream_sample_capture_pairs(
         new = store(arrived, f"{waiting}/batch={batch}")
         pairs = [pair(new, new)]
         if batch > 0:
-            earlier = spark.read.parquet(waiting).where(f"batch < {batch}")
-            earlier = checkpoint(prefilter(earlier, new, key))
+            days = new.select(F.min("sample_date"), F.max("sample_date")).first()
+            earlier = spark.read.parquet(waiting).where(F.col("sample_date").between(*days))
+            earlier = checkpoint(prefilter(earlier.where(f"batch < {batch}"), new, key))
             pairs += [pair(new, earlier), pair(earlier, new)]
         store(stack(pairs), f"{path}/batch={batch}")
 

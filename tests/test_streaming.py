@@ -43,6 +43,7 @@ def test_batches_restarts_and_replays_change_nothing(spark, odd_rows, odd_source
     getattr(jobs, name)(spark, source, output, files_per_batch=1)
     forget_last_commit(output)
     arrive(2)
+    write_tables(inbox, **dict.fromkeys(STREAMED_TABLES[name], []))
     stored = getattr(jobs, name)(spark, source, output, files_per_batch=1)
 
     if name == "stream_lab_file_intake":
