@@ -61,7 +61,10 @@ class Database:
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder of raw files as the table ``lab_files``, identified by path and time of change."""
+    """A folder of raw files as the table ``lab_files``, identified by path and time of change.
+
+    Spark passes over files without any bytes and those whose name starts with ``_`` or ``.``.
+    """
 
     path: str
     name_glob: str = "*"
