@@ -187,15 +187,18 @@ class Linker:
         return pair_up(samples, pool, ["link_key"], self.sample_key)
 
     def violations(self, decisions: DataFrame) -> DataFrame:
-        """The captures that remain for each sample that had to have at most one."""
-        pairs = self.candidates(decisions.where("match_rule = 'violation'"))
-        passed = F.array([test.passed() for _, test in self._tests])
-        return pairs.where(F.coalesce(F.get(passed, "test_number"), F.lit(True))).selectExpr(
+        """The captures that remain for each sample that had to have at most one.
+
+        Captures are tested before they are paired, so no pair is formed that is not in the result.
+        """
+        samples = decisions.where("match_rule = 'violation'").select(
             *self.sample_key,
-            "capture_id",
-            "subject_id",
-            "coalesce(passed_count, candidate_count) AS remaining_count",
+            "link_key",
+            self._test_key(),
+            F.expr("coalesce(passed_count, candidate_count) AS remaining_count"),
         )
+        pairs = pair_up(samples, self._admitted(samples), ["link_key", "test_key"], self.sample_key)
+        return pairs.select(*self.sample_key, "capture_id", "subject_id", "remaining_count")
 
     def _break_ties(self, contested: DataFrame) -> DataFrame:
         """Decide samples with several candidates, listing in ``singled_out`` each test's choice."""
@@ -231,18 +234,37 @@ class Linker:
         if not self._tests:
             untested = ("test_number", "passed_count", "passed_capture_id", "passed_subject_id")
             return contested.withColumns(dict.fromkeys(untested, F.lit(None).cast("int")))
-        numbers = F.explode_outer(_positions_of_layout(self._tests))
-        test_key = masked_key("test_number", [test.equal for _, test in self._tests])
         passed = (
-            prefilter(self.pool, contested, ["link_key"])
-            .withColumn("test_number", numbers)
-            .where(_by_position("test_number", [test.admits() for _, test in self._tests]))
-            .select("link_key", "test_number", "capture.*")
-            .groupBy("link_key", test_key.alias("test_key"))
+            self._admitted(contested)
+            .where("test_key.test_number IS NOT NULL")
+            .groupBy("link_key", "test_key")
             .agg(*count_and_lowest("passed_count", "passed_"))
         )
-        asked = contested.withColumn("test_number", numbers).withColumn("test_key", test_key)
-        return lookup(asked, passed, ["link_key", "test_key"]).drop("test_key")
+        asked = contested.withColumn("test_number", self._test_numbers())
+        keyed = asked.select("*", self._test_key())
+        return lookup(keyed, passed, ["link_key", "test_key"]).drop("test_key")
+
+    def _admitted(self, samples: DataFrame) -> DataFrame:
+        """The candidates of ``samples``, under the ``test_key`` of each test that admits them.
+
+        In a layout without tie-breakers all are admitted, under a null test number.
+        """
+        admits = _by_position("test_number", [test.admits() for _, test in self._tests])
+        return (
+            prefilter(self.pool, samples, ["link_key"])
+            .withColumn("test_number", self._test_numbers())
+            .where(F.isnull("test_number") | admits)
+            .select("link_key", "test_number", "capture.*")
+            .select("link_key", self._test_key(), "capture_id", "subject_id")
+        )
+
+    def _test_numbers(self) -> Column:
+        if not self._tests:
+            return F.lit(None).cast("int")
+        return F.explode_outer(_positions_of_layout(self._tests))
+
+    def _test_key(self) -> Column:
+        return masked_key("test_number", [test.equal for _, test in self._tests]).alias("test_key")
 
     def _first_per_sample(self, rows: DataFrame, order: str) -> DataFrame:
         """A window is safe here: a sample has one row per tier or tie-breaker at most."""
@@ -262,6 +284,5 @@ def _positions_of_layout(steps: Sequence[tuple[str, object]]) -> Column:
 
 def _by_position(selector: str, values: Sequence[Column]) -> Column:
     """The value at the position that ``selector`` holds; the others are not evaluated."""
-    return F.coalesce(
-        *(F.when(F.expr(f"{selector} = {n}"), value) for n, value in enumerate(values))
-    )
+    cases = [F.when(F.expr(f"{selector} = {n}"), value) for n, value in enumerate(values)]
+    return F.coalesce(*cases, F.lit(None))

@@ -7,7 +7,7 @@ import pytest
 
 from samplelink import jobs
 from samplelink.plans.links.deciding import AmbiguousLinkError
-from samplelink.study import STUDY
+from samplelink.study import LAYOUTS, STUDY
 from tests.tables import write_tables
 
 # Year, changes to the sample, changes to each capture, and then: rule, tier, chosen capture.
@@ -104,3 +104,19 @@ def test_strict_stage_publishes_no_vials(spark, cases, tmp_path, job):
 
 def test_strict_job_passes_without_violations(spark, empty_source):
     assert jobs.link_uniqueness_violations(spark, empty_source, strict=True).isEmpty()
+
+
+def test_violations_on_one_crowded_key_form_only_their_own_pairs(spark, tmp_path):
+    # Pairing first and filtering afterwards would form 3.6 billion pairs here.
+    day, ids = date(2007, 6, 1), range(60_000)
+    sheets = {layout.table: [] for layout in LAYOUTS}
+    sheets["sheet_2007"] = [dict(sample_id=n, sample_date=day, vial_id="V") for n in ids]
+    captures = [
+        dict(capture_id=n, subject_id=n, capture_date=day, comments="ok" if n < 2 else "handled")
+        for n in ids
+    ]
+    source = write_tables(tmp_path, captures=captures, **sheets)
+    violations = jobs.link_uniqueness_violations(spark, source)
+    counts = violations.groupBy("capture_id", "remaining_count").count().collect()
+    assert sorted(counts) == [(0, 2, 60_000), (1, 2, 60_000)]
+    assert jobs.vials_external(spark, source).isEmpty()
