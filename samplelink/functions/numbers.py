@@ -24,5 +24,11 @@ def decimal_number(text: Column | str) -> Column:
 
 
 def truncated_number(text: Column | str) -> Column:
-    """A decimal number cut toward zero, if that fits 32 bits."""
-    return if_matching(text, DECIMAL).try_cast("double").try_cast("int")
+    """A decimal number cut toward zero, if that fits 32 bits.
+
+    Digits from the sixteenth significant one on could only make a double round upwards, so those
+    of the fraction are cut off as text.
+    """
+    excess = r"\A([+-]?0*+(?:\.0*+[0-9]{15}|(?=[0-9]{1,15}\.)[0-9.]{16}))[0-9]+"
+    number = F.regexp_replace(if_matching(text, DECIMAL), excess, "$1")
+    return number.try_cast("double").try_cast("int")

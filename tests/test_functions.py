@@ -9,7 +9,7 @@ from samplelink.functions import clock
 from samplelink.functions.coordinates import grid_coordinate
 from samplelink.functions.dates import in_years, sheet_date
 from samplelink.functions.grammar import BareGrammar, MarkedGrammar
-from samplelink.functions.numbers import decimal_number, whole_number
+from samplelink.functions.numbers import decimal_number, truncated_number, whole_number
 from samplelink.functions.text import clean_field, serial_label, word_set
 from tests.tables import frame
 
@@ -167,3 +167,19 @@ def test_in_years_covers_whole_years_and_no_others(spark, years):
     rows = frame(spark, "day date", [(day,) for day in [*days, None]])
     kept = [row.day for row in rows.where(in_years("day", years)).collect()]
     assert kept == [day for day in days if day.year in years]
+
+
+def test_long_fractions_are_cut_and_never_rounded_up(spark):
+    nines = "9" * 30
+    cases = {
+        f"929.{nines}": 929,
+        f"-00929.{nines}": -929,
+        "2147483647.9999999999": 2147483647,
+        f"9.29{nines}e2": 929,
+        f"0.000{nines}E6": 999,
+        f".{nines}": 0,
+        f"1{'0' * 20}.5e-18": 100,
+        "2147483648.0": None,
+    }
+    texts = frame(spark, "text string", zip(cases))
+    assert dict(texts.select("text", truncated_number("text")).collect()) == cases
