@@ -13,6 +13,7 @@ from samplelink.functions.text import trim_blanks
 TWELVE_HOUR = r"(?i)\A[ \t]*((?:0?[1-9]|1[0-2]):[0-5][0-9]) *[ap]m"
 AFTERNOON = r"(?i)\A[ \t]*[0-9:]+ *pm"
 TWENTY_FOUR_HOUR = r"\A[ \t]*((?:[01]?[0-9]|2[0-3]):[0-5][0-9]):[0-5][0-9]"
+WHOLE_CLOCK = r"\A([01]?[0-9]|2[0-3])(?:[:h.]?([0-5][0-9]))?(?: ?([ap])m)?\z"
 IN_PARENTHESES = r"\(([0-9:]{3,5}).*\)"
 
 
@@ -48,6 +49,17 @@ def formatted_time(text: Column | str) -> Column:
     return F.coalesce(twelve_hour_time(text), _digits(F.regexp_extract(text, TWENTY_FOUR_HOUR, 1)))
 
 
+def clock_time(text: Column | str) -> Column:
+    """A text that is a valid time and no more, like ``9am``, ``12:30 AM``, ``9h30`` or ``0930``."""
+    hour, minute, half = (F.regexp_extract(F.lower(text), WHOLE_CLOCK, n) for n in (1, 2, 3))
+    hours, minutes = hour.try_cast("int"), minute.try_cast("int")
+    of_half_day = hours % 12 + F.when(half == "p", 12).otherwise(0)
+    return (
+        F.when((half != "") & hours.between(1, 12), 100 * of_half_day + F.zeroifnull(minutes))
+        .when((half == "") | (hours == of_half_day), 100 * hours + minutes)
+    )
+
+
 def time_in_parentheses(comments: Column | str) -> Column:
     """The digits that open a parenthesis: ``(9:30)`` is 930, but so ``(250g)`` is 250."""
     return _digits(F.regexp_extract(comments, IN_PARENTHESES, 1))

@@ -1,9 +1,9 @@
 """Picking vial labels and times out of wordings that the grammars were not written for.
 
-Every number in a comment is a span. In comments that a grammar reads completely, the grammar tells
-which spans are labels, times or neither, so no one has to annotate anything. A naive Bayes model
-learns from those what each kind looks like and what stands around it. Since it weighs each clue on
-its own, a familiar label or time is still recognised next to words that it has never seen.
+Every number in a comment is a span. The grammars tell which spans are labels and times, and in
+comments that they read completely, which are neither, so no one has to annotate anything. A naive
+Bayes model learns from those what each kind looks like and what stands around it. Since it weighs
+each clue on its own, a familiar label or time is still recognised next to words that are new.
 """
 
 from collections.abc import Sequence
@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samplelink.functions.clock import handwritten_time, is_time_of_day
+from samplelink.functions.clock import clock_time
+from samplelink.functions.text import if_matching
 from samplelink.learning.holdout import is_holdout, write_report
 from samplelink.operators.extraction import CommentPeriod, seasonal_reading
 from samplelink.sources.tables import Source, read_table
@@ -22,27 +23,48 @@ from samplelink.study import STUDY
 from samplelink.workspace import checkpoint, output_folder
 
 KINDS = ("other", "label", "time")
+DOUBTFUL = "doubtful"
 
 # A number, with a lone letter before it, minutes, and am or pm after it, if it has them.
 SPAN = r"(?:(?<![a-z0-9])[a-z] ?)?[0-9]+(?:[:h.][0-9]{2}(?![0-9]))?(?: ?[ap]m(?![a-z]))?"
 
+# A label and a time are sometimes written without a gap. These are the digits that such a label
+# has, and the times of a field day that can follow it.
+GLUED_LABEL_DIGITS = (4, 5)
+FIELD_TIME = (
+    r"(?:(?:0?[5-9]|1[0-9]|2[01])[:h]?[0-5][0-9](?![0-9]|[:h][0-9]| ?[ap]m\b)"
+    r"|(?:0?[5-9]|1[01])(?:[:h]?[0-5][0-9])? ?am\b|(?:0?[1-9]|12)(?:[:h]?[0-5][0-9])? ?pm\b)"
+)
+STILL_GLUED = "[0-9]{6}|[0-9]{5}[ap]m|[0-9]{3}[:h][0-9]"
+
 # Clues are hashed into this many slots, which bounds the model whatever the vocabulary.
 CLUE_SLOTS = 2**14
 
 
+def _unglued(text: Column) -> Column:
+    """Put a space between a label and a time where there is exactly one place for it."""
+    for digits in GLUED_LABEL_DIGITS:
+        rivals = "|".join(f"[0-9]{{{other}}}" for other in GLUED_LABEL_DIGITS if other != digits)
+        label = f"(?<=[a-z] ?)(?!(?:{rivals}){FIELD_TIME})([0-9]{{{digits}}})(?={FIELD_TIME})"
+        text = F.regexp_replace(text, label, "$1 ")
+    return text
+
+
 def find_spans(captures: DataFrame, periods: Sequence[CommentPeriod]) -> DataFrame:
     """One row per span, with its ``clues`` and the ``grammar_kind`` that extraction gives it.
 
-    ``is_example`` marks the spans of comments in which the grammar found both a label and a time.
+    ``as_label`` and ``as_time`` are its values if it can be of that kind at all. ``is_example``
+    marks what the grammar read, and all spans of comments where it found a label and a time.
     """
     comments = F.col("comments")
-    text = F.lower(comments)
-    cut = captures.where(comments.rlike("[0-9]")).select(
+    read = captures.where(comments.rlike("[0-9]")).select(
         "capture_id",
         is_holdout("capture_id"),
         seasonal_reading(periods).alias("read"),
-        F.regexp_extract_all(text, F.lit(SPAN), 0).alias("spans"),
-        F.split(text, SPAN).alias("gaps"),
+        _unglued(F.lower(comments)).alias("text"),
+    )
+    cut = read.withColumns(
+        {"spans": F.regexp_extract_all("text", F.lit(SPAN), 0), "gaps": F.split("text", SPAN)}
     )
     spans = cut.selectExpr("*", "posexplode(spans) AS (position, span)").selectExpr(
         "capture_id",
@@ -54,28 +76,39 @@ def find_spans(captures: DataFrame, periods: Sequence[CommentPeriod]) -> DataFra
         "gaps[position] AS before",
         "gaps[position + 1] AS after",
     )
-    spans = spans.withColumn("as_time", handwritten_time("span"))
+    values = {
+        "as_label": F.upper(if_matching("compact", "[a-z]?[0-9]{3,5}")),
+        "as_time": clock_time("compact"),
+        "is_glued": F.col("compact").rlike(STILL_GLUED),
+    }
+    shape = "regexp_replace(regexp_replace(compact, '^[a-z]', 'a'), '[0-9]', '9')"
     clues = {
-        "shape": F.expr("regexp_replace(regexp_replace(compact, '^[a-z]', 'a'), '[0-9]', '9')"),
+        # No grammar reads a bare hour, so ``9am`` has to look like the ``9:30am`` that they read.
+        "shape": F.expr(f"regexp_replace({shape}, '^[9:h.]+[ap]m', '9m')"),
         "start": F.expr("compact RLIKE '^[a-z]'"),
-        "clock": F.expr("compact RLIKE '^[0-9].{2}'") & is_time_of_day(F.col("as_time")),
+        "clock": F.isnotnull("as_time"),
         "word_before": F.regexp_extract("before", r"(?<![a-z])([a-z]++)[^a-z]*+\z", 1),
         "word_after": F.regexp_extract("after", r"\A ?([a-z]+|.?)", 1),
     }
     grammar_kind = """
-        CASE WHEN upper(compact) IN (read.first, read.second) THEN 'label'
+        CASE WHEN as_label IN (read.first, read.second) THEN 'label'
              WHEN compact = read.time THEN 'time'
              ELSE 'other' END
     """
-    return spans.select(
-        "capture_id",
-        "span_number",
-        "span",
-        "as_time",
-        "is_holdout",
-        F.expr("read.first IS NOT NULL AND read.time IS NOT NULL AS is_example"),
-        F.expr(grammar_kind).alias("grammar_kind"),
-        F.array([F.concat_ws("=", F.lit(name), clues[name]) for name in clues]).alias("clues"),
+    is_complete = "read.first IS NOT NULL AND read.time IS NOT NULL"
+    return (
+        spans.withColumns(values)
+        .withColumn("grammar_kind", F.expr(grammar_kind))
+        .select(
+            "capture_id",
+            "span_number",
+            "span",
+            *values,
+            "is_holdout",
+            "grammar_kind",
+            F.expr(f"NOT is_glued AND (grammar_kind != 'other' OR {is_complete}) AS is_example"),
+            F.array([F.concat_ws("=", F.lit(name), clues[name]) for name in clues]).alias("clues"),
+        )
     )
 
 
@@ -97,18 +130,28 @@ def fit_model(examples: DataFrame) -> NaiveBayesModel:
 
 
 def classify(spans: DataFrame, model: NaiveBayesModel) -> DataFrame:
-    """Add each span's likeliest ``kind``, and the model's ``confidence`` in it."""
+    """Add each span's likeliest ``kind``, and the model's ``confidence`` in it.
+
+    A span that has no value of that kind, such as ``29:99`` or a label that runs into a time, is
+    ``doubtful`` instead.
+    """
+    likeliest = F.get(F.lit(list(KINDS)), F.col("prediction").cast("int"))
+    is_doubtful = (
+        F.col("is_glued")
+        | ((likeliest == "label") & F.isnull("as_label"))
+        | ((likeliest == "time") & F.isnull("as_time"))
+    )
     return model.transform(_with_features(spans)).select(
         *spans.columns,
-        F.get(F.lit(list(KINDS)), F.col("prediction").cast("int")).alias("kind"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        F.when(is_doubtful, DOUBTFUL).otherwise(likeliest).alias("kind"),
+        F.when(~is_doubtful, F.array_max(vector_to_array("probability"))).alias("confidence"),
     )
 
 
 def holdout_agreement(classified: DataFrame) -> dict:
     """For each kind that the grammar gave in the holdout, how often the model gave each kind."""
     tally = classified.where("is_holdout AND is_example").groupBy("grammar_kind", "kind").count()
-    table = {kind: dict.fromkeys(KINDS, 0) for kind in KINDS}
+    table = {kind: dict.fromkeys([*KINDS, DOUBTFUL], 0) for kind in KINDS}
     for grammar_kind, kind, count in tally.collect():
         table[grammar_kind][kind] = count
     return table
@@ -125,6 +168,7 @@ def learned_comment_extraction(
     """List the vial labels and times that a learned model finds in the comments of all seasons.
 
     ``is_new`` marks those that the yearly extraction misses, as proposals to be checked by hand.
+    Spans of the kind ``doubtful`` have no value and need a person to read them.
     The model is stored as ``comment_model``, next to a report on the holdout. With ``model_path``,
     an earlier model is used instead.
     """

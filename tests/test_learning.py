@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from datetime import date
@@ -198,3 +199,47 @@ def test_comment_model_agrees_with_the_grammar_on_the_holdout(spark, study_sourc
     report = json.loads((tmp_path / "comment_model_report.json").read_text())
     for kind in ("label", "time"):
         assert report[kind][kind] >= 0.9 * sum(report[kind].values()) > 0
+
+
+def test_comment_model_gives_hours_their_value_and_parts_glued_digits(
+    spark, study_source, tmp_path
+):
+    readings = {
+        "PV H1234 pt9am": ["H1234", 900],
+        "PV H1234 PT 1pm": ["H1234", 1300],
+        "PV H1234 at 12pm": ["H1234", 1200],
+        "PV H1234 PT 12:30 am": ["H1234", 30],
+        "pv1644": ["1644"],
+        "pv10298731": ["10298", 731],
+        "P099112:18": ["P0991", 1218],
+        "pv10291731": ["doubtful"],
+        "PV H1234 PT 29:99": ["H1234", "doubtful"],
+    }
+    added = [dict(capture_id=-n, comments=text) for n, text in enumerate(readings, 1)]
+    source = write_tables(tmp_path, captures=read_rows(study_source, "captures") + added)
+    found = {text: [] for text in readings}
+    spans = jobs.learned_comment_extraction(spark, source)
+    for row in sorted(spans.where("capture_id < 0").collect()):
+        text = added[-row.capture_id - 1]["comments"]
+        found[text].append(row.vial_id or row.sample_time or row.kind)
+    assert found == readings
+
+
+def test_comment_model_seldom_takes_a_measurement_for_a_label_or_time(spark, study_source):
+    comments = {row["capture_id"]: row["comments"] for row in read_rows(study_source, "captures")}
+    spans = jobs.learned_comment_extraction(spark, study_source)
+    found = spans.where("kind != 'doubtful'").collect()
+
+    def is_false(row):
+        span, text = re.escape(row.span), comments[row.capture_id].lower()
+        is_measure = re.search(
+            rf"(trap |foot |notch #){span}\b|\b{span} ?(g|mm|ticks|cones|°c)\b", text
+        )
+        follows_marker = re.search(rf"(pv|scat)\W*{span}\b(?!.*{span})", text)
+        return bool(is_measure or row.kind == "time" and follows_marker)
+
+    proposals = [row for row in found if row.is_new]
+    assert len(proposals) > 500 and sum(map(is_false, found)) <= 0.002 * len(proposals)
+    assert all(
+        row.sample_time % 100 < 60 and row.sample_time < 2400 for row in found if row.kind == "time"
+    )
