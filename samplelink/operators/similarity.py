@@ -7,11 +7,11 @@ All take the captures as ``linkage.linkable`` gives them, and read the samples m
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplelink.functions.text import serial_label, word_set
-from samplelink.operators.keys import first_per_key, lookup, prefilter
+from samplelink.operators.keys import first_per_key, lookup, pair_up, prefilter
 from samplelink.operators.linkage import count_and_lowest
 from samplelink.operators.stacking import stack
 from samplelink.workspace import checkpoint
@@ -21,6 +21,12 @@ SAMPLE_KEY = ("layout", "sample_id")
 # Up to this many comparisons per capture are cheaper than spelling out its tags' variants.
 MAX_DIRECT_COMPARISONS = 100
 
+# The variants of a text grow as a power of its length, so longer pairs of tags meet on segments.
+MAX_VARIANT_LENGTH = 24
+
+# Comments of up to this many words meet on two words at once, which far fewer of them share.
+MAX_PAIRED_WORDS = 24
+
 
 def nearest_date(samples: DataFrame, captures: DataFrame, max_days: int) -> DataFrame:
     """The best capture with a sample's grid and tags that is 1 to ``max_days`` days off.
@@ -58,7 +64,8 @@ def similar_tags(
     edits, then unswapped, then the lowest id; ``fit_count`` counts all captures within reach.
 
     A day with more than ``max_direct`` different tag pairs to place is joined on variants instead:
-    two texts within k edits become equal once at most k characters are deleted from each.
+    two texts within k edits become equal once at most k characters are deleted from each. Long
+    texts are cut into k + 1 segments, of which k edits must leave one as it is.
     """
     day = ["grid", "sample_date"]
     written = [*day, "tag_left", "tag_right"]
@@ -80,20 +87,27 @@ def similar_tags(
         .agg(*count_and_lowest("fits"))
         .withColumn("variant", F.expr("IF(crowded, worn_left || ' ' || worn_right, '')"))
     )
-    met = lookup(
-        _with_deletions(asked, max_distance),
-        _with_deletions(offered, max_distance),
-        [*day, "variant"],
-        "inner",
-    )
+    asked, offered = checkpoint(asked), checkpoint(offered)
+
+    def spelled_out(rows: DataFrame, slack: int) -> DataFrame:
+        short = rows.where(f"length(variant) <= {MAX_VARIANT_LENGTH + slack}")
+        return _with_deletions(short, max_distance).union(_with_segments(rows, max_distance, slack))
+
+    def edits(left: str, right: str) -> str:
+        """Counting stops beyond the limit, which keeps it linear in the length of the tags."""
+        counted = f"levenshtein({left}, {right}, {max_distance})"
+        return f"coalesce(nullif({counted}, -1), {max_distance + 1})"
+
+    questions, answers = spelled_out(asked, slack=max_distance), spelled_out(offered, slack=0)
     fitting = (
-        met.selectExpr(
+        pair_up(questions, answers, [*day, "variant"], written)
+        .selectExpr(
             *written,
             "capture_id",
             "subject_id",
             "fits",
-            "levenshtein(tag_left, worn_left) + levenshtein(tag_right, worn_right) AS straight",
-            "levenshtein(tag_left, worn_right) + levenshtein(tag_right, worn_left) AS crossed",
+            f"{edits('tag_left', 'worn_left')} + {edits('tag_right', 'worn_right')} AS straight",
+            f"{edits('tag_left', 'worn_right')} + {edits('tag_right', 'worn_left')} AS crossed",
         )
         .selectExpr(
             "*", "least(straight, crossed) AS tag_distance", "crossed < straight AS is_swapped"
@@ -130,6 +144,26 @@ def _with_deletions(rows: DataFrame, deletions: int) -> DataFrame:
     return rows.withColumn("variant", F.xxhash64("variant")).drop("_from")
 
 
+def _with_segments(rows: DataFrame, edits: int, slack: int) -> DataFrame:
+    """Repeat each row for the ``edits + 1`` segments of a long ``variant``.
+
+    With ``slack``, it is repeated for every segment that a text of a length within so many
+    characters could have left in it, shifted by up to as many.
+    """
+    nearby = f"explode(sequence(-{slack}, {slack}))"
+    start, end = (f"_length * {part} div {edits + 1}" for part in ("_part", "(_part + 1)"))
+    return (
+        rows.where(f"length(variant) > {MAX_VARIANT_LENGTH - slack}")
+        .selectExpr("*", f"{nearby} AS _growth")
+        .selectExpr("*", "length(variant) + _growth AS _length", f"{nearby} AS _shift")
+        .where(f"_length > {MAX_VARIANT_LENGTH}")
+        .selectExpr("*", f"explode(sequence(0, {edits})) AS _part")
+        .withColumn("_segment", F.expr(f"substr(variant, {start} + _shift + 1, {end} - {start})"))
+        .withColumn("variant", F.xxhash64("_length", "_part", "_segment"))
+        .select(*rows.columns)
+    )
+
+
 def similar_comments(
     samples: DataFrame, captures: DataFrame, block: Sequence[str], min_similarity: float
 ) -> DataFrame:
@@ -140,24 +174,16 @@ def similar_comments(
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     question = [*block, "wording"]
-    offered = checkpoint(
+    offered = (
         _with_words(prefilter(captures, samples, block))
         .groupBy(*question, "words")
         .agg(*count_and_lowest("copies"))
     )
     samples = _with_words(samples).select(*SAMPLE_KEY, *question, "words")
     asked = samples.select(*question, "words").distinct()
-    pairs = lookup(_share_a_rare_word(asked, offered, block, min_similarity), asked, question)
-    noted = offered.selectExpr("capture_id", "subject_id", "words AS noted")
-    scored = lookup(pairs, noted, ["capture_id"]).selectExpr(
-        *question,
-        "capture_id",
-        "subject_id",
-        "size(array_intersect(words, noted)) / size(array_union(words, noted)) AS similarity",
-    )
-    best = first_per_key(scored, question, ["-similarity", "capture_id"])
-    close = best.where(F.col("similarity") >= min_similarity)
-    return lookup(samples, close, question, "inner").drop(*question, "words")
+    close = similar_wordings(asked, offered, block, min_similarity)
+    best = first_per_key(close, question, ["-similarity", "capture_id"])
+    return lookup(samples, best, question, "inner").drop(*question, "words")
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
@@ -166,35 +192,46 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return worded.withColumn("wording", F.sha2(F.array_join("words", " "), 256))
 
 
-def _share_a_rare_word(
+def similar_wordings(
     asked: DataFrame, offered: DataFrame, block: Sequence[str], min_similarity: float
 ) -> DataFrame:
-    """The pairs of an asked ``wording`` and an offered ``capture_id`` that may be similar enough.
+    """Each asked ``wording`` with the offered captures that are similar enough, some repeatedly.
 
-    With all words ordered rarest first, two sets can share only what comes from their first common
-    word on. That word must therefore come early in both (Xiao, Wang, Lin and Yu, "Efficient
-    similarity joins for near duplicate detection", 2008).
+    With all words ordered rarest first, two similar sets have their first common word early, and
+    their second just one place later (Wang, Li and Feng, "Can we beat the prefix filtering?",
+    2012). They meet on those words, in lanes if many share them. A pair is scored where it is
+    formed, so none below the limit leaves its task.
     """
     # A hair less than asked for, so that no pair exactly on the limit is lost to arithmetic.
-    least = min_similarity * (1 - 1e-9)
-    owner, word = [*block, "wording", "capture_id"], [*block, "word"]
-    words = stack([asked, offered]).selectExpr(
-        *owner, "size(words) AS size", "explode(words) AS word"
-    )
-    commonest_first = Window.partitionBy(*owner).orderBy(F.desc("count"), "word")
-    early = checkpoint(
+    needed = f"int(ceil({min_similarity * (1 - 1e-9)}D * size(words)))"
+    singles = f"slice(words, 1, size(words) - {needed} + 1)"
+    later = f"slice(words, at + 2, size(words) - {needed} + 1 - at)"
+    couples = f"flatten(transform({singles}, (a, at) -> transform({later}, b -> a || ' ' || b)))"
+    may_couple = f"size(words) <= {MAX_PAIRED_WORDS}"
+    must_couple = f"{needed} >= 2 AND size(words) <= {min_similarity * MAX_PAIRED_WORDS}"
+
+    def by_key(rows: DataFrame, keys: str) -> DataFrame:
+        return rows.selectExpr("*", f"explode({keys}) AS key")
+
+    ordered = _rarest_first(stack([asked, offered]), block)
+    questions = ordered.where("capture_id IS NULL").drop("capture_id", "subject_id")
+    answers = ordered.where("capture_id IS NOT NULL").drop("wording")
+    questions = by_key(questions, f"IF({may_couple}, {singles} || {couples}, {singles})")
+    answers = by_key(answers, f"IF({must_couple}, {couples}, {singles})")
+    answers = answers.withColumnRenamed("words", "noted")
+    pairs = pair_up(questions, answers, [*block, "key"], ["wording"])
+    similarity = "size(array_intersect(words, noted)) / size(array_union(words, noted))"
+    return pairs.selectExpr(
+        *block, "wording", "capture_id", "subject_id", f"{similarity} AS similarity"
+    ).where(F.col("similarity") >= min_similarity)
+
+
+def _rarest_first(rows: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The rows that have ``words``, with those ordered by how many rows of the block use them."""
+    owner, word = [*block, "wording", "capture_id", "subject_id"], [*block, "word"]
+    words = checkpoint(rows).selectExpr(*owner, "explode(words) AS word")
+    return checkpoint(
         lookup(words, words.groupBy(*word).count(), word)
-        .withColumn("from_here", F.row_number().over(commonest_first))
-        .where(F.col("from_here") >= least * F.col("size"))
-    )
-    in_samples = early.where("capture_id IS NULL").drop("capture_id")
-    in_captures = early.where("capture_id IS NOT NULL").selectExpr(
-        *word, "capture_id", "struct(size, from_here) AS other"
-    )
-    most_shared = F.least("from_here", "other.from_here")
-    return (
-        lookup(in_samples, in_captures, word, "inner")
-        .where(most_shared >= least * (F.expr("size + other.size") - most_shared))
-        .select(*owner)
-        .distinct()
+        .groupBy(*owner)
+        .agg(F.expr("sort_array(collect_list(struct(count, word))).word AS words"))
     )

@@ -8,13 +8,13 @@ import pytest
 from samplelink import jobs
 from samplelink.operators.linkage import linkable
 from samplelink.operators.matching import match_one_to_one
-from samplelink.operators.similarity import similar_tags
+from samplelink.operators.similarity import similar_tags, similar_wordings
 from samplelink.plans.links.deciding import prepare_linking
 from samplelink.sources.tables import read_table
 from samplelink.statements import statement
 from samplelink.study import DETAILED_LAYOUTS, LAYOUTS, OBSERVER_DAY
 from tests.comparing import assert_same_rows, run_sql
-from tests.tables import write_tables
+from tests.tables import frame, write_tables
 
 
 def walk_all_pairs(source):
@@ -90,3 +90,59 @@ def test_rare_words_miss_no_match_in_a_crowded_block(spark, tmp_path, least):
     )
     assert expected.num_rows > 0
     assert_same_rows(jobs.relink_similar_comments(spark, source, min_similarity=least), expected)
+
+
+@pytest.mark.parametrize("max_distance", [1, 2])
+def test_long_tags_miss_no_match(spark, tmp_path, max_distance):
+    rng, day = Random(3), date(2010, 6, 1)
+
+    def mistyped(tag):
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(1, len(tag))
+            tag = tag[:at] + rng.choice(["", "0", "1"]) + tag[at + rng.randrange(2) :]
+        return tag
+
+    def tag(length):
+        return "A" + "".join(rng.choices("01", k=length))
+
+    tags = [(tag(length), tag(length)) for length in [*range(8, 16), 40] * 4 + [2_000]]
+    captures = [
+        dict(capture_id=n, subject_id=n, capture_date=day, grid="G", tag_left=a, tag_right=b)
+        for n, (a, b) in enumerate(tags)
+    ]
+    sheets = {layout.table: [] for layout in LAYOUTS}
+    sheets["sheet_2010"] = [
+        dict(sample_id=n, sample_date=day, grid="G", obs="other", vial_id="V")
+        | dict(zip(("tag_left", "tag_right"), map(mistyped, rng.sample(pair, 2))))
+        for n, pair in enumerate(tags * 6)
+    ]
+    source = write_tables(tmp_path, captures=captures, **sheets)
+    sql = statement("relink_similar_tags").replace("distance <= 2", f"distance <= {max_distance}")
+    expected = run_sql(sql, source)
+    assert expected.num_rows > 50
+    assert_same_rows(jobs.relink_similar_tags(spark, source, max_distance=max_distance), expected)
+
+
+def test_a_crowded_block_is_scored_by_many_tasks_that_keep_only_similar_pairs(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    rng = Random(5)
+    sets = [
+        {f"w{n}" for n in rng.sample(range(60), rng.choice([5] * 9 + [13, 26]))}
+        for _ in range(2_000)
+    ]
+    rows = [(1, str(n), n, n, sorted(words)) for n, words in enumerate(sets)]
+    table = frame(
+        spark,
+        "day int, wording string, capture_id long, subject_id long, words array<string>",
+        rows,
+    )
+    asked = table.where("capture_id < 1000").drop("capture_id", "subject_id")
+    pairs = similar_wordings(asked, table.where("capture_id >= 1000"), ["day"], 0.4)
+    found = pairs.selectExpr("int(wording)", "capture_id", "spark_partition_id()").collect()
+    assert {row[:2] for row in found} == {
+        (a, b)
+        for a in range(1_000)
+        for b in range(1_000, 2_000)
+        if 5 * len(sets[a] & sets[b]) >= 2 * len(sets[a] | sets[b])
+    }
+    assert len({row[2] for row in found}) > 1
