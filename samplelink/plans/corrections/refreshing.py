@@ -92,29 +92,39 @@ def links_incremental_refresh(
     A decision depends only on the captures that share one of the sample's keys. So just the samples
     that share a key with some version of an edited capture are linked again, which includes those
     that merely gain or lose a rival. Each change list is stored under the number of its merge.
+
+    Samples that were added to the sheets, retyped or taken out since the last run are brought up to
+    date too, but are not listed: the list shows what the edits did.
     """
     folder = output_folder(spark, output_dir)
     linker, samples = prepare_linking(spark, source, study.layouts)
+    samples = samples.withColumn("sample_digest", F.xxhash64(F.to_json(F.struct("*"))))
     key = list(linker.sample_key)
+    stored_columns = [*key, *DECISION_COLUMNS, "sample_digest"]
     table = KeyedTable(spark, f"{folder}/links", key)
-    if not table.exists():
-        table.merge(linker.decide(samples).selectExpr(*key, *DECISION_COLUMNS))
+    if table.exists():
+        retyped = samples.join(table.read(), [*key, "sample_digest"], "left_anti")
+        vanished = table.read().join(samples, key, "left_anti")
+    else:
+        table.merge(linker.decide(samples).select(*stored_columns))
+        retyped, vanished = samples.limit(0), None
 
     edits = valid_edits(read_table(spark, source, "capture_edits"))
     originals = prefilter(linker.captures, edits, ["capture_id"])
     versions = originals.selectExpr(*CAPTURE_COLUMNS).union(upserted_captures(edits))
     touched = Linker(versions, linker.rules).search(samples).where("candidate_count > 0")
-    touched = checkpoint(touched.selectExpr(*samples.columns))
+    touched = checkpoint(touched.selectExpr(*samples.columns).unionByName(retyped).distinct())
     nearby = checkpoint(on_days_of(apply_edits(linker.captures, deciding_edits(edits)), touched))
-    new = Linker(nearby, linker.rules).decide(touched).selectExpr(*key, *DECISION_COLUMNS)
+    new = Linker(nearby, linker.rules).decide(touched).select(*stored_columns)
     changed = checkpoint(differences(lookup(table.read(), touched, key, "left_semi"), new, key))
 
     shown = ("capture_id", "subject_id", "match_rule")
+    edited = changed.where("old.sample_digest = new.sample_digest")
     changes = store(
-        changed.where(" OR ".join(f"NOT old.{name} <=> new.{name}" for name in shown)).selectExpr(
+        edited.where(" OR ".join(f"NOT old.{name} <=> new.{name}" for name in shown)).selectExpr(
             *key, *(f"{side}.{name} AS {side}_{name}" for name in shown for side in ("old", "new"))
         ),
         f"{folder}/link_changes/merge={table.version() + 1}",
     )
-    table.merge(changed.select(*key, "new.*"))
+    table.merge(changed.select(*key, "new.*"), removed=vanished)
     return changes

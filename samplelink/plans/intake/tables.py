@@ -24,8 +24,8 @@ def capture_snapshot(
 ) -> DataFrame:
     """Store the linkable captures from ``first_year`` on by year, to spare the database.
 
-    A load replaces the years that it brings and leaves the others. With ``only_year``, just that
-    year is read and replaced, even if nothing is left of it. Returns the whole stored table.
+    A load replaces the whole table. With ``only_year``, just that year is read and replaced, even
+    if nothing is left of it. Returns the whole stored table.
     """
     path = f"{output_folder(spark, output_dir)}/capture_snapshot"
     captures = (
@@ -35,7 +35,7 @@ def capture_snapshot(
     )
     if only_year is None:
         writer = captures.withColumn("capture_year", F.year("capture_date")).write
-        writer.partitionBy("capture_year").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("capture_year").option("partitionOverwriteMode", "static")
         writer.parquet(path, mode="overwrite")
     else:
         season = captures.where(in_years("capture_date", [only_year]))

@@ -59,4 +59,20 @@ def test_refreshed_table_equals_a_rebuild(
     corrected = run_sql(statement("captures_apply_edits"), odd_source).to_pylist()
     afresh = write_tables(tmp_path / "corrected", **(odd_rows | {"captures": corrected}))
     table = KeyedTable(spark, str(tmp_path / stored), key)
-    assert_same_rows(table.read(), run_sql(statement(rebuilt), afresh))
+    assert_same_rows(table.read().drop("sample_digest"), run_sql(statement(rebuilt), afresh))
+
+
+def test_stored_links_follow_added_retyped_and_removed_samples(
+    spark, odd_rows, odd_source, tmp_path
+):
+    sheet = odd_rows["sheet_2010"]
+    earlier = sheet[::3] + [row | {"grid": "mistyped"} for row in sheet[1::3]]
+    earlier += [row | {"sample_id": 10**9 + n} for n, row in enumerate(sheet[:20])]
+    source = write_tables(tmp_path / "earlier", **(odd_rows | {"sheet_2010": earlier}))
+    jobs.links_incremental_refresh(spark, source, tmp_path)
+    assert jobs.links_incremental_refresh(spark, odd_source, tmp_path).isEmpty()
+
+    corrected = run_sql(statement("captures_apply_edits"), odd_source).to_pylist()
+    afresh = write_tables(tmp_path / "corrected", **(odd_rows | {"captures": corrected}))
+    stored = KeyedTable(spark, str(tmp_path / "links"), ["layout", "sample_id"]).read()
+    assert_same_rows(stored.drop("sample_digest"), run_sql(statement("link_decisions"), afresh))

@@ -67,6 +67,19 @@ def test_loading_one_year_again_replaces_only_that_year(spark, tmp_path):
     assert_same_rows(stored.select("capture_id", "capture_year"), [(1, 2006), (5, 2007)])
 
 
+def test_loading_everything_again_leaves_no_stale_year(spark, tmp_path):
+    def load(name, years, **options):
+        rows = [dict(capture_id=n, subject_id=1, capture_date=date(y, 6, 1)) for n, y in years]
+        source = write_tables(tmp_path / name, captures=rows)
+        stored = jobs.capture_snapshot(spark, source, tmp_path, **options)
+        return stored.select("capture_id", "capture_year")
+
+    load("mistyped", [(1, 2006), (2, 2081)])
+    corrected = [(1, 2006), (2, 2018)]
+    assert_same_rows(load("corrected", corrected), corrected)
+    assert_same_rows(load("recent", corrected, first_year=2010), [(2, 2018)])
+
+
 @pytest.mark.parametrize("null_text", ["", "NA"])
 def test_csv_carries_every_short_text_of_awkward_characters(spark, tmp_path, null_text):
     pieces = ['"', ",", "\\", "\r", "\n", " ", "\t", "#", "\0", "\ufeff", "\u2028", "🌲", "NA"]
