@@ -4,14 +4,15 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 
 from samplelink import jobs
 from samplelink.schemas import SOURCE_TABLES
 from samplelink.session import build_session
+from samplelink.sources.lab_files import SAMPLE_HEADERS, FileRules, Headers
 from samplelink.sources.tables import Database, Folder, Inbox, Source
-from samplelink.study import STUDY
+from samplelink.study import LAYOUTS, STUDY, Layout
 
 DATABASE_TABLES = ("captures", "captures_2012")
 
@@ -38,17 +39,60 @@ def _options(job: Callable) -> dict[str, inspect.Parameter]:
     }
 
 
-def _takes_study(job: Callable) -> bool:
-    return "study" in inspect.signature(job).parameters
+def _takes(job: Callable, name: str) -> bool:
+    return name in inspect.signature(job).parameters
 
 
-def build_parser() -> argparse.ArgumentParser:
+def _setting(choices: Collection[str]) -> Callable[[str], tuple[str, str]]:
+    """Reads ``NAME=VALUE``, where the name must be one of ``choices``."""
+
+    def read(text: str) -> tuple[str, str]:
+        name, equals, value = text.partition("=")
+        if not equals or name not in choices:
+            raise argparse.ArgumentTypeError(f"expected NAME=VALUE for {', '.join(choices)}")
+        return name, value
+
+    return read
+
+
+def _add_setting(
+    parser: argparse.ArgumentParser, flag: str, form: str, choices: Collection[str], text: str
+) -> None:
+    parser.add_argument(
+        flag, type=_setting(choices), action="append", default=[], metavar=form, help=text
+    )
+
+
+def _shared_options() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--source", required=True, help="folder of the source tables")
+    shared.add_argument("--source", default=".", help="folder of the source tables")
     shared.add_argument("--format", default="parquet", help="their format: parquet, orc or csv")
     shared.add_argument("--database", metavar="JDBC_URL", help="read the capture tables from here")
-    shared.add_argument("--inbox", help="read the lab files from this folder of raw files")
+    columns = [
+        f"{table}.{name}" for table in DATABASE_TABLES for name in SOURCE_TABLES[table].names
+    ]
+    _add_setting(shared, "--relation", "TABLE=NAME", DATABASE_TABLES, "its name in the database")
+    _add_setting(shared, "--column", "TABLE.COLUMN=NAME", columns, "its name in the database")
     shared.add_argument("--result", help="new folder to keep the returned rows in, as Parquet")
+    shared.set_defaults(inbox=None, file_pattern=[], sheet=[], header=[])
+    return shared
+
+
+def _add_file_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    command.add_argument("--inbox", help="read the lab files from this folder of raw files")
+    names = [layout.name for layout in LAYOUTS]
+    if _takes(job, "headers"):
+        _add_setting(command, "--header", "COLUMN=HEADER", SAMPLE_HEADERS, "the lab's own header")
+    elif any(_takes(job, name) for name in ("study", "layouts", "layout")):
+        fields = [f"{name}.{column}" for name in names for column in SAMPLE_HEADERS]
+        _add_setting(command, "--sheet", "LAYOUT=NAME", names, "the sheet to read in workbooks")
+        _add_setting(command, "--header", "LAYOUT.COLUMN=HEADER", fields, "the lab's own header")
+        if not _takes(job, "name_part"):
+            _add_setting(command, "--file-pattern", "LAYOUT=REGEX", names, "how file names start")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    shared = _shared_options()
     parser = argparse.ArgumentParser(prog="samplelink", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name in jobs.__all__:
@@ -60,34 +104,72 @@ def build_parser() -> argparse.ArgumentParser:
         for option in _options(job).values():
             flag = "--" + option.name.replace("_", "-")
             command.add_argument(flag, default=option.default, **OPTION_TYPES[option.annotation])
-        if _takes_study(job):
+        if _takes(job, "study"):
             command.add_argument(
                 "--strict", action="store_true", help="stop on a link that is not unique"
             )
+        if job in jobs.RAW_FILE_JOBS:
+            _add_file_options(command, job)
     return parser
 
 
+def _under(prefix: str, settings: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
+    return [
+        (name.removeprefix(prefix), value) for name, value in settings if name.startswith(prefix)
+    ]
+
+
+def _headers(settings: Sequence[tuple[str, str]]) -> Headers:
+    return {name: [header for own, header in settings if own == name] for name, _ in settings}
+
+
+def _with_file_rules(layout: Layout, args: argparse.Namespace) -> Layout:
+    files = FileRules(
+        dict(args.file_pattern).get(layout.name, layout.files.name_pattern),
+        dict(args.sheet).get(layout.name, layout.files.sheet_name),
+        _headers(_under(f"{layout.name}.", args.header)),
+    )
+    return replace(layout, files=files)
+
+
 def _source(args: argparse.Namespace) -> Source:
     source = dict.fromkeys(SOURCE_TABLES, Folder(args.source, args.format))
     if args.database:
         login = {
             key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ
         }
-        source |= dict.fromkeys(DATABASE_TABLES, Database(args.database, options=login))
+        columns = {table: dict(_under(f"{table}.", args.column)) for table in DATABASE_TABLES}
+        database = Database(args.database, dict(args.relation), login, columns=columns)
+        source |= dict.fromkeys(DATABASE_TABLES, database)
     if args.inbox:
         source["lab_files"] = Inbox(args.inbox)
     return source
 
 
+def _settings(job: Callable, args: argparse.Namespace) -> dict:
+    settings = {name: getattr(args, name) for name in _options(job)}
+    defaults = {name: own.default for name, own in inspect.signature(job).parameters.items()}
+    layouts = tuple(_with_file_rules(layout, args) for layout in defaults.get("layouts", LAYOUTS))
+    if "study" in defaults:
+        settings["study"] = replace(STUDY, layouts=layouts, strict=args.strict)
+    if "layouts" in defaults:
+        settings["layouts"] = layouts
+    if "layout" in defaults:
+        settings["layout"] = _with_file_rules(defaults["layout"], args)
+    if "headers" in defaults:
+        settings["headers"] = _headers(args.header)
+    return settings
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(arguments)
+    parser = build_parser()
+    args = parser.parse_args(arguments)
+    if (args.relation or args.column) and not args.database:
+        parser.error("--relation and --column need --database")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("samplelink").setLevel(logging.INFO)
     job = getattr(jobs, args.job)
-    options = {name: getattr(args, name) for name in _options(job)}
-    if _takes_study(job):
-        options["study"] = replace(STUDY, strict=args.strict)
-    result = job(build_session(), _source(args), **options)
+    result = job(build_session(), _source(args), **_settings(job, args))
     if args.result:
         result.write.parquet(args.result)
     else:

@@ -32,9 +32,10 @@ from samplelink.plans.intake.files import (
     ingest_workbooks,
     lab_file_audit,
 )
+from samplelink.plans.intake.layouts import lab_header_check, load_lab_sheets
 from samplelink.plans.intake.linking import (
-    load_lab_sheets,
     vials_external_from_files,
+    vials_final_from_files,
     vials_from_lab_files,
 )
 from samplelink.plans.intake.tables import capture_snapshot, source_column_profile
@@ -83,6 +84,7 @@ from samplelink.plans.vial_lists.conflicts import (
     vial_conflict_clusters,
     vial_conflict_summary,
 )
+from samplelink.plans.vial_lists.validating import validate_vial_records
 from samplelink.plans.vials.extracting import (
     vials_2008,
     vials_2012,
@@ -106,90 +108,19 @@ from samplelink.streaming.captures import stream_daily_effort, stream_vial_extra
 from samplelink.streaming.deliveries import stream_lab_file_intake, stream_vial_conflicts
 from samplelink.streaming.samples import stream_link_samples, stream_sample_capture_pairs
 
-__all__ = [
-    "apply_link_reviews",
-    "approx_frequent_vial_ids",
-    "approx_subject_counts",
-    "approx_weight_quantiles",
-    "backfill_vial_records",
-    "capture_snapshot",
-    "captures_apply_edits",
-    "captures_claimed_twice",
-    "comment_shapes",
-    "deduplicate_vial_records",
-    "extract_bare_vials",
-    "extract_marked_vials",
-    "extraction_coverage",
-    "ingest_file_set",
-    "ingest_vial_csv",
-    "ingest_workbook_cells",
-    "ingest_workbooks",
-    "lab_file_audit",
-    "learned_comment_extraction",
-    "learned_link_scores",
-    "learned_time_imputation",
-    "link_block_profile",
-    "link_candidates",
-    "link_decisions",
-    "link_match_weights",
-    "link_one_to_one",
-    "link_outcome_summary",
-    "link_quality_by_observer",
-    "link_rule_evidence",
-    "link_uniqueness_violations",
-    "links_incremental_refresh",
-    "load_lab_sheets",
-    "missed_vial_mentions",
-    "normalize_clock",
-    "normalize_coordinates",
-    "parse_sheet_times",
-    "recover_missing_subjects",
-    "relink_nearest_date",
-    "relink_similar_comments",
-    "relink_similar_tags",
-    "repair_worklist",
-    "report_ambiguous",
-    "report_unmatched",
-    "sample_accounting",
-    "sample_row_numbers",
-    "samples_standardized",
-    "sampling_effort_rollup",
-    "sheet_database_crosscheck",
-    "sheet_distinct_rows",
-    "source_column_profile",
-    "split_vial_ids",
-    "stream_daily_effort",
-    "stream_lab_file_intake",
-    "stream_link_samples",
-    "stream_sample_capture_pairs",
-    "stream_vial_conflicts",
-    "stream_vial_extraction",
-    "subject_identity_clusters",
-    "subject_sampling_history",
-    "tag_history",
-    "tag_lineage",
-    "unmatched_diagnosis",
-    "vial_conflict_clusters",
-    "vial_conflict_origins",
-    "vial_conflict_summary",
-    "vial_csv_round_trip",
-    "vial_records_upsert",
-    "vial_series_gaps",
-    "vial_time_audit",
-    "vials_2006",
-    "vials_2007",
-    "vials_2008",
-    "vials_2009_2011",
-    "vials_2010",
-    "vials_2012",
-    "vials_2014_2017",
-    "vials_combined",
-    "vials_database",
-    "vials_deduplicated",
-    "vials_external",
-    "vials_external_from_files",
-    "vials_final",
-    "vials_from_lab_files",
-    "vials_full_run",
-    "vials_incremental_refresh",
-]
+__all__ = sorted(name for name in globals() if not name.startswith("_"))
+
+# The jobs that read the table ``lab_files``, and so can be given a folder of raw files instead.
+RAW_FILE_JOBS = (
+    ingest_file_set,
+    ingest_vial_csv,
+    ingest_workbook_cells,
+    ingest_workbooks,
+    lab_file_audit,
+    lab_header_check,
+    load_lab_sheets,
+    stream_lab_file_intake,
+    vials_external_from_files,
+    vials_final_from_files,
+    vials_from_lab_files,
+)

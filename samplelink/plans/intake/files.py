@@ -1,5 +1,7 @@
 """Loading the workbooks and CSV files that labs send in."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +11,17 @@ from samplelink.schemas import TEXT, VIAL_COLUMNS, VIALS, WORKBOOK_SAMPLES
 from samplelink.sources.lab_files import (
     PREFERRED_SHEET,
     SAMPLE_HEADERS,
+    FileRules,
     Headers,
     decode_csv_files,
     decode_files,
     decode_workbooks,
     last_deliveries,
+    named_columns,
+    reading,
     rejects,
     sheet_rows,
-    with_named_columns,
+    without_sound_fields,
 )
 from samplelink.sources.tables import Source, read_table
 from samplelink.workspace import checkpoint, output_folder, store
@@ -41,19 +46,16 @@ def ingest_workbook_cells(
     The sheet ``sheet_name`` is read if there is one, else the first. Numbers and dates are spelled
     as stored. Unreadable workbooks go to the quarantine table.
     """
-    records = decode_workbooks(read_table(spark, source, "lab_files"), sheet_name)
+    records = decode_workbooks(read_table(spark, source, "lab_files"), reading({}, sheet_name))
     return (
         quarantined(records, output_folder(spark, output_dir), "workbooks")
         .where("source_row > 1")
-        .selectExpr("*", "posexplode(fields) AS (position, cell_value)")
-        .where("cell_value IS NOT NULL")
         .selectExpr(
             "file_id",
             "sheet_name",
             "source_row",
-            "position + 1 AS column_number",
-            "get(headers, position) AS header",
-            "cell_value",
+            "inline(arrays_zip(column_numbers, headers, fields)) "
+            "AS (column_number, header, cell_value)",
         )
     )
 
@@ -71,8 +73,9 @@ def ingest_workbooks(
     Columns are found by their headers. Unreadable workbooks go to the quarantine table.
     """
     folder = output_folder(spark, output_dir)
-    records = decode_workbooks(read_table(spark, source, "lab_files"), sheet_name)
-    samples = sheet_rows(quarantined(records, folder, "workbooks"), headers)
+    rules = FileRules(sheet_name=sheet_name, headers=headers)
+    records = decode_workbooks(read_table(spark, source, "lab_files"), rules.reading())
+    samples = sheet_rows(quarantined(without_sound_fields(records), folder, "workbooks"))
     return store(samples.to(WORKBOOK_SAMPLES), f"{folder}/workbook_samples")
 
 
@@ -82,6 +85,7 @@ def ingest_file_set(
     output_dir: str | None = None,
     *,
     name_part: str = "2010",
+    sheet_name: str = PREFERRED_SHEET,
     headers: Headers = SAMPLE_HEADERS,
 ) -> DataFrame:
     """Stack the samples of all workbooks and CSV files whose name contains ``name_part``.
@@ -90,8 +94,10 @@ def ingest_file_set(
     of fields than their header, go to the quarantine table.
     """
     files = read_table(spark, source, "lab_files").where(F.col("file_name").contains(name_part))
-    records = quarantined(decode_files(files), output_folder(spark, output_dir), "file_set")
-    return sheet_rows(records, headers).drop("received_at", "sheet_year")
+    rules = FileRules(sheet_name=sheet_name, headers=headers)
+    records = without_sound_fields(decode_files(files, rules.reading()))
+    records = quarantined(records, output_folder(spark, output_dir), "file_set")
+    return sheet_rows(records).drop("received_at", "sheet_year")
 
 
 def ingest_vial_csv(
@@ -103,11 +109,10 @@ def ingest_vial_csv(
     go to the quarantine table as they were written, and so do unreadable files.
     """
     folder = output_folder(spark, output_dir)
-    files = read_table(spark, source, "lab_files").where(F.col("file_name").startswith(prefix))
-    texts = with_named_columns(
-        decode_csv_files(files).where("NOT source_row <=> 1"),
-        {f"{name}_text": [name] for name in VIAL_COLUMNS},
-    )
+    files = read_table(spark, source, "lab_files").where(FileRules(re.escape(prefix)).fits_name())
+    headers = {f"{name}_text": [name] for name in VIAL_COLUMNS}
+    records = decode_csv_files(files, reading(headers)).where("NOT source_row <=> 1")
+    texts = records.withColumns(named_columns(headers))
     numeric = [field for field in VIALS if field.dataType != TEXT]
     typed = {name: F.col(f"{name}_text") for name in VIAL_COLUMNS}
     typed |= {field.name: whole_number(typed[field.name], field.dataType) for field in numeric}
@@ -138,7 +143,7 @@ def lab_file_audit(spark: SparkSession, source: Source) -> DataFrame:
     ``is_latest`` marks the last delivery of each file name.
     """
     files = read_table(spark, source, "lab_files")
-    decoded = decode_files(files).groupBy("file_id").agg(
+    decoded = decode_files(files, reading({})).groupBy("file_id").agg(
         F.expr("IF(count(source_row) > 0, 'readable', 'unreadable') AS status"),
         F.expr("max(IF(source_row = 1, array_join(headers, '|'), NULL)) AS headers"),
         F.expr("nullif(count(source_row), 0) - 1 AS data_rows"),

@@ -1,29 +1,21 @@
 """From raw lab files to linked vials, without sheet tables prepared beforehand."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from samplelink.operators.linkage import Linker
-from samplelink.operators.ordering import OrderedGroups
-from samplelink.plans.intake.files import ingest_file_set, quarantined
+from samplelink.plans.intake.files import ingest_file_set
+from samplelink.plans.intake.layouts import load_lab_sheets
 from samplelink.plans.sheets.standardizing import standardize
+from samplelink.plans.vials import outputs
+from samplelink.plans.vials.full_run import Stage, run_stages, vial_stages
 from samplelink.plans.vials.linking import ambiguous, linked_vials, unmatched, vials_external
-from samplelink.schemas import FULL_SHEET, SAMPLE_COLUMNS, SOURCE_TABLES
+from samplelink.schemas import SAMPLE_COLUMNS
 from samplelink.sources.csv_tables import write_csv
-from samplelink.sources.lab_files import (
-    PREFERRED_SHEET,
-    SAMPLE_HEADERS,
-    Headers,
-    decode_files,
-    last_deliveries,
-    readable_deliveries,
-    sheet_rows,
-)
 from samplelink.sources.tables import Source, locate, read_table
-from samplelink.study import LAYOUT_2010, LAYOUTS, STUDY, Layout, Study, rules_of
-from samplelink.workspace import checkpoint, output_folder, store
+from samplelink.study import LAYOUT_2010, STUDY, Layout, Study, rules_of
+from samplelink.workspace import output_folder, store
 
 
 def vials_from_lab_files(
@@ -42,7 +34,8 @@ def vials_from_lab_files(
     folder = output_folder(spark, output_dir)
     origin = ("file_id", "source_row")
     columns = [*origin, *(name for name in SAMPLE_COLUMNS if name != "sample_id")]
-    sheet = ingest_file_set(spark, source, folder, name_part=name_part)
+    reading = {"sheet_name": layout.files.sheet_name, "headers": layout.files.headers}
+    sheet = ingest_file_set(spark, source, folder, name_part=name_part, **reading)
     samples = standardize(sheet, layout).where("is_due").selectExpr(*columns)
     linker = Linker(read_table(spark, source, "captures"), rules_of([layout]), origin)
     decisions = linker.decide(samples)
@@ -53,39 +46,6 @@ def vials_from_lab_files(
     return store(vials, f"{folder}/files_vials")
 
 
-def load_lab_sheets(
-    spark: SparkSession,
-    source: Source,
-    output_dir: str | None = None,
-    *,
-    layouts: Sequence[Layout] = LAYOUTS,
-    sheet_name: str = PREFERRED_SHEET,
-    headers: Headers = SAMPLE_HEADERS,
-) -> DataFrame:
-    """Build the sheet tables that stage 2 reads from the raw files, and return all their rows.
-
-    A file belongs to the layout whose prefix starts its name, and only its last readable delivery
-    is loaded. ``sample_id`` numbers a layout's rows in file order. ``output_dir`` can afterwards
-    be named as the source of the sheet tables.
-    """
-    folder = output_folder(spark, output_dir)
-    name = F.col("file_name")
-    layout_name = F.coalesce(
-        *(F.when(name.startswith(layout.file_prefix), layout.name) for layout in layouts)
-    )
-    files = read_table(spark, source, "lab_files").where(layout_name.isNotNull())
-    records = quarantined(decode_files(files, sheet_name), folder, "lab_sheets")
-    current = last_deliveries(readable_deliveries(records))
-    rows = sheet_rows(records.join(current, "file_id", "left_semi"), headers)
-    rows = rows.withColumns({"layout": layout_name, "source_file": name})
-    in_order = OrderedGroups.of(rows, ["layout"], ["source_file", "source_row"], max_group_rows=0)
-    sheets = checkpoint(in_order.with_number("sample_id").rows.select("layout", *FULL_SHEET.names))
-    for layout in layouts:
-        sheet = sheets.where(F.col("layout") == layout.name)
-        store(sheet.to(SOURCE_TABLES[layout.table]), f"{folder}/{layout.table}.parquet")
-    return sheets
-
-
 def vials_external_from_files(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, study: Study = STUDY
 ) -> DataFrame:
@@ -95,3 +55,27 @@ def vials_external_from_files(
     loaded = {layout.table: folder for layout in study.layouts}
     loaded["captures"] = locate(source, "captures")
     return vials_external(spark, loaded, folder, study=study)
+
+
+def vials_final_from_files(
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, study: Study = STUDY
+) -> DataFrame:
+    """The whole workflow: from the capture tables and raw lab files to all seven outputs.
+
+    This is ``vials_full_run`` with ``load_lab_sheets`` as one more stage, so the output folder also
+    accounts for every delivery. A stopped run goes on after the last finished stage whose inputs
+    are still the same. Returns the final vial table.
+    """
+    folder = output_folder(spark, output_dir)
+    sheets = [layout.table for layout in study.layouts]
+    given = {table: locate(source, table) for table in ("captures", "captures_2012", "lab_files")}
+    load = Stage(
+        "load",
+        lambda: load_lab_sheets(spark, given, folder, layouts=study.layouts),
+        reads=["lab_files"],
+        stores=["deliveries", *(f"{table}.parquet" for table in sheets)],
+    )
+    extract, link, *later = vial_stages(spark, given | dict.fromkeys(sheets, folder), folder, study)
+    stages = [extract, load, replace(link, reads=[]), *later]
+    run_stages(spark, given, folder, stages, repr(study))
+    return outputs.FINAL.read(spark, folder)

@@ -11,9 +11,12 @@ from samplelink.study import STUDY, Study
 from samplelink.workspace import checkpoint, output_folder
 
 
-def deduplicated_vials(spark: SparkSession, source: Source, study: Study = STUDY) -> DataFrame:
-    """The rows of ``vials_deduplicated``, unpublished."""
-    return deduplicate(checkpoint(combined_vials(spark, source, study)), study.conflict_on)
+def deduplicated_vials(
+    spark: SparkSession, source: Source, study: Study = STUDY, output_dir: str | None = None
+) -> DataFrame:
+    """The rows of ``vials_deduplicated``, unpublished. A strict study reports to ``output_dir``."""
+    combined = checkpoint(combined_vials(spark, source, study, output_dir))
+    return deduplicate(combined, study.conflict_on)
 
 
 def usable_vials(spark: SparkSession, source: Source, study: Study = STUDY) -> DataFrame:
@@ -37,7 +40,7 @@ def vials_deduplicated(
     if input_dir:
         vials = deduplicate(outputs.COMBINED.read(spark, input_dir), study.conflict_on)
     else:
-        vials = deduplicated_vials(spark, source, study)
+        vials = deduplicated_vials(spark, source, study, output_dir)
     folder = output_folder(spark, output_dir)
     outputs.DEDUPLICATED.write(vials, folder)
     return outputs.DEDUPLICATED.read(spark, folder)
@@ -58,7 +61,7 @@ def vials_final(
     if input_dir:
         vials = outputs.DEDUPLICATED.read(spark, input_dir)
     else:
-        vials = deduplicated_vials(spark, source, study)
+        vials = deduplicated_vials(spark, source, study, output_dir)
     folder = output_folder(spark, output_dir)
     outputs.FINAL.write(fill_times(vials), folder)
     return outputs.FINAL.read(spark, folder)

@@ -2,7 +2,8 @@
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,39 +14,61 @@ from samplelink.plans.vials import outputs
 from samplelink.plans.vials.extracting import vials_database
 from samplelink.plans.vials.finishing import vials_deduplicated, vials_final
 from samplelink.plans.vials.linking import combine, vials_external
-from samplelink.sources.csv_tables import UnfinishedOutputError
-from samplelink.sources.tables import Source
+from samplelink.sources.csv_tables import CsvOutput, UnfinishedOutputError
+from samplelink.sources.tables import Source, locate
 from samplelink.study import STUDY, Study
-from samplelink.workspace import output_folder, read_note, write_note
+from samplelink.workspace import is_committed, output_folder, read_note, write_note
 
 log = logging.getLogger(__name__)
 
 
-def _extract(spark: SparkSession, source: Source, folder: str, study: Study) -> None:
-    vials_database(spark, source, folder, study=study)
-
-
-def _link(spark: SparkSession, source: Source, folder: str, study: Study) -> None:
-    database = outputs.DATABASE.read(spark, folder)
-    external = vials_external(spark, source, folder, study=study)
-    outputs.COMBINED.write(combine(database, external), folder)
-
-
-def _deduplicate(spark: SparkSession, source: Source, folder: str, study: Study) -> None:
-    vials_deduplicated(spark, source, folder, input_dir=folder, study=study)
-
-
-def _fill_times(spark: SparkSession, source: Source, folder: str, study: Study) -> None:
-    vials_final(spark, source, folder, input_dir=folder, study=study)
-
-
-_STAGES = {
-    "extract": (_extract, [outputs.DATABASE]),
-    "link": (_link, [outputs.UNMATCHED, outputs.AMBIGUOUS, outputs.EXTERNAL, outputs.COMBINED]),
-    "deduplicate": (_deduplicate, [outputs.DEDUPLICATED]),
-    "fill_times": (_fill_times, [outputs.FINAL]),
-}
-STAGES = tuple(_STAGES)
+@dataclass(frozen=True)
+class Stage:
+    """A step of a run, the source tables that it is the first to read, and what it writes."""
+
+    name: str
+    run: Callable[[], object]
+    reads: Sequence[str] = ()
+    publishes: Sequence[CsvOutput] = ()
+    stores: Sequence[str] = ()
+
+    def is_written(self, spark: SparkSession, folder: str) -> bool:
+        names = [*(output.name for output in self.publishes), *self.stores]
+        return all(is_committed(spark, f"{folder}/{name}") for name in names)
+
+
+def vial_stages(spark: SparkSession, source: Source, folder: str, study: Study) -> list[Stage]:
+    """The four stages, each reading what the one before it published in ``folder``."""
+
+    def link() -> None:
+        database = outputs.DATABASE.read(spark, folder)
+        external = vials_external(spark, source, folder, study=study)
+        outputs.COMBINED.write(combine(database, external), folder)
+
+    return [
+        Stage(
+            "extract",
+            lambda: vials_database(spark, source, folder, study=study),
+            reads=["captures", "captures_2012"],
+            publishes=[outputs.DATABASE],
+        ),
+        Stage(
+            "link",
+            link,
+            reads=[layout.table for layout in study.layouts],
+            publishes=[outputs.UNMATCHED, outputs.AMBIGUOUS, outputs.EXTERNAL, outputs.COMBINED],
+        ),
+        Stage(
+            "deduplicate",
+            lambda: vials_deduplicated(spark, source, folder, input_dir=folder, study=study),
+            publishes=[outputs.DEDUPLICATED],
+        ),
+        Stage(
+            "fill_times",
+            lambda: vials_final(spark, source, folder, input_dir=folder, study=study),
+            publishes=[outputs.FINAL],
+        ),
+    ]
 
 
 def vials_full_run(
@@ -59,51 +82,79 @@ def vials_full_run(
     """Run extract, link, deduplicate and fill_times, and count the rows of what they published.
 
     Each stage reads the output of the one before from ``output_dir``. If that folder holds a
-    stopped run with the same source and rules, the job goes on after its last finished stage;
-    otherwise it starts from the beginning. ``stages`` runs just the named ones, finished or not.
-    Running a stage marks all later ones as unfinished, since their outputs are then out of date.
+    stopped run, the job goes on after the last finished stage whose rules and source tables are
+    still the same. ``stages`` runs just the named ones, finished or not. Running a stage marks all
+    later ones as unfinished, since their outputs are then out of date.
     """
-    if unknown := set(stages or ()) - set(STAGES):
-        raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
     folder = output_folder(spark, output_dir)
-    settings = sha256(f"{source} {study}".encode()).hexdigest()
-    finished = _finished_stages(spark, folder, settings)
-    if stages is None:
-        stages = STAGES[finished:] or STAGES
-    for position, (name, (run, _)) in enumerate(_STAGES.items()):
-        if name not in stages:
-            continue
-        if position > finished:
-            raise UnfinishedOutputError(f"stage {name} needs stage {STAGES[finished]} to run first")
-        log.info("running stage %s into %s", name, folder)
-        _record_progress(spark, folder, settings, position)
-        run(spark, source, folder, study)
-        finished = position + 1
-        _record_progress(spark, folder, settings, finished)
+    steps = vial_stages(spark, source, folder, study)
     return stack(
         output.read(spark, folder).select(
             F.lit(output.name).alias("output_name"),
             F.expr("count(*) AS row_count"),
             F.expr("count(sample_time) AS timed_rows"),
         )
-        for name in STAGES[:finished]
-        for output in _STAGES[name][1]
+        for stage in run_stages(spark, source, folder, steps, repr(study), stages)
+        for output in stage.publishes
     )
 
 
-def _record_progress(spark: SparkSession, folder: str, settings: str, finished: int) -> None:
-    progress = {"finished": STAGES[:finished], "settings": settings}
-    write_note(spark, f"{folder}/_progress.json", json.dumps(progress))
-
-
-def _finished_stages(spark: SparkSession, folder: str, settings: str) -> int:
-    """How many leading stages are on record as finished and still have all their outputs."""
+def run_stages(
+    spark: SparkSession,
+    source: Source,
+    folder: str,
+    stages: Sequence[Stage],
+    rules: str,
+    chosen: Sequence[str] | None = None,
+) -> Sequence[Stage]:
+    """Run the ``chosen`` stages, or else the unfinished ones, or else all; return the finished."""
+    names = [stage.name for stage in stages]
+    if unknown := set(chosen or ()) - set(names):
+        raise ValueError(f"unknown stages {sorted(unknown)}; choose from {names}")
+    stamps = _stamps(spark, source, stages, rules)
+    finished = _count_finished(spark, folder, stages, stamps)
+    if chosen is None:
+        chosen = names[finished:] or names
+
+    def record(count: int) -> None:
+        write_note(spark, f"{folder}/_progress.json", json.dumps(dict(zip(names[:count], stamps))))
+
+    for position, stage in enumerate(stages):
+        if stage.name not in chosen:
+            continue
+        if position > finished:
+            raise UnfinishedOutputError(
+                f"stage {stage.name} needs stage {names[finished]} to run first"
+            )
+        log.info("running stage %s into %s", stage.name, folder)
+        record(position)
+        stage.run()
+        finished = position + 1
+        record(finished)
+    return stages[:finished]
+
+
+def _stamps(spark: SparkSession, source: Source, stages: Sequence[Stage], rules: str) -> list[str]:
+    """For each stage, a digest of the rules and of the present state of all that it builds on."""
+    digest, stamps = sha256(rules.encode()), []
+    for stage in stages:
+        digest.update(stage.name.encode())
+        for table in stage.reads:
+            location = locate(source, table)
+            digest.update(f"{location} {location.fingerprint(spark, table)}".encode())
+        stamps.append(digest.hexdigest())
+    return stamps
+
+
+def _count_finished(
+    spark: SparkSession, folder: str, stages: Sequence[Stage], stamps: Sequence[str]
+) -> int:
+    """How many leading stages are on record with these stamps and still have all their outputs."""
     try:
-        progress = json.loads(read_note(spark, f"{folder}/_progress.json"))
+        recorded = json.loads(read_note(spark, f"{folder}/_progress.json"))
     except json.JSONDecodeError:
         return 0
-    recorded = progress["finished"] if progress["settings"] == settings else []
-    for position, name in enumerate(recorded):
-        if not all(output.is_finished(spark, folder) for output in _STAGES[name][1]):
+    for position, (stage, stamp) in enumerate(zip(stages, stamps)):
+        if recorded.get(stage.name) != stamp or not stage.is_written(spark, folder):
             return position
-    return len(recorded)
+    return len(stages)

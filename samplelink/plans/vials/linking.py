@@ -62,9 +62,13 @@ def combine(database: DataFrame, external: DataFrame) -> DataFrame:
 
 
 def combined_vials(
-    spark: SparkSession, source: Source, study: Study, input_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    study: Study,
+    output_dir: str | None = None,
+    input_dir: str | None = None,
 ) -> DataFrame:
-    """The rows of ``vials_combined``, unpublished."""
+    """The rows of ``vials_combined``, unpublished. A strict study reports to ``output_dir``."""
     if input_dir:
         database = outputs.DATABASE.read(spark, input_dir)
     else:
@@ -72,7 +76,7 @@ def combined_vials(
     linker, samples = prepare_linking(spark, source, study.layouts)
     decisions = linker.decide(samples)
     if study.strict:
-        check_uniqueness(linker, decisions, output_folder(spark, None), strict=True)
+        check_uniqueness(linker, decisions, output_folder(spark, output_dir), strict=True)
     return combine(database, lab_vials(linker, decisions, study))
 
 
@@ -176,6 +180,6 @@ def vials_combined(
 
     With ``input_dir``, the database's vials are those that stage 1 published there.
     """
-    vials = checkpoint(combined_vials(spark, source, study, input_dir))
+    vials = checkpoint(combined_vials(spark, source, study, output_dir, input_dir))
     outputs.COMBINED.write(vials, output_folder(spark, output_dir))
     return vials

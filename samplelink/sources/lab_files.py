@@ -3,9 +3,14 @@
 Both formats give rows of ``RECORDS``. A readable file has a row for its header, with
 ``source_row`` 1, and one for each record below it. An unreadable file has a single row without a
 ``source_row``. ``problem`` says what is wrong with a file or record; damage never fails a job.
+
+``fields`` are a record's values as written, each with its entry in ``column_numbers`` and
+``headers``; a workbook's empty cells are left out. ``named`` has the values of the columns that
+were asked for, which are looked up once per file.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark import cloudpickle
@@ -16,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from samplelink.functions.dates import sheet_date
 from samplelink.functions.numbers import decimal_number, whole_number
-from samplelink.functions.text import clean_field, sql_text, trim_blanks
+from samplelink.functions.text import clean_field, sql_text
 from samplelink.operators.keys import first_per_key, newest_first
 from samplelink.sources import xlsx
 
@@ -25,7 +30,8 @@ cloudpickle.register_pickle_by_value(xlsx)
 DELIVERY = ("file_id", "file_name", "received_at")
 RECORDS = (
     "file_id bigint, file_name string, received_at timestamp_ntz, sheet_name string, "
-    "source_row int, headers array<string>, fields array<string>, problem string"
+    "source_row int, column_numbers array<int>, headers array<string>, fields array<string>, "
+    "named array<string>, problem string"
 )
 IS_WORKBOOK = "endswith(file_name, '.xlsx')"
 IS_CSV = "endswith(file_name, '.csv')"
@@ -57,27 +63,67 @@ _FIELD = rf'(?:"{_QUOTED}"?)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
 
 
-def decode_files(files: DataFrame, preferred_sheet: str = PREFERRED_SHEET) -> DataFrame:
+@dataclass(frozen=True)
+class FileRules:
+    """How to recognise and read the raw files of a layout.
+
+    ``name_pattern`` is a regular expression that starts their names, folders aside. ``sheet_name``
+    is read if a workbook has it, else the first sheet. ``headers`` replaces the usual spellings of
+    the columns that it names.
+    """
+
+    name_pattern: str = ""
+    sheet_name: str = PREFERRED_SHEET
+    headers: Headers = field(default_factory=dict)
+
+    def __post_init__(self):
+        if unknown := sorted(set(self.headers) - set(SAMPLE_HEADERS)):
+            raise ValueError(f"no sheet has the columns {unknown}; choose from {[*SAMPLE_HEADERS]}")
+
+    def fits_name(self) -> Column:
+        return F.substring_index("file_name", "/", -1).rlike(rf"\A(?:{self.name_pattern})")
+
+    def spellings(self) -> Headers:
+        return SAMPLE_HEADERS | dict(self.headers)
+
+    def reading(self) -> Column:
+        return reading(self.spellings(), self.sheet_name)
+
+
+def reading(headers: Headers, sheet_name: str = PREFERRED_SHEET) -> Column:
+    """What the decoders are to take from a file. As a column, it can differ from file to file."""
+    spellings = ", ".join(f"array({', '.join(map(sql_text, own))})" for own in headers.values())
+    return F.expr(
+        f"struct({sql_text(sheet_name)} AS sheet_name, "
+        f"CAST(array({spellings}) AS array<array<string>>) AS spellings)"
+    )
+
+
+def decode_files(files: DataFrame, reading: Column) -> DataFrame:
     """The records of all workbooks and CSV files among ``files``."""
-    return decode_workbooks(files, preferred_sheet).unionByName(decode_csv_files(files))
+    return decode_workbooks(files, reading).unionByName(decode_csv_files(files, reading))
 
 
-def decode_workbooks(files: DataFrame, preferred_sheet: str = PREFERRED_SHEET) -> DataFrame:
-    """The records of each workbook's ``preferred_sheet``, or else of its first sheet."""
+def decode_workbooks(files: DataFrame, reading: Column) -> DataFrame:
+    """The records of one sheet of each workbook."""
     schema = StructType.fromDDL(RECORDS)
-    decode = partial(
-        xlsx.decode_batches, preferred_sheet=preferred_sheet, schema=to_arrow_schema(schema)
-    )
-    return _spread(files.where(IS_WORKBOOK)).mapInArrow(decode, schema)
+    decode = partial(xlsx.decode_batches, schema=to_arrow_schema(schema))
+    return _spread(files, IS_WORKBOOK).withColumn("reading", reading).mapInArrow(decode, schema)
 
 
-def decode_csv_files(files: DataFrame) -> DataFrame:
+def decode_csv_files(files: DataFrame, reading: Column) -> DataFrame:
     """The records of each UTF-8 CSV file. Empty lines are skipped and not counted."""
     text = F.regexp_replace(F.expr("try_validate_utf8(CAST(content AS string))"), "\\A\ufeff", "")
     lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
     headers = _csv_fields(F.expr("coalesce(get(lines, 0), '')"))
+
+    def leftmost(spellings: Column) -> Column:
+        places = F.transform(spellings, lambda header: F.array_position("headers", header))
+        return F.array_min(F.array_remove(places, 0)).cast("int")
+
+    named = F.transform("wanted", lambda place: clean_field(F.try_element_at("fields", place)))
     return (
-        _spread(files.where(IS_CSV))
+        _spread(files, IS_CSV)
         .select(*DELIVERY, F.length("content").alias("bytes"), lines.alias("lines"))
         .withColumns(
             {
@@ -88,73 +134,66 @@ def decode_csv_files(files: DataFrame) -> DataFrame:
                 ),
             }
         )
-        .selectExpr(*DELIVERY, "headers", "damage", "posexplode_outer(lines) AS (position, line)")
+        .withColumn("wanted", F.transform(reading["spellings"], leftmost))
+        .selectExpr("*", "posexplode_outer(lines) AS (position, line)")
         .withColumn("fields", _csv_fields(F.col("line")))
+        .withColumn("named", F.when(F.expr("size(fields) = size(headers)"), named))
         .selectExpr(
             *DELIVERY,
             "CAST(NULL AS string) AS sheet_name",
             "IF(damage IS NULL, coalesce(position, 0) + 1, NULL) AS source_row",
+            "transform(fields, (field, place) -> place + 1) AS column_numbers",
             "IF(damage IS NULL, headers, NULL) AS headers",
             "fields",
+            "named",
             "IF(position > 0 AND size(fields) != size(headers), 'field_count', damage) AS problem",
         )
     )
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Deal the files out over the cluster.
+def _spread(files: DataFrame, condition: str) -> DataFrame:
+    """The files that meet ``condition``, dealt out over the cluster unless they already are.
 
-    One Parquet row group can hold thousands of them, and decoding costs far more than moving them.
+    Decoding costs far more than reading, and one Parquet file can hold all of them in one row
+    group. A scan has a split per core even then, so only a much larger number of splits counts.
     """
-    return files.select(*DELIVERY, "content").repartition("file_id")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    chosen = files.where(condition).select(*DELIVERY, "content")
+    is_spread = chosen.rdd.getNumPartitions() > 4 * cores or len(files.inputFiles()) >= cores
+    return chosen if is_spread else chosen.repartition(cores, "file_id")
 
 
 def _csv_fields(line: Column) -> Column:
-    def unquote(field: Column) -> Column:
+    def unquote(value: Column) -> Column:
         parts = rf'(?s)\A"({_QUOTED})"?(.*)'
-        inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-        unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
-        return F.when(field.startswith('"'), unquoted).otherwise(field)
+        inside = F.replace(F.regexp_extract(value, parts, 1), F.lit('""'), F.lit('"'))
+        unquoted = F.concat(inside, F.regexp_extract(value, parts, 2))
+        return F.when(value.startswith('"'), unquoted).otherwise(value)
 
     written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
     return F.transform(written, unquote)
 
 
-def with_named_columns(records: DataFrame, headers: Headers) -> DataFrame:
-    """Add a text column for each entry of ``headers``, from the leftmost field with such a header.
+def without_sound_fields(records: DataFrame) -> DataFrame:
+    """Just what ``sheet_rows`` and ``rejects`` need, for records that are to be kept."""
+    fields = "IF(problem IS NULL, NULL, fields) AS fields"
+    return records.selectExpr(*DELIVERY, "source_row", fields, "named", "problem")
 
-    Each record carries its own file's headers, so files of any column order stack without a join.
-    A malformed record gets nulls.
-    """
-    meanings = ", ".join(
-        f"{sql_text(header)}, '{name}'" for name in headers for header in headers[name]
-    )
-    cleaned = F.transform(
-        F.transform("fields", lambda field: trim_blanks(field)),
-        lambda field: F.when(~field.isin("", "NA"), field),
-    )
-    aligned = {
-        "_names": F.expr(f"transform(headers, header -> try_element_at(map({meanings}), header))"),
-        "_values": F.when(F.expr(IS_WORKBOOK), F.col("fields")).when(F.isnull("problem"), cleaned),
-    }
-    columns = [
-        f"get(_values, int(array_position(_names, '{name}')) - 1) AS {name}" for name in headers
-    ]
-    return records.withColumns(aligned).selectExpr(*records.columns, *columns)
 
+def named_columns(names: Iterable[str]) -> dict[str, Column]:
+    """The text columns in ``named``, given the names that the records were read for, in order."""
+    return {name: F.expr(f"named[{position}]") for position, name in enumerate(names)}
 
-def sheet_rows(records: DataFrame, headers: Headers = SAMPLE_HEADERS) -> DataFrame:
-    """The sound records below the headers, with the typed columns of a lab sheet.
 
-    ``headers`` replaces the usual spellings of the columns that it names.
-    """
+def sheet_rows(records: DataFrame) -> DataFrame:
+    """The sound records below the headers, read by ``FileRules``, with a lab sheet's columns."""
     typed = {
         "sample_date": sheet_date("sample_date"),
         "weight": decimal_number("weight"),
         "sheet_year": whole_number("sheet_year"),
     }
     sound = records.where("source_row > 1 AND problem IS NULL")
-    named = with_named_columns(sound, SAMPLE_HEADERS | dict(headers))
+    named = sound.withColumns(named_columns(SAMPLE_HEADERS))
     return named.withColumns(typed).selectExpr(*DELIVERY, "source_row", *SAMPLE_HEADERS)
 
 

@@ -1,14 +1,20 @@
 """The study's source tables, from files or from a database, under their declared schemas."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from hashlib import sha256
 from os import PathLike
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from samplelink.schemas import SOURCE_TABLES
 from samplelink.sources.csv_tables import read_csv
+from samplelink.workspace import qualified, walk_files
 
 
 class MissingColumnError(ValueError):
@@ -28,27 +34,35 @@ class Folder:
             return read_csv(spark, path, SOURCE_TABLES[table], null_text="NA")
         return spark.read.load(path, self.format)
 
+    def fingerprint(self, spark: SparkSession, table: str) -> str:
+        return _listing_digest(spark, f"{self.path}/{table}.{self.format}")
+
 
 @dataclass(frozen=True)
 class Database:
     """Tables behind a JDBC ``url``, read in ``connections`` ranges of their first column.
 
-    ``relations`` gives the database's own table or aliased subquery for a table, which is also the
-    place to rename columns. ``options`` holds JDBC options such as ``user`` and ``password``.
+    ``relations`` gives the database's own table or aliased subquery for a table, and ``columns``
+    its own names for a table's columns. ``options`` holds JDBC options such as ``user``.
     """
 
     url: str
     relations: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
+    columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     def load(self, spark: SparkSession, table: str) -> DataFrame:
         relation = self.relations.get(table, table)
-        key = SOURCE_TABLES[table].names[0]
+        renamed = self.columns.get(table, {})
+        own_names = {name: renamed.get(name, name) for name in SOURCE_TABLES[table].names}
+        key = next(iter(own_names.values()))
         options = {"url": self.url, "fetchsize": "10000", **self.options}
+        described = spark.read.load(format="jdbc", dbtable=relation, **options)
+        _require_columns(described, own_names.values(), table)
         bounds = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {relation}"
         lowest, highest = spark.read.load(format="jdbc", query=bounds, **options).first()
-        return spark.read.load(
+        rows = spark.read.load(
             format="jdbc",
             dbtable=relation,
             partitionColumn=key,
@@ -57,27 +71,56 @@ class Database:
             numPartitions=self.connections,
             **options,
         )
+        return rows.select([F.col(own).alias(name) for name, own in own_names.items()])
+
+    def fingerprint(self, spark: SparkSession, table: str) -> str:
+        """A database does not say when a table changed, so its rows are summed up."""
+        hashed = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")
+        return str(self.load(spark, table).select(F.sum(hashed)).first()[0])
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder of raw files as the table ``lab_files``, identified by path and time of change.
+    """A folder of raw files as the table ``lab_files``, each named by its path within the folder.
 
-    Spark passes over files without any bytes and those whose name starts with ``_`` or ``.``.
+    A file that is changed becomes a new delivery. Hidden files, whose name or folder starts with
+    ``_`` or ``.`` as uploads in progress do, are listed without content. Files that were last
+    changed before ``since_millis`` are left out.
     """
 
     path: str
-    name_glob: str = "*"
+    since_millis: int = 0
 
     def load(self, spark: SparkSession, table: str) -> DataFrame:
-        options = {"pathGlobFilter": self.name_glob, "recursiveFileLookup": True}
-        return spark.read.load(self.path, "binaryFile", **options).selectExpr(
-            "xxhash64(path, modificationTime) AS file_id",
-            "substring_index(path, '/', -1) AS file_name",
-            "convert_timezone('UTC', modificationTime) AS received_at",
+        root = qualified(spark, self.path).rstrip("/")
+        # Spark's reader passes over hidden and empty files without a word.
+        passed_over = [
+            {"path": path, "length": size, "millis": millis, "content": None if size else b""}
+            for path, size, millis in walk_files(spark, root)
+            if millis >= self.since_millis and (not size or re.search("/[_.]", path[len(root) :]))
+        ]
+        read = (
+            spark.read.load(root, "binaryFile", recursiveFileLookup=True)
+            .where(f"modificationTime >= timestamp_millis({self.since_millis})")
+            .selectExpr("path", "length", "unix_millis(modificationTime) AS millis", "content")
+        )
+        listed = pa.Table.from_pylist(passed_over, to_arrow_schema(read.schema.toNullable()))
+        return read.union(spark.createDataFrame(listed)).selectExpr(
+            "xxhash64(path, length, millis) AS file_id",
+            f"substr(path, {len(root) + 2}) AS file_name",
+            "convert_timezone('UTC', timestamp_millis(millis)) AS received_at",
             "content",
         )
 
+    def fingerprint(self, spark: SparkSession, table: str) -> str:
+        return _listing_digest(spark, self.path)
+
+
+def _listing_digest(spark: SparkSession, path: str) -> str:
+    """Changes whenever a file is added, taken away or rewritten."""
+    digests = (sha256(repr(file).encode()).digest() for file in walk_files(spark, path))
+    return hex(sum(map(int.from_bytes, digests)))
+
 
 # A plain path is a folder of Parquet tables. A mapping gives each table its own location.
 Location = str | PathLike | Folder | Database | Inbox
@@ -102,10 +145,13 @@ def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
     """
     if rows.schema == schema:
         return rows
-    present = {name.lower() for name in rows.columns}
-    missing = [name for name in schema.names if name not in present]
-    if missing:
-        raise MissingColumnError(f"table {table} lacks the columns: {', '.join(missing)}")
+    _require_columns(rows, schema.names, table)
     return rows.select(
         [rows[column.name].cast(column.dataType).alias(column.name) for column in schema]
     )
+
+
+def _require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
+    present = {name.lower() for name in rows.columns}
+    if missing := [name for name in names if name.lower() not in present]:
+        raise MissingColumnError(f"table {table} lacks the columns: {', '.join(missing)}")

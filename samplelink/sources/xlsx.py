@@ -1,7 +1,7 @@
 """Cell values from ``.xlsx`` bytes, a format that Spark has no reader for.
 
-This is the only Python that runs on executors. It imports nothing else from the package, so it can
-travel inside the task and executors need no copy of the library.
+This is the only Python that the study's jobs run on executors. It imports nothing else from the
+package, so it can travel inside the task and executors need no copy of the library.
 """
 
 import io
@@ -41,37 +41,48 @@ DAMAGE = (
 
 
 def decode_batches(
-    batches: Iterator[pa.RecordBatch], preferred_sheet: str, schema: pa.Schema
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """Turn batches of deliveries into batches of their records, for ``mapInArrow``."""
     records = (
         record
         for batch in batches
         for position in range(batch.num_rows)
-        for record in _records(batch.slice(position, 1).to_pylist()[0], preferred_sheet)
+        for record in _records(batch.slice(position, 1).to_pylist()[0])
     )
     while chunk := list(islice(records, RECORDS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk, schema)
 
 
-def _records(delivery: dict, preferred_sheet: str) -> Iterator[dict]:
-    content = delivery.pop("content")
+def _records(delivery: dict) -> Iterator[dict]:
+    content, reading = delivery.pop("content"), delivery.pop("reading")
     if not content:
         yield delivery | {"problem": "no_content"}
         return
     try:
-        sheet_name, rows = read_sheet(content, preferred_sheet)
+        sheet_name, rows = read_sheet(content, reading["sheet_name"])
     except DAMAGE as error:
         yield delivery | {"problem": f"bad_workbook: {error}"}
         return
-    headers = rows.setdefault(1, [])
-    sheet = delivery | {"sheet_name": sheet_name, "headers": headers}
-    for number, fields in rows.items():
-        yield sheet | {"source_row": number, "fields": fields}
-
-
-def read_sheet(content: bytes, preferred: str) -> tuple[str, dict[int, list[str | None]]]:
-    """The name and the non-empty rows, by number, of the preferred sheet or else the first."""
+    headers = rows.setdefault(1, {})
+    wanted = [
+        min((column for column, header in headers.items() if header in spellings), default=0)
+        for spellings in reading["spellings"]
+    ]
+    for number, cells in rows.items():
+        columns = sorted(cells)
+        yield delivery | {
+            "sheet_name": sheet_name,
+            "source_row": number,
+            "column_numbers": columns,
+            "headers": [headers.get(column) for column in columns],
+            "fields": [cells[column] for column in columns],
+            "named": [cells.get(column) for column in wanted],
+        }
+
+
+def read_sheet(content: bytes, preferred: str) -> tuple[str, dict[int, dict[int, str]]]:
+    """The name of the preferred sheet or else the first, and its values by row and column."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         workbook = _related_parts(archive, "")["officeDocument"]
         parts = _related_parts(archive, workbook)
@@ -90,8 +101,8 @@ def read_sheet(content: bytes, preferred: str) -> tuple[str, dict[int, list[str
             number = int(row.get("r", number + 1))
             if not 1 <= number <= LAST_ROW:
                 raise ValueError(f"row {number} lies outside the sheet")
-            if fields := _fields(row, shared, space):
-                rows[number] = fields
+            if cells := _cells(row, shared, space):
+                rows[number] = cells
         return attributes["name"], rows
 
 
@@ -113,13 +124,13 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
                 element.clear()
 
 
-def _fields(row: Element, shared: list[str], space: str) -> list[str | None]:
+def _cells(row: Element, shared: list[str], space: str) -> dict[int, str]:
     values, column = {}, 0
     for cell in row.findall(f"{space}c"):
         column = _column_number(cell.get("r", "")) or column + 1
         if value := _value(cell, shared, space).strip(" \t"):
             values[column] = value
-    return [values.get(column) for column in range(1, max(values, default=0) + 1)]
+    return values
 
 
 def _column_number(address: str) -> int:

@@ -11,14 +11,19 @@ from samplelink.operators.keys import lookup
 from samplelink.sources.keyed_table import KeyedTable
 from samplelink.sources.lab_files import (
     DELIVERY,
+    PREFERRED_SHEET,
+    SAMPLE_HEADERS,
+    FileRules,
+    Headers,
     decode_files,
     last_deliveries,
     readable_deliveries,
     rejects,
     sheet_rows,
+    without_sound_fields,
 )
-from samplelink.sources.tables import Source
-from samplelink.streaming.runner import for_each_batch, stream_table, upsert_into
+from samplelink.sources.tables import Inbox, Source, locate
+from samplelink.streaming.runner import for_each_batch, log_deliveries, stream_table, upsert_into
 from samplelink.workspace import checkpoint, output_folder, store
 
 
@@ -53,18 +58,24 @@ def stream_lab_file_intake(
     *,
     files_per_batch: int | None = None,
     name_part: str = "2010",
+    sheet_name: str = PREFERRED_SHEET,
+    headers: Headers = SAMPLE_HEADERS,
 ) -> DataFrame:
     """Load lab files as they arrive, each replacing all rows of its earlier version.
 
     A delivery that is unreadable, or older than the stored one, replaces nothing. The stored table
     keeps a row without ``source_row`` for every file, so even a version with no samples is
-    remembered. Damaged files and records go to a quarantine table.
+    remembered. Damaged files and records go to a quarantine table. The files can come as a table
+    or as an ``Inbox``.
     """
     folder = output_folder(spark, output_dir)
+    rules = FileRules(sheet_name=sheet_name, headers=headers)
+    if isinstance(inbox := locate(source, "lab_files"), Inbox):
+        source = log_deliveries(spark, inbox, f"{folder}/received")
     table = KeyedTable(spark, f"{folder}/current_samples", ["file_name"])
 
     def load(files: DataFrame, batch: int) -> None:
-        records = checkpoint(decode_files(files))
+        records = checkpoint(without_sound_fields(decode_files(files, rules.reading())))
         store(rejects(records), f"{folder}/streamed_quarantine/batch={batch}")
         arrived = readable_deliveries(records)
         versions = arrived

@@ -1,23 +1,38 @@
 """Reading a source table as a stream, and running a stream until it has caught up."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import UTC
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from samplelink.schemas import SOURCE_TABLES
 from samplelink.sources.keyed_table import KeyedTable
-from samplelink.sources.tables import Folder, Source, locate, read_table
+from samplelink.sources.tables import Folder, Inbox, Source, locate, read_table
+from samplelink.workspace import exists
 
-# No key is ever forgotten, so the state would outgrow the executors' memory, where Spark keeps it
-# by default.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+
+def log_deliveries(spark: SparkSession, inbox: Inbox, folder: str) -> Folder:
+    """Append what is new in ``inbox`` to a table ``lab_files`` in ``folder``, which can stream.
+
+    Spark's own file stream would miss empty files, and a file that is sent again under its name.
+    """
+    log, path = Folder(folder), f"{folder}/lab_files.parquet"
+
+    def unseen(inbox: Inbox) -> DataFrame:
+        files = read_table(spark, inbox, "lab_files")
+        if not exists(spark, path):
+            return files
+        return files.join(spark.read.schema(files.schema).parquet(path), "file_id", "left_anti")
+
+    # Finding the oldest new file reads no content, and then no older file has to be opened.
+    (oldest,) = unseen(inbox).selectExpr("min(received_at)").first()
+    if oldest:
+        inbox = replace(inbox, since_millis=1000 * int(oldest.replace(tzinfo=UTC).timestamp()))
+    if oldest or not exists(spark, path):
+        unseen(inbox).write.parquet(path, mode="append")
+    return log
 
 
 def stream_table(
@@ -62,19 +77,5 @@ def upsert_into(totals: DataFrame, table: KeyedTable) -> DataFrame:
 
     Each batch brings the whole new totals of the keys it touched, so replaying it does no harm.
     """
-    with _state_on_disk(totals.sparkSession):
-        for_each_batch(totals, table.path, lambda batch, _: table.merge(batch))
+    for_each_batch(totals, table.path, lambda batch, _: table.merge(batch))
     return table.read()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply those ``STATE_SETTINGS`` that the session leaves open, and take them back after."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

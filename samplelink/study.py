@@ -13,6 +13,7 @@ from samplelink.operators.cleaning import PLACEHOLDER
 from samplelink.operators.deduplication import CONFLICT_ON
 from samplelink.operators.extraction import CommentPeriod
 from samplelink.operators.linkage import LinkRules, TieBreaker
+from samplelink.sources.lab_files import FileRules
 
 FIELD_DAY = ("grid", "sample_date")
 OBSERVER_DAY = ("grid", "sample_date", "obs")
@@ -40,11 +41,11 @@ class Layout:
 
     A row is due for linking if ``year_column``, a date or a year, lies in the years of ``rules``,
     and if it has a vial id where ``needs_vial_id`` says so. Sheets without comments of their own
-    publish the capture's: ``borrows_comments``. ``file_prefix`` starts the names of its raw files.
+    publish the capture's: ``borrows_comments``. ``files`` describes its raw files.
     """
 
     name: str
-    file_prefix: str
+    files: FileRules
     rules: LinkRules
     time_style: str
     year_column: str | None
@@ -78,7 +79,7 @@ _DETAILED_RULES = LinkRules(
 
 LAYOUT_2006 = Layout(
     name="2006",
-    file_prefix="lab_2006_",
+    files=FileRules("lab_2006_"),
     rules=LinkRules(
         years=(2006,),
         block=FIELD_DAY,
@@ -91,7 +92,7 @@ LAYOUT_2006 = Layout(
 )
 LAYOUT_2007 = Layout(
     name="2007",
-    file_prefix="lab_2007_",
+    files=FileRules("lab_2007_"),
     rules=LinkRules(years=(2007,), block=FIELD_DAY, tiers=TAG_TIERS, tie_breakers=(NOT_HANDLED,)),
     time_style="formatted",
     year_column="sample_date",
@@ -99,14 +100,14 @@ LAYOUT_2007 = Layout(
 )
 LAYOUT_2009_2011 = Layout(
     name="2009_2011",
-    file_prefix="lab_2008-12_",
+    files=FileRules("lab_2008-12_"),
     rules=replace(_DETAILED_RULES, years=(2009, 2011)),
     time_style="numeric",
     year_column="sheet_year",
 )
 LAYOUT_2010 = Layout(
     name="2010",
-    file_prefix="lab_2010_",
+    files=FileRules("lab_2010_"),
     rules=replace(_DETAILED_RULES, years=(2010,)),
     time_style="colon",
     year_column=None,

@@ -3,6 +3,7 @@
 import logging
 import re
 import tempfile
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +55,7 @@ def checkpoint_pass(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite the Parquet table at ``path`` with ``rows``, and return what it then holds."""
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.options(**MARK_COMMIT).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -87,14 +88,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def walk_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
+    """The full address, size and millisecond of last change of every file at or below ``path``."""
+    file_system, location = _locate(spark, path)
+    pending = [location]
+    while pending:
+        for status in file_system.listStatus(pending.pop()):
+            if status.isDirectory():
+                pending.append(status.getPath())
+            else:
+                yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small bookkeeping file; empty if it does not exist."""
+    return read_bytes(spark, path).decode() if exists(spark, path) else ""
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return ""
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 

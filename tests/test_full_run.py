@@ -1,11 +1,16 @@
 """The whole run: its outputs, stopping and restarting, and the command line."""
 
+from dataclasses import replace
+
 import pytest
 
 from samplelink import cli, jobs
+from samplelink.plans.links.deciding import AmbiguousLinkError
 from samplelink.plans.vials import outputs
 from samplelink.sources.csv_tables import CsvOutput, UnfinishedOutputError
+from samplelink.study import STUDY
 from tests.comparing import assert_matches_statement
+from tests.tables import write_tables
 
 
 class Stopped(Exception):
@@ -54,6 +59,23 @@ def test_restart_goes_on_after_the_last_finished_stage(spark, odd_source, tmp_pa
     assert_matches_statement(summary, "vials_full_run", odd_source)
 
 
+def test_restart_notices_that_the_source_changed(spark, odd_rows, tmp_path, writes):
+    source = write_tables(tmp_path / "source", **dict.fromkeys(odd_rows, []))
+    writes.stop_after = ["report_unmatched"]
+    with pytest.raises(Stopped):
+        jobs.vials_full_run(spark, source, tmp_path)
+    write_tables(source, captures=odd_rows["captures"])
+    writes.stop_after = ()
+    assert_matches_statement(jobs.vials_full_run(spark, source, tmp_path), "vials_full_run", source)
+    assert writes.count("vials_database") == 2
+
+
+@pytest.mark.parametrize("job", [jobs.vials_combined, jobs.vials_final])
+def test_strict_run_leaves_its_report_in_the_output_folder(spark, odd_source, tmp_path, job):
+    with pytest.raises(AmbiguousLinkError, match=f"{tmp_path}/report_violations"):
+        job(spark, odd_source, tmp_path, study=replace(STUDY, strict=True))
+
+
 def test_stage_refuses_input_that_is_out_of_date(spark, empty_source, odd_source, tmp_path):
     jobs.vials_full_run(spark, empty_source, tmp_path, stages=["extract", "link"])
     summary = jobs.vials_full_run(spark, empty_source, tmp_path, stages=["extract"])

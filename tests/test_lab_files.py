@@ -10,7 +10,7 @@ from xml.dom import minidom
 import pytest
 
 from samplelink import jobs
-from samplelink.schemas import FULL_SHEET, VIAL_COLUMNS
+from samplelink.schemas import FULL_SHEET, SOURCE_TABLES, VIAL_COLUMNS
 from samplelink.sources.lab_files import SAMPLE_HEADERS
 from samplelink.sources.tables import Inbox
 from samplelink.statements import statement
@@ -228,15 +228,48 @@ def test_all_layouts_load_and_link_from_files(spark, source, files, tmp_path):
     sheets = {
         layout.table: [
             row | {"layout": layout.name, "sample_id": number, "source_file": row["file_name"]}
-            for number, row in enumerate(samples_of(named(current, f"^{layout.file_prefix}")), 1)
+            for number, row in enumerate(
+                samples_of(named(current, f"^{layout.files.name_pattern}")), 1
+            )
         ]
         for layout in LAYOUTS
     }
-    rows = picked(sum(sheets.values(), []), ["layout", *FULL_SHEET.names])
-    assert_same_rows(jobs.load_lab_sheets(spark, source), rows)
+    rows = picked(sum(sheets.values(), []), ["layout", *FULL_SHEET.names[1:]])
+    found = jobs.load_lab_sheets(spark, source)
+    assert_same_rows(found.drop("sample_id"), rows)
+    assert found.select("sample_id").distinct().count() == len(rows)
     loaded = write_tables(tmp_path, captures=read_rows(source, "captures"), **sheets)
     expected = run_sql(statement("vials_external"), loaded)
     assert_same_rows(jobs.vials_external_from_files(spark, source), expected)
+    write_tables(tmp_path, captures_2012=read_rows(source, "captures_2012"))
+    expected = run_sql(statement("vials_final"), loaded)
+    assert_same_rows(jobs.vials_final_from_files(spark, source), expected)
+
+
+def header_findings(file, layout):
+    _, headers, rows = read_file(file)
+    sound = [row for row in rows.values() if len(row) == len(headers)]
+    fields = [name for name in SAMPLE_HEADERS if name in SOURCE_TABLES[layout.table].names]
+    unseen = list(fields)
+    for place, header in enumerate(headers):
+        field = next((name for name in fields if header in SAMPLE_HEADERS[name]), None)
+        lost = sum(row[place] is not None for row in sound)
+        if field in unseen:
+            unseen.remove(field)
+        elif header or lost:
+            yield "repeated" if field else "unknown", field, place + 1, header or None, lost
+    yield from (("missing", field, None, None, 0) for field in unseen)
+
+
+def test_header_check(spark, source, files):
+    expected = [
+        (file["file_id"], file["file_name"], layout.name, *finding)
+        for layout in LAYOUTS
+        for file in filter(read_file, named(files, f"^{layout.files.name_pattern}"))
+        for finding in header_findings(file, layout)
+    ]
+    assert expected
+    assert_same_rows(jobs.lab_header_check(spark, source), expected)
 
 
 def deliveries(tmp_path, suffix, *contents):
@@ -318,4 +351,4 @@ def test_files_can_lie_in_a_folder(spark, tmp_path):
     (tmp_path / "lab_2010.csv").write_text("Grid,Vial\nG,A2\n")
     (tmp_path / "lab_2011.csv").write_text("Vial\nA3\n")
     loaded = jobs.ingest_file_set(spark, Inbox(str(tmp_path))).select("file_name", "vial_id")
-    assert_same_rows(loaded, [("lab 2010.xlsx", "A1"), ("lab_2010.csv", "A2")])
+    assert_same_rows(loaded, [("june/lab 2010.xlsx", "A1"), ("lab_2010.csv", "A2")])
