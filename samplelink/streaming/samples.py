@@ -1,5 +1,7 @@
 """Linking samples as the lab types them in."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,12 @@ def _stream_samples(
     return standardize(sheet, layout).where("is_due").selectExpr(*SAMPLE_COLUMNS)
 
 
+def _days(rows: DataFrame, layout: Layout) -> list[date]:
+    """The dates of ``rows`` within the layout's years, so at most 366 for each year."""
+    days = rows.where(in_years("sample_date", layout.rules.years)).select("sample_date").distinct()
+    return sorted(day for (day,) in days.collect())
+
+
 def stream_link_samples(
     spark: SparkSession,
     source: Source,
@@ -41,10 +49,10 @@ def stream_link_samples(
     folder = output_folder(spark, output_dir)
     path = f"{folder}/streamed_decisions"
     captures = read_table(spark, source, "captures")
-    captures = captures.where(in_years("capture_date", layout.rules.years))
 
     def link(samples: DataFrame, batch: int) -> None:
-        linker = Linker(checkpoint(on_days_of(captures, samples)), rules_of([layout]))
+        dated = captures.where(F.col("capture_date").isin(_days(samples, layout)))
+        linker = Linker(checkpoint(on_days_of(dated, samples)), rules_of([layout]))
         decisions = linker.decide(samples)
         for report, rows in (
             (outputs.UNMATCHED, unmatched(decisions)),
@@ -70,7 +78,8 @@ def stream_sample_capture_pairs(
 
     Whichever side comes first has to wait without limit, so every row is kept. It waits in a
     Parquet table rather than in the state of a streaming join, which would tie all rows of a key
-    to one task for good. Each batch adds the pairs in which at least one side is new.
+    to one task for good. Each batch adds the pairs in which at least one side is new, and reads
+    only the waiting rows of its own dates, each of which has a subfolder.
     """
     folder = output_folder(spark, output_dir)
     path, waiting = f"{folder}/sample_capture_pairs", f"{folder}/waiting_rows"
@@ -90,11 +99,14 @@ def stream_sample_capture_pairs(
         )
 
     def add_pairs(arrived: DataFrame, batch: int) -> None:
-        new = store(arrived, f"{waiting}/batch={batch}")
+        new = checkpoint(arrived)
+        writer = new.withColumn("batch", F.lit(batch)).hint("rebalance", "sample_date").write
+        writer.partitionBy("sample_date", "batch").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(waiting, mode="overwrite")
         pairs = [pair(new, new)]
-        if batch > 0:
-            days = new.select(F.min("sample_date"), F.max("sample_date")).first()
-            earlier = spark.read.parquet(waiting).where(F.col("sample_date").between(*days))
+        if batch > 0 and (days := _days(new, layout)):
+            folders = [f"{waiting}/sample_date={day}" for day in days]
+            earlier = spark.read.option("basePath", waiting).parquet(*folders)
             earlier = checkpoint(prefilter(earlier.where(f"batch < {batch}"), new, key))
             pairs += [pair(new, earlier), pair(earlier, new)]
         store(stack(pairs), f"{path}/batch={batch}")

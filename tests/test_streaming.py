@@ -1,14 +1,17 @@
 """Streams give the batch result whatever the batches are and wherever they are stopped."""
 
 import random
+from datetime import date
 
 import pytest
 
 from samplelink import jobs
 from samplelink.statements import statement
+from samplelink.streaming import samples
 from tests.comparing import assert_same_rows, run_sql
 from tests.tables import write_tables
 from tests.test_lab_files import current_samples
+from tests.test_plans import final_plan
 
 STREAMED_TABLES = {
     "stream_vial_extraction": ["captures"],
@@ -57,3 +60,42 @@ def test_batches_restarts_and_replays_change_nothing(spark, odd_rows, odd_source
             )
             sql = f"SELECT sample_id::VARCHAR FROM ({statement(report)}) WHERE layout = '2009_2011'"
             assert_same_rows(written.select("sample_id"), run_sql(sql, odd_source))
+
+
+@pytest.fixture
+def kept(monkeypatch):
+    """What the streams of samples checkpoint, which includes all that they read of stored rows."""
+    tables, checkpoint = [], samples.checkpoint
+    monkeypatch.setattr(samples, "checkpoint", lambda rows: tables.append(rows) or checkpoint(rows))
+    return tables
+
+
+def test_linking_a_batch_scans_only_the_captures_of_its_dates(spark, tmp_path, kept):
+    days = [date(2009, 5, 1), date(2011, 8, 2), date(1999, 1, 1), None]
+    sheet = [
+        dict(sample_id=n, sample_date=d, sheet_year=2009, vial_id="V") for n, d in enumerate(days)
+    ]
+    captures = [dict(capture_id=1, subject_id=1, capture_date=days[0])]
+    jobs.stream_link_samples(
+        spark, write_tables(tmp_path, captures=captures, sheet_2009_2011=sheet)
+    )
+    assert "In(capture_date, [2009-05-01,2011-08-02])" in final_plan(kept[0])
+
+
+def test_pairing_a_batch_opens_only_the_waiting_rows_of_its_dates(spark, tmp_path, kept):
+    days = [date(2010, month, 1) for month in (4, 6, 9)]
+    captures = [dict(capture_id=n, subject_id=n, capture_date=day) for n, day in enumerate(days)]
+    source = write_tables(tmp_path, captures=captures, sheet_2010=[])
+    jobs.stream_sample_capture_pairs(spark, source, tmp_path / "out")
+    write_tables(
+        source, sheet_2010=[dict(sample_id=n, sample_date=days[n], vial_id="V") for n in (0, 2)]
+    )
+    assert jobs.stream_sample_capture_pairs(spark, source, tmp_path / "out").count() == 2
+    opened = {path.split("/")[-3] for path in kept[-1].inputFiles()}
+    assert opened == {"sample_date=2010-04-01", "sample_date=2010-09-01"}
+
+
+def test_a_stream_changes_no_session_setting(spark, odd_source, monkeypatch):
+    for change in ("set", "unset"):
+        monkeypatch.delattr(type(spark.conf), change)
+    assert not jobs.stream_daily_effort(spark, odd_source).isEmpty()
