@@ -23,6 +23,10 @@ from samplelink.operators.stacking import stack
 LOADS = ("bytes", "tokens", "rows")
 TIER_RATIO = 64
 
+# What a shard's capacity counts for in each load. Where few rows leave no way to level all three,
+# bytes come first.
+EMPHASIS = np.array([1.0, 0.3, 0.05])
+
 
 def assign_shards(
     docs: DataFrame,
@@ -46,7 +50,8 @@ def assign_shards(
     sums = [F.sum(name).alias(name) for name in LOADS]
     capacity = np.array([max(total or 0, 1) for total in rows.agg(*sums).first()]) / shards
     weight = F.greatest(*(F.col(name) / limit for name, limit in zip(LOADS, capacity.tolist())))
-    oversized = rows.groupBy("group").agg(*sums).where((weight > 1) & (F.col("rows") > min_split_rows))
+    is_oversized = (weight > 1) & (F.col("rows") > min_split_rows)
+    oversized = rows.groupBy("group").agg(*sums).where(is_oversized)
     # Each of these fills a shard in one of three ways, so there are fewer than three per shard.
     splits = F.broadcast(materialize(oversized.select("group", F.ceil(16 * weight).alias("parts"))))
 
@@ -85,7 +90,7 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def place(demands: np.ndarray, residual: np.ndarray) -> np.ndarray:
-    """The bin of each of the ``demands``, in turn: where the dot product with what is left peaks."""
+    """The bin of each demand in turn: where its dot product with what is left is highest."""
     residual, bins = residual.copy(), np.empty(len(demands), np.int32)
     for position, demand in enumerate(demands):
         bins[position] = best = (residual @ demand).argmax()
@@ -116,4 +121,5 @@ def _place_lane(capacity: np.ndarray, residual: np.ndarray, batches: Batches) ->
     demands = np.column_stack([groups[name] for name in LOADS]) / capacity
     # Each lane breaks ties towards another shard, so that their roundings do not add up.
     turn = np.roll(np.arange(len(residual), dtype=np.int32), -TaskContext.get().partitionId())
-    yield from groups.append_column("shard", [turn[place(demands, residual[turn])]]).to_batches()
+    shards = turn[place(demands * EMPHASIS, residual[turn] * EMPHASIS)]
+    yield from groups.append_column("shard", [shards]).to_batches()
