@@ -12,7 +12,7 @@ BINS = 32
 class BoostedTrees:
     """Complete binary trees, one per row of the arrays.
 
-    Node ``n`` sends a row to ``2n + 1`` if its feature is at most the threshold, else to ``2n + 2``.
+    Node ``n`` sends a row to ``2n + 2`` if its feature is above the threshold, else to ``2n + 1``.
     """
 
     features: np.ndarray
@@ -58,7 +58,8 @@ def _descend(rows: np.ndarray, features: np.ndarray, thresholds: np.ndarray) ->
     values, firsts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
     nodes = np.zeros(len(rows), np.intp)
     for _ in range(len(features).bit_length()):
-        nodes = 2 * nodes + 1 + (values.take(firsts + features.take(nodes)) > thresholds.take(nodes))
+        is_above = values.take(firsts + features.take(nodes)) > thresholds.take(nodes)
+        nodes = 2 * nodes + 1 + is_above
     return nodes - len(features)
 
 

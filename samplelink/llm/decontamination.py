@@ -100,7 +100,8 @@ def longest_matches(
         materialize(id_and_text(docs).mapInArrow(partial(_best_matches, block), schema))
         for block in _blocks(benchmark, block_bytes)
     ]
-    return first_per_key(stack(found), ["item_id", "item_start"], ["-length", "doc_id", "doc_start"])
+    longest_first = ["-length", "doc_id", "doc_start"]
+    return first_per_key(stack(found), ["item_id", "item_start"], longest_first)
 
 
 def _judged(

@@ -27,7 +27,7 @@ class _Place(NamedTuple):
 
 
 def node_features(pages: list[list[Node]]) -> np.ndarray:
-    """A row for each node of the ``pages``: its subtree, ancestors, siblings and attribute words."""
+    """A row for each node of the ``pages``: its subtree, ancestors, siblings and attributes."""
     rows = np.array([row for nodes in pages if nodes for row in _page_rows(nodes)], np.float32)
     masks = rows[:, :2].astype(np.int32)
     bits = masks[:, :, None] >> np.arange(len(HINTS), dtype=np.int32) & 1

@@ -83,8 +83,10 @@ def to_points(similarity: Similarity, commonness: Broadcast, texts: pa.Array) ->
         sizes.append(len(hashes))
         fingerprints.append(xxh3_128_digest(hashes))
         vectors.append(count_vector(hashes, similarity.groups).tobytes())
-    prefix = pa.ListArray.from_arrays(borders_of(list(map(len, prefixes))), np.concatenate(prefixes))
-    return pa.StructArray.from_arrays([sizes, fingerprints, vectors, prefix, min_shared], type=POINT)
+    borders = borders_of(list(map(len, prefixes)))
+    prefixes = pa.ListArray.from_arrays(borders, np.concatenate(prefixes))
+    fields = [sizes, fingerprints, vectors, prefixes, min_shared]
+    return pa.StructArray.from_arrays(fields, type=POINT)
 
 
 def search_tile(similarity: Similarity, tile: pa.RecordBatch) -> Iterator[tuple]:

@@ -44,7 +44,7 @@ RULES = (
 
 @dataclass(frozen=True)
 class RiskControl:
-    """With ``confidence``, no stratum loses more than ``max_false_rejection`` of its good documents.
+    """With ``confidence``, no stratum loses over ``max_false_rejection`` of its good documents.
 
     That holds for documents that pass the base rules and are drawn like the labelled ones. Step 0
     of the ladder rejects nothing, and step ``steps`` sets each rule to its strictest cutoff.
@@ -133,7 +133,8 @@ def calibrate(measured: DataFrame, labels: DataFrame, control: RiskControl) -> D
     """
     verdicts = labels.select(F.col("doc_id").cast("long"), "quality").dropna()
     verdicts = verdicts.groupBy("doc_id").agg((F.max("quality") > 0).alias("is_good"))
-    first_step = F.least(F.lit(control.steps + 1), *(_first_step(r, control) for r in control.rules))
+    never = F.lit(control.steps + 1)
+    first_step = F.least(never, *(_first_step(rule, control) for rule in control.rules))
     scored = measured.where("NOT base_failed AND doc_id IS NOT NULL")
     holdout = (
         lookup(scored.withColumn("step", first_step), verdicts, ["doc_id"], "inner")
@@ -158,10 +159,11 @@ def calibrate(measured: DataFrame, labels: DataFrame, control: RiskControl) -> D
     )
     rejected, trials = F.col("good_rejected"), F.col("n_good")
     rate = F.lit(control.max_false_rejection)
+    p_value = F.when(rejected < rate * trials, binomial_tail(rejected, trials, rate))
     benefit = f"bad_rejected - {control.false_rejection_cost} * good_rejected"
     certified = (
         ladder.where(f"step <= {control.steps} AND {benefit} > 0")
-        .withColumn("p_value", F.when(rejected < rate * trials, binomial_tail(rejected, trials, rate)))
+        .withColumn("p_value", p_value)
         .where(F.col("p_value") <= level)
     )
     chosen = first_per_key(certified, ["stratum"], [f"-({benefit})", "step"])

@@ -39,11 +39,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and verdict, by cutoffs certified on the labels of its language."""
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judge_quality(docs, labels).select("doc_id", *counts, "base_failed", "kept", _failed())
-
-
-def _failed() -> Column:
-    return F.array_join("failed_rules", ",").alias("failed_rules")
+    failed = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judge_quality(docs, labels).select("doc_id", *counts, "base_failed", "kept", failed)
 
 
 def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +86,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def joined(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     base = [rule.kind for rule in BASE_RULES]
     return find_secrets(read_table(spark, folder, "documents")).select(
