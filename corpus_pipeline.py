@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, by the operators of ``samplelink.llm``.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder that holds
-the tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they
-were given, extra ones included, and an empty table passes through all of them.
+the tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that
+they were given, extra ones included, and an empty table passes through all of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, keeping the result of each as Parquet in the shared folder."""
+    """Apply all stages to ``documents``, keeping each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
