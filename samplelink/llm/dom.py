@@ -52,7 +52,7 @@ HINTS = {
     "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar",
     "footer": "footer foot contentinfo copyright legal colophon imprint",
     "sidebar": "aside sidebar side complementary widget rail related recommended popular trending",
-    "advert": "ad ads adv advert adverts advertisement advertising sponsor sponsored promo",
+    "advert": "ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo",
     "notice": "cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe",
     "comments": "comment comments reply replies respond responses discussion disqus feedback",
     "trimmings": "share sharing social tags meta byline",
@@ -60,6 +60,9 @@ HINTS = {
 HINT_BIT = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
 ASIDE_HINTS = (1 << len(HINTS)) - HINT_BIT["menu"]
 
+# With one of these hints, even an inline element is a node of its own.
+STANDALONE_HINTS = HINT_BIT["advert"] | HINT_BIT["notice"] | HINT_BIT["footer"]
+
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -157,12 +160,14 @@ class _TreeBuilder(HTMLParser):
             outer.is_link or tag == "a",
             attributes.get(LABEL_ATTRIBUTE, "1" if outer.is_main else "0") == "1",
         )
-        if tag in KIND_OF:
-            name = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
-            hints = 0 if tag in ("html", "body") else _hints(f"{tag} {name}")
-            element.block, element.block_tag = len(self.nodes), tag
-            node = Node(outer.block, KIND_OF[tag], hints, attributes.get("class", ""))
-            node.titles = tag == "h1"
+        name = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
+        hints = 0 if tag in ("html", "body") else _hints(f"{tag} {name}")
+        if tag in KIND_OF or hints & STANDALONE_HINTS:
+            self.end_run()
+            element.block = len(self.nodes)
+            element.block_tag = tag if tag in KIND_OF else element.block_tag
+            kind = KIND_OF.get(tag, KIND_OF["div"])
+            node = Node(outer.block, kind, hints, attributes.get("class", ""), titles=tag == "h1")
             self.nodes.append(node)
         self.stack.append(element)
         self.open_tags[tag] += 1
@@ -172,7 +177,7 @@ class _TreeBuilder(HTMLParser):
             self.handle_data(" ")
         closed = None
         while self.open_tags[tag] and closed != tag:
-            if self.stack[-1].tag in KIND_OF:
+            if self.stack[-1].block != self.stack[-2].block:
                 self.end_run()
             closed = self.stack.pop().tag
             self.open_tags[closed] -= 1

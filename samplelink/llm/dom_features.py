@@ -8,6 +8,7 @@ import numpy as np
 from samplelink.llm.dom import ASIDE_HINTS, HINT_BIT, HINTS, KIND_OF, Node
 
 FIRST_CONTAINER = KIND_OF["div"]
+FURNITURE = KIND_OF["aside"]
 LANDMARK = HINT_BIT["article"]
 
 
@@ -39,8 +40,8 @@ def _places(nodes: list[Node]) -> list[_Place]:
     for position, node in enumerate(nodes[1:], 1):
         above = places[node.parent]
         depth = above.depth + 1
-        # A wrapper of the title and most of the text is no sidebar, whatever its class says.
-        is_wrapper = node.titles and 2 * node.chars > nodes[0].chars
+        # A box with the title and much of the text is no sidebar, whatever its class says.
+        is_wrapper = node.titles and node.kind != FURNITURE and 6 * node.chars > nodes[0].chars
         is_aside = node.hints & ASIDE_HINTS and not is_wrapper
         is_landmark = node.hints & LANDMARK and not above.is_aside
         places.append(

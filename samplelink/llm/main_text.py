@@ -17,7 +17,7 @@ from samplelink.llm.page_layouts import labelled_page
 SLICE_BYTES = 1 << 19
 
 
-def practice_pages(spark: SparkSession, count: int = 1_500, first_seed: int = 0) -> DataFrame:
+def practice_pages(spark: SparkSession, count: int = 2_500, first_seed: int = 0) -> DataFrame:
     """Generated pages whose ``html`` is labelled, for ``train_extractor``."""
 
     def generate(batches: Batches):
@@ -27,7 +27,7 @@ def practice_pages(spark: SparkSession, count: int = 1_500, first_seed: int = 0)
     return map_rows(seeds, generate, pa.schema({"html": pa.string()}))
 
 
-def train_extractor(labelled: DataFrame, max_nodes: int = 30_000) -> BoostedTrees:
+def train_extractor(labelled: DataFrame, max_nodes: int = 80_000) -> BoostedTrees:
     """Learn whether a node holds main text, from ``html`` that is marked with ``data-main``.
 
     The value 1 marks main text, and 0 other parts within it. Features are computed on the cluster,

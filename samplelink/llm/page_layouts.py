@@ -10,6 +10,17 @@ from samplelink.llm.dom import HINTS, LABEL_ATTRIBUTE
 
 MAIN, OTHER = f' {LABEL_ATTRIBUTE}="1"', f' {LABEL_ATTRIBUTE}="0"'
 SEMANTIC_TAGS = {"masthead": "header", "menu": "nav", "footer": "footer", "sidebar": "aside"}
+AFFIXES = ["", "", "", "site-", "box-", "main-", "post-", "banner-"]
+
+# What holds the main column, what holds that and the sidebar, and what holds the whole page.
+WRAPPERS = ["{}", "{}", "<div>{}</div>", '<div id="content">{}</div>']
+FRAMES = [
+    *["{}{}"] * 4,
+    "<div>{}{}</div>",
+    '<div class="with-sidebar">{}{}</div>',
+    "<table><tr><td>{}</td><td>{}</td></tr></table>",
+]
+SHELLS = [*["<html><body>{}</body></html>"] * 7, "<body><div>{}</div>", "<form>{}</form>", "{}"]
 
 
 def labelled_page(seed: int) -> str:
@@ -42,18 +53,20 @@ class _Site(Random):
 
     def part(self, family: str, inner: str, label: str = OTHER) -> str:
         """Wrap ``inner`` as this site would wrap a part of that family of ``HINTS``."""
-        naming = self.choice(["tags", "classes", "opaque"]) if self.naming == "mixed" else self.naming
+        naming = self.naming
+        if naming == "mixed":
+            naming = self.choice(["tags", "classes", "opaque"])
         if naming == "opaque":
             name = self.choice(["", f' class="c{self.randrange(99)}"'])
             return f"<div{name}{label}>{inner}</div>"
         if naming == "tags" and family == "landmark":
-            tag, name = self.choice(["article", "article", "main"]), self.choice(["", "", "post"])
+            tag = self.choice(["article", "article", "main"])
+            name = self.choice(["", "", "", "post", "post has-comments"])
         elif naming == "tags" and family in SEMANTIC_TAGS:
             tag, name = SEMANTIC_TAGS[family], self.choice(["", "site"])
         else:
-            affix = self.choice(["", "", "", "site-", "box-", "main-", "post-", "banner-"])
-            affix = "" if label == MAIN else affix
-            tag, name = self.choice(["div", "div", "section"]), affix + self.choice(HINTS[family].split())
+            tag = self.choice(["div", "div", "section", *["p"] * ("<" not in inner)])
+            name = self.choice(AFFIXES) * (label != MAIN) + self.choice(HINTS[family].split())
         return f'<{tag} {self.choice(["class", "class", "id"])}="{name}"{label}>{inner}</{tag}>'
 
     def links(self, most_words: int = 3) -> str:
@@ -121,7 +134,7 @@ class _Site(Random):
 
     def insert(self) -> str:
         """A piece of an article that is not a plain paragraph."""
-        items = self.some(2, 5, lambda: f"<li>{self.prose(0.7)}{self.some(0, 1, self.link, str)}</li>")
+        items = self.some(2, 5, lambda: f"<li>{self.prose(0.7)}{self.some(0, 1, self.link, str)}")
         cells = self.some(2, 3, lambda: f"<td>{self.words(1, 4)}</td>")
         return self.choice(
             [
@@ -150,18 +163,18 @@ class _Site(Random):
             body += self.some(1, 2, self.trimmings, self.form)
         if self.naming in ("tags", "classes") and self.chance(0.15):
             body += self.some(1, 2, self.comments, self.footer, self.sidebar)
+        if self.naming == "tags" and self.chance(0.1):
+            return f"<span{MAIN}>{title}{body}</span>"
         family = "landmark" if self.naming == "tags" or self.chance(0.4) else "content"
         return self.part(family, title + body, MAIN)
 
     def page(self) -> str:
         column = self.some(0, 1, self.advert, self.menu, self.notice, str) + self.article()
-        column += self.some(0, 2, self.comments, self.comments, self.sidebar, self.advert, self.form)
-        wrappers = ["{}", "{}", "<div>{}</div>", '<div id="content">{}</div>']
-        column = self.choice(wrappers + ["<main>{}</main>"] * (self.naming == "tags")).format(column)
-        columns = [column, self.some(0, 1, self.sidebar)]
+        after = [self.comments, self.comments, self.sidebar, self.advert, self.form]
+        column += self.some(0, 2, *after)
+        wrapper = self.choice(WRAPPERS + ["<main>{}</main>"] * (self.naming == "tags"))
+        columns = [wrapper.format(column), self.some(0, 1, self.sidebar)]
         self.shuffle(columns)
-        frames = ["{}{}"] * 4 + ["<div>{}{}</div>", "<table><tr><td>{}</td><td>{}</td></tr></table>"]
         top = self.some(0, 3, self.masthead, self.menu, self.menu, self.notice, self.advert)
         bottom = self.some(0, 1, self.notice, self.advert, str) + self.footer() * self.chance(0.9)
-        body = top + self.choice(frames).format(*columns) + bottom
-        return self.choice(["<html><body>{}</body></html>"] * 8 + ["<form>{}</form>", "{}"]).format(body)
+        return self.choice(SHELLS).format(top + self.choice(FRAMES).format(*columns) + bottom)
