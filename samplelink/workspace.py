@@ -91,7 +91,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def walk_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
     """The full address, size and millisecond of last change of every file at or below ``path``."""
     file_system, location = _locate(spark, path)
-    pending = [location]
+    pending = [location] if file_system.exists(location) else []
     while pending:
         for status in file_system.listStatus(pending.pop()):
             if status.isDirectory():
