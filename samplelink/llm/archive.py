@@ -2,10 +2,12 @@
 
 ``payloads`` holds each distinct payload once, compressed, under its SHA-256 ``digest``. ``headers``
 holds the exact header of every record and the digest of its payload, null if that is empty. A join
-of the two gives the records back byte for byte.
+of the two gives the records back byte for byte. Payloads are compressed one by one, so that they
+stay small in that join, against a shared ``dictionary`` of what they tend to have in common.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from hashlib import sha256
 
 import pyarrow as pa
@@ -14,50 +16,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplelink.llm.batches import Batches, row_slices
-from samplelink.llm.cluster import map_rows, release_shuffles
+from samplelink.llm.cluster import map_rows
 from samplelink.llm.warc import RECORD
-from samplelink.workspace import MARK_COMMIT, is_committed
+from samplelink.operators.stacking import stack
+from samplelink.workspace import MARK_COMMIT, is_committed, read_bytes, write_bytes
 
 PAYLOAD = pa.schema({"digest": pa.binary(), "compressed": pa.binary()})
 
+# The dictionary is learned from the starts of some payloads. It affects only the archive's size.
+DICTIONARY_BYTES = 1 << 17
+DICTIONARY_PAYLOADS = 1_000
+DICTIONARY_PAYLOAD_BYTES = 1 << 14
+
 
 def store_records(records: DataFrame, folder: str) -> None:
     """Write ``records`` of ``header`` and ``payload``, which are read twice, to a new archive.
 
-    A task sends on one copy of a payload however many it reads, so a very common one makes no task
-    large. A null header or payload is stored as empty, repeated records keep a header each, and an
-    empty table gives an empty archive. Other columns are ignored.
+    Payloads are shuffled only if the headers show that some repeat. A task then sends on one copy
+    however many it reads, so a very common payload makes no task large. A null header or payload is
+    stored as empty, repeated records keep a header each, and an empty table gives an empty archive.
+    Other columns are ignored.
     """
+    spark = records.sparkSession
     records = records.select(*(F.coalesce(name, F.lit(b"")).alias(name) for name in RECORD.names))
-    payloads = map_rows(records.select("payload"), _compress, PAYLOAD).dropDuplicates(["digest"])
-    payloads.write.parquet(f"{folder}/payloads", compression="none")
-    release_shuffles(records.sparkSession)
-    digest = F.when(F.length("payload") > 0, F.unhex(F.sha2("payload", 256)))
-    headers = records.select("header", digest.alias("digest"))
-    headers.write.options(**MARK_COMMIT).parquet(f"{folder}/headers", compression="zstd")
+    digest = F.when(F.length("payload") > 0, F.unhex(F.sha2("payload", 256))).alias("digest")
+    records.select("header", digest).write.parquet(f"{folder}/headers", compression="zstd")
+
+    filled = records.select("payload").where("length(payload) > 0")
+    dictionary = _learn_dictionary(filled)
+    write_bytes(spark, f"{folder}/dictionary", dictionary)
+    payloads = map_rows(filled, partial(_compress, dictionary), PAYLOAD)
+    uses = spark.read.parquet(f"{folder}/headers").groupBy("digest").count()
+    if not uses.where("digest IS NOT NULL AND count > 1").isEmpty():
+        payloads = payloads.dropDuplicates(["digest"])
+    payloads.write.options(**MARK_COMMIT).parquet(f"{folder}/payloads", compression="none")
 
 
 def restore_records(spark: SparkSession, folder: str) -> DataFrame:
     """The stored records. A payload that is missing or differs from its digest raises an error."""
-    if not is_committed(spark, f"{folder}/headers"):
+    if not is_committed(spark, f"{folder}/payloads"):
         raise FileNotFoundError(f"{folder} holds no finished archive")
     headers, payloads = (spark.read.parquet(f"{folder}/{name}") for name in ("headers", "payloads"))
     joined = headers.where("digest IS NOT NULL").join(payloads.hint("merge"), "digest", "left")
-    bare = headers.where("digest IS NULL")
-    rows = joined.unionByName(bare, allowMissingColumns=True)
-    return map_rows(rows.withColumn("compressed", F.coalesce("compressed", F.lit(b""))), _expand, RECORD)
+    rows = stack([joined, headers.where("digest IS NULL")])
+    rows = rows.withColumn("compressed", F.coalesce("compressed", F.lit(b"")))
+    return map_rows(rows, partial(_expand, read_bytes(spark, f"{folder}/dictionary")), RECORD)
+
+
+def _learn_dictionary(payloads: DataFrame) -> bytes:
+    starts = payloads.select(F.substring("payload", 1, DICTIONARY_PAYLOAD_BYTES))
+    samples = [bytes(start) for (start,) in starts.take(DICTIONARY_PAYLOADS)]
+    if sum(map(len, samples)) < 2 * DICTIONARY_BYTES:
+        return b""
+    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=200, d=6).as_bytes()
 
 
-def _compress(batches: Batches) -> Iterator[tuple[bytes, bytes]]:
-    compressor = zstandard.ZstdCompressor()
+def _compress(dictionary: bytes, batches: Batches) -> Iterator[tuple[bytes, bytes]]:
+    compressor = zstandard.ZstdCompressor(5, zstandard.ZstdCompressionDict(dictionary))
     for rows in row_slices(batches, "payload"):
         for payload in rows["payload"].unique().to_pylist():
-            if payload:
-                yield sha256(payload).digest(), compressor.compress(payload)
+            yield sha256(payload).digest(), compressor.compress(payload)
 
 
-def _expand(batches: Batches) -> Iterator[tuple[bytes, bytes]]:
-    decompressor = zstandard.ZstdDecompressor()
+def _expand(dictionary: bytes, batches: Batches) -> Iterator[tuple[bytes, bytes]]:
+    decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
     for rows in row_slices(batches, "compressed"):
         columns = (rows[name].to_pylist() for name in ("header", "digest", "compressed"))
         for header, digest, compressed in zip(*columns):

@@ -46,9 +46,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the shuffle files of finished writes now, not at its next periodic sweep."""
-    spark._jvm.System.gc()
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -119,7 +118,7 @@ def map_groups(
 
     Groups must be of bounded size. Unlike with ``applyInArrow``, small ones travel together.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     ordered = rows.repartition(tasks, key).sortWithinPartitions(key, *order)
 
     def on_partition(batches: Batches) -> Iterable[tuple]:
