@@ -5,9 +5,10 @@
 3. Cells are cut into tiles of bounded size. In each, an R-tree rules out pairs by the points alone.
 4. Only the documents of surviving pairs have their texts fetched and their sets compared.
 
-To find components, not every link is needed. The parts of a crowded cell are first joined only with
-themselves and with one hub, which connects a group of near copies at linear cost. After that, only
-documents of different components are still compared. Shingles are compared by 64-bit hashes.
+To find components, not every link is needed. At first each document takes part only in its home
+cell, whose small parts are joined with themselves and with one hub. That connects a group of near
+copies at linear cost. After that, all cells are searched, but only for pairs of documents that are
+not connected yet. Shingles are compared by 64-bit hashes.
 """
 
 from dataclasses import dataclass
@@ -33,7 +34,10 @@ from samplelink.llm.cluster import (
 )
 from samplelink.llm.components import components
 from samplelink.llm.jaccard_tasks import Similarity
-from samplelink.operators.keys import first_per_key, lookup, nulls_last
+from samplelink.operators.keys import lookup, nulls_last
+
+# The tiles around a hub are this much smaller than others, since most of their pairs are needless.
+HUB_TILE_DIVISOR = 8
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -106,18 +110,18 @@ class _Join:
     def classes(self) -> DataFrame:
         """Each point's ``keeper``, the first row of its component, and the ``component_size``."""
         roots = self._roots()
-        copied = lookup(self.copies.selectExpr("node AS copy", "first.node AS node"), roots, ["node"])
+        copies = self.copies.selectExpr("node AS copy", "first.node AS node")
+        copied = lookup(copies, roots, ["node"])
         copied = copied.selectExpr("explode(array(copy, node))", "coalesce(root, node)")
         rows = self.points.selectExpr("node", *ROW_KEY, "n_shingles")
         rows = materialize(lookup(rows, roots.union(copied).distinct(), ["node"]))
         own = F.struct("node", *ROW_KEY)
-        keepers = (
-            rows.where("root IS NOT NULL")
-            .groupBy("root")
-            .agg(F.min_by(own, nulls_last(*ROW_KEY, "node")).alias("keeper"), F.count("*").alias("n"))
-        )
+        keeper = F.min_by(own, nulls_last(*ROW_KEY, "node")).alias("keeper")
+        linked = rows.where("root IS NOT NULL")
+        keepers = linked.groupBy("root").agg(keeper, F.count("*").alias("n"))
         # Most rows are linked with nothing, and would all meet under the null root.
-        return lookup(rows.withColumn("root", F.coalesce("root", "node")), keepers, ["root"]).select(
+        rows = rows.withColumn("root", F.coalesce("root", "node"))
+        return lookup(rows, keepers, ["root"]).select(
             "node",
             *ROW_KEY,
             "n_shingles",
@@ -126,25 +130,26 @@ class _Join:
         )
 
     def _roots(self) -> DataFrame:
-        sizes = self.cells.groupBy("cell").agg(
-            F.ceil(F.sum("weight") / self.similarity.tile_weight).alias("parts"),
-            F.min("node").alias("hub"),
-            F.count("*").alias("count"),
+        homes = self.cells.where("is_home")
+        part_weight = self.similarity.tile_weight / HUB_TILE_DIVISOR
+        sizes = homes.groupBy("cell").agg(
+            F.ceil(F.sum("weight") / part_weight).alias("parts"), F.min("node").alias("hub")
         )
-        members = materialize(lookup(self.cells, sizes.where("count > 1"), ["cell"], "inner"))
-        parts = "IF(node = hub, sequence(0, parts - 1), array(pmod(xxhash64(cell, node), parts)))"
-        hub_tiles = members.selectExpr("*", f"explode({parts}) AS part").selectExpr(
-            "xxhash64(cell, part) AS tile", "node", "node AS root", "false AS is_query"
+        parts = "IF(node = hub, sequence(0, parts - 1), array(pmod(xxhash64(node), parts)))"
+        hub_tiles = (
+            lookup(homes, sizes, ["cell"], "inner")
+            .selectExpr("*", f"explode({parts}) AS part")
+            .selectExpr("xxhash64(cell, part) AS tile", "node", "node AS root", "false AS is_query")
         )
         roots = components(self.links(hub_tiles, spanning=True))
-        crowded = members.where("parts > 1").select("cell", "node", "weight")
-        if crowded.isEmpty():
-            return roots
-        rooted = attach(crowded, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
+
+        rooted = attach(self.cells, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
         weights = rooted.groupBy("cell", "root").agg(F.sum("weight").alias("weight"))
-        largest = first_per_key(weights, ["cell"], ["-weight", "root"]).selectExpr("cell", "root AS top")
-        marked = lookup(rooted, largest, ["cell"]).withColumn("is_settled", F.expr("root = top"))
-        missed = self.links(_cross_tiles(materialize(marked), self.similarity), spanning=True)
+        largest = F.max_by("root", F.struct("weight", "root")).alias("largest")
+        divided = weights.groupBy("cell").agg(largest, F.count("*").alias("n")).where("n > 1")
+        marked = lookup(rooted, divided, ["cell"], "inner")
+        marked = materialize(marked.withColumn("is_settled", F.expr("root = largest")))
+        missed = self.links(_cross_tiles(marked, self.similarity), spanning=True)
         return roots if missed.isEmpty() else components(missed.union(roots))
 
     def links(self, tiles: DataFrame, spanning: bool) -> DataFrame:
@@ -159,7 +164,8 @@ class _Join:
         wanted = attach(self.points, survivors.select("node"), ["node"], "left_semi")
         wanted = materialize(wanted.select("node", *ROW_KEY))
         texts = attach(keyed_rows(self.docs.select("doc_id", "text")), wanted, ROW_KEY, "inner")
-        texts = texts.select("node", "row.text").select("node", whole_text()).dropDuplicates(["node"])
+        texts = texts.select("node", "row.text").select("node", whole_text())
+        texts = texts.dropDuplicates(["node"])
         verify = partial(tasks.verify_tile, self.similarity, spanning)
         links = map_groups(survivors.join(texts, "node"), "tile", ["slot"], verify, tasks.LINK)
         ordered = links.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
@@ -193,6 +199,7 @@ def _cells(points: DataFrame) -> DataFrame:
     A prefix shingle that several nodes have belongs to the cell of the lowest of them. Two linked
     nodes meet in the cell of their first common shingle. ``min_shared - 1`` more follow that one,
     so as many of a node's last shared shingles are passed over, and with them most chance matches.
+    The median of a node's cells ``is_home``: if most of its shingles lead to one cell, it is that.
     """
     shingles = points.selectExpr("node", "explode(prefix) AS shingle")
     shared = shingles.groupBy("shingle").agg(F.min("node").alias("cell"), F.count("*").alias("n"))
@@ -206,11 +213,10 @@ def _cells(points: DataFrame) -> DataFrame:
         .agg(ordered)
         .join(sizes, "node")
         .where("size(shared) >= min_shared")
-        .selectExpr(
-            "explode(array_distinct(slice(shared.cell, 1, size(shared) - min_shared + 1))) AS cell",
-            "node",
-            "n_shingles + 1000 AS weight",
-        )
+        .selectExpr("*", "slice(shared.cell, 1, size(shared) - min_shared + 1) AS cells")
+        .selectExpr("*", "sort_array(cells)[int(size(cells) / 2)] AS home")
+        .selectExpr("node", "n_shingles", "home", "explode(array_distinct(cells)) AS cell")
+        .selectExpr("cell", "node", "n_shingles + 1000 AS weight", "cell = home AS is_home")
     )
 
 
