@@ -29,7 +29,8 @@ class SecretRule:
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -93,16 +94,17 @@ def _with_spans(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame |
         postings = build_index(docs) if index is None else index
         rows = attach(rows, materialize(search_index(postings, [*queries.values()])), ["doc_id"])
         for position, rule in enumerate(queries):
-            is_candidate[rule] = F.isnull("doc_id") | F.array_contains("hits", position)
+            # Were this null for a document without hits, Spark would still run the pattern on it.
+            is_hit = F.array_contains("hits", position).eqNullSafe(True)
+            is_candidate[rule] = is_hit | F.isnull("doc_id")
     text = F.col("text")
     per_rule = [
         F.when(is_candidate[rule] & text.rlike(rule.pattern), _matches(text, rule, rank))
         for rank, rule in enumerate(rules)
     ]
     ordered = F.sort_array(F.flatten(F.array_compact(F.array(*per_rule))))
-    spans = F.transform(
-        ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
-    )
+    shown = ("kind", "start", "end")
+    spans = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in shown)))
     return with_settled(rows, spans=spans)
 
 
@@ -121,9 +123,8 @@ def _matches(text: Column, rule: SecretRule, rank: int) -> Column:
         )
 
     # There is one gap more than there are matches, so the sums go from 0 to the last match's end.
-    strides = F.zip_with(
-        F.split(text, rule.pattern), lengths(0), lambda gap, size: F.length(gap) + F.zeroifnull(size)
-    )
+    gaps = F.split(text, rule.pattern)
+    strides = F.zip_with(gaps, lengths(0), lambda gap, size: F.length(gap) + F.zeroifnull(size))
     ends = F.filter(running(strides, lambda total, stride: total + stride), lambda _, at: at > 0)
     spans = F.zip_with(ends, lengths(rule.group), span)
     return F.filter(spans, lambda each: each.end - each.start >= rule.min_length)
