@@ -211,12 +211,22 @@ def _first_step(rule: Rule, control: RiskControl) -> Column:
     return F.floor(margin * control.steps / (1 - rule.strictest)) + 1
 
 
+def _windows(words: Column, width: int) -> Column:
+    """A 64-bit hash of every run of ``width`` words, made from those of two runs half as long."""
+    if width == 1:
+        return words
+
+    def joined(runs: Column) -> Column:
+        count = F.greatest(F.size(runs) - width // 2, F.lit(0))
+        firsts, lasts = F.slice(runs, 1, count), F.slice(runs, width // 2 + 1, count)
+        return F.zip_with(firsts, lasts, lambda first, last: F.xxhash64(first, last))
+
+    return let(_windows(words, width - width // 2), joined)
+
+
 def _repeat_words(words: Column) -> Column:
     """Sorting brings equal windows together; most texts have none and are spared that."""
 
-    def window_at(first: Column) -> Column:
-        return F.concat_ws(" ", *(words[first + offset] for offset in range(WINDOW_WORDS)))
-
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
             before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
@@ -239,4 +249,4 @@ def _repeat_words(words: Column) -> Column:
             let(let(F.sort_array(placed), repeated_starts), covered),
         ).otherwise(0)
 
-    return let(F.transform(indices(0, F.size(words) - WINDOW_WORDS + 1), window_at), count)
+    return let(_windows(words, WINDOW_WORDS), count)
