@@ -25,8 +25,11 @@ from samplelink.workspace import checkpoint, output_folder
 KINDS = ("other", "label", "time")
 DOUBTFUL = "doubtful"
 
-# A number, with a lone letter before it, minutes, and am or pm after it, if it has them.
-SPAN = r"(?:(?<![a-z0-9])[a-z] ?)?[0-9]+(?:[:h.][0-9]{2}(?![0-9]))?(?: ?[ap]m(?![a-z]))?"
+# A garbled clock, or a number with a lone letter before it, minutes, and am or pm, if it has them.
+SPAN = (
+    r"[0-9]{1,3}:[0-9]{3,}"
+    r"|(?:(?<![a-z0-9])[a-z] ?)?[0-9]+(?:[:h.][0-9]{2}(?![0-9]))?(?: ?[ap]m(?![a-z]))?"
+)
 
 # A label and a time are sometimes written without a gap. These are the digits that such a label
 # has, and the times of a field day that can follow it.
@@ -35,7 +38,11 @@ FIELD_TIME = (
     r"(?:(?:0?[5-9]|1[0-9]|2[01])[:h]?[0-5][0-9](?![0-9]|[:h][0-9]| ?[ap]m\b)"
     r"|(?:0?[5-9]|1[01])(?:[:h]?[0-5][0-9])? ?am\b|(?:0?[1-9]|12)(?:[:h]?[0-5][0-9])? ?pm\b)"
 )
-STILL_GLUED = "[0-9]{6}|[0-9]{5}[ap]m|[0-9]{3}[:h][0-9]"
+STILL_GLUED = "[0-9]{6}|[0-9]{5}[ap]m|[0-9]{3}[:h][0-9]|:[0-9]{3}"
+
+# What a span's shape keeps of it. It is coarse because the grammars never read some forms: ``9am``
+# has to look like ``9:30am``, and a label of three digits like one of five.
+SHAPES = {"^[a-z]": "a", "^[0-9:h.]+[ap]m": "m", "[0-9]{3,5}": "N", "[0-9]+": "n"}
 
 # Clues are hashed into this many slots, which bounds the model whatever the vocabulary.
 CLUE_SLOTS = 2**14
@@ -54,7 +61,8 @@ def find_spans(captures: DataFrame, periods: Sequence[CommentPeriod]) -> DataFra
     """One row per span, with its ``clues`` and the ``grammar_kind`` that extraction gives it.
 
     ``as_label`` and ``as_time`` are its values if it can be of that kind at all. ``is_example``
-    marks what the grammar read, and all spans of comments where it found a label and a time.
+    marks what the grammar read, and the other spans of comments where it found a label and a time,
+    unless they look like a further label or time.
     """
     comments = F.col("comments")
     read = captures.where(comments.rlike("[0-9]")).select(
@@ -81,12 +89,13 @@ def find_spans(captures: DataFrame, periods: Sequence[CommentPeriod]) -> DataFra
         "as_time": clock_time("compact"),
         "is_glued": F.col("compact").rlike(STILL_GLUED),
     }
-    shape = "regexp_replace(regexp_replace(compact, '^[a-z]', 'a'), '[0-9]', '9')"
+    shape = F.col("compact")
+    for pattern, symbol in SHAPES.items():
+        shape = F.regexp_replace(shape, pattern, symbol)
     clues = {
-        # No grammar reads a bare hour, so ``9am`` has to look like the ``9:30am`` that they read.
-        "shape": F.expr(f"regexp_replace({shape}, '^[9:h.]+[ap]m', '9m')"),
+        "shape": shape,
         "start": F.expr("compact RLIKE '^[a-z]'"),
-        "clock": F.isnotnull("as_time"),
+        "clock": F.col("compact").rlike(f"^{FIELD_TIME}|[0-9][:h.]"),
         "word_before": F.regexp_extract("before", r"(?<![a-z])([a-z]++)[^a-z]*+\z", 1),
         "word_after": F.regexp_extract("after", r"\A ?([a-z]+|.?)", 1),
     }
@@ -95,7 +104,11 @@ def find_spans(captures: DataFrame, periods: Sequence[CommentPeriod]) -> DataFra
              WHEN compact = read.time THEN 'time'
              ELSE 'other' END
     """
-    is_complete = "read.first IS NOT NULL AND read.time IS NOT NULL"
+    is_counterexample = """
+        read.first IS NOT NULL AND read.time IS NOT NULL AND NOT compact RLIKE '^[a-z][0-9]{3}'
+        AND (as_time IS NULL OR compact RLIKE '^[0-9]{3}$' AND after RLIKE '^ ?[a-z]')
+    """
+    is_example = f"NOT is_glued AND (grammar_kind != 'other' OR {is_counterexample})"
     return (
         spans.withColumns(values)
         .withColumn("grammar_kind", F.expr(grammar_kind))
@@ -106,7 +119,7 @@ def find_spans(captures: DataFrame, periods: Sequence[CommentPeriod]) -> DataFra
             *values,
             "is_holdout",
             "grammar_kind",
-            F.expr(f"NOT is_glued AND (grammar_kind != 'other' OR {is_complete}) AS is_example"),
+            F.expr(is_example).alias("is_example"),
             F.array([F.concat_ws("=", F.lit(name), clues[name]) for name in clues]).alias("clues"),
         )
     )
@@ -118,15 +131,20 @@ def _with_features(spans: DataFrame) -> DataFrame:
 
 
 def fit_model(examples: DataFrame) -> NaiveBayesModel:
-    """Learn ``grammar_kind`` from ``clues``. One blank example per kind keeps all kinds known."""
+    """Learn ``grammar_kind`` from ``clues``.
+
+    One blank example per kind keeps all kinds known. That of a label also says that a label may
+    look like a time, which the label series of the seasons learned from might never show.
+    """
+    blank_clues = f"IF(id = {KINDS.index('label')}, array('clock=true'), array())"
     blank = examples.sparkSession.range(len(KINDS), numPartitions=1)
     merged = (
         examples.groupBy(F.array_position(F.lit(list(KINDS)), F.col("grammar_kind")) - 1, "clues")
         .count()
         .toDF("label", "clues", "weight")
-        .union(blank.selectExpr("id", "array()", "1"))
+        .union(blank.selectExpr("id", blank_clues, "1"))
     )
-    return NaiveBayes(weightCol="weight", smoothing=0.01).fit(_with_features(merged))
+    return NaiveBayes(weightCol="weight", smoothing=1e-5).fit(_with_features(merged))
 
 
 def classify(spans: DataFrame, model: NaiveBayesModel) -> DataFrame:

@@ -197,8 +197,8 @@ def test_comment_model_reads_wordings_that_the_grammar_cannot(spark, tmp_path):
 def test_comment_model_agrees_with_the_grammar_on_the_holdout(spark, study_source, tmp_path):
     jobs.learned_comment_extraction(spark, study_source, tmp_path)
     report = json.loads((tmp_path / "comment_model_report.json").read_text())
-    for kind in ("label", "time"):
-        assert report[kind][kind] >= 0.9 * sum(report[kind].values()) > 0
+    for kind in ("label", "time", "other"):
+        assert report[kind][kind] >= 0.98 * sum(report[kind].values()) > 0
 
 
 def test_comment_model_gives_hours_their_value_and_parts_glued_digits(
@@ -225,7 +225,9 @@ def test_comment_model_gives_hours_their_value_and_parts_glued_digits(
     assert found == readings
 
 
-def test_comment_model_seldom_takes_a_measurement_for_a_label_or_time(spark, study_source):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_comment_model_seldom_proposes_a_false_label_or_time(spark, data_dir, scale):
+    study_source = data_dir / scale
     comments = {row["capture_id"]: row["comments"] for row in read_rows(study_source, "captures")}
     spans = jobs.learned_comment_extraction(spark, study_source)
     found = spans.where("kind != 'doubtful'").collect()
@@ -239,7 +241,7 @@ def test_comment_model_seldom_takes_a_measurement_for_a_label_or_time(spark, stu
         return bool(is_measure or row.kind == "time" and follows_marker)
 
     proposals = [row for row in found if row.is_new]
-    assert len(proposals) > 500 and sum(map(is_false, found)) <= 0.002 * len(proposals)
+    assert len(proposals) > 500 and sum(map(is_false, found)) <= 0.0005 * len(proposals)
     assert all(
         row.sample_time % 100 < 60 and row.sample_time < 2400 for row in found if row.kind == "time"
     )
