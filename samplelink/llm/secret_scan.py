@@ -74,16 +74,24 @@ def find_secrets(
 
 
 def redact_secrets(
-    docs: DataFrame, rules: Sequence[SecretRule] = RULES, marker: str = "[REDACTED]"
+    docs: DataFrame,
+    rules: Sequence[SecretRule] = RULES,
+    marker: str = "[REDACTED]",
+    length_column: str | None = None,
 ) -> DataFrame:
     """All rows and columns of ``docs``, with ``marker`` for each secret of ``find_secrets``.
 
-    Spans that overlap share one marker. Texts without a secret, null ones too, stay as they are.
+    Spans that overlap share one marker. ``length_column`` is set to a redacted text's number of
+    code points. Rows without a secret, those with a null text too, stay as they are.
     """
     spans = F.col("spans")
     cleaned = F.when(F.size(spans) > 0, _redacted(F.col("text"), spans, marker))
-    row = F.col("row").withField("text", F.coalesce(cleaned, "row.text"))
-    return with_settled(_with_spans(docs, rules, None), clean=row).select("clean.*")
+    row = F.col("row").withField("text", F.coalesce("cleaned", "row.text"))
+    if length_column:
+        length = F.coalesce(F.length("cleaned"), F.col("row")[length_column])
+        row = row.withField(length_column, length)
+    rows = with_settled(_with_spans(docs, rules, None), cleaned=cleaned)
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def _with_spans(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None) -> DataFrame:
