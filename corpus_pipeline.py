@@ -5,17 +5,20 @@ the tables ``documents``, ``labels`` and ``benchmark``. All but the last return
 they were given, extra ones included, and an empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplelink.llm.cluster import materialize
 from samplelink.llm.decontamination import drop_contaminated
 from samplelink.llm.jaccard import drop_near_duplicates
-from samplelink.llm.packing import cut_pieces, pack_pieces
+from samplelink.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from samplelink.llm.quality import drop_low_quality
 from samplelink.llm.queries import read_table
 from samplelink.llm.secret_scan import redact_secrets
 from samplelink.llm.tokenizing import Vocabulary
+from samplelink.session import build_session
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +41,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a marker, and count ``n_chars`` anew. All rows stay; null stays null."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("source", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.source)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
