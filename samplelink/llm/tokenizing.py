@@ -22,8 +22,8 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 # Each call looks through all remembered words, so it should be given this much text.
-CALL_BYTES = 6 << 20
-MAX_REMEMBERED_BYTES = 56 << 20
+CALL_BYTES = 5 << 20
+MAX_REMEMBERED_BYTES = 36 << 20
 
 PUNCTUATION = b".,!?;:"
 
@@ -50,6 +50,9 @@ class Vocabulary:
         No special tokens are added, apart from ``end_id`` after each text.
         """
         ids, borders = _encoder(self.definition.value).encode(texts)
+        # Arrow would keep each call's freed buffers, which add up to far more than is remembered.
+        pa.default_memory_pool().release_unused()
+        ids = ids.astype(ID_TYPE)
         if end_id is None:
             return ids, borders
         return np.insert(ids, borders[1:], end_id), borders + np.arange(len(borders))
@@ -70,16 +73,17 @@ class _TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.id_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return self._tokenize(texts.to_pylist())
 
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lengths, ids = [], [np.zeros(0, ID_TYPE)]
+        lengths, ids = [], [np.zeros(0, self.id_type)]
         for some in batched(texts, 100):
             encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             lengths.extend(map(len, encodings))
-            ids.append(np.fromiter(chain.from_iterable(each.ids for each in encodings), ID_TYPE))
+            ids.append(np.fromiter(chain(*(each.ids for each in encodings)), self.id_type))
         return np.concatenate(ids), borders_of(lengths)
 
 
@@ -97,7 +101,7 @@ class _WordEncoder(_TextEncoder):
         self.token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
         self.token_bytes[list(tokens.values())] = list(map(len, tokens))
         self.words = pa.array([], pa.string())
-        self.word_ids = pa.array([], pa.large_list(pa.uint32()))
+        self.word_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, borders = raw_bytes(texts)
@@ -106,7 +110,8 @@ class _WordEncoder(_TextEncoder):
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).view(pa.string()).dictionary_encode()
         ids = self._recall(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, borders)]
+        id_borders = ids.offsets.to_numpy()[np.searchsorted(cuts, borders)]
+        return ids.values.to_numpy(), id_borders.astype(np.int64)
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of each of the distinct ``words``."""
@@ -124,7 +129,7 @@ class _WordEncoder(_TextEncoder):
             len(self.words), len(self.words) + len(unknown)
         )
         other_ids, other_borders = self._tokenize(other.to_pylist())
-        new_ids = [self._in_runs(plain), pa.LargeListArray.from_arrays(other_borders, other_ids)]
+        new_ids = [self._in_runs(plain), pa.ListArray.from_arrays(other_borders, other_ids)]
         self.words, self.word_ids = (
             pa.concat_arrays([self.words, plain, other]),
             pa.concat_arrays([self.word_ids, *new_ids]),
@@ -140,7 +145,7 @@ class _WordEncoder(_TextEncoder):
         """Words that start with a space and end visibly stay apart, so they can share a call."""
         ids, _ = self._tokenize(["".join(run) for run in batched(words.to_pylist(), 100)])
         borders = np.searchsorted(borders_of(self.token_bytes[ids]), raw_bytes(words)[1])
-        return pa.LargeListArray.from_arrays(borders, ids)
+        return pa.ListArray.from_arrays(borders, ids)
 
 
 @lru_cache(maxsize=1)
