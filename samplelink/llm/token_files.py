@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplelink.llm.batches import Batches, binaries, borders_of, raw_bytes, row_slices
-from samplelink.llm.cluster import id_and_text, materialize
+from samplelink.llm.cluster import id_and_text, materialize, shuffle_partitions
 from samplelink.llm.file_sets import read_files, write_files
 from samplelink.llm.huffman import HuffmanCode, blocks
 from samplelink.llm.tokenizing import CALL_BYTES, Vocabulary
@@ -30,6 +30,7 @@ FRAME_HEADER = struct.Struct("<IIQI")  # documents, blocks, bytes that follow, t
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8"), ("lacks_id", "?")])
 FRAME_BYTES = 1 << 20
 ENCODE_BYTES = 1 << 17
+MIN_FILE_TOKENS = 1 << 18
 
 
 def write_token_files(
@@ -45,7 +46,7 @@ def write_token_files(
 
     Texts are tokenized once. One code of at most ``max_bits`` a word is built from the counts of
     all documents, and only the coded documents are shuffled into order. Files hold about
-    ``file_tokens`` ids, or fewer if that keeps all cores busy.
+    ``file_tokens`` ids, or fewer if that gives each shuffle partition one.
 
     A null or empty text gives just ``end_id``. Every row is written, repeated ones too. Null ids
     come first, and rows of one id are ordered by their code words. An empty table gives a folder
@@ -66,8 +67,8 @@ def write_token_files(
         partial(_encode, code, id_type, block_ids),
         "doc_id long, n_tokens long, checkpoints array<long>, words binary",
     )
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_files = max(int(counts.sum()) // file_tokens, cores)
+    n_tokens, tasks = int(counts.sum()), shuffle_partitions(docs.sparkSession)
+    n_files = max(n_tokens // file_tokens, min(n_tokens // MIN_FILE_TOKENS, tasks), 1)
     ordered = coded.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id", "words")
     write_files(ordered, folder, ".huff", partial(_write_file, code.lengths, block_ids))
 
