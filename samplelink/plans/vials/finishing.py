@@ -38,7 +38,7 @@ def vials_deduplicated(
     With ``input_dir``, it starts from what stage 2 published there and leaves ``source`` unread.
     """
     if input_dir:
-        vials = deduplicate(outputs.COMBINED.read(spark, input_dir), study.conflict_on)
+        vials = deduplicate(checkpoint(outputs.COMBINED.read(spark, input_dir)), study.conflict_on)
     else:
         vials = deduplicated_vials(spark, source, study, output_dir)
     folder = output_folder(spark, output_dir)

@@ -16,6 +16,9 @@ from samplelink.schemas import SOURCE_TABLES
 from samplelink.sources.csv_tables import read_csv
 from samplelink.workspace import qualified, walk_files
 
+# The paths within a folder that Spark takes for unfinished or auxiliary files.
+HIDDEN = r"/[_.]|\._COPYING_$"
+
 
 class MissingColumnError(ValueError):
     """A source table lacks a declared column."""
@@ -97,11 +100,12 @@ class Inbox:
         passed_over = [
             {"path": path, "length": size, "millis": millis, "content": None if size else b""}
             for path, size, millis in walk_files(spark, root)
-            if millis >= self.since_millis and (not size or re.search("/[_.]", path[len(root) :]))
+            if millis >= self.since_millis and (not size or re.search(HIDDEN, path[len(root) :]))
         ]
         read = (
             spark.read.load(root, "binaryFile", recursiveFileLookup=True)
             .where(f"modificationTime >= timestamp_millis({self.since_millis})")
+            .where(~F.expr(f"substr(path, {len(root) + 1})").rlike(HIDDEN))
             .selectExpr("path", "length", "unix_millis(modificationTime) AS millis", "content")
         )
         listed = pa.Table.from_pylist(passed_over, to_arrow_schema(read.schema.toNullable()))
