@@ -16,7 +16,7 @@ from samplelink.llm.batches import SLICE_BYTES, Batches, runs_of, slices, to_bat
 from samplelink.operators.keys import lookup
 from samplelink.workspace import shared_folder, write_bytes
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 # Tells rows apart even if they share an id or have none.
 ROW_KEY = ["doc_id", "text_hash"]

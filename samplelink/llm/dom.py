@@ -63,6 +63,8 @@ ASIDE_HINTS = (1 << len(HINTS)) - HINT_BIT["menu"]
 # With one of these hints, even an inline element is a node of its own.
 STANDALONE_HINTS = HINT_BIT["advert"] | HINT_BIT["notice"] | HINT_BIT["footer"]
 
+# Python refuses to convert a number of thousands of digits. It would stand for no character anyway.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -90,7 +92,7 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The nodes that have any text, in page order. The first is the root, unless there are none."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_ENDLESS_REFERENCE.sub("&#0", html))
     builder.close()
     builder.end_run()
     nodes = builder.nodes

@@ -61,6 +61,7 @@ def test_blocks_entities_and_unshown_parts():
         <p>a<b>b</b> &amp;&#x20;\n c&nbsp;<br>d<p><i>e<ul><li>f<li>g</ul>h</p>i</div>
         <div hidden>j</div><span style="display: none">k</span><![bogus]>&lt;p&gt;"""
     assert runs(page) == ["ab & c d", "e", "f", "g", "h i", "<p>"]
+    assert runs(f"&#{'9' * 5_000};&#xD800;") == ["\ufffd\ufffd"]
 
 
 def test_trees_learn_an_interaction():
