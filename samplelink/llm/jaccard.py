@@ -75,7 +75,7 @@ def similar_pairs(
     links within a group of near copies grow with its square, unlike ``near_duplicates``.
     """
     join = _Join.of(docs, similarity)
-    everyone = join.cells.selectExpr("*", "node AS root", "false AS is_settled")
+    everyone = join.cells.selectExpr("*", "node AS root")
     links = join.links(_cross_tiles(everyone, similarity), spanning=False)
     ids = join.points.select("node", "doc_id")
     pairs = lookup(lookup(links, ids, ["node"]), ids.toDF("other", "other_id"), ["other"])
@@ -130,7 +130,7 @@ class _Join:
         )
 
     def _roots(self) -> DataFrame:
-        homes = self.cells.where("is_home")
+        homes = self.cells.where("cell = home")
         part_weight = self.similarity.tile_weight / HUB_TILE_DIVISOR
         sizes = homes.groupBy("cell").agg(
             F.ceil(F.sum("weight") / part_weight).alias("parts"), F.min("node").alias("hub")
@@ -142,14 +142,8 @@ class _Join:
             .selectExpr("xxhash64(cell, part) AS tile", "node", "node AS root", "false AS is_query")
         )
         roots = components(self.links(hub_tiles, spanning=True))
-
         rooted = attach(self.cells, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
-        weights = rooted.groupBy("cell", "root").agg(F.sum("weight").alias("weight"))
-        largest = F.max_by("root", F.struct("weight", "root")).alias("largest")
-        divided = weights.groupBy("cell").agg(largest, F.count("*").alias("n")).where("n > 1")
-        marked = lookup(rooted, divided, ["cell"], "inner")
-        marked = materialize(marked.withColumn("is_settled", F.expr("root = largest")))
-        missed = self.links(_cross_tiles(marked, self.similarity), spanning=True)
+        missed = self.links(_cross_tiles(rooted, self.similarity), spanning=True)
         return roots if missed.isEmpty() else components(missed.union(roots))
 
     def links(self, tiles: DataFrame, spanning: bool) -> DataFrame:
@@ -199,7 +193,9 @@ def _cells(points: DataFrame) -> DataFrame:
     A prefix shingle that several nodes have belongs to the cell of the lowest of them. Two linked
     nodes meet in the cell of their first common shingle. ``min_shared - 1`` more follow that one,
     so as many of a node's last shared shingles are passed over, and with them most chance matches.
-    The median of a node's cells ``is_home``: if most of its shingles lead to one cell, it is that.
+
+    A node ``is_late`` in a cell that none of its early shingles leads to. Its ``home`` is the
+    median of its cells, so the one that most of its shingles lead to, unless it is late there.
     """
     shingles = points.selectExpr("node", "explode(prefix) AS shingle")
     shared = shingles.groupBy("shingle").agg(F.min("node").alias("cell"), F.count("*").alias("n"))
@@ -207,7 +203,8 @@ def _cells(points: DataFrame) -> DataFrame:
     shared = shared.where("n > 1").selectExpr("~shingle AS complement", "cell")
     found = shingles.join(shared.hint("shuffle_hash"), F.expr("~shingle = complement"))
     ordered = F.sort_array(F.collect_list(F.struct("shingle", "cell"))).alias("shared")
-    sizes = points.select("node", "n_shingles", "min_shared")
+    sizes = points.select("node", "n_shingles", "min_shared", "last_early")
+    early = "filter(shared, each -> each.shingle <= last_early)"
     return (
         found.groupBy("node")
         .agg(ordered)
@@ -215,19 +212,53 @@ def _cells(points: DataFrame) -> DataFrame:
         .where("size(shared) >= min_shared")
         .selectExpr("*", "slice(shared.cell, 1, size(shared) - min_shared + 1) AS cells")
         .selectExpr("*", "sort_array(cells)[int(size(cells) / 2)] AS home")
-        .selectExpr("node", "n_shingles", "home", "explode(array_distinct(cells)) AS cell")
-        .selectExpr("cell", "node", "n_shingles + 1000 AS weight", "cell = home AS is_home")
+        .selectExpr("*", f"array_distinct({early}.cell) AS early")
+        .selectExpr("node", "n_shingles", "home", "early", "explode(array_distinct(cells)) AS cell")
+        .selectExpr(
+            "cell",
+            "node",
+            "n_shingles + 1000 AS weight",
+            "IF(array_contains(early, home), home, NULL) AS home",
+            "NOT array_contains(early, cell) AS is_late",
+        )
     )
 
 
-def _cross_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which every two members of a cell meet, unless ``is_settled`` holds for both."""
+def _mark_settled(members: DataFrame) -> DataFrame:
+    """Mark the heaviest group in each cell whose members need not be compared with each other.
+
+    They may be connected already, meet in their common home anyway, or all be late, so that none
+    can be the smaller one of a link. A cell that is one such group is left out.
+    """
+    groups = """array_compact(array(
+        'root ' || root, IF(home != cell, 'home ' || home, NULL), IF(is_late, 'late', NULL)
+    ))"""
+    members = members.withColumn("groups", F.expr(groups))
+    weights = (
+        members.selectExpr("cell", "weight", "explode(groups) AS group")
+        .groupBy("cell", "group")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    heaviest = weights.groupBy("cell").agg(
+        F.expr("max(struct(weight, group)).group AS heaviest"),
+        F.expr("max(weight) < sum(IF(group LIKE 'root %', weight, 0)) AS is_divided"),
+    )
+    marked = lookup(members, heaviest.where("is_divided"), ["cell"], "inner")
+    return marked.selectExpr(
+        "cell", "node", "root", "weight", "array_contains(groups, heaviest) AS is_settled"
+    )
 
-    def parts(condition: str) -> str:
-        return f"ceil(sum(IF({condition}, weight, 0)) / {similarity.tile_weight})"
 
+def _cross_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which every two members of a cell meet, unless both are settled."""
+    members = materialize(_mark_settled(members))
+    open_weight, settled_weight = "sum(IF(is_settled, 0, weight))", "sum(IF(is_settled, weight, 0))"
+    # A few open members are cheap to repeat, so they meet the settled ones in many small parts.
+    most = similarity.tile_weight
+    part_weight = f"least(greatest({open_weight}, {most / HUB_TILE_DIVISOR}), {most})"
     sizes = members.groupBy("cell").agg(
-        F.expr(f"{parts('NOT is_settled')} AS open"), F.expr(f"{parts('is_settled')} AS settled")
+        F.expr(f"ceil({open_weight} / {most}) AS open"),
+        F.expr(f"ceil({settled_weight} / double({part_weight})) AS settled"),
     )
     part = "IF(is_settled, open + pmod(xxhash64(node), settled), pmod(xxhash64(node), open))"
     partners = "sequence(0, open + IF(is_settled, 0, settled) - 1)"

@@ -21,6 +21,7 @@ POINT = pa.struct(
         "vector": pa.binary(),
         "prefix": pa.list_(pa.int64()),
         "min_shared": pa.int64(),
+        "last_early": pa.int64(),
     }
 )
 SURVIVOR = pa.schema(
@@ -71,22 +72,27 @@ def to_points(similarity: Similarity, commonness: Broadcast, texts: pa.Array) ->
 
     A set shares at least ``needed`` shingles with any that it links to. So in an order that all
     sets use, rare shingles first, the first ``min_shared`` shingles that two linked sets have in
-    common lie in the prefixes of both.
+    common lie in the prefixes of both. The smaller of the two shares even more, and so the first
+    common shingle comes no later than its ``last_early`` one.
     """
-    sizes, fingerprints, vectors, prefixes, min_shared = [], [], [], [], []
+    percent, points = similarity.min_percent, []
     for hashes in shingle_sets(texts, similarity.shingle_words):
-        needed = -(-similarity.min_percent * len(hashes) // 100)
-        min_shared.append(min(needed, 2 + needed // 24))
+        size = len(hashes)
+        needed, if_smaller = -(-percent * size // 100), -(-2 * percent * size // (100 + percent))
+        min_shared = min(needed, 2 + needed // 24)
         levels = commonness.value[_counter(hashes)].astype(np.int64)
         keys = np.sort(levels << 57 | (hashes >> np.uint64(7)).view(np.int64))
-        prefixes.append(keys[: len(hashes) - needed + min_shared[-1]])
-        sizes.append(len(hashes))
-        fingerprints.append(xxh3_128_digest(hashes))
-        vectors.append(count_vector(hashes, similarity.groups).tobytes())
-    borders = borders_of(list(map(len, prefixes)))
-    prefixes = pa.ListArray.from_arrays(borders, np.concatenate(prefixes))
-    fields = [sizes, fingerprints, vectors, prefixes, min_shared]
-    return pa.StructArray.from_arrays(fields, type=POINT)
+        points.append(
+            (
+                size,
+                xxh3_128_digest(hashes),
+                count_vector(hashes, similarity.groups).tobytes(),
+                keys[: size - needed + min_shared],
+                min_shared,
+                keys[size - if_smaller] if size else None,
+            )
+        )
+    return pa.array(points, POINT)
 
 
 def search_tile(similarity: Similarity, tile: pa.RecordBatch) -> Iterator[tuple]:

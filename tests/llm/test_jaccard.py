@@ -112,11 +112,14 @@ def test_large_groups_of_copies_cost_no_more_than_their_size(spark, monkeypatch)
         return links(join, tiles, spanning)
 
     monkeypatch.setattr(jaccard._Join, "links", counted)
-    near, exact = prose(1, 80), prose(2, 80)
+    near, exact, form = (prose(seed, 80) for seed in range(3))
     rows = [(n, f"{near} copy{n}" if n % 2 else exact) for n in range(12_000)]
-    found = near_duplicates(documents(spark, rows), Similarity(tile_weight=100_000))
-    assert_same_rows(found.groupBy("component_id").count(), [(0, 6_000), (1, 6_000)])
-    assert max(tile_rows) < 200 and sum(tile_rows) < 7_000
+    # These share most of their text too, but not enough to link.
+    forms = [(n, f"{form} {prose(n, 14)}") for n in range(12_000, 15_000)]
+    found = near_duplicates(documents(spark, rows + forms), Similarity(tile_weight=100_000))
+    expected = [(0, 6_000), (1, 6_000), *((n, 1) for n, _ in forms)]
+    assert_same_rows(found.groupBy("component_id").count(), expected)
+    assert max(tile_rows) < 200 and sum(tile_rows) < 7_000 + 1.2 * len(forms)
 
 
 def test_one_whole_row_of_each_component_stays(spark, no_broadcasts):
