@@ -100,9 +100,16 @@ class _Join:
     def of(cls, docs: DataFrame, similarity: Similarity) -> Self:
         to_points = partial(tasks.to_points, similarity, _commonness(docs, similarity))
         point = text_function(docs.sparkSession, to_points, tasks.POINT)("row.text")
-        points = keyed_rows(docs).select(*ROW_KEY, point.alias("point"))
-        node = F.monotonically_increasing_id().alias("node")
-        points = materialize(points.select(node, *ROW_KEY, "point.*"))
+        points = materialize(
+            keyed_rows(docs)
+            .withColumn("point", point)
+            .selectExpr(
+                "monotonically_increasing_id() AS node",
+                *ROW_KEY,
+                "point.*",
+                "greatest(point.n_shingles, octet_length(row.text) div 8) + 1000 AS weight",
+            )
+        )
         copies = materialize(_copies(points))
         distinct = attach(points, copies.select("node"), ["node"], "left_anti")
         return cls(docs, similarity, points, copies, materialize(_cells(distinct)))
@@ -201,9 +208,9 @@ def _cells(points: DataFrame) -> DataFrame:
     shared = shingles.groupBy("shingle").agg(F.min("node").alias("cell"), F.count("*").alias("n"))
     # Joining on the complement gives the aggregate a shuffle of its own, so a hot key can be split.
     shared = shared.where("n > 1").selectExpr("~shingle AS complement", "cell")
-    found = shingles.join(shared.hint("shuffle_hash"), F.expr("~shingle = complement"))
+    found = shingles.join(shared, F.expr("~shingle = complement"))
     ordered = F.sort_array(F.collect_list(F.struct("shingle", "cell"))).alias("shared")
-    sizes = points.select("node", "n_shingles", "min_shared", "last_early")
+    sizes = points.select("node", "weight", "min_shared", "last_early")
     early = "filter(shared, each -> each.shingle <= last_early)"
     return (
         found.groupBy("node")
@@ -213,11 +220,11 @@ def _cells(points: DataFrame) -> DataFrame:
         .selectExpr("*", "slice(shared.cell, 1, size(shared) - min_shared + 1) AS cells")
         .selectExpr("*", "sort_array(cells)[int(size(cells) / 2)] AS home")
         .selectExpr("*", f"array_distinct({early}.cell) AS early")
-        .selectExpr("node", "n_shingles", "home", "early", "explode(array_distinct(cells)) AS cell")
+        .selectExpr("node", "weight", "home", "early", "explode(array_distinct(cells)) AS cell")
         .selectExpr(
             "cell",
             "node",
-            "n_shingles + 1000 AS weight",
+            "weight",
             "IF(array_contains(early, home), home, NULL) AS home",
             "NOT array_contains(early, cell) AS is_late",
         )

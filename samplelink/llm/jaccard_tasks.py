@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from xxhash import xxh3_128_digest
 
-from samplelink.llm.batches import Batches, borders_of, row_slices, slices
+from samplelink.llm.batches import Batches, row_slices, slices
 from samplelink.llm.rtree import CountTree, count_vector, is_similar
 from samplelink.llm.shingles import overlap_bitmaps, shingle_sets
 
@@ -38,9 +38,10 @@ LINK = pa.schema({"node": pa.int64(), "other": pa.int64()})
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts link if their sets of ``shingle_words`` words have ``min_percent`` of their union
-    in common. The other settings change the cost only: the ``groups`` of a count vector, and the
-    ``tile_weight``, for which a document counts its shingles and a thousand more.
+    """Two texts link if they share ``min_percent`` of all their runs of ``shingle_words`` words.
+
+    The other settings change only the cost. A count vector has ``groups`` coordinates. One side of
+    a tile holds about ``tile_weight``, where a document weighs its words and a thousand more.
     """
 
     shingle_words: int = 5
