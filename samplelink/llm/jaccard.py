@@ -29,6 +29,7 @@ from samplelink.llm.cluster import (
     map_groups,
     materialize,
     ship_package,
+    shuffle_partitions,
     text_function,
     whole_text,
 )
@@ -36,8 +37,9 @@ from samplelink.llm.components import components
 from samplelink.llm.jaccard_tasks import Similarity
 from samplelink.operators.keys import lookup, nulls_last
 
-# The tiles around a hub are this much smaller than others, since most of their pairs are needless.
-HUB_TILE_DIVISOR = 8
+# The smallest tiles are this much lighter than the largest. Those around a hub are always small,
+# since most of their pairs are not needed.
+SMALL_TILE_DIVISOR = 8
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -138,7 +140,7 @@ class _Join:
 
     def _roots(self) -> DataFrame:
         homes = self.cells.where("cell = home")
-        part_weight = self.similarity.tile_weight / HUB_TILE_DIVISOR
+        part_weight = self.similarity.tile_weight / SMALL_TILE_DIVISOR
         sizes = homes.groupBy("cell").agg(
             F.ceil(F.sum("weight") / part_weight).alias("parts"), F.min("node").alias("hub")
         )
@@ -260,12 +262,13 @@ def _cross_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles in which every two members of a cell meet, unless both are settled."""
     members = materialize(_mark_settled(members))
     open_weight, settled_weight = "sum(IF(is_settled, 0, weight))", "sum(IF(is_settled, weight, 0))"
-    # A few open members are cheap to repeat, so they meet the settled ones in many small parts.
-    most = similarity.tile_weight
-    part_weight = f"least(greatest({open_weight}, {most / HUB_TILE_DIVISOR}), {most})"
+    # Parts are as large as still gives every task a tile of a crowded cell, within their bounds.
+    n_tasks, most = shuffle_partitions(members.sparkSession), similarity.tile_weight
+    spreading = f"sqrt(sum(weight) / {n_tasks} * {open_weight})"
+    part_weight = f"least(greatest({spreading}, {most / SMALL_TILE_DIVISOR}), {most})"
     sizes = members.groupBy("cell").agg(
-        F.expr(f"ceil({open_weight} / {most}) AS open"),
-        F.expr(f"ceil({settled_weight} / double({part_weight})) AS settled"),
+        F.expr(f"ceil({open_weight} / {part_weight}) AS open"),
+        F.expr(f"ceil({settled_weight} / {part_weight}) AS settled"),
     )
     part = "IF(is_settled, open + pmod(xxhash64(node), settled), pmod(xxhash64(node), open))"
     partners = "sequence(0, open + IF(is_settled, 0, settled) - 1)"
