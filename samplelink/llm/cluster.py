@@ -18,14 +18,20 @@ from samplelink.workspace import shared_folder, write_bytes
 
 MAX_BROADCAST_ROWS = 500_000
 
+# Executor and Python worker each hold a few batches at once, and by default one has up to 64 MB.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 5 << 20
+
 # Tells rows apart even if they share an id or have none.
 ROW_KEY = ["doc_id", "text_hash"]
 
 _supplied_contexts = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on the executors, so that they need not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and bound Arrow's batches if the session does not."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     context = spark.sparkContext
     if context in _supplied_contexts:
         return
@@ -87,7 +93,7 @@ def text_function(
     slice_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column | str], Column]:
     """A column function that hands ``compute`` whole texts, about ``slice_bytes`` at a time."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def on_batch(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
@@ -101,7 +107,7 @@ def map_rows(
     rows: DataFrame, compute: Callable[[Batches], Iterable[tuple]], schema: pa.Schema
 ) -> DataFrame:
     """The rows that ``compute`` makes of each partition's batches, sent back as they come."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(
         lambda batches: to_batches(compute(batches), schema), from_arrow_schema(schema)
     )

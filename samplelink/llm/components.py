@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplelink.llm.batches import Batches
-from samplelink.llm.cluster import materialize, ship_package
+from samplelink.llm.cluster import materialize, prepare_workers
 from samplelink.operators.keys import lookup
 
 MAX_TASK_LINKS = 1_000_000
@@ -19,7 +19,7 @@ def components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFr
     by a constant factor on average. The last ``max_task_links`` are finished within a task.
     ``links`` should be cheap to read.
     """
-    ship_package(links.sparkSession)
+    prepare_workers(links.sparkSession)
     contractions = []
     while links.count() > max_task_links:
         ends = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")

@@ -22,7 +22,7 @@ from samplelink.llm.cluster import (
     id_and_text,
     keyed_rows,
     materialize,
-    ship_package,
+    prepare_workers,
     text_function,
     whole_text,
 )
@@ -94,7 +94,7 @@ def longest_matches(
     in words. Of equally long matches one is named. A suffix whose first word never occurs has no
     row. Each task keeps its best match per suffix, so little is shuffled.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     schema = "item_id string, item_start long, length long, doc_id long, doc_start long"
     found = [
         materialize(id_and_text(docs).mapInArrow(partial(_best_matches, block), schema))

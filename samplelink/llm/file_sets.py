@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from samplelink.llm.batches import Batches
-from samplelink.llm.cluster import ship_package
+from samplelink.llm.cluster import prepare_workers
 from samplelink.workspace import exists, qualified, read_note, write_note
 
 MANIFEST = "_manifest.json"
@@ -48,7 +48,7 @@ def write_files(
         file_system.move(attempt, f"{path}/{name}")
         yield pa.record_batch({"name": [name], "count": [count]})
 
-    ship_package(spark)
+    prepare_workers(spark)
     written = rows.mapInArrow(write_partition, "name string, count long").collect()
     files, start = [], 0
     for name, count in sorted(written):
@@ -75,7 +75,7 @@ def read_files(
             with file_system.open_input_stream(f"{path}/{entry['name']}", None) as file:
                 yield from read(file, entry)
 
-    ship_package(spark)
+    prepare_workers(spark)
     numbers = spark.range(len(entries), numPartitions=max(len(entries), 1))
     return numbers.mapInArrow(read_partition, schema)
 

@@ -28,7 +28,7 @@ from samplelink.llm.cluster import (
     keyed_rows,
     map_groups,
     materialize,
-    ship_package,
+    prepare_workers,
     shuffle_partitions,
     text_function,
     whole_text,
@@ -177,7 +177,7 @@ class _Join:
 
 def _commonness(docs: DataFrame, similarity: Similarity) -> Broadcast:
     """A byte per counter that orders shingles from rare to common. Any order finds all links."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     count = partial(tasks.count_repeats, similarity)
     repeats = id_and_text(docs).select("text").mapInArrow(count, "counter int, repeats int")
     level = F.expr("CAST(log2(sum(repeats)) + 1 AS tinyint) AS level")

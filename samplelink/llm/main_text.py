@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from samplelink.llm.batches import Batches, binaries, borders_of, raw_bytes, row_slices
 from samplelink.llm.boosting import BoostedTrees
-from samplelink.llm.cluster import map_rows, ship_package, text_function, whole_text
+from samplelink.llm.cluster import map_rows, prepare_workers, text_function, whole_text
 from samplelink.llm.dom import Node, parse_page
 from samplelink.llm.dom_features import node_features
 from samplelink.llm.page_layouts import labelled_page
@@ -33,7 +33,7 @@ def train_extractor(labelled: DataFrame, max_nodes: int = 80_000) -> BoostedTree
     The value 1 marks main text, and 0 other parts within it. Features are computed on the cluster,
     and the trees are fitted on a sample of at most ``max_nodes`` nodes, chosen by their hashes.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     nodes = labelled.select(whole_text("html")).mapInArrow(_examples, "row binary, label boolean")
     sample = nodes.orderBy(F.xxhash64("row", "label")).limit(max_nodes).toArrow()
     if not len(sample):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from samplelink.llm.batches import Batches, binaries, borders_of, ranges, row_slices
 from samplelink.llm.bin_packing import best_fit, improve
-from samplelink.llm.cluster import id_and_text, materialize, ship_package
+from samplelink.llm.cluster import id_and_text, materialize, prepare_workers
 from samplelink.llm.tokenizing import CALL_BYTES, Vocabulary
 
 SEQUENCE_TOKENS = 2048
@@ -60,7 +60,7 @@ def pack_pieces(
     ones too, and all its columns are kept; an empty table gives none. A ``length`` that is null or
     not between 1 and ``capacity`` raises an error.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     schema = pieces.selectExpr("*", "0L AS sequence_id", "0L AS offset").schema
     lanes = pieces.repartition(pieces.count() // lane_pieces + 1)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from samplelink.llm.batches import Batches
-from samplelink.llm.cluster import attach, materialize, ship_package, whole_text
+from samplelink.llm.cluster import attach, materialize, prepare_workers, whole_text
 from samplelink.operators.keys import lookup
 from samplelink.operators.stacking import stack
 
@@ -41,7 +41,7 @@ def assign_shards(
     share a shard, null counting as empty. Only a group of over ``min_split_rows`` that no shard
     could hold is split, by ``doc_id``. Repeated rows and rows without an id are placed like others.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     group = F.unhex(F.md5(whole_text())).alias("group")
     salt = F.xxhash64("doc_id").alias("salt")
     loads = F.octet_length(whole_text()) + 1, F.zeroifnull(tokens), F.lit(1)

@@ -16,13 +16,13 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from samplelink.llm.batches import binaries, borders_of, raw_bytes
-from samplelink.llm.cluster import ship_package, text_function
+from samplelink.llm.cluster import BATCH_BYTES, prepare_workers, text_function
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# Each call looks through all remembered words, so it should be given this much text.
-CALL_BYTES = 5 << 20
+# Each call looks through all remembered words, so it should be given a whole batch.
+CALL_BYTES = BATCH_BYTES
 MAX_REMEMBERED_BYTES = 36 << 20
 
 PUNCTUATION = b".,!?;:"
@@ -40,7 +40,7 @@ class Vocabulary:
         """Read the file at ``path``, by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         definition = file.read_text("utf-8")
-        ship_package(spark)
+        prepare_workers(spark)
         size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
         return cls(spark.sparkContext.broadcast(definition), size)
 
