@@ -63,13 +63,13 @@ def write_token_files(
     tokenized = materialize(id_and_text(docs).mapInArrow(tokenize, "doc_id long, ids binary"))
     counts = _count_ids(tokenized, id_type, n_ids)
     code = HuffmanCode.for_counts(counts, max_bits)
-    coded = tokenized.mapInArrow(
-        partial(_encode, code, id_type, block_ids),
-        "doc_id long, n_tokens long, checkpoints array<long>, words binary",
-    )
     n_tokens, tasks = int(counts.sum()), shuffle_partitions(docs.sparkSession)
     n_files = max(n_tokens // file_tokens, min(n_tokens // MIN_FILE_TOKENS, tasks), 1)
-    ordered = coded.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id", "words")
+    coded = tokenized.mapInArrow(
+        partial(_encode, code, id_type, block_ids, _last_ids(tokenized, n_files)),
+        "file int, doc_id long, n_tokens long, checkpoints array<long>, words binary",
+    )
+    ordered = coded.repartitionById(n_files, "file").sortWithinPartitions("doc_id", "words")
     write_files(ordered, folder, ".huff", partial(_write_file, code.lengths, block_ids))
 
 
@@ -99,14 +99,27 @@ def _count_ids(tokenized: DataFrame, id_type: np.dtype, n_ids: int) -> np.ndarra
     return counts
 
 
-def _encode(code: HuffmanCode, id_type: np.dtype, block_ids: int, batches: Batches) -> Batches:
+def _last_ids(tokenized: DataFrame, n_files: int) -> np.ndarray:
+    """The highest ``doc_id`` of every file but the last.
+
+    Were the coded documents partitioned by range, Spark would code them twice to sample their ids.
+    """
+    ranges = tokenized.select("doc_id").dropna().repartitionByRange(n_files, "doc_id")
+    highest = ranges.groupBy(F.spark_partition_id()).agg(F.max("doc_id").alias("doc_id"))
+    return np.sort(highest.toArrow()["doc_id"].to_numpy())[:-1]
+
+
+def _encode(
+    code: HuffmanCode, id_type: np.dtype, block_ids: int, last_ids: np.ndarray, batches: Batches
+) -> Batches:
     for rows in row_slices(batches, "ids", ENCODE_BYTES):
         data, borders = raw_bytes(rows["ids"])
         borders //= id_type.itemsize
         words, word_borders, checkpoints = code.encode(data.view(id_type), borders, block_ids)
-        sizes = np.diff(borders)
+        sizes, doc_ids = np.diff(borders), rows["doc_id"].fill_null(-(2**63)).to_numpy()
         yield pa.record_batch(
             {
+                "file": np.searchsorted(last_ids, doc_ids).astype(np.int32),
                 "doc_id": rows["doc_id"],
                 "n_tokens": sizes,
                 "checkpoints": pa.ListArray.from_arrays(
