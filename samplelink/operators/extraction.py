@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from samplelink.functions.clock import handwritten_time
 from samplelink.functions.dates import in_years
 from samplelink.functions.grammar import Grammar
+from samplelink.operators.stacking import stack
 from samplelink.schemas import VIAL_COLUMNS
 
 
@@ -53,22 +54,13 @@ def vials_in_comments(captures: DataFrame, periods: Iterable[CommentPeriod]) ->
 
     The first vial stays even if its label cannot be read. Both share the note's time.
     """
-    periods, comments = list(periods), F.col("comments")
-
-    def note(period: CommentPeriod) -> Column:
-        grammar = period.grammar
-        found = F.struct(
-            grammar.first_id(comments).alias("first_id"),
-            grammar.second_id(comments).alias("second_id"),
-            grammar.time_text(comments).alias("time_text"),
-        )
-        is_noted = in_years("capture_date", period.years) & grammar.has_note(comments)
-        return F.when(is_noted, F.array(found)).otherwise(F.array())
-
+    notes = []
+    for period in periods:
+        season = captures.where(in_years("capture_date", period.years))
+        noted = season.where(period.grammar.has_note(F.col("comments")))
+        notes.append(read_notes(noted, period.grammar))
     return (
-        captures.where(in_years("capture_date", (year for own in periods for year in own.years)))
-        .select("*", F.inline(F.concat(*map(note, periods))))
-        .withColumn("sample_time", handwritten_time("time_text"))
+        stack(notes)
         .selectExpr(
             "*",
             "year(capture_date) AS year",
