@@ -1,6 +1,6 @@
 """Format conversations for training, with a loss mask, and read the result back."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from functools import partial
 from hashlib import sha256
 from itertools import groupby
@@ -10,18 +10,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplelink.llm.batches import Batches, row_slices
-from samplelink.llm.chat_template import Turn, parse, render, unescape
-from samplelink.llm.cluster import map_rows, whole_text
+from samplelink.llm.batches import Batches
+from samplelink.llm.chat_template import CLOSER, OPENER, Turn, parse, render, unescape
+from samplelink.llm.cluster import attach, map_rows, materialize, whole_text
+from samplelink.operators.ordering import OrderedGroups
+
+TURN_ORDER = ["turn", "role", "text"]
 
 FORMATTED = pa.schema(
     {
         "conv_id": pa.int64(),
-        "part": pa.int32(),
+        "part": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
     }
 )
+PARSED = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "part": pa.int64(),
+        "n_turns": pa.int64(),
+        "said": pa.string(),
+        "masked": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
 READ_BACK = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -39,64 +52,89 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into formatted conversations.
 
-    The columns are ``conv_id``, ``part``, ``text`` and ``loss_spans``, which cover the content of
-    the ``loss_roles`` in code points, from 0 and with the end left out. Turns are streamed, and a
-    conversation goes on in a further ``part`` after the turn that reaches ``part_chars``, so none
-    has to fit into memory. Nothing is cut off.
+    The columns are ``conv_id``, ``part``, ``text``, ``loss_spans`` and ``is_whole``. The spans
+    cover the content of the ``loss_roles`` in code points, from 0 and with the end left out. A
+    conversation of up to ``part_chars`` before escaping is one whole row. A longer one is cut
+    between turns into parts of about that size, which different tasks format. Their numbers ascend
+    from 0 and may skip after a very long turn. Nothing is cut off.
 
     A null role or text is empty. Rows are ordered by turn, nulls last, and then by role and text;
     repeated rows are all kept. Rows without a ``conv_id`` form one conversation. An empty table
     gives no rows, and other columns are ignored.
     """
-    rows = turns.select(F.col("conv_id").cast("long"), "turn", whole_text("role"), whole_text())
-    order = ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
-    ordered = rows.repartition("conv_id").sortWithinPartitions(*order)
-    return map_rows(ordered, partial(_format, loss_roles, part_chars), FORMATTED)
 
+    def formatted(parts: DataFrame, is_whole: bool) -> DataFrame:
+        key = ["conv_id", "part"]
+        ordered = parts.repartition(*key).sortWithinPartitions(*key, *order)
+        rendered = map_rows(ordered, partial(_format, loss_roles), FORMATTED)
+        return rendered.withColumn("is_whole", F.lit(is_whole))
 
-def read_back(formatted: DataFrame, in_order: bool = False) -> DataFrame:
+    order = [F.asc_nulls_last(name) for name in TURN_ORDER]
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", whole_text("role"), whole_text())
+    rows = rows.withColumn("part", F.lit(0))
+    size = F.length("role") + F.length("text") + len(f"{OPENER}\n{CLOSER}")
+    sizes = rows.groupBy("conv_id").agg(F.sum(size).alias("size"))
+    oversized = materialize(sizes.where(F.col("size") > part_chars).select("conv_id"))
+    if oversized.isEmpty():
+        return formatted(rows, is_whole=True)
+    short, long = (attach(rows, oversized, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    sliced = OrderedGroups.of(long, ["conv_id"], TURN_ORDER, max_group_rows=0)
+    placed = sliced.with_running_total("reach", size).rows
+    parts = placed.withColumn("part", F.floor((F.col("reach") - size) / part_chars)).drop("reach")
+    return formatted(short, is_whole=True).union(formatted(parts, is_whole=False))
+
+
+def read_back(formatted: DataFrame) -> DataFrame:
     """Parse formatted conversations, and digest what they say and what their masks cover.
 
     ``turns_sha256`` is over role, line feed, text and line feed of each turn. ``loss_chars`` and
-    ``loss_sha256`` are over the unescaped text under the mask. Pass ``in_order`` for rows straight
-    from ``format_conversations``, which need no second shuffle.
+    ``loss_sha256`` are over the unescaped text under the mask. Rows may come in any order, and each
+    is parsed where it is. SHA-256 cannot be computed piecewise, so the parsed parts of a cut
+    conversation then stream through one task, which does nothing but hash them.
     """
-    formatted = formatted.select(*FORMATTED.names)
-    if not in_order:
-        formatted = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_rows(formatted, _digest, READ_BACK)
-
-
-def _conversations(batches: Batches) -> Iterator[tuple[int | None, Iterator[dict]]]:
-    rows = (row for batch in row_slices(batches, "text") for row in batch.to_pylist())
-    return groupby(rows, itemgetter("conv_id"))
-
-
-def _format(loss_roles: Collection[str], part_chars: int, batches: Batches) -> Iterator[tuple]:
-    for conv_id, rows in _conversations(batches):
-        part, length, texts, spans = 0, 0, [], []
-        for row in rows:
-            if length >= part_chars:
-                yield conv_id, part, "".join(texts), spans
-                part, length, texts, spans = part + 1, 0, [], []
-            text, start, end = render(Turn(row["role"], row["text"]))
-            if row["role"] in loss_roles:
+    whole, cut = (
+        formatted.where(condition).select(*FORMATTED.names)
+        for condition in ("is_whole", "NOT is_whole")
+    )
+    parts = map_rows(cut, _parse, PARSED).repartition("conv_id")
+    parts = parts.sortWithinPartitions("conv_id", "part")
+    digests = map_rows(whole, lambda batches: _digest(_parse(batches)), READ_BACK)
+    return digests.union(map_rows(parts, lambda batches: _digest(_rows(batches)), READ_BACK))
+
+
+def _rows(batches: Batches) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def _format(loss_roles: Collection[str], batches: Batches) -> Iterator[tuple]:
+    turns = _rows(batch.select(["conv_id", "part", "role", "text"]) for batch in batches)
+    for key, rows in groupby(turns, itemgetter(0, 1)):
+        length, texts, spans = 0, [], []
+        for *_, role, content in rows:
+            text, start, end = render(Turn(role, content))
+            if role in loss_roles:
                 spans.append((length + start, length + end))
             texts.append(text)
             length += len(text)
-        yield conv_id, part, "".join(texts), spans
-
-
-def _digest(batches: Batches) -> Iterator[tuple]:
-    for conv_id, parts in _conversations(batches):
-        said, masked, n_turns, loss_chars, length = sha256(), sha256(), 0, 0, 0
-        for part in parts:
-            for role, text in parse(part["text"]):
-                said.update(f"{role}\n{text}\n".encode())
-                n_turns += 1
-            for span in part["loss_spans"]:
-                text = unescape(part["text"][span["start"] : span["end"]])
-                masked.update(text.encode())
-                loss_chars += len(text)
-            length += len(part["text"])
-        yield conv_id, n_turns, said.hexdigest(), loss_chars, masked.hexdigest(), length
+        yield *key, "".join(texts), spans
+
+
+def _parse(batches: Batches) -> Iterator[tuple]:
+    for conv_id, part, formatted, spans in _rows(batches):
+        turns = parse(formatted)
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        masked = "".join(unescape(formatted[span["start"] : span["end"]]) for span in spans)
+        yield conv_id, part, len(turns), said, masked, len(formatted)
+
+
+def _digest(parsed: Iterable[tuple]) -> Iterator[tuple]:
+    for conv_id, parts in groupby(parsed, itemgetter(0)):
+        all_said, all_masked, n_turns, loss_chars, length = sha256(), sha256(), 0, 0, 0
+        for *_, count, said, masked, formatted_chars in parts:
+            all_said.update(said.encode())
+            all_masked.update(masked.encode())
+            n_turns += count
+            loss_chars += len(masked)
+            length += formatted_chars
+        yield conv_id, n_turns, all_said.hexdigest(), loss_chars, all_masked.hexdigest(), length

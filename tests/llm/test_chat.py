@@ -5,6 +5,7 @@ from hashlib import sha256
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from samplelink.llm.chat import format_conversations, read_back
 from samplelink.llm.chat_template import CLOSER, OPENER, ChatSyntaxError, Turn, parse, render
@@ -66,12 +67,29 @@ def test_odd_rows_are_read_back(spark, tmp_path, part_chars):
     ]
     turns = frame(spark, TURNS, rows).selectExpr("*", "'own' AS part", "0 AS loss_spans")
     formatted = format_conversations(turns, part_chars=part_chars)
-    assert_same_rows(read_back(formatted, in_order=True).drop("formatted_chars"), expected)
+    assert_same_rows(read_back(formatted).drop("formatted_chars"), expected)
     formatted.repartition(4).write.parquet(f"{tmp_path}/chats")
     stored = spark.read.parquet(f"{tmp_path}/chats")
     assert_same_rows(read_back(stored).drop("formatted_chars"), expected)
 
 
+def test_a_dominant_conversation_is_formatted_by_many_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    turns = spark.range(6_000).selectExpr(
+        "IF(id % 3 = 0, -1, id div 3) AS conv_id",
+        "0 AS turn",
+        "'user' AS role",
+        "'t' || id AS text",
+    )
+    formatted = format_conversations(turns, part_chars=1_000)
+    rows = formatted.withColumn("task", F.spark_partition_id()).collect()
+    parts = sorted((row for row in rows if not row.is_whole), key=lambda row: row.part)
+    assert len(rows) - len(parts) == 2_000 and {row.conv_id for row in parts} == {-1}
+    assert len({row.task for row in parts}) > 4 and max(len(row.text) for row in parts) < 1_100
+    said = [text for _, text in parse("".join(row.text for row in parts))]
+    assert said == sorted(f"t{n}" for n in range(0, 6_000, 3))
+
+
 def test_mask_covers_the_content_of_the_chosen_roles(spark):
     turns = frame(spark, TURNS, [(1, 0, "user", "é?"), (1, 1, "bot", "ok")])
     formatted = format_conversations(turns, loss_roles=["bot"])
