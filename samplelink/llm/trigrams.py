@@ -75,9 +75,8 @@ def build_index(docs: DataFrame) -> DataFrame:
     return (
         pieces.selectExpr("*", "explode(sequence(1, length(piece) - 2)) AS first")
         .groupBy(
-            F.expr(
-                "substring(piece, first, 3) AS trigram"
-            ), F.expr("shiftright(doc_id, 6) AS block")
+            F.expr("substring(piece, first, 3) AS trigram"),
+            F.expr("shiftright(doc_id, 6) AS block"),
         )
         .agg(F.expr("bit_or(shiftleft(1L, CAST(doc_id & 63 AS int))) AS bitmap"))
     )

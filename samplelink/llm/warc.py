@@ -59,9 +59,8 @@ def page_records(
     first, size = F.col("first"), F.length("payload")
     is_revisit = first.isNotNull() & ~first.eqNullSafe(own)
     http = _header(
-        "HTTP/1.1 200 OK", {
-            "Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": size
-        }
+        "HTTP/1.1 200 OK",
+        {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": size},
     )
     warc = _header(
         "WARC/1.1",
