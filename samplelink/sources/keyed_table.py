@@ -1,12 +1,13 @@
 """Upserts and deletes on plain Parquet, which cannot change a file in place."""
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplelink.operators.keys import first_per_key, lookup
-from samplelink.workspace import MARK_COMMIT, is_committed, list_names
+from samplelink.workspace import MARK_COMMIT, is_committed, list_names, total_bytes
 
 
 class KeyedTable:
@@ -14,8 +15,9 @@ class KeyedTable:
 
     The folder holds numbered Parquet subfolders: a snapshot, then one of changes for each merge.
     A merge thus writes only what changed, and counts only once Spark has committed that write; one
-    that stops midway leaves the table as it was. After ``compact_after`` merges a new snapshot is
-    written. Subfolders before the newest snapshot are never read again. One job writes at a time.
+    that stops midway leaves the table as it was. Beyond ``compact_after`` parts, the latest ones
+    are folded into one. A large part, like the snapshot, is left alone until those after it have
+    grown as large. Folded subfolders are never read again. One job writes at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 20):
@@ -27,22 +29,27 @@ class KeyedTable:
     def version(self) -> int:
         """The number of the last committed write; 0 if there is none."""
         parts = self._parts()
-        return int(parts[-1].split("-")[0]) if parts else 0
+        return _version_of(parts[-1]) if parts else 0
 
     def exists(self) -> bool:
         return self.version() > 0
 
     def read(self) -> DataFrame:
         """The current rows."""
-        folders = [f"{self.path}/{name}" for name in self._parts()]
-        if not folders:
+        if not (parts := self._parts()):
             raise FileNotFoundError(f"{self.path} holds no table")
-        rows = self.spark.read.parquet(*folders)
-        if len(folders) > 1:
-            changes = self.spark.read.schema(rows.schema).parquet(*folders[1:])
-            newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-            rows = lookup(rows, newest, self.key).where("_newest IS NULL OR _version = _newest")
-        return rows.where("NOT _removed").drop("_version", "_removed", "_newest")
+        return self._newest(parts).where("NOT _removed").drop("_removed")
+
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """The current rows with the keys of ``wanted``.
+
+        Files are sorted by key, so the scan skips what lies outside the range of the first column.
+        """
+        keys, leading = wanted.select(*self.key), F.col(self.key[0])
+        low, high, nulls = keys.agg(F.min(leading), F.max(leading), F.max(leading.isNull())).first()
+        in_range = leading.between(low, high)
+        nearby = self.read().where(in_range | leading.isNull() if nulls else in_range)
+        return lookup(nearby, keys.distinct(), self.key, "left_semi")
 
     def merge(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Make ``rows`` the rows of their keys, and remove the keys in ``removed``."""
@@ -51,8 +58,8 @@ class KeyedTable:
             marks = removed.selectExpr(*self.key, "true AS _removed")
             changes = changes.unionByName(marks, allowMissingColumns=True)
         self._commit(changes, "changes" if self.exists() else "snapshot")
-        if len(self._parts()) > self.compact_after:
-            self._commit(self.read().withColumn("_removed", F.lit(False)), "snapshot")
+        if len(parts := self._parts()) > max(self.compact_after, 1):
+            self._compact(parts)
 
     def merge_first(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Keep for each key the first by ``order`` among its stored row and ``rows``.
@@ -61,23 +68,52 @@ class KeyedTable:
         """
         contenders = rows.withColumn("_is_new", F.lit(True))
         if self.exists():
-            keys = rows.select(*self.key).distinct()
-            stored = lookup(self.read(), keys, self.key, "left_semi")
-            contenders = contenders.unionByName(stored.withColumn("_is_new", F.lit(False)))
+            stored = self.rows_of(rows).withColumn("_is_new", F.lit(False))
+            contenders = contenders.unionByName(stored)
         winners = first_per_key(contenders, self.key, [*order, "_is_new"])
         self.merge(winners.where("_is_new").drop("_is_new"))
 
+    def _newest(self, parts: Sequence[str]) -> DataFrame:
+        """The rows and removal marks of each key, from the last of ``parts`` that mentions it."""
+        folders = [f"{self.path}/{name}" for name in parts]
+        rows = self.spark.read.parquet(*folders)
+        if len(folders) > 1:
+            changes = self.spark.read.schema(rows.schema).parquet(*folders[1:])
+            newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+            rows = lookup(rows, newest, self.key).where("_newest IS NULL OR _version = _newest")
+        return rows.drop("_version", "_newest")
+
+    def _compact(self, parts: Sequence[str]) -> None:
+        """Fold all from the oldest part that the later ones outweigh, or else the last two."""
+        sizes = [total_bytes(self.spark, f"{self.path}/{name}") for name in parts]
+        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        first = next(outweighed, len(parts) - 2)
+        folded = self._newest(parts[first:])
+        if first == 0:
+            self._commit(folded.where("NOT _removed"), "snapshot")
+        else:
+            self._commit(folded, f"changes-since-{_version_of(parts[first - 1])}")
+
     def _commit(self, rows: DataFrame, kind: str) -> None:
         version = self.version() + 1
-        writer = rows.withColumn("_version", F.lit(version)).write.options(**MARK_COMMIT)
+        ordered = rows.withColumn("_version", F.lit(version)).sortWithinPartitions(*self.key)
+        writer = ordered.write.options(**MARK_COMMIT)
         writer.parquet(f"{self.path}/{version:09}-{kind}", mode="overwrite")
 
     def _parts(self) -> list[str]:
         """The newest committed snapshot and the committed changes after it, oldest first."""
-        parts = []
+        parts, latest = [], inf
         for name in reversed(list_names(self.spark, self.path)):
-            if is_committed(self.spark, f"{self.path}/{name}"):
+            if _version_of(name) <= latest and is_committed(self.spark, f"{self.path}/{name}"):
                 parts.insert(0, name)
                 if name.endswith("snapshot"):
                     break
+                if since := name.partition("-since-")[2]:
+                    latest = int(since)
         return parts
+
+
+def _version_of(part: str) -> int:
+    """The number that a part's name starts with; 0 for a stray file."""
+    number = part.partition("-")[0]
+    return int(number) if number.isdecimal() else 0

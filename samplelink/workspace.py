@@ -88,6 +88,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def walk_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
     """The full address, size and millisecond of last change of every file at or below ``path``."""
     file_system, location = _locate(spark, path)

@@ -123,6 +123,33 @@ def test_keyed_table_replaces_and_removes_whole_keys(spark, tmp_path, compact_af
     assert_same_rows(table.read(), [("a", 3), ("c", 4), ("c", 4), (None, 2)])
 
 
+def test_small_merges_are_folded_without_rewriting_the_snapshot(spark, tmp_path):
+    def rows(first, end, value="'small'"):
+        return spark.range(first, end, numPartitions=1).selectExpr("id", f"{value} AS value")
+
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2)
+    table.merge(rows(0, 5_000, "sha2(string(id), 256)"))
+    table.merge(rows(0, 2), removed=rows(2, 5))
+    table.merge(rows(2, 3), removed=rows(0, 1))
+    table.merge(rows(1, 2, "'again'"))
+    assert len(list(tmp_path.glob("*-snapshot"))) == 1 and any(tmp_path.glob("*-since-1"))
+    assert_same_rows(table.read().where("id < 5"), [(1, "again"), (2, "small")])
+
+    table.merge(rows(5_000, 15_000, "sha2(string(id), 256)"))
+    assert len(list(tmp_path.glob("*-snapshot"))) == 2
+    assert table.read().count() == 14_997
+
+
+def test_wanted_keys_narrow_the_scan(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.merge(frame(spark, "id long", [(None,), (1,), (5,), (6,), (7,), (9,)]))
+    for wanted in ([], [(None,)], [(None,), (1,)], [(5,), (7,)]):
+        found = table.rows_of(frame(spark, "id long", wanted * 2))
+        assert_same_rows(found, wanted)
+    scan = found._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,7)" in scan.metadata().toString()
+
+
 def test_merge_that_stops_midway_changes_nothing(spark, settings, tmp_path):
     settings({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
     table = KeyedTable(spark, str(tmp_path / "table"), ["id"])
