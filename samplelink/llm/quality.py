@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplelink.llm.arrays import indices, let, with_settled
-from samplelink.llm.cluster import ROW_KEY, attach, keyed_rows, materialize, row_key, whole_text
+from samplelink.llm.bloom import sieve
+from samplelink.llm.cluster import attach, materialize, whole_text
 from samplelink.operators.keys import first_per_key, lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -72,25 +73,21 @@ def judge_quality(
     Columns other than ``doc_id``, ``text`` and the stratum are ignored.
     """
     measured = materialize(measure(docs, control.stratum))
-    steps = materialize(calibrate(measured, labels, control)).select("stratum", "step")
-    step = F.zeroifnull("step")
-    failed = [F.when(_first_step(rule, control) <= step, rule.name) for rule in control.rules]
-    return (
-        attach(measured, steps, ["stratum"])
-        .withColumn("failed_rules", F.array_compact(F.array(*failed)))
-        .withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
-        .drop("step")
-    )
+    return _judged(measured, calibrate(measured, labels, control), control)
 
 
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()
 ) -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
-    keys = [*ROW_KEY, "stratum"]
-    rejected = materialize(judge_quality(docs, labels, control).where("NOT kept").select(*keys))
-    rows = keyed_rows(docs, _stratum(control.stratum))
-    return attach(rows, rejected, keys, "left_anti").select("row.*")
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns.
+
+    One pass measures the labelled documents for the cutoffs, and a second judges each row where it
+    is read. No text is shuffled, however large the corpus or the labels are.
+    """
+    rows, labelled = _texts(docs, control.stratum), labels.select(F.col("doc_id").cast("long"))
+    holdout, _ = sieve(rows, labelled, ["doc_id"], labelled.count())
+    cutoffs = calibrate(_counted(holdout).drop("row"), labels, control)
+    return _judged(_counted(rows), cutoffs, control).where("kept").select("row.*")
 
 
 def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -100,26 +97,7 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     count. ``n_dup_lines`` are those equal to an earlier one. ``n_repeat_words`` lie in a window of
     ``WINDOW_WORDS`` words that the text has more than once.
     """
-    rows = with_settled(
-        docs.select(*row_key(), _stratum(stratum), whole_text()),
-        words=F.regexp_extract_all("text", F.lit(WORD), 0),
-        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-    )
-    counts = {
-        "n_words": F.size("words"),
-        "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": F.regexp_count("text", F.lit(SYMBOL)),
-        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeat_words(F.col("words")),
-        "n_lines": F.size("lines"),
-        "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
-        "n_distinct_words": F.size(F.array_distinct("words")),
-    }
-    rows = with_settled(rows, **{name: count.cast("long") for name, count in counts.items()})
-    return rows.drop("text", "words", "lines").withColumn(
-        "base_failed",
-        F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"),
-    )
+    return _counted(_texts(docs, stratum)).drop("row")
 
 
 def calibrate(measured: DataFrame, labels: DataFrame, control: RiskControl) -> DataFrame:
@@ -201,8 +179,45 @@ def upper_bound(events: Column, trials: Column, level: float) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(30)), F.lit(1.0), halve)
 
 
-def _stratum(name: str) -> Column:
-    return F.col(name).cast("string").alias("stratum")
+def _texts(docs: DataFrame, stratum: str) -> DataFrame:
+    """What the rules read, beside the struct ``row``, where no column can clash with added ones."""
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), whole_text())
+    # Folding a constant stratum would leave the join with the cutoffs without a key.
+    return with_settled(rows, stratum=F.col("row")[stratum].cast("string"))
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    rows = with_settled(
+        rows,
+        words=F.regexp_extract_all("text", F.lit(WORD), 0),
+        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+    )
+    counts = {
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.concat_ws("", "words")),
+        "n_symbols": F.regexp_count("text", F.lit(SYMBOL)),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_repeat_words": _repeat_words(F.col("words")),
+        "n_lines": F.size("lines"),
+        "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
+        "n_distinct_words": F.size(F.array_distinct("words")),
+    }
+    rows = with_settled(rows, **{name: count.cast("long") for name, count in counts.items()})
+    return rows.drop("text", "words", "lines").withColumn(
+        "base_failed",
+        F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"),
+    )
+
+
+def _judged(measured: DataFrame, cutoffs: DataFrame, control: RiskControl) -> DataFrame:
+    step = F.zeroifnull("step")
+    failed = [F.when(_first_step(rule, control) <= step, rule.name) for rule in control.rules]
+    return (
+        attach(measured, materialize(cutoffs.select("stratum", "step")), ["stratum"])
+        .withColumn("failed_rules", F.array_compact(F.array(*failed)))
+        .withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
+        .drop("step")
+    )
 
 
 def _first_step(rule: Rule, control: RiskControl) -> Column:

@@ -133,6 +133,16 @@ def test_odd_rows_are_kept_or_dropped_whole(spark, no_broadcasts):
     assert_same_rows(kept, documents(spark, sound + good))
 
 
+def test_dropping_agrees_with_the_verdicts_and_shuffles_no_text(spark, settings, study_source):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs, labels = (read_table(spark, study_source, name) for name in ("documents", "labels"))
+    kept, verdicts = drop_low_quality(docs, labels), judge_quality(docs, labels)
+    assert not verdicts.where("NOT kept AND NOT base_failed").isEmpty()
+    assert_same_rows(kept.select("doc_id"), verdicts.where("kept").select("doc_id"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and plan.count("Join") == 1
+
+
 def test_without_labels_only_the_base_rules_reject(spark):
     docs = documents(spark, [(1, "# " * 5), (2, prose(1, 30).upper())])
     labels = frame(spark, LABELS, [])
