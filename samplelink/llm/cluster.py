@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from samplelink.llm.batches import SLICE_BYTES, Batches, runs_of, slices, to_batches
+from samplelink.llm.bloom import sieve
 from samplelink.operators.keys import lookup
+from samplelink.operators.stacking import stack
 from samplelink.workspace import shared_folder, write_bytes
 
 MAX_BROADCAST_ROWS = 500_000
@@ -60,10 +62,15 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join wide ``rows`` to a narrow ``table`` that is cheap to read, with null equal to null.
 
     The table is counted. Up to ``MAX_BROADCAST_ROWS`` it is broadcast and the rows stay where they
-    are; beyond that both sides are shuffled, with the same result.
+    are. Beyond that only the rows that pass its Bloom filter are shuffled, with the same result.
+    ``how`` is ``inner``, ``left_semi``, ``left`` or ``left_anti``.
     """
-    is_small = table.count() <= MAX_BROADCAST_ROWS
-    return lookup(rows, F.broadcast(table) if is_small else table.hint("merge"), keys, how)
+    size = table.count()
+    if size <= MAX_BROADCAST_ROWS:
+        return lookup(rows, F.broadcast(table), keys, how)
+    likely, unmatched = sieve(rows, table, keys, size)
+    joined = lookup(likely, table.hint("merge"), keys, how)
+    return stack([joined, unmatched]) if how in ("left", "left_anti") else joined
 
 
 def whole_text(name: str = "text") -> Column:
@@ -76,14 +83,10 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text())
 
 
-def row_key() -> list[Column]:
-    """The columns of ``ROW_KEY``, for a table of documents."""
-    return [F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash")]
-
-
-def keyed_rows(docs: DataFrame, *more: Column) -> DataFrame:
+def keyed_rows(docs: DataFrame) -> DataFrame:
     """The ``ROW_KEY`` beside the struct ``row``, where no column can clash with added ones."""
-    return docs.select(F.struct("*").alias("row"), *row_key(), *more)
+    key = F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash")
+    return docs.select(F.struct("*").alias("row"), *key)
 
 
 def text_function(

@@ -63,7 +63,7 @@ def assign_shards(
     placed = _place_tiers(groups, capacity, shards, lane_groups)
     keyed = in_parts(docs.select(F.struct("*").alias("row"), group, salt))
     row = F.col("row").withField("shard", F.col("shard")).alias("row")
-    return attach(keyed, placed, ["group", "part"]).select(row).select("row.*")
+    return attach(keyed, placed, ["group", "part"], "inner").select(row).select("row.*")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -86,7 +86,7 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     shift = F.zeroifnull(F.sum(F.count("*")).over(earlier)) - F.min("row.slot")
     shifts = materialize(rows.groupBy("shard", "task").agg(shift.alias("shift")))
     row = F.col("row").withField("slot", F.col("row.slot") + F.col("shift")).alias("row")
-    return attach(rows, shifts, ["shard", "task"]).select(row).select("row.*")
+    return attach(rows, shifts, ["shard", "task"], "inner").select(row).select("row.*")
 
 
 def place(demands: np.ndarray, residual: np.ndarray) -> np.ndarray:
