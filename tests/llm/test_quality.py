@@ -70,6 +70,12 @@ def test_counts_of_the_corpus_equal_their_statement(spark, study_source):
     assert_same_rows(quality_verdicts(spark, study_source).select("doc_id", *COUNTS), expected)
 
 
+def test_measuring_reads_only_the_columns_it_needs(spark, study_source):
+    measured = measure(read_table(spark, study_source, "documents"))
+    scan = measured._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert list(scan.requiredSchema().fieldNames()) == ["doc_id", "text", "lang"]
+
+
 def test_binomial_tails_and_bounds_are_exact(spark):
     cases = frame(spark, "events long, trials long", [(0, 59), (3, 200), (40, 1000)])
     events, trials = cases["events"], cases["trials"]
