@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 MAX_BROADCAST_HASHES = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 LANE_ROWS = 32
 MAX_LANES = 100_000
@@ -62,6 +64,24 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(hashes, F.expr(f"{hashed} = _wanted"), "left_semi")
 
 
+def measure_table(table: DataFrame) -> tuple[int, int]:
+    """The rows of a ``table`` that is cheap to read, and about their bytes in a broadcast."""
+    size = _bytes_of(F.struct("*"), table.schema)
+    return tuple(table.agg(F.count("*"), F.zeroifnull(F.sum(size))).first())
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[own.name], own.dataType) for own in kind), slot)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, slot, lambda size, item: size + _bytes_of(item, kind.elementType))
+        return slot + F.zeroifnull(items)
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.zeroifnull(F.octet_length(value))
+    return slot
+
+
 def _key_of(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> str:
     """The keys as one struct. Equal values of different types would hash differently."""
     left, right = dict(rows.dtypes), dict(table.dtypes)

@@ -2,15 +2,26 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from samplelink.functions.text import clean_field
-from samplelink.workspace import MARK_COMMIT, is_committed
-
-# A file with line breaks inside fields cannot be split, so each is kept small enough for one task.
+from samplelink.sources.csv_records import (
+    csv_fields,
+    max_whole_bytes,
+    scan_bytes,
+    split_lines,
+    whole_records,
+)
+from samplelink.workspace import MARK_COMMIT, is_committed, total_bytes
+
+# Splitting a file takes a second pass over it, so each is kept small enough for one task.
 RECORDS_PER_FILE = 2_000_000
 
+# The endings by which Hadoop knows compressed files, whose real size is not known beforehand.
+COMPRESSED = r"\.(?:bz2|deflate|gz|lz4|snappy|zstd?)\z"
+
 
 class UnfinishedOutputError(RuntimeError):
     """An output that a job depends on is absent or was only partly written."""
@@ -33,8 +44,36 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, null_text: str
     """Read CSV files whose header must name the columns of ``schema``, in order.
 
     Fields are trimmed of spaces and tabs, quoted or not; what is then empty or ``null_text`` is
-    null. Spark's reader would trim only unquoted fields, so they are read as text and typed after.
+    null. Records end with LF or CRLF, and line breaks within quotes are kept exactly. Another
+    header, another number of fields or another encoding than UTF-8 is an error.
+
+    A large file is read by many tasks, to the same rows as by one. A compressed one is streamed.
     """
+    is_large = _larger_than(max_whole_bytes(spark)) | F.col("_metadata.file_name").rlike(COMPRESSED)
+    # Both filters choose among the files without opening any.
+    small = spark.read.text(path, wholetext=True).where(~is_large)
+    lines = spark.read.text(path, lineSep="\n").where(is_large)
+    not_utf8 = F.raise_error(f"a CSV file at {path} is not UTF-8")
+    listed = F.posexplode_outer(F.coalesce(whole_records(F.col("value")), not_utf8))
+    records = small.select(listed).selectExpr("pos + 1L AS source_row", "col AS record")
+    if not lines.isEmpty():
+        files, further = split_lines(lines)
+        header = F.when(F.col("is_utf8"), F.col("header")).otherwise(not_utf8)
+        records = records.union(files.select(F.lit(1), header)).union(further.drop("file"))
+    return _typed(_checked_fields(records.dropna(), schema.names), schema, null_text)
+
+
+def read_written_csv(
+    spark: SparkSession, path: str, schema: StructType, null_text: str = ""
+) -> DataFrame:
+    """``read_csv`` for a folder from ``write_csv``, whose files rarely need to be split.
+
+    Spark's reader is faster, and on these files it gives the same rows.
+    """
+    limit = 2 * scan_bytes(spark)
+    if total_bytes(spark, path) > limit:
+        if not spark.read.text(path).where(_larger_than(limit)).isEmpty():
+            return read_csv(spark, path, schema, null_text)
     fields = spark.read.csv(
         path,
         schema=", ".join(f"{name} string" for name in schema.names),
@@ -46,6 +85,28 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, null_text: str
         # Left unset, this is the NUL character, which would then vanish from quoted fields.
         charToEscapeQuoteEscaping='"',
     )
+    return _typed(fields, schema, null_text)
+
+
+def _larger_than(size: int) -> Column:
+    return F.col("_metadata.file_size") > size
+
+
+def _checked_fields(records: DataFrame, names: list[str]) -> DataFrame:
+    """The fields of the records below the headers, as text columns."""
+    is_expected = F.transform("fields", lambda name: F.lower(name)) == F.lit([*map(str.lower, names)])
+    other_header = F.concat(F.lit(f"CSV header does not conform to {names}: "), "record")
+    other_count = F.format_string(f"record %d does not have {len(names)} fields", "source_row")
+    is_data = F.when(
+        F.col("source_row") == 1, F.assert_true(is_expected, other_header).isNotNull()
+    ).otherwise(F.assert_true(F.size("fields") == len(names), other_count).isNull())
+    # Generating the fields keeps the optimizer from parsing a record again for each use of them.
+    fields = F.explode_outer(F.array(csv_fields(F.col("record")))).alias("fields")
+    checked = records.select("*", fields).where(is_data)
+    return checked.select([F.get("fields", at).alias(name) for at, name in enumerate(names)])
+
+
+def _typed(fields: DataFrame, schema: StructType, null_text: str) -> DataFrame:
     return fields.select(
         [
             clean_field(column.name, null_text).cast(column.dataType).alias(column.name)
@@ -71,4 +132,4 @@ class CsvOutput:
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         if not self.is_finished(spark, folder):
             raise UnfinishedOutputError(f"{folder} holds no finished output {self.name}")
-        return read_csv(spark, f"{folder}/{self.name}", self.schema, self.null_text)
+        return read_written_csv(spark, f"{folder}/{self.name}", self.schema, self.null_text)

@@ -9,6 +9,7 @@ Both formats give rows of ``RECORDS``. A readable file has a row for its header,
 were asked for, which are looked up once per file.
 """
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -22,8 +23,24 @@ from pyspark.sql.types import StructType
 from samplelink.functions.dates import sheet_date
 from samplelink.functions.numbers import decimal_number, whole_number
 from samplelink.functions.text import clean_field, sql_text
-from samplelink.operators.keys import first_per_key, newest_first
+from samplelink.operators.keys import (
+    MAX_BROADCAST_BYTES,
+    first_per_key,
+    lookup,
+    measure_table,
+    newest_first,
+)
 from samplelink.sources import xlsx
+from samplelink.sources.csv_records import (
+    SplitFiles,
+    csv_fields,
+    file_number,
+    max_whole_bytes,
+    split_lines,
+    split_values,
+    whole_records,
+)
+from samplelink.workspace import checkpoint, exists
 
 cloudpickle.register_pickle_by_value(xlsx)
 
@@ -33,6 +50,7 @@ RECORDS = (
     "source_row int, column_numbers array<int>, headers array<string>, fields array<string>, "
     "named array<string>, problem string"
 )
+_FILE_COLUMNS = (*DELIVERY, "headers", "wanted", "damage")
 IS_WORKBOOK = "endswith(file_name, '.xlsx')"
 IS_CSV = "endswith(file_name, '.csv')"
 
@@ -56,12 +74,6 @@ SAMPLE_HEADERS = {
     "sheet_year": ("Year",),
 }
 
-# A CSV field is an optional quoted part and then plain text. A lone CR ends no record. All
-# repeats are possessive, which keeps matching linear and off the stack for fields of any length.
-_QUOTED = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED}"?)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
-
 
 @dataclass(frozen=True)
 class FileRules:
@@ -112,31 +124,91 @@ def decode_workbooks(files: DataFrame, reading: Column) -> DataFrame:
 
 
 def decode_csv_files(files: DataFrame, reading: Column) -> DataFrame:
-    """The records of each UTF-8 CSV file. Empty lines are skipped and not counted."""
-    text = F.regexp_replace(F.expr("try_validate_utf8(CAST(content AS string))"), "\\A\ufeff", "")
-    lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
-    headers = _csv_fields(F.expr("coalesce(get(lines, 0), '')"))
+    """The records of each UTF-8 CSV file. Empty lines are skipped and not counted.
+
+    A small file is decoded where it is read. A large one is decoded by many tasks, to the same
+    rows, whether the table has its ``content`` or only its ``location``.
+    """
+    files = files.where(IS_CSV)
+    if "location" in files.columns:
+        is_large, split_up = F.isnotnull("location"), _split_located
+    else:
+        limit = max_whole_bytes(files.sparkSession)
+        is_large, split_up = F.expr(f"coalesce(length(content), 0) > {limit}"), _split_held
+    if (large := split_up(files.where(is_large))) is None:
+        return _csv_records(_small_lines(files, reading))
+    lines = _small_lines(files.where(~is_large), reading).unionByName(_large_lines(large, reading))
+    return _csv_records(lines)
+
+
+def _split_held(files: DataFrame) -> SplitFiles | None:
+    if not (size := files.agg(F.sum(F.length("content"))).first()[0]):
+        return None
+    files = files.withColumn("file", F.col("file_id"))
+    split = split_values(files, size)
+    return split._replace(files=files.select(*DELIVERY, "file").join(split.files, "file", "left"))
+
+
+def _split_located(files: DataFrame) -> SplitFiles | None:
+    """Spark's scan needs these files' names on the driver, which has a task for each anyway."""
+    spark, files = files.sparkSession, files.select(*DELIVERY, "location")
+    if not (located := files.select("location").distinct().collect()):
+        return None
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in located if exists(spark, path)]
+    split = split_lines(spark.read.text(paths, lineSep="\n"))
+    # A file that has been rewritten since it was listed has another id by now, and so no content.
+    current = spark.read.load(paths, "binaryFile").select(
+        file_number(), F.expr("xxhash64(path, length, unix_millis(modificationTime)) AS file_id")
+    )
+    described = files.drop("location").join(current.join(split.files, "file"), "file_id", "left")
+    return split._replace(files=described)
+
+
+def _small_lines(files: DataFrame, reading: Column) -> DataFrame:
+    lines = whole_records(F.col("content")).alias("lines")
+    files = (
+        _spread(files, IS_CSV)
+        .select(*DELIVERY, F.length("content").alias("bytes"), lines)
+        .selectExpr("*", "get(lines, 0) AS header", "IF(bytes > 0, isnotnull(lines), NULL) AS is_utf8")
+    )
+    return _with_headers(files, reading).selectExpr(
+        *_FILE_COLUMNS, "posexplode_outer(lines) AS (position, line)"
+    )
+
+
+def _large_lines(large: SplitFiles, reading: Column) -> DataFrame:
+    files = checkpoint(_with_headers(large.files, reading))
+    sound = files.where("is_utf8").select("file", *_FILE_COLUMNS)
+    _, size = measure_table(sound)
+    sound = F.broadcast(sound) if size <= MAX_BROADCAST_BYTES else sound
+    records = lookup(large.records, sound, ["file"], "inner").selectExpr(
+        *_FILE_COLUMNS, "int(source_row - 1) AS position", "record AS line"
+    )
+    return records.union(files.selectExpr(*_FILE_COLUMNS, "0", "IF(is_utf8, header, NULL)"))
+
+
+def _with_headers(files: DataFrame, reading: Column) -> DataFrame:
+    """Work out once per file, from its ``header`` and ``is_utf8``, what all its records need."""
 
     def leftmost(spellings: Column) -> Column:
         places = F.transform(spellings, lambda header: F.array_position("headers", header))
         return F.array_min(F.array_remove(places, 0)).cast("int")
 
+    headers = csv_fields(F.expr("coalesce(header, '')"))
+    return files.withColumns(
+        {
+            "headers": F.transform(headers, lambda header: clean_field(header, null_text="")),
+            "damage": F.expr(
+                "CASE WHEN is_utf8 IS NULL THEN 'no_content' WHEN NOT is_utf8 THEN 'not_utf8' END"
+            ),
+        }
+    ).withColumn("wanted", F.transform(reading["spellings"], leftmost))
+
+
+def _csv_records(lines: DataFrame) -> DataFrame:
     named = F.transform("wanted", lambda place: clean_field(F.try_element_at("fields", place)))
     return (
-        _spread(files, IS_CSV)
-        .select(*DELIVERY, F.length("content").alias("bytes"), lines.alias("lines"))
-        .withColumns(
-            {
-                "headers": F.transform(headers, lambda header: clean_field(header, null_text="")),
-                "damage": F.expr(
-                    "CASE WHEN coalesce(bytes, 0) = 0 THEN 'no_content' "
-                    "WHEN lines IS NULL THEN 'not_utf8' END"
-                ),
-            }
-        )
-        .withColumn("wanted", F.transform(reading["spellings"], leftmost))
-        .selectExpr("*", "posexplode_outer(lines) AS (position, line)")
-        .withColumn("fields", _csv_fields(F.col("line")))
+        lines.withColumn("fields", csv_fields(F.col("line")))
         .withColumn("named", F.when(F.expr("size(fields) = size(headers)"), named))
         .selectExpr(
             *DELIVERY,
@@ -156,24 +228,18 @@ def _spread(files: DataFrame, condition: str) -> DataFrame:
 
     Decoding costs far more than reading, and one Parquet file can hold all of them in one row
     group. A scan has a split per core even then, so only a much larger number of splits counts.
+    The files of an inbox were dealt out before they were read.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     chosen = files.where(condition).select(*DELIVERY, "content")
-    is_spread = chosen.rdd.getNumPartitions() > 4 * cores or len(files.inputFiles()) >= cores
+    is_spread = (
+        "location" in files.columns
+        or chosen.rdd.getNumPartitions() > 4 * cores
+        or len(files.inputFiles()) >= cores
+    )
     return chosen if is_spread else chosen.repartition(cores, "file_id")
 
 
-def _csv_fields(line: Column) -> Column:
-    def unquote(value: Column) -> Column:
-        parts = rf'(?s)\A"({_QUOTED})"?(.*)'
-        inside = F.replace(F.regexp_extract(value, parts, 1), F.lit('""'), F.lit('"'))
-        unquoted = F.concat(inside, F.regexp_extract(value, parts, 2))
-        return F.when(value.startswith('"'), unquoted).otherwise(value)
-
-    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.transform(written, unquote)
-
-
 def without_sound_fields(records: DataFrame) -> DataFrame:
     """Just what ``sheet_rows`` and ``rejects`` need, for records that are to be kept."""
     fields = "IF(problem IS NULL, NULL, fields) AS fields"

@@ -1,7 +1,7 @@
 """Cell values from ``.xlsx`` bytes, a format that Spark has no reader for.
 
-This is the only Python that the study's jobs run on executors. It imports nothing else from the
-package, so it can travel inside the task and executors need no copy of the library.
+This imports nothing else from the package, so it can travel inside the task and executors need no
+copy of the library.
 """
 
 import io

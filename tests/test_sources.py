@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from samplelink import jobs
 from samplelink.schemas import SOURCE_TABLES, VIALS
-from samplelink.sources.csv_tables import CsvOutput, UnfinishedOutputError, read_csv, write_csv
+from samplelink.sources.csv_tables import (
+    CsvOutput,
+    UnfinishedOutputError,
+    read_csv,
+    read_written_csv,
+    write_csv,
+)
 from samplelink.sources.keyed_table import KeyedTable
 from samplelink.sources.tables import Database, Folder, MissingColumnError, read_table
 from tests.comparing import assert_matches_statement, assert_same_rows
@@ -89,7 +95,8 @@ def test_csv_carries_every_short_text_of_awkward_characters(spark, tmp_path, nul
     write_csv(rows, f"{tmp_path}/out", null_text)
     trimmed = [(text or "").strip(" \t") for text in texts]
     expected = [(None, None) if text in ("", null_text) else (text, text) for text in trimmed]
-    assert_same_rows(read_csv(spark, f"{tmp_path}/out", rows.schema, null_text), expected)
+    for read in (read_csv, read_written_csv):
+        assert_same_rows(read(spark, f"{tmp_path}/out", rows.schema, null_text), expected)
 
 
 def test_csv_with_other_headers_is_refused(spark, tmp_path):
