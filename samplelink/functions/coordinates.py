@@ -12,7 +12,8 @@ STAKE_LABEL = r"\A[A-Za-z](\.[0-9]+)?\z"
 def grid_coordinate(text: Column | str) -> Column:
     """A number or stake label as the database writes it, with one decimal: ``B.5`` is ``2.5``.
 
-    A stake's letter stands for its place in the alphabet. Halves are rounded to even.
+    A stake's letter stands for its place in the alphabet. Halves are rounded to even. More than
+    nine digits before the point, as written or after rounding, give null.
     """
     text = trim_blanks(text)
     alphabet_place = (F.ascii(text) % 32).cast("string")
@@ -21,4 +22,5 @@ def grid_coordinate(text: Column | str) -> Column:
     )
     # Two decimals and the next one that is not zero decide the rounding, however many follow.
     shortened = F.regexp_replace(number, r"(\.[0-9]{2})0*([1-9]?)[0-9]*", "$1$2")
-    return F.bround(shortened.try_cast("decimal(13,3)"), 1).cast("string")
+    rounded = F.bround(shortened.try_cast("decimal(13,3)"), 1)
+    return rounded.try_cast("decimal(10,1)").cast("string")

@@ -15,5 +15,5 @@ WITH parts AS (
 )
 SELECT layout, sample_id, raw_locx,
     CASE WHEN typed LIKE '-%' AND tenths > 0 THEN '-' ELSE '' END
-        || (tenths // 10) || '.' || (tenths % 10) AS locx
+        || nullif(tenths // 10, 1000000000) || '.' || (tenths % 10) AS locx
 FROM parts

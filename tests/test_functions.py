@@ -128,6 +128,9 @@ EXAMPLES = {
             "B.5": "2.5",
             "\tz ": "26.0",
             "1234567890": None,
+            "999999999.94": "999999999.9",
+            "999999999.95": None,
+            "-999999999.99": None,
             "?": None,
         },
     ),
