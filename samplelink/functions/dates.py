@@ -1,6 +1,8 @@
 """Season filters and spreadsheet dates."""
 
 from collections.abc import Iterable
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +16,27 @@ LAST_SERIAL = 2958465
 UNIX_EPOCH_SERIAL = 25569
 
 
+@dataclass(frozen=True)
+class Years:
+    """The years from ``first`` to ``last``, or without end."""
+
+    first: int
+    last: int | None = None
+
+    @classmethod
+    def spanning(cls, years: Iterable[int]) -> Self | None:
+        """From the first to the last of ``years``, if there are any."""
+        ordered = sorted(years)
+        return cls(ordered[0], ordered[-1]) if ordered else None
+
+    def condition(self, column: str, literal: str = "DATE'{}'") -> str:
+        """SQL for a date in these years, where ``literal`` is the dialect's way to write a day."""
+        since = f"{column} >= {literal.format(f'{self.first:04}-01-01')}"
+        if self.last is None:
+            return since
+        return f"{since} AND {column} <= {literal.format(f'{self.last:04}-12-31')}"
+
+
 def in_years(column: str, years: Iterable[int]) -> Column:
     """Whether a date lies in one of ``years``.
 

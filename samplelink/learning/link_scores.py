@@ -11,7 +11,7 @@ from samplelink.operators.keys import lookup, pair_up, prefilter
 from samplelink.operators.linkage import linkable
 from samplelink.plans.links.verdicts import PAIR, read_verdicts
 from samplelink.plans.sheets.standardizing import samples_standardized
-from samplelink.sources.tables import Source, read_table
+from samplelink.sources.tables import Source, pinned, read_table
 from samplelink.study import DETAILED_LAYOUTS, NOT_EXCLUDED
 from samplelink.workspace import checkpoint, output_folder
 
@@ -121,7 +121,7 @@ def learned_link_scores(
     folder = output_folder(spark, output_dir)
     samples = samples_standardized(spark, source, layouts=DETAILED_LAYOUTS)
     pairs = checkpoint(
-        nearby_pairs(samples, read_table(spark, source, "captures"))
+        nearby_pairs(samples, read_table(spark, pinned(source), "captures"))
         .join(read_verdicts(spark, source), PAIR, "left")
         .select("*", is_holdout("sample_id"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from samplelink.operators.keys import lookup, masked_key, prefilter
 from samplelink.operators.linkage import linkable
 from samplelink.plans.sheets.standardizing import samples_standardized
-from samplelink.sources.tables import Source, read_table
+from samplelink.sources.tables import Source, pinned, read_table
 from samplelink.study import DETAILED_LAYOUTS, OBSERVER_DAY
 from samplelink.workspace import checkpoint
 
@@ -119,7 +119,7 @@ def link_match_weights(spark: SparkSession, source: Source, *, iterations: int =
     field with a high ratio of the two makes a good tie-breaker. Without pairs there are no rows.
     """
     samples = samples_standardized(spark, source, layouts=DETAILED_LAYOUTS)
-    captures = linkable(read_table(spark, source, "captures"))
+    captures = linkable(read_table(spark, pinned(source), "captures"))
     counts = count_patterns(samples, captures, OBSERVER_DAY, FIELDS)
     schema = "field_name string, m_prob double, u_prob double, match_share double"
     if not any(counts):

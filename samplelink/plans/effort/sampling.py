@@ -9,7 +9,7 @@ from samplelink.operators.keys import lookup
 from samplelink.operators.ordering import OrderedGroups
 from samplelink.operators.stacking import stack
 from samplelink.plans.vials.finishing import deduplicated_vials, usable_vials
-from samplelink.sources.tables import Source, read_table
+from samplelink.sources.tables import Source, pinned, read_table
 from samplelink.study import COLUMN_YEARS
 from samplelink.workspace import checkpoint
 
@@ -31,6 +31,7 @@ def vial_time_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 def sampling_effort_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Count the captures and animals that gave a usable vial, by grid and year with subtotals."""
+    source = pinned(source)
     vials = usable_vials(spark, source).groupBy("capture_id").agg(F.count("*").alias("vials"))
     seasons = (
         read_table(spark, source, "captures")
@@ -72,6 +73,7 @@ def subject_sampling_history(spark: SparkSession, source: Source) -> DataFrame:
     Counting and spacing are worked out on one row per animal and day; only the order within a day
     needs the vials themselves.
     """
+    source = pinned(source)
     dates = stack(
         read_table(spark, source, table).selectExpr(
             "capture_id", "capture_date", f"'{table}' AS kept_in"

@@ -9,6 +9,7 @@ from samplelink.functions.numbers import whole_number
 from samplelink.operators.keys import lookup
 from samplelink.schemas import TEXT, VIAL_COLUMNS, VIALS, WORKBOOK_SAMPLES
 from samplelink.sources.lab_files import (
+    DELIVERY,
     PREFERRED_SHEET,
     SAMPLE_HEADERS,
     FileRules,
@@ -23,6 +24,7 @@ from samplelink.sources.lab_files import (
     sheet_rows,
     without_sound_fields,
 )
+from samplelink.sources.listing import content_digest
 from samplelink.sources.tables import Source, read_table
 from samplelink.workspace import checkpoint, output_folder, store
 
@@ -148,9 +150,9 @@ def lab_file_audit(spark: SparkSession, source: Source) -> DataFrame:
         F.expr("max(IF(source_row = 1, array_join(headers, '|'), NULL)) AS headers"),
         F.expr("nullif(count(source_row), 0) - 1 AS data_rows"),
     )
-    digests = files.selectExpr("file_id", "file_name", "sha2(content, 256) AS digest")
+    digests = checkpoint(files.select("file_id", "file_name", content_digest(files).alias("digest")))
     originals = digests.dropna().groupBy("digest").agg(F.min("file_id").alias("first_copy_id"))
-    latest = last_deliveries(files.drop("content")).selectExpr("file_id", "true AS is_latest")
+    latest = last_deliveries(files.select(*DELIVERY)).selectExpr("file_id", "true AS is_latest")
     return (
         lookup(digests, originals, ["digest"])
         .join(decoded, "file_id", "left")

@@ -20,7 +20,7 @@ from samplelink.sources.lab_files import (
     sheet_rows,
     without_sound_fields,
 )
-from samplelink.sources.tables import Source, read_table
+from samplelink.sources.tables import Inbox, Source, locate, pinned, read_table
 from samplelink.study import LAYOUTS, Layout
 from samplelink.workspace import checkpoint, output_folder, store
 
@@ -54,9 +54,12 @@ def load_lab_sheets(
 
     The table ``deliveries`` there accounts for every delivery: ``loaded``, ``superseded``, or else
     ``no_layout``, ``unknown_format``, ``unreadable`` with the damage, or ``no_vial_column`` for one
-    that is loaded but can give no vial. Malformed records go to the quarantine table.
+    that is loaded but can give no vial. Malformed records go to the quarantine table. The listing
+    of an inbox is kept as the table ``manifest``.
     """
-    folder = output_folder(spark, output_dir)
+    folder, source = output_folder(spark, output_dir), pinned(source)
+    if isinstance(inbox := locate(source, "lab_files"), Inbox):
+        store(inbox.manifest(spark), f"{folder}/manifest")
     files = read_table(spark, source, "lab_files")
     records = quarantined(without_sound_fields(_decode(files, layouts)), folder, "lab_sheets")
     deliveries = store(_account(files, records, layouts), f"{folder}/deliveries")

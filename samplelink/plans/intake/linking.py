@@ -13,7 +13,7 @@ from samplelink.plans.vials.full_run import Stage, run_stages, vial_stages
 from samplelink.plans.vials.linking import ambiguous, linked_vials, unmatched, vials_external
 from samplelink.schemas import SAMPLE_COLUMNS
 from samplelink.sources.csv_tables import write_csv
-from samplelink.sources.tables import Source, locate, read_table
+from samplelink.sources.tables import Source, locate, pinned, read_table
 from samplelink.study import LAYOUT_2010, STUDY, Layout, Study, rules_of
 from samplelink.workspace import output_folder, store
 
@@ -37,7 +37,7 @@ def vials_from_lab_files(
     reading = {"sheet_name": layout.files.sheet_name, "headers": layout.files.headers}
     sheet = ingest_file_set(spark, source, folder, name_part=name_part, **reading)
     samples = standardize(sheet, layout).where("is_due").selectExpr(*columns)
-    linker = Linker(read_table(spark, source, "captures"), rules_of([layout]), origin)
+    linker = Linker(read_table(spark, pinned(source), "captures"), rules_of([layout]), origin)
     decisions = linker.decide(samples)
     undecided = ambiguous(linker, decisions).selectExpr(*columns, "capture_id", "subject_id")
     write_csv(unmatched(decisions).selectExpr(*columns), f"{folder}/files_unmatched", "NA")
@@ -66,7 +66,7 @@ def vials_final_from_files(
     accounts for every delivery. A stopped run goes on after the last finished stage whose inputs
     are still the same. Returns the final vial table.
     """
-    folder = output_folder(spark, output_dir)
+    folder, source = output_folder(spark, output_dir), pinned(source, study.years)
     sheets = [layout.table for layout in study.layouts]
     given = {table: locate(source, table) for table in ("captures", "captures_2012", "lab_files")}
     load = Stage(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samplelink.functions.dates import in_years
+from samplelink.functions.dates import Years
 from samplelink.functions.text import trim_blanks
 from samplelink.operators.stacking import stack
 from samplelink.schemas import CAPTURE_COLUMNS, CAPTURES_BY_YEAR, SOURCE_TABLES, TEXT
@@ -28,9 +28,10 @@ def capture_snapshot(
     if nothing is left of it. Returns the whole stored table.
     """
     path = f"{output_folder(spark, output_dir)}/capture_snapshot"
+    years = Years(max(first_year, only_year or first_year), only_year)
     captures = (
-        read_table(spark, source, "captures")
-        .where(f"subject_id IS NOT NULL AND capture_date >= DATE'{first_year:04}-01-01'")
+        read_table(spark, source, "captures", years)
+        .where("subject_id IS NOT NULL")
         .selectExpr(*CAPTURE_COLUMNS)
     )
     if only_year is None:
@@ -38,8 +39,7 @@ def capture_snapshot(
         writer.partitionBy("capture_year").option("partitionOverwriteMode", "static")
         writer.parquet(path, mode="overwrite")
     else:
-        season = captures.where(in_years("capture_date", [only_year]))
-        season.write.parquet(f"{path}/capture_year={only_year}", mode="overwrite")
+        captures.write.parquet(f"{path}/capture_year={only_year}", mode="overwrite")
     return spark.read.schema(CAPTURES_BY_YEAR).parquet(path)
 
 

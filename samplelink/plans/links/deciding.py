@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samplelink.functions.dates import Years
 from samplelink.operators.linkage import DECISION_COLUMNS, Linker
 from samplelink.operators.matching import match_one_to_one
 from samplelink.plans.sheets.standardizing import samples_standardized
-from samplelink.sources.csv_tables import read_csv, write_csv
-from samplelink.sources.tables import Source, read_table
+from samplelink.sources.csv_tables import read_written_csv, write_csv
+from samplelink.sources.tables import Source, pinned, read_table
 from samplelink.study import (
     DETAILED_LAYOUTS,
     EARLY_LAYOUTS,
@@ -33,6 +34,7 @@ def prepare_linking(
     spark: SparkSession, source: Source, layouts: Sequence[Layout]
 ) -> tuple[Linker, DataFrame]:
     """A linker over the source's captures, and the samples of ``layouts`` to give it."""
+    source = pinned(source, Years.spanning(year for own in layouts for year in own.rules.years))
     linker = Linker(read_table(spark, source, "captures"), rules_of(layouts))
     return linker, samples_standardized(spark, source, layouts=layouts)
 
@@ -50,7 +52,7 @@ def check_uniqueness(linker: Linker, decisions: DataFrame, folder: str, strict:
     path = f"{folder}/report_violations"
     violations = linker.violations(decisions)
     write_csv(violations, path)
-    report = read_csv(decisions.sparkSession, path, violations.schema)
+    report = read_written_csv(decisions.sparkSession, path, violations.schema)
     if strict and (example := report.first()):
         raise AmbiguousLinkError(
             f"sample {example.sample_id} of layout {example.layout} fits "

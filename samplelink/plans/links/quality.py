@@ -11,7 +11,7 @@ from samplelink.operators.keys import lookup
 from samplelink.operators.linkage import Linker
 from samplelink.plans.links.deciding import prepare_linking
 from samplelink.plans.sheets.standardizing import read_sheets, samples_standardized
-from samplelink.sources.tables import Source, read_table
+from samplelink.sources.tables import Source, pinned, read_table
 from samplelink.study import DETAILED_LAYOUTS, LAYOUTS, rules_of
 
 # What each choice of key adds to a layout's block.
@@ -30,7 +30,7 @@ def sample_accounting(spark: SparkSession, source: Source) -> DataFrame:
     The six fates add up to ``sheet_rows``, and ``vial_rows`` to the rows that stage 2 publishes.
     """
     sheets = read_sheets(spark, source, LAYOUTS)
-    linker = Linker(read_table(spark, source, "captures"), rules_of(LAYOUTS))
+    linker = Linker(read_table(spark, pinned(source), "captures"), rules_of(LAYOUTS))
     fate = (
         F.when(F.isnull("capture_id"), F.col("match_rule"))
         .when(is_placeholder(F.col("vial_id")), "placeholder")
@@ -105,7 +105,7 @@ def link_block_profile(spark: SparkSession, source: Source) -> DataFrame:
         name: replace(rules, tiers=tuple(KEY_CHOICES.values()), capture_filter="true")
         for name, rules in rules_of(LAYOUTS).items()
     }
-    linker = Linker(read_table(spark, source, "captures"), trials)
+    linker = Linker(read_table(spark, pinned(source), "captures"), trials)
     keyed = linker.with_keys(samples_standardized(spark, source))
     key_name = F.element_at(F.lit(list(KEY_CHOICES)), F.col("match_tier")).alias("key_name")
     return (

@@ -11,7 +11,7 @@ from samplelink.operators.linkage import Linker, linkable
 from samplelink.operators.similarity import SAMPLE_KEY, nearest_date, similar_comments, similar_tags
 from samplelink.operators.stacking import stack
 from samplelink.plans.sheets.standardizing import read_sheets
-from samplelink.sources.tables import Source, read_table
+from samplelink.sources.tables import Source, pinned, read_table
 from samplelink.study import FIELD_DAY, LAYOUT_2006, LAYOUTS, Layout, rules_of
 from samplelink.workspace import checkpoint
 
@@ -26,7 +26,7 @@ SHEET_ROW = (*SAMPLE_KEY, "source_file", "source_row", "vial_id")
 def _unmatched_and_captures(
     spark: SparkSession, source: Source, layouts: Sequence[Layout]
 ) -> tuple[DataFrame, DataFrame]:
-    linker = Linker(read_table(spark, source, "captures"), rules_of(layouts))
+    linker = Linker(read_table(spark, pinned(source), "captures"), rules_of(layouts))
     searched = linker.search(read_sheets(spark, source, layouts).where("is_due"))
     unmatched = searched.where("candidate_count = 0").select(*SHEET_ROW, *TAGGED_DAY, "comments")
     return checkpoint(unmatched), linker.captures

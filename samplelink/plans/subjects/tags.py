@@ -7,7 +7,7 @@ from samplelink.functions.text import serial_label
 from samplelink.operators.graphs import follow_chains
 from samplelink.operators.keys import lookup
 from samplelink.operators.ordering import OrderedGroups
-from samplelink.sources.tables import Source, read_table
+from samplelink.sources.tables import Source, pinned, read_table
 from samplelink.workspace import checkpoint
 
 IN_TIME_ORDER = ("capture_date", "capture_id")
@@ -16,7 +16,7 @@ IN_TIME_ORDER = ("capture_date", "capture_id")
 def read_tagged(spark: SparkSession, source: Source) -> DataFrame:
     """Who was caught when, with both tags cleaned."""
     tags = [serial_label(ear).alias(ear) for ear in ("tag_left", "tag_right")]
-    captures = read_table(spark, source, "captures")
+    captures = read_table(spark, pinned(source), "captures")
     return captures.select("capture_id", "subject_id", "capture_date", *tags)
 
 

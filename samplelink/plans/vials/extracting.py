@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from samplelink.functions.dates import Years
 from samplelink.operators.extraction import CommentPeriod, vials_in_columns, vials_in_comments
 from samplelink.plans.vials import outputs
-from samplelink.sources.tables import Source, read_table
+from samplelink.sources.tables import Source, pinned, read_table
 from samplelink.study import BARE_PERIOD, COLUMN_YEARS, MARKED_PERIOD, STUDY, Study
 from samplelink.workspace import output_folder
 
@@ -17,25 +18,31 @@ def database_vials(spark: SparkSession, source: Source, study: Study) -> DataFra
     return noted.union(vials_2012(spark, source, years=study.column_years))
 
 
+def _period_vials(spark: SparkSession, source: Source, period: CommentPeriod) -> DataFrame:
+    captures = read_table(spark, source, "captures", Years.spanning(period.years))
+    return vials_in_comments(captures, [period])
+
+
 def vials_2008(
     spark: SparkSession, source: Source, *, period: CommentPeriod = BARE_PERIOD
 ) -> DataFrame:
     """Extract the vials of 2008, when comments held bare labels such as ``P1234 0930``."""
-    return vials_in_comments(read_table(spark, source, "captures"), [period])
+    return _period_vials(spark, source, period)
 
 
 def vials_2012(
     spark: SparkSession, source: Source, *, years: Sequence[int] = COLUMN_YEARS
 ) -> DataFrame:
     """Take the vials of 2012 from that season's own vial and time columns, ids as typed."""
-    return vials_in_columns(read_table(spark, source, "captures_2012"), years)
+    captures = read_table(spark, source, "captures_2012", Years.spanning(years))
+    return vials_in_columns(captures, years)
 
 
 def vials_2014_2017(
     spark: SparkSession, source: Source, *, period: CommentPeriod = MARKED_PERIOD
 ) -> DataFrame:
     """Extract the vials of 2014 to 2017, when comments held notes like ``PV H1234 PT 9:30``."""
-    return vials_in_comments(read_table(spark, source, "captures"), [period])
+    return _period_vials(spark, source, period)
 
 
 def vials_database(
@@ -45,6 +52,6 @@ def vials_database(
 
     Captures without a subject and notes without a readable label stay; nothing is trimmed.
     """
-    vials = database_vials(spark, source, study)
+    vials = database_vials(spark, pinned(source, study.years), study)
     outputs.DATABASE.write(vials, output_folder(spark, output_dir))
     return vials

@@ -4,6 +4,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,9 @@ from samplelink.plans.vials.extracting import vials_database
 from samplelink.plans.vials.finishing import vials_deduplicated, vials_final
 from samplelink.plans.vials.linking import combine, vials_external
 from samplelink.sources.csv_tables import CsvOutput, UnfinishedOutputError
-from samplelink.sources.tables import Source, locate
+from samplelink.sources.tables import Folder, Source, locate, pinned
 from samplelink.study import STUDY, Study
-from samplelink.workspace import is_committed, output_folder, read_note, write_note
+from samplelink.workspace import is_committed, output_folder, read_note, side_by_side, write_note
 
 log = logging.getLogger(__name__)
 
@@ -84,9 +85,10 @@ def vials_full_run(
     Each stage reads the output of the one before from ``output_dir``. If that folder holds a
     stopped run, the job goes on after the last finished stage whose rules and source tables are
     still the same. ``stages`` runs just the named ones, finished or not. Running a stage marks all
-    later ones as unfinished, since their outputs are then out of date.
+    later ones as unfinished, since their outputs are then out of date. A table in a database is
+    fetched once, and all stages read that same copy.
     """
-    folder = output_folder(spark, output_dir)
+    folder, source = output_folder(spark, output_dir), pinned(source, study.years)
     steps = vial_stages(spark, source, folder, study)
     return stack(
         output.read(spark, folder).select(
@@ -136,12 +138,20 @@ def run_stages(
 
 def _stamps(spark: SparkSession, source: Source, stages: Sequence[Stage], rules: str) -> list[str]:
     """For each stage, a digest of the rules and of the present state of all that it builds on."""
+
+    def state(table: str) -> str:
+        location = locate(source, table)
+        return f"{location} {location.fingerprint(spark, table)}"
+
+    tables = [table for stage in stages for table in stage.reads]
+    # Folders are listed all at once, but a database is never asked for two tables at a time.
+    listed = [table for table in tables if isinstance(locate(source, table), Folder)]
+    states = dict(zip(listed, side_by_side(spark, *(partial(state, table) for table in listed))))
     digest, stamps = sha256(rules.encode()), []
     for stage in stages:
         digest.update(stage.name.encode())
         for table in stage.reads:
-            location = locate(source, table)
-            digest.update(f"{location} {location.fingerprint(spark, table)}".encode())
+            digest.update((states.get(table) or state(table)).encode())
         stamps.append(digest.hexdigest())
     return stamps
 

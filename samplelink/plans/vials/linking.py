@@ -12,7 +12,7 @@ from samplelink.plans.links.deciding import check_uniqueness, prepare_linking
 from samplelink.plans.vials import outputs
 from samplelink.plans.vials.extracting import database_vials
 from samplelink.schemas import VIAL_COLUMNS
-from samplelink.sources.tables import Source
+from samplelink.sources.tables import Source, pinned
 from samplelink.study import (
     DETAILED_LAYOUTS,
     LAYOUT_2006,
@@ -69,6 +69,7 @@ def combined_vials(
     input_dir: str | None = None,
 ) -> DataFrame:
     """The rows of ``vials_combined``, unpublished. A strict study reports to ``output_dir``."""
+    source = pinned(source, study.years)
     if input_dir:
         database = outputs.DATABASE.read(spark, input_dir)
     else:

@@ -11,7 +11,7 @@ from samplelink.operators.stacking import stack
 from samplelink.plans.sheets.standardizing import read_sheets
 from samplelink.plans.vials.extracting import vials_2012
 from samplelink.plans.vials.linking import linked_vials
-from samplelink.sources.tables import Source, read_table
+from samplelink.sources.tables import Source, pinned, read_table
 from samplelink.study import STUDY, Study, rules_of
 from samplelink.workspace import checkpoint
 
@@ -26,6 +26,7 @@ def vial_conflict_origins(
     The final table only flags a conflict. Settling it takes a look at the original entries, and
     ``match_rule`` tells how sure a sheet row's link is. Records without an id are left out.
     """
+    source = pinned(source, study.years)
     captures = read_table(spark, source, "captures")
     linker = Linker(captures, rules_of(study.layouts))
     samples = read_sheets(spark, source, study.layouts).where("is_due")

@@ -1,23 +1,28 @@
 """The study's source tables, from files or from a database, under their declared schemas."""
 
-import re
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
-from hashlib import sha256
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
+from itertools import batched
+from math import ceil
 from os import PathLike
+from typing import Self
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StructField, StructType
 
-from samplelink.schemas import SOURCE_TABLES
+from samplelink.functions.dates import Years
+from samplelink.schemas import DATE, SOURCE_TABLES
+from samplelink.sources.csv_records import max_whole_bytes
 from samplelink.sources.csv_tables import read_csv
-from samplelink.workspace import qualified, walk_files
+from samplelink.sources.key_ranges import EVERY_ROW, KeyRanges
+from samplelink.sources.lab_files import DELIVERY, IS_WORKBOOK
+from samplelink.sources.listing import list_files, with_contents
+from samplelink.workspace import exists, scratch_folder
 
-# The paths within a folder that Spark takes for unfinished or auxiliary files.
-HIDDEN = r"/[_.]|\._COPYING_$"
+# The column by which a table can be limited to some years.
+DATED_BY = {"captures": "capture_date", "captures_2012": "capture_date"}
 
 
 class MissingColumnError(ValueError):
@@ -31,22 +36,34 @@ class Folder:
     path: str
     format: str = "parquet"
 
-    def load(self, spark: SparkSession, table: str) -> DataFrame:
+    def load(self, spark: SparkSession, table: str, years: Years | None = None) -> DataFrame:
         path = f"{self.path}/{table}.{self.format}"
         if self.format == "csv":
-            return read_csv(spark, path, SOURCE_TABLES[table], null_text="NA")
-        return spark.read.load(path, self.format)
+            rows = read_csv(spark, path, SOURCE_TABLES[table], null_text="NA")
+        else:
+            rows = spark.read.load(path, self.format)
+        return _declared(rows, table, years)
 
     def fingerprint(self, spark: SparkSession, table: str) -> str:
-        return _listing_digest(spark, f"{self.path}/{table}.{self.format}")
+        """Changes whenever a file of the table is added, taken away or rewritten."""
+        path = f"{self.path}/{table}.{self.format}"
+        if not exists(spark, path):
+            return ""
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        return _sum_of(files, F.xxhash64("path", "length", "modificationTime"))
+
+    def pinned(self, years: Years | None) -> Self:
+        return self
 
 
 @dataclass(frozen=True)
 class Database:
-    """Tables behind a JDBC ``url``, read in ``connections`` ranges of their first column.
+    """Tables behind a JDBC ``url``, read over at most ``connections`` at a time.
 
     ``relations`` gives the database's own table or aliased subquery for a table, and ``columns``
-    its own names for a table's columns. ``options`` holds JDBC options such as ``user``.
+    its own names for a table's columns. ``options`` holds JDBC options such as ``user``. Each
+    connection reads equally many rows, by ranges of the table's integer columns; the first of them
+    should have an index. When a table is copied, no range has much more than ``range_rows``.
     """
 
     url: str
@@ -54,32 +71,100 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
     columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    range_rows: int = 5_000_000
+
+    def load(self, spark: SparkSession, table: str, years: Years | None = None) -> DataFrame:
+        """The table itself. Each use asks the database again, which applies the filters."""
+        remote = _RemoteTable(self, spark, table, years)
+        return remote.scan(remote.predicates(self.connections)).coalesce(self.connections)
+
+    def copy(self, spark: SparkSession, table: str, years: Years | None = None) -> DataFrame:
+        """Fetch the table once into the shared folder, and return that copy.
+
+        The ranges are fetched in waves, one per connection. So a lost executor or a dropped
+        connection costs one range, however large the table is.
+        """
+        remote, path = _RemoteTable(self, spark, table, years), scratch_folder(spark, table)
+        waves = ceil(remote.count() / self.range_rows / self.connections)
+        for wave in batched(remote.predicates(waves * self.connections), self.connections):
+            remote.scan(wave).write.parquet(path, mode="append")
+        return spark.read.schema(SOURCE_TABLES[table]).parquet(path)
+
+    def fingerprint(self, spark: SparkSession, table: str) -> str:
+        return _rows_digest(self.load(spark, table))
+
+    def pinned(self, years: Years | None) -> "DatabaseCopy":
+        return DatabaseCopy(self, years)
+
+
+@dataclass(frozen=True)
+class DatabaseCopy:
+    """The ``years`` of a database's tables, each as it was when it was first asked for."""
+
+    database: Database
+    years: Years | None = None
+    copies: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
+
+    def load(self, spark: SparkSession, table: str, years: Years | None = None) -> DataFrame:
+        if table not in self.copies:
+            self.copies[table] = self.database.copy(spark, table, self.years)
+        return _declared(self.copies[table], table, years)
+
+    def fingerprint(self, spark: SparkSession, table: str) -> str:
+        return _rows_digest(self.load(spark, table))
+
+    def pinned(self, years: Years | None) -> Self:
+        return self
+
+
+class _RemoteTable:
+    """Some years of one table, under the database's own names and types."""
+
+    def __init__(self, database: Database, spark: SparkSession, table: str, years: Years | None):
+        self.table, self.years = table, years
+        options = {"fetchsize": "10000", **database.options}
+        relation = database.relations.get(table, table)
+
+        def read(rows: str, predicates: list[str] | None = None) -> DataFrame:
+            return spark.read.jdbc(database.url, rows, predicates=predicates, properties=options)
+
+        def ask(query: str) -> list[tuple]:
+            return read(f"({query}) counted").collect()
 
-    def load(self, spark: SparkSession, table: str) -> DataFrame:
-        relation = self.relations.get(table, table)
-        renamed = self.columns.get(table, {})
+        self._read = partial(read, relation)
+        self._ranges = KeyRanges(ask, relation, database.connections)
+        renamed, described = database.columns.get(table, {}), read(relation)
         own_names = {name: renamed.get(name, name) for name in SOURCE_TABLES[table].names}
-        key = next(iter(own_names.values()))
-        options = {"url": self.url, "fetchsize": "10000", **self.options}
-        described = spark.read.load(format="jdbc", dbtable=relation, **options)
         _require_columns(described, own_names.values(), table)
-        bounds = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {relation}"
-        lowest, highest = spark.read.load(format="jdbc", query=bounds, **options).first()
-        rows = spark.read.load(
-            format="jdbc",
-            dbtable=relation,
-            partitionColumn=key,
-            lowerBound=lowest or 0,
-            upperBound=highest or 0,
-            numPartitions=self.connections,
-            **options,
-        )
-        return rows.select([F.col(own).alias(name) for name, own in own_names.items()])
+        present = {column.name.lower(): column for column in described.schema}
+        self._columns = {name: present[own.lower()] for name, own in own_names.items()}
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
 
-    def fingerprint(self, spark: SparkSession, table: str) -> str:
-        """A database does not say when a table changed, so its rows are summed up."""
-        hashed = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")
-        return str(self.load(spark, table).select(F.sum(hashed)).first()[0])
+    def count(self) -> int:
+        return self._ranges.count(self._condition())
+
+    def predicates(self, ranges: int) -> list[str]:
+        keys = [self._quoted(own) for own in self._columns.values() if _is_whole(own.dataType)]
+        return self._ranges.predicates(keys, ranges, self._condition())
+
+    def scan(self, predicates: Sequence[str]) -> DataFrame:
+        rows = self._read(list(predicates))
+        named = rows.select([rows[f"`{own.name}`"].alias(name) for name, own in self._columns.items()])
+        return _declared(named, self.table, self.years)
+
+    def _condition(self) -> str:
+        """Ids tend to follow dates, so only the wanted years may count towards the ranges."""
+        day = self._columns.get(DATED_BY.get(self.table))
+        if not self.years or not day or day.dataType != DATE:
+            return EVERY_ROW
+        return self.years.condition(self._quoted(day), literal="{{d '{}'}}")
+
+    def _quoted(self, column: StructField) -> str:
+        return self._dialect.quoteIdentifier(column.name)
+
+
+def _is_whole(kind: DataType) -> bool:
+    return isinstance(kind, IntegralType) or isinstance(kind, DecimalType) and kind.scale == 0
 
 
 @dataclass(frozen=True)
@@ -87,58 +172,88 @@ class Inbox:
     """A folder of raw files as the table ``lab_files``, each named by its path within the folder.
 
     A file that is changed becomes a new delivery. Hidden files, whose name or folder starts with
-    ``_`` or ``.`` as uploads in progress do, are listed without content. Files that were last
-    changed before ``since_millis`` are left out.
+    ``_`` or ``.`` as uploads in progress do, are listed without content. A large file other than a
+    workbook is never loaded whole: it has a ``location`` instead, from which it is read in splits.
     """
 
     path: str
-    since_millis: int = 0
-
-    def load(self, spark: SparkSession, table: str) -> DataFrame:
-        root = qualified(spark, self.path).rstrip("/")
-        # Spark's reader passes over hidden and empty files without a word.
-        passed_over = [
-            {"path": path, "length": size, "millis": millis, "content": None if size else b""}
-            for path, size, millis in walk_files(spark, root)
-            if millis >= self.since_millis and (not size or re.search(HIDDEN, path[len(root) :]))
-        ]
-        read = (
-            spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-            .where(f"modificationTime >= timestamp_millis({self.since_millis})")
-            .where(~F.expr(f"substr(path, {len(root) + 1})").rlike(HIDDEN))
-            .selectExpr("path", "length", "unix_millis(modificationTime) AS millis", "content")
-        )
-        listed = pa.Table.from_pylist(passed_over, to_arrow_schema(read.schema.toNullable()))
-        return read.union(spark.createDataFrame(listed)).selectExpr(
-            "xxhash64(path, length, millis) AS file_id",
-            f"substr(path, {len(root) + 2}) AS file_name",
-            "convert_timezone('UTC', timestamp_millis(millis)) AS received_at",
-            "content",
+    manifests: dict[str, DataFrame] | None = field(default=None, repr=False, compare=False)
+
+    def manifest(self, spark: SparkSession) -> DataFrame:
+        """The files as ``list_files`` gives them. A pinned inbox is listed only once."""
+        known = {} if self.manifests is None else self.manifests
+        if self.path not in known:
+            known[self.path] = list_files(spark, self.path)
+        return known[self.path]
+
+    def deliveries(self, listed: DataFrame) -> DataFrame:
+        """The rows of ``lab_files`` for some rows of the manifest."""
+        limit = max_whole_bytes(listed.sparkSession)
+        files = with_contents(listed, self.path, F.expr(f"length > {limit} AND NOT {IS_WORKBOOK}"))
+        received = F.expr("convert_timezone('UTC', timestamp_millis(millis))")
+        return files.withColumn("received_at", received).selectExpr(
+            *DELIVERY,
+            "IF(length = 0, X'', content) AS content",
+            *{"location"}.intersection(files.columns),
         )
 
+    def load(self, spark: SparkSession, table: str, years: Years | None = None) -> DataFrame:
+        if table != "lab_files":
+            raise ValueError(f"an inbox holds lab files, not the table {table}")
+        return self.deliveries(self.manifest(spark))
+
     def fingerprint(self, spark: SparkSession, table: str) -> str:
-        return _listing_digest(spark, self.path)
+        return _sum_of(self.manifest(spark), F.col("file_id"))
+
+    def pinned(self, years: Years | None) -> Self:
+        return replace(self, manifests={}) if self.manifests is None else self
 
 
-def _listing_digest(spark: SparkSession, path: str) -> str:
-    """Changes whenever a file is added, taken away or rewritten."""
-    digests = (sha256(repr(file).encode()).digest() for file in walk_files(spark, path))
-    return hex(sum(map(int.from_bytes, digests)))
+def _sum_of(rows: DataFrame, hashed: Column) -> str:
+    return str(rows.select(F.sum(hashed.cast("decimal(38)"))).first()[0])
+
+
+def _rows_digest(rows: DataFrame) -> str:
+    """A database does not say when a table changed, so its rows are summed up."""
+    return _sum_of(rows, F.xxhash64(F.to_json(F.struct("*"))))
 
 
 # A plain path is a folder of Parquet tables. A mapping gives each table its own location.
-Location = str | PathLike | Folder | Database | Inbox
+Place = Folder | Database | DatabaseCopy | Inbox
+Location = str | PathLike | Place
 Source = Location | Mapping[str, Location]
 
 
-def locate(source: Source, table: str) -> Folder | Database | Inbox:
-    location = source[table] if isinstance(source, Mapping) else source
+def locate(source: Source, table: str) -> Place:
+    return _place(source[table] if isinstance(source, Mapping) else source)
+
+
+def _place(location: Location) -> Place:
     return Folder(str(location)) if isinstance(location, str | PathLike) else location
 
 
-def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """One source table, with exactly its declared columns and types."""
-    return conform(locate(source, table).load(spark, table), SOURCE_TABLES[table], table)
+def pinned(source: Source, years: Years | None = None) -> Source:
+    """``source`` for a run that reads it more than once and must see the same rows each time.
+
+    A database's table is fetched on its first use and then read from a stored copy, and an inbox is
+    listed once. ``years`` are all that the run needs of the captures. Pinning again changes nothing,
+    so several jobs can share one state of the source.
+    """
+    if isinstance(source, Mapping):
+        return {table: pinned(location, years) for table, location in source.items()}
+    return _place(source).pinned(years)
+
+
+def read_table(
+    spark: SparkSession, source: Source, table: str, years: Years | None = None
+) -> DataFrame:
+    """One source table with its declared columns and types; of the captures, only ``years``."""
+    return locate(source, table).load(spark, table, years)
+
+
+def _declared(rows: DataFrame, table: str, years: Years | None) -> DataFrame:
+    rows = conform(rows, SOURCE_TABLES[table], table)
+    return rows.where(years.condition(DATED_BY[table])) if years and table in DATED_BY else rows
 
 
 def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:

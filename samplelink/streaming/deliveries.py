@@ -23,7 +23,7 @@ from samplelink.sources.lab_files import (
     without_sound_fields,
 )
 from samplelink.sources.tables import Inbox, Source, locate
-from samplelink.streaming.runner import for_each_batch, log_deliveries, stream_table, upsert_into
+from samplelink.streaming.runner import for_each_batch, stream_inbox, stream_table, upsert_into
 from samplelink.workspace import checkpoint, output_folder, store
 
 
@@ -71,7 +71,9 @@ def stream_lab_file_intake(
     folder = output_folder(spark, output_dir)
     rules = FileRules(sheet_name=sheet_name, headers=headers)
     if isinstance(inbox := locate(source, "lab_files"), Inbox):
-        source = log_deliveries(spark, inbox, f"{folder}/received")
+        files = stream_inbox(spark, inbox, f"{folder}/received", files_per_batch)
+    else:
+        files = stream_table(spark, source, "lab_files", files_per_batch)
     table = KeyedTable(spark, f"{folder}/current_samples", ["file_name"])
 
     def load(files: DataFrame, batch: int) -> None:
@@ -86,6 +88,5 @@ def stream_lab_file_intake(
         rows = sheet_rows(records).unionByName(arrived, allowMissingColumns=True)
         table.merge(rows.join(last_deliveries(versions), "file_id", "left_semi"))
 
-    files = stream_table(spark, source, "lab_files", files_per_batch)
     for_each_batch(files.where(F.col("file_name").contains(name_part)), table.path, load)
     return table.read().where("source_row IS NOT NULL").drop("received_at", "sheet_year")

@@ -1,38 +1,33 @@
 """Reading a source table as a stream, and running a stream until it has caught up."""
 
 from collections.abc import Callable
-from dataclasses import replace
-from datetime import UTC
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from samplelink.schemas import SOURCE_TABLES
 from samplelink.sources.keyed_table import KeyedTable
 from samplelink.sources.tables import Folder, Inbox, Source, locate, read_table
-from samplelink.workspace import exists
+from samplelink.workspace import checkpoint, exists
 
 
-def log_deliveries(spark: SparkSession, inbox: Inbox, folder: str) -> Folder:
-    """Append what is new in ``inbox`` to a table ``lab_files`` in ``folder``, which can stream.
+def stream_inbox(
+    spark: SparkSession, inbox: Inbox, folder: str, files_per_batch: int | None
+) -> DataFrame:
+    """Append what is new in ``inbox`` to a table ``lab_files`` in ``folder``, and stream that.
 
     Spark's own file stream would miss empty files, and a file that is sent again under its name.
+    The manifest tells which files are new, so no other file is opened.
     """
-    log, path = Folder(folder), f"{folder}/lab_files.parquet"
-
-    def unseen(inbox: Inbox) -> DataFrame:
-        files = read_table(spark, inbox, "lab_files")
-        if not exists(spark, path):
-            return files
-        return files.join(spark.read.schema(files.schema).parquet(path), "file_id", "left_anti")
-
-    # Finding the oldest new file reads no content, and then no older file has to be opened.
-    (oldest,) = unseen(inbox).selectExpr("min(received_at)").first()
-    if oldest:
-        inbox = replace(inbox, since_millis=1000 * int(oldest.replace(tzinfo=UTC).timestamp()))
-    if oldest or not exists(spark, path):
-        unseen(inbox).write.parquet(path, mode="append")
-    return log
+    path, unseen = f"{folder}/lab_files.parquet", inbox.manifest(spark)
+    if exists(spark, path):
+        logged = spark.read.schema("file_id long").parquet(path)
+        unseen = checkpoint(unseen.join(logged, "file_id", "left_anti"))
+    arrived = inbox.deliveries(unseen)
+    if not exists(spark, path) or not unseen.isEmpty():
+        arrived.write.parquet(path, mode="append")
+    return _stream_files(spark, path, arrived.schema, files_per_batch)
 
 
 def stream_table(
@@ -44,11 +39,18 @@ def stream_table(
         raise ValueError(f"table {table} can only be streamed from a folder of Parquet files")
     # The stream would fill a missing column with nulls; this read stops on it.
     read_table(spark, source, table)
-    reader = spark.readStream.schema(SOURCE_TABLES[table])
+    # As a glob, the path may be a single file as well as a folder.
+    path = f"{location.path}/{{{table}.parquet}}"
+    return _stream_files(spark, path, SOURCE_TABLES[table], files_per_batch)
+
+
+def _stream_files(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None
+) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # As a glob, the path may be a single file as well as a folder.
-    return reader.parquet(f"{location.path}/{{{table}.parquet}}")
+    return reader.parquet(path)
 
 
 def catch_up(writer: DataStreamWriter, path: str) -> None:

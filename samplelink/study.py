@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from samplelink.functions import clock
-from samplelink.functions.dates import in_years
+from samplelink.functions.dates import Years, in_years
 from samplelink.functions.grammar import BareGrammar, MarkedGrammar
 from samplelink.operators.cleaning import PLACEHOLDER
 from samplelink.operators.deduplication import CONFLICT_ON
@@ -143,5 +143,12 @@ class Study:
     conflict_on: tuple[str, ...] = CONFLICT_ON
     strict: bool = False
 
+    @property
+    def years(self) -> Years | None:
+        """The span of the seasons whose captures can give a vial."""
+        linked = [year for layout in self.layouts for year in layout.rules.years]
+        noted = [year for period in self.comment_periods for year in period.years]
+        return Years.spanning([*linked, *noted, *self.column_years])
+
 
 STUDY = Study()

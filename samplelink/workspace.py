@@ -3,9 +3,11 @@
 import logging
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -30,10 +32,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession, kind: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/{kind}-{uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or else a new one in the shared folder."""
     if not output_dir:
-        output_dir = f"{shared_folder(spark)}/output-{uuid4().hex}"
+        output_dir = scratch_folder(spark, "output")
         log.info("no output folder was given; writing to %s", output_dir)
     return str(output_dir)
 
@@ -50,7 +57,7 @@ def checkpoint_pass(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the planner's size estimate, and joins multiply estimates. Within a dozen
     passes the number has millions of digits and planning stalls. A written table has its real size.
     """
-    return store(rows, f"{shared_folder(rows.sparkSession)}/pass-{uuid4().hex}")
+    return store(rows, scratch_folder(rows.sparkSession, "pass"))
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -59,6 +66,16 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def side_by_side[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions at once, so that one fills the cores that another leaves idle.
+
+    All have ended before the first failure among them is raised.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
