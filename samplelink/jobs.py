@@ -19,6 +19,7 @@ from samplelink.plans.corrections.refreshing import (
     links_incremental_refresh,
     vials_incremental_refresh,
 )
+from samplelink.plans.corrections.republishing import republish_corrected_vials
 from samplelink.plans.effort.estimates import approx_subject_counts, approx_weight_quantiles
 from samplelink.plans.effort.sampling import (
     sampling_effort_rollup,

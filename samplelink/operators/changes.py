@@ -52,3 +52,15 @@ def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     before = old.selectExpr(*key, f"struct({values}) AS old")
     after = new.selectExpr(*key, f"struct({values}) AS new")
     return before.join(after, list(key), "full").where("NOT old <=> new")
+
+
+def count_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each whole row that two keyless tables hold unequally often, with both counts.
+
+    Null equals null. Rows are counted before the shuffle, so no number of repeats crowds a task.
+    """
+    sides = old.selectExpr("*", "1L AS _old", "0L AS _new").unionByName(
+        new.selectExpr("*", "0L AS _old", "1L AS _new")
+    )
+    counts = F.sum("_old").alias("old_count"), F.sum("_new").alias("new_count")
+    return sides.groupBy(*old.columns).agg(*counts).where("old_count != new_count")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from samplelink.operators.linkage import count_and_lowest, linkable
 from samplelink.plans.links.deciding import link_decisions
-from samplelink.sources.tables import Source, read_table
+from samplelink.sources.tables import Source, pinned, read_table
 from samplelink.study import DETAILED_LAYOUTS
 from samplelink.workspace import output_folder, store
 
@@ -19,12 +19,18 @@ def read_verdicts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def apply_verdicts(links: DataFrame, verdicts: DataFrame, captures: DataFrame) -> DataFrame:
-    """Keep, replace or remove each link as the verdicts say, and tell which in ``status``."""
+    """Keep, replace or remove each link as the verdicts say, and tell which in ``status``.
+
+    All columns of ``links`` are passed on. A ``sample_date`` among them stays the capture's date.
+    """
     approved = (
         verdicts.where("verdict")
-        .join(linkable(captures).select("capture_id", "subject_id"), "capture_id")
+        .join(linkable(captures).select("capture_id", "subject_id", "sample_date"), "capture_id")
         .groupBy("layout", "sample_id")
-        .agg(*count_and_lowest("approvals", "approved_"))
+        .agg(
+            *count_and_lowest("approvals", "approved_"),
+            F.min_by("sample_date", "capture_id").alias("approved_sample_date"),
+        )
     )
     status = """
         CASE WHEN verdict THEN 'confirmed'
@@ -32,16 +38,16 @@ def apply_verdicts(links: DataFrame, verdicts: DataFrame, captures: DataFrame) -
              WHEN NOT verdict THEN 'rejected'
              ELSE 'automatic' END
     """
-    resulting = [
-        f"CASE status WHEN 'corrected' THEN approved_{name} WHEN 'rejected' THEN NULL "
+    resulting = {
+        name: f"CASE status WHEN 'corrected' THEN approved_{name} WHEN 'rejected' THEN NULL "
         f"ELSE {name} END AS {name}"
-        for name in ("capture_id", "subject_id")
-    ]
+        for name in ("capture_id", "subject_id", "sample_date")
+    }
     return (
         links.join(approved, ["layout", "sample_id"], "left")
         .join(verdicts, PAIR, "left")
         .withColumn("status", F.expr(status))
-        .selectExpr("layout", "sample_id", "status", *resulting)
+        .selectExpr("status", *(resulting.get(name, name) for name in links.columns))
     )
 
 
@@ -53,11 +59,12 @@ def apply_link_reviews(
     An approved automatic choice is ``confirmed``. Otherwise the lowest approved capture takes its
     place, even if it was no candidate. A refused choice with no replacement is ``rejected``.
     """
+    source = pinned(source)
     reviewed = apply_verdicts(
         link_decisions(spark, source, layouts=DETAILED_LAYOUTS),
         read_verdicts(spark, source),
         read_table(spark, source, "captures"),
-    )
+    ).select("layout", "sample_id", "status", "capture_id", "subject_id")
     return store(reviewed, f"{output_folder(spark, output_dir)}/reviewed_links")
 
 
