@@ -53,6 +53,19 @@ def row_slices(batches: Batches, column: str, slice_bytes: int = SLICE_BYTES) ->
             yield batch[rows]
 
 
+def gathered(batches: Batches, column: str, size: int) -> Batches:
+    """The same rows, cut or joined into batches of about ``size`` bytes of the non-null ``column``."""
+    pending, held = [], 0
+    for rows in row_slices(batches, column, max(size // 4, 1)):
+        pending.append(rows)
+        held += rows[column].nbytes
+        if held >= size:
+            joined, pending, held = pa.concat_batches(pending), [], 0
+            yield joined
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def runs_of(batches: Batches, key: str) -> Batches:
     """One batch for each run of rows with an equal, non-null, numeric ``key``."""
     pending, current = [], None
@@ -82,6 +95,13 @@ def to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
         yield pa.record_batch(list(zip(*pending)), schema)
 
 
+def translated(texts: pa.Array, characters: bytes, replacement: bytes) -> pa.Array:
+    """The non-null ``texts`` with one ASCII ``replacement`` for each of the ASCII ``characters``."""
+    data, borders = raw_bytes(texts)
+    changed = data.tobytes().translate(bytes.maketrans(characters, replacement * len(characters)))
+    return binaries(np.frombuffer(changed, np.uint8), borders).view(pa.string())
+
+
 class Words(NamedTuple):
     """The words of several texts end to end, as positions in their ``vocabulary``."""
 
