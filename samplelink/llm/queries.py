@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from samplelink.llm.archive import restore_records, store_records
 from samplelink.llm.cluster import whole_text
+from samplelink.llm.collocations import mine_collocations
 from samplelink.llm.decontamination import find_contamination
+from samplelink.llm.divergence import audit_sources
 from samplelink.llm.jaccard import Similarity, near_duplicates
 from samplelink.llm.main_text import extract_main_text, practice_pages, train_extractor
 from samplelink.llm.packing import cut_pieces, pack_pieces
 from samplelink.llm.quality import judge_quality
 from samplelink.llm.secret_scan import BASE_RULES, find_secrets
+from samplelink.llm.sentence_pieces import PieceModel, encode_and_decode
 from samplelink.llm.sharding import assign_shards, read_shards, write_shards
 from samplelink.llm.token_files import read_token_files, write_token_files
 from samplelink.llm.tokenizing import Vocabulary
@@ -125,3 +128,24 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.col("longest.length").alias("longest_match"),
         F.col("longest.start").alias("longest_match_start"),
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two to five words that occur 100 times or more."""
+    return mine_collocations(read_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the 50 terms that each overuses most."""
+    return audit_sources(read_table(spark, folder, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of them and of their text."""
+    coded = encode_and_decode(read_table(spark, folder, "documents"), PieceModel.load(spark))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

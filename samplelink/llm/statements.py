@@ -57,3 +57,81 @@ FROM (
     FROM pages
 )
 """
+
+# All of ``phrase_collocations``.
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]'
+        )) AS piece
+        FROM documents
+    )
+), counts AS (
+    SELECT lang, words[first:first + size - 1] AS gram, count(*) AS f
+    FROM (
+        SELECT *, unnest(range(1, len(words) - size + 2)) AS first
+        FROM (SELECT *, unnest(range(1, 6)) AS size FROM pieces)
+    )
+    GROUP BY ALL HAVING f >= 100
+), within AS (
+    SELECT lang, gram[first:last] AS gram, f
+    FROM (
+        SELECT *, unnest(range(first + 1, len(gram) + 1)) AS last
+        FROM (SELECT *, unnest(range(1, len(gram))) AS first FROM counts)
+    )
+    WHERE last - first + 1 < len(gram)
+), cuts AS (
+    SELECT lang, gram, f AS a, unnest(range(1, len(gram))) AS cut
+    FROM counts ANTI JOIN within USING (lang, gram, f)
+), weakest AS (
+    SELECT c.lang, array_to_string(c.gram, ' ') AS phrase, a, head.f AS l, tail.f AS r, n,
+        (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts AS c
+    JOIN counts AS head ON head.lang = c.lang AND head.gram = c.gram[:cut]
+    JOIN counts AS tail ON tail.lang = c.lang AND tail.gram = c.gram[cut + 1:]
+    JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) AS t ON t.lang = c.lang
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.gram ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest QUALIFY rank <= 2000
+"""
+
+# All of ``source_divergence``.
+SOURCE_DIVERGENCE = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS body
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source,
+        unnest(regexp_extract_all(body, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term, count(*) AS in_lang FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 30
+), members AS (SELECT DISTINCT lang, source FROM docs), shares AS (
+    SELECT lang, source, term, coalesce(used, 0) AS own,
+        1 + 1000000000::HUGEINT * (own + 5) // sum(own + 5) OVER same AS p,
+        1 + 1000000000::HUGEINT * (in_lang + 5) // sum(in_lang + 5) OVER same AS q
+    FROM members JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS used FROM uses GROUP BY ALL)
+        USING (lang, source, term)
+    WINDOW same AS (PARTITION BY lang, source)
+), findings AS (
+    SELECT m.lang, m.source, 'pair' AS part, o.source AS item,
+        coalesce(sum(abs(mine.p - theirs.p)), 0) AS value
+    FROM members AS m JOIN members AS o ON o.lang = m.lang AND o.source != m.source
+    LEFT JOIN shares AS mine ON mine.lang = m.lang AND mine.source = m.source
+    LEFT JOIN shares AS theirs
+        ON theirs.lang = o.lang AND theirs.source = o.source AND theirs.term = mine.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE own > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM findings QUALIFY part = 'pair' OR rank <= 50
+"""

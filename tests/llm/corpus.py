@@ -2,7 +2,9 @@
 
 from random import Random
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.tables import frame
@@ -47,3 +49,10 @@ def documents(spark, rows, partitions: int = 3):
 
 def id_bytes(ids) -> bytes:
     return np.array(ids, "<u4").tobytes()
+
+
+def over_documents(sql: str, folder) -> pa.Table:
+    """Run ``sql`` in DuckDB over the table ``documents`` in ``folder``."""
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        return pa.table(database.sql(sql))
