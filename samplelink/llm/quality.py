@@ -25,6 +25,9 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 WINDOW_WORDS = 8
 
+# Any text repeats its words if it is long enough, so variety is measured stretch by stretch.
+STRETCH_WORDS = 400
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -39,7 +42,7 @@ RULES = (
     Rule("symbols", "try_divide(n_symbols, greatest(n_symbols, n_words))", 0.02),
     Rule("capitals", "try_divide(n_capitals, word_chars)", 0.05),
     Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", 0.3),
-    Rule("repeated_words", "1 - try_divide(n_distinct_words, least(n_words, 400))", 0.5),
+    Rule("repeated_words", "1 - try_divide(n_fresh_words, n_words)", 0.5),
 )
 
 
@@ -95,7 +98,8 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
 
     Words are separated by ASCII white space, and lines by line feeds; lines without a word do not
     count. ``n_dup_lines`` are those equal to an earlier one. ``n_repeat_words`` lie in a window of
-    ``WINDOW_WORDS`` words that the text has more than once.
+    ``WINDOW_WORDS`` words that the text has more than once. ``n_fresh_words`` sums the distinct
+    words of all the stretches of ``STRETCH_WORDS`` that the text falls into.
     """
     return _counted(_texts(docs, stratum)).drop("row")
 
@@ -200,7 +204,7 @@ def _counted(rows: DataFrame) -> DataFrame:
         "n_repeat_words": _repeat_words(F.col("words")),
         "n_lines": F.size("lines"),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
-        "n_distinct_words": F.size(F.array_distinct("words")),
+        "n_fresh_words": _fresh_words(F.col("words")),
     }
     rows = with_settled(rows, **{name: count.cast("long") for name, count in counts.items()})
     return rows.drop("text", "words", "lines").withColumn(
@@ -226,6 +230,14 @@ def _first_step(rule: Rule, control: RiskControl) -> Column:
     return F.floor(margin * control.steps / (1 - rule.strictest)) + 1
 
 
+def _fresh_words(words: Column) -> Column:
+    def add_stretch(total: Column, first: Column) -> Column:
+        places = indices(first, F.least(first + STRETCH_WORDS, F.size(words)))
+        return total + F.size(F.array_distinct(F.transform(places, lambda at: words[at])))
+
+    return F.aggregate(indices(0, F.size(words), STRETCH_WORDS), F.lit(0), add_stretch)
+
+
 def _windows(words: Column, width: int) -> Column:
     """A 64-bit hash of every run of ``width`` words, made from those of two runs half as long."""
     if width == 1:

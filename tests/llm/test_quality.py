@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from samplelink.llm.quality import (
+    RULES,
     RiskControl,
     Rule,
     binomial_tail,
@@ -144,7 +145,7 @@ def test_dropping_agrees_with_the_verdicts_and_shuffles_no_text(spark, settings,
     docs, labels = (read_table(spark, study_source, name) for name in ("documents", "labels"))
     kept, verdicts = drop_low_quality(docs, labels), judge_quality(docs, labels)
     assert not verdicts.where("NOT kept AND NOT base_failed").isEmpty()
-    assert_same_rows(kept.select("doc_id"), verdicts.where("kept").select("doc_id"))
+    assert_same_rows(kept.select("doc_id", "lang"), verdicts.where("kept")["doc_id", "stratum"])
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning" not in plan and plan.count("Join") == 1
 
@@ -154,3 +155,48 @@ def test_without_labels_only_the_base_rules_reject(spark):
     labels = frame(spark, LABELS, [])
     assert_same_rows(judge_quality(docs, labels).select("doc_id", "kept"), [(1, False), (2, True)])
     assert judge_quality(documents(spark, []), labels).isEmpty()
+
+
+def test_repetitive_texts_score_alike_at_any_length(spark):
+    def few_words(n_words):
+        return " ".join(Random(n_words).choices("abcdefgh", k=n_words))
+
+    rows = [(n, few_words(n)) for n in (400, 4_000, 20_000)] + [(0, prose(1, 20_000)), (1, "one")]
+    share = F.expr(next(rule.share for rule in RULES if rule.name == "repeated_words"))
+    shares = dict(measure(documents(spark, rows)).select("doc_id", share).collect())
+    assert [shares[n] for n in (400, 4_000, 20_000)] == pytest.approx([0.98] * 3)
+    assert shares[1] == 0 < shares[0] < 0.01
+
+
+def plain_verdicts(rows, labels, control):
+    """Try every step of the ladder in each language, rejecting by the share of symbols."""
+    shares = {doc_id: text.count("#") / len(text.split()) for doc_id, text, _ in rows}
+    langs = {lang for *_, lang in rows}
+    for lang in langs:
+        own = [doc_id for doc_id, _, its_lang in rows if its_lang == lang]
+        n_good, best = sum(labels.get(doc_id) == 1 for doc_id in own), (0, set())
+        for step in range(1, control.steps + 1):
+            cutoff = 1 - step * (1 - control.rules[0].strictest) / control.steps
+            rejected = {doc_id for doc_id in own if shares[doc_id] > cutoff}
+            bad, good = (sum(labels.get(doc_id) == n for doc_id in rejected) for n in (0, 1))
+            p_value = exact_tail(good, n_good, control.max_false_rejection)
+            benefit = bad - control.false_rejection_cost * good
+            if p_value <= (1 - control.confidence) / len(langs) and benefit > best[0]:
+                best = benefit, rejected
+        yield from ((doc_id, doc_id not in best[1]) for doc_id in own)
+
+
+def test_verdicts_equal_trying_every_cutoff(spark):
+    random, rows, labels = Random(3), [], {}
+    for doc_id in range(900):
+        lang, quality = random.choice(["en"] * 9 + ["de"] * 5 + ["rare"]), random.randint(0, 1)
+        n_symbols = int(random.triangular(0, 40, 0 if quality else 25))
+        words = [f"w{n}" + "#" * (n < n_symbols) for n in range(41)]
+        rows.append((doc_id, " ".join(words), lang))
+        labels |= {doc_id: quality} if doc_id % 5 else {}
+    control = RiskControl(rules=RULES[:1], max_false_rejection=0.15, false_rejection_cost=1)
+    docs = frame(spark, "doc_id long, text string, lang string", rows)
+    found = judge_quality(docs, frame(spark, LABELS, labels.items()), control)
+    expected = list(plain_verdicts(rows, labels, control))
+    assert {rows[doc_id][2] for doc_id, kept in expected if not kept} == {"en", "de"}
+    assert_same_rows(found.select("doc_id", "kept"), expected)
