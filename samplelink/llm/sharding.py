@@ -12,11 +12,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplelink.llm.batches import Batches
-from samplelink.llm.cluster import attach, materialize, prepare_workers, whole_text
+from samplelink.llm.cluster import (
+    attach,
+    materialize,
+    prepare_workers,
+    shuffle_partitions,
+    whole_text,
+)
 from samplelink.operators.keys import lookup
 from samplelink.operators.stacking import stack
 
@@ -27,19 +33,23 @@ TIER_RATIO = 64
 # bytes come first.
 EMPHASIS = np.array([1.0, 0.3, 0.05])
 
+# A shard with this much more than its share of the bytes still counts as level.
+MAX_OVERFILL = 0.05
+
 
 def assign_shards(
-    docs: DataFrame,
-    shards: int,
-    tokens: Column,
-    min_split_rows: int = 1_000,
-    lane_groups: int = 50_000,
+    docs: DataFrame, shards: int, tokens: Column, lane_groups: int = 50_000
 ) -> DataFrame:
     """All rows and columns of ``docs`` with their ``shard``, which replaces a column of that name.
 
     A row weighs the UTF-8 bytes of its ``text`` plus one, its ``tokens``, and one row. Equal texts
-    share a shard, null counting as empty. Only a group of over ``min_split_rows`` that no shard
-    could hold is split, by ``doc_id``. Repeated rows and rows without an id are placed like others.
+    share a shard however many they are, null counting as empty. A group is split, by ``doc_id``,
+    only where the shards cannot be level in bytes otherwise: its bytes overfill a shard by more
+    than ``MAX_OVERFILL``, and one copy alone does not. A text longer than that stays whole.
+
+    Repeated rows and rows without an id are placed like others. Equally heavy groups go in the
+    order of their texts' digests, and to the first of equally fitting shards, counted from a place
+    that differs by lane. An empty table gives an empty one.
     """
     prepare_workers(docs.sparkSession)
     group = F.unhex(F.md5(whole_text())).alias("group")
@@ -50,9 +60,10 @@ def assign_shards(
     sums = [F.sum(name).alias(name) for name in LOADS]
     capacity = np.array([max(total or 0, 1) for total in rows.agg(*sums).first()]) / shards
     weight = F.greatest(*(F.col(name) / limit for name, limit in zip(LOADS, capacity.tolist())))
-    is_oversized = (weight > 1) & (F.col("rows") > min_split_rows)
+    most_bytes = (1 + MAX_OVERFILL) * float(capacity[0])
+    is_oversized = (F.col("bytes") > most_bytes) & (F.expr("bytes / rows") <= most_bytes)
     oversized = rows.groupBy("group").agg(*sums).where(is_oversized)
-    # Each of these fills a shard in one of three ways, so there are fewer than three per shard.
+    # Each of these fills more than a shard, so they are fewer than the shards.
     splits = F.broadcast(materialize(oversized.select("group", F.ceil(16 * weight).alias("parts"))))
 
     def in_parts(table: DataFrame) -> DataFrame:
@@ -69,24 +80,36 @@ def assign_shards(
 def write_shards(sharded: DataFrame, folder: str) -> None:
     """Write the result of ``assign_shards`` to a new Parquet table, by shard and then ``doc_id``.
 
-    A shard is written by as many tasks as its size asks for. The column ``slot`` is replaced.
+    The column ``slot`` is set to each row's place in its shard, from 0. The ids are cut into blocks
+    and each block of a shard is written by a task of its own, which knows from counting where its
+    slots begin. So each file holds one run of slots, and the texts are shuffled only once.
     """
-    ordered = sharded.repartitionByRange("shard", "doc_id").sortWithinPartitions("shard", "doc_id")
-    writer = ordered.withColumn("slot", F.monotonically_increasing_id()).write
-    # A divided table without rows would have no file to keep its columns in.
-    writer.parquet(folder, partitionBy=None if sharded.isEmpty() else "shard", compression="zstd")
+    rows = sharded.select(F.struct("*").alias("row"), "shard", F.col("doc_id").cast("long"))
+    placed = materialize(rows.drop("row"))
+    (shards,) = placed.agg(F.max("shard") + 1).first()
+    if shards is None:
+        # A divided table without rows would have no file to keep its columns in.
+        sharded.withColumn("slot", F.lit(0).cast("long")).write.parquet(folder)
+        return
+    blocks = -(-shuffle_partitions(sharded.sparkSession) // shards)
+    borders = placed.approxQuantile("doc_id", [n / blocks for n in range(blocks)], 0.1 / blocks)[1:]
+    passed = F.filter(F.lit(borders).cast("array<double>"), lambda at: at <= F.col("doc_id"))
+    task = (F.col("shard") * blocks + F.size(passed)).cast("int").alias("task")
+    earlier = "PARTITION BY shard ORDER BY task ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    first = F.expr(f"coalesce(sum(count(*)) OVER ({earlier}), 0) AS first_slot")
+    firsts = materialize(placed.select("shard", task).groupBy("shard", "task").agg(first))
+    rows = attach(rows.select("*", task), firsts.drop("shard"), ["task"])
+    ordered = rows.repartitionById(shards * blocks, "task").sortWithinPartitions("shard", "doc_id")
+    # The lower bits of this id count the rows of a task.
+    slot = F.col("first_slot") + F.monotonically_increasing_id() % (1 << 33)
+    kept = [F.col("row")[name].alias(name) for name in sharded.drop("shard", "slot").columns]
+    writer = ordered.select(*kept, slot.alias("slot"), "shard").write
+    writer.parquet(folder, partitionBy="shard", compression="zstd")
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The written rows, with their ``shard`` and a ``slot`` that counts from 0 within each."""
-    rows = spark.read.parquet(folder)
-    # A stored slot has the number of the task that wrote it in its upper bits.
-    rows = rows.select(F.struct("*").alias("row"), "shard", F.shiftright("slot", 33).alias("task"))
-    earlier = Window.partitionBy("shard").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.zeroifnull(F.sum(F.count("*")).over(earlier)) - F.min("row.slot")
-    shifts = materialize(rows.groupBy("shard", "task").agg(shift.alias("shift")))
-    row = F.col("row").withField("slot", F.col("row.slot") + F.col("shift")).alias("row")
-    return attach(rows, shifts, ["shard", "task"], "inner").select(row).select("row.*")
+    """The rows that ``write_shards`` wrote, with their ``shard`` and ``slot``."""
+    return spark.read.parquet(folder)
 
 
 def place(demands: np.ndarray, residual: np.ndarray) -> np.ndarray:

@@ -4,11 +4,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from samplelink.llm.queries import balanced_shards
-from samplelink.llm.sharding import assign_shards, place, read_shards, write_shards
+from samplelink.llm.sharding import EMPHASIS, assign_shards, place, read_shards, write_shards
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_DOCS, documents
 from tests.tables import read_rows
@@ -60,6 +61,37 @@ def test_a_group_too_large_for_a_shard_is_split(spark):
     assert spread(loads_of(assign_shards(documents(spark, rows), 8, words()))).max() < 0.03
 
 
+def test_equal_texts_whose_bytes_fit_stay_together_however_many(spark):
+    rows = [(n, f"ordinary text {n} " * 20) for n in range(3_000)]
+    rows += [(3_000 + n, "same") for n in range(5_000)]
+    sharded = assign_shards(documents(spark, rows), 16, words())
+    assert sharded.where("text = 'same'").select("shard").distinct().count() == 1
+    assert spread(loads_of(sharded))[0] < 0.05
+
+
+def test_placement_equals_a_plain_greedy_packing(spark):
+    texts = [("x" * (1 + n % 7) + " " * (n % 3 + 1)) * 200 for n in range(60)]
+    texts = [text[: 200 + 3 * n] for n, text in enumerate(texts)]
+    loads = {text: np.array([len(text) + 1, len(text.split()), 1]) for text in texts}
+    capacity, used, expected = sum(loads.values()) / 4, [0] * 4, []
+    for text in sorted(texts, key=len, reverse=True):
+        fits = [sum(EMPHASIS**2 * loads[text] * (capacity - own) / capacity**2) for own in used]
+        shard = fits.index(max(fits))
+        used[shard] = used[shard] + loads[text]
+        expected.append((text, shard))
+    sharded = assign_shards(documents(spark, list(enumerate(texts))), 4, words())
+    assert_same_rows(sharded.select("text", "shard"), expected)
+
+
+def test_each_file_holds_one_run_of_real_slots(spark, tmp_path):
+    sharded = spark.range(2_000).selectExpr("id * id * id AS doc_id", "int(id % 2) AS shard")
+    write_shards(sharded, f"{tmp_path}/shards")
+    for shard in (0, 1):
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+        assert len(files) > 1 and slots == list(range(1_000))
+
+
 @pytest.mark.parametrize("rows", [ODD_DOCS, []], ids=["odd", "empty"])
 def test_every_row_is_written_once(spark, tmp_path, rows, no_broadcasts):
     docs = documents(spark, rows)
