@@ -38,14 +38,26 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
 
+# A private key runs to its END line, whatever quoting or escaping lies between.
+_KEY_LABEL = r"[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_WHOLE_KEY = rf"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_KEY_LABEL}"
+
+# Without that line, it runs over header lines and base 64 up to the first word of ordinary prose.
+_BASE64 = r"(?:[A-Za-z0-9+/=]|\\++(?:/|u00[23][BDFbdf]))"
+_BETWEEN_LINES = r"""(?:\\++[nrt\r\n]|<br ?/?>|\+\s|[\s"',>#*])*+"""
+_KEY_LINES = (
+    r"(?:Proc-Type|DEK-Info): ?[\w,-]*+",
+    r"""(?:Version|Comment): [^\r\n\\"]*+""",
+    rf"{_BASE64}{{16,}}+",
+    rf"{_BASE64}++(?![^\r\n\\])",
+    rf"(?![A-Z]?[a-z]*+(?!{_BASE64})){_BASE64}++",
+)
+_CUT_OFF_KEY = f"(?:{_BETWEEN_LINES}(?:{'|'.join(_KEY_LINES)}))*+"
+
 # Publicly documented formats of keys and tokens.
 RULES = (
     *BASE_RULES,
-    SecretRule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-        r"(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    ),
+    SecretRule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})"),
     SecretRule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
@@ -84,14 +96,17 @@ def redact_secrets(
     Spans that overlap share one marker. ``length_column`` is set to a redacted text's number of
     code points. Rows without a secret, those with a null text too, stay as they are.
     """
+
+    def updated(cleaned: Column) -> Column:
+        row = F.col("row").withField("text", F.coalesce(cleaned, "row.text"))
+        if not length_column:
+            return row
+        length = F.coalesce(F.length(cleaned), F.col("row")[length_column])
+        return row.withField(length_column, length)
+
     spans = F.col("spans")
-    cleaned = F.when(F.size(spans) > 0, _redacted(F.col("text"), spans, marker))
-    row = F.col("row").withField("text", F.coalesce("cleaned", "row.text"))
-    if length_column:
-        length = F.coalesce(F.length("cleaned"), F.col("row")[length_column])
-        row = row.withField(length_column, length)
-    rows = with_settled(_with_spans(docs, rules, None), cleaned=cleaned)
-    return rows.select(row.alias("row")).select("row.*")
+    row = let(F.when(F.size(spans) > 0, _redacted(F.col("text"), spans, marker)), updated)
+    return _with_spans(docs, rules, None).select(F.inline_outer(F.array(row)))
 
 
 def _with_spans(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None) -> DataFrame:

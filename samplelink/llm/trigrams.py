@@ -9,13 +9,15 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
-from re import _parser as syntax
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplelink.llm.cluster import id_and_text
 
+# Python's parser of patterns is not public. Where it is absent, every rule scans all texts.
+syntax = getattr(re, "_parser", None)
+
 # A part of a pattern with more spellings than this is treated as unknown text.
 MAX_SPELLINGS = 16
 PIECE_CHARS = 128
@@ -48,7 +50,7 @@ class Query:
 
 def trigram_query(pattern: str) -> Query | None:
     """What every text with a match must hold; None if no trigram is mandatory."""
-    if _READ_DIFFERENTLY.search(pattern):
+    if syntax is None or _READ_DIFFERENTLY.search(pattern):
         return None
     try:
         return _required(*_sequence(syntax.parse(pattern)))
