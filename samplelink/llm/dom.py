@@ -1,10 +1,10 @@
-"""A page as a tree of block elements and runs of text, and the features of its nodes."""
+"""A page as a tree of block elements and runs of text."""
 
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # In a labelled page, text is main text if the nearest element with this attribute says "1".
 LABEL_ATTRIBUTE = "data-main"
@@ -19,7 +19,8 @@ BLOCK_KINDS = {
     "list": "ul ol dl",
     "cell": "td th caption",
     "table": "table thead tbody tfoot tr",
-    "box": "div section center html body",
+    "box": "div center html body",
+    "section": "section",
     "article": "article",
     "main": "main",
     "header": "header",
@@ -43,44 +44,38 @@ IMPLIED_ENDS = {
     "tbody": {"td", "th", "tr", "thead"},
 }
 
-# Words in tag names, classes, ids and roles. The model learns what each family of them means.
-HINTS = {
-    "landmark": "article main",
-    "content": "content post entry story text body prose blog",
-    "masthead": "header masthead banner topbar logo head",
-    "form": "form search login signup",
-    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar",
-    "footer": "footer foot contentinfo copyright legal colophon imprint",
-    "sidebar": "aside sidebar side complementary widget rail related recommended popular trending",
-    "advert": "ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo",
-    "notice": "cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe",
-    "comments": "comment comments reply replies respond responses discussion disqus feedback",
-    "trimmings": "share sharing social tags meta byline",
-}
-HINT_BIT = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
-ASIDE_HINTS = (1 << len(HINTS)) - HINT_BIT["menu"]
-
-# With one of these hints, even an inline element is a node of its own.
-STANDALONE_HINTS = HINT_BIT["advert"] | HINT_BIT["notice"] | HINT_BIT["footer"]
+# The id of one of these is mostly made from its topic, to link to it, and not from its function.
+ANCHORS = set("section h1 h2 h3 h4 h5 h6".split())
 
 # Python refuses to convert a number of thousands of digits. It would stand for no character anyway.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Names(NamedTuple):
+    """What a site calls an element. The ``id`` of one of the ``ANCHORS`` is its ``anchor``."""
+
+    classes: str = ""
+    id: str = ""
+    anchor: str = ""
+    role: str = ""
+
+
+UNNAMED = Names()
+
+
 @dataclass(slots=True)
 class Node:
     """A block element, or a run of ``text``. The counts cover all that lies beneath it."""
 
     parent: int
     kind: int = 0
-    hints: int = 0
-    name: str = ""
+    names: Names = UNNAMED
     text: str = ""
     is_main: bool = False
     chars: int = 0
     link_chars: int = 0
+    paragraph_chars: int = 0
     stops: int = 0
     tags: int = 0
     controls: int = 0
@@ -101,6 +96,8 @@ def parse_page(html: str) -> list[Node]:
         parent.is_main |= node.is_main
         parent.chars += node.chars
         parent.link_chars += node.link_chars
+        node.paragraph_chars = node.chars if node.kind == KIND_OF["p"] else node.paragraph_chars
+        parent.paragraph_chars += node.paragraph_chars
         parent.stops += node.stops
         parent.tags += node.tags
         parent.controls += node.controls
@@ -118,7 +115,10 @@ def parse_page(html: str) -> list[Node]:
 
 @dataclass(slots=True)
 class _Open:
-    """An open element, and what holds for the text inside it."""
+    """An open element, and what holds for the text inside it.
+
+    ``inline`` has the names of the outermost named inline element within the block.
+    """
 
     tag: str
     block: int = 0
@@ -126,6 +126,7 @@ class _Open:
     is_shown: bool = True
     is_link: bool = False
     is_main: bool = False
+    inline: Names = UNNAMED
 
 
 class _TreeBuilder(HTMLParser):
@@ -136,7 +137,7 @@ class _TreeBuilder(HTMLParser):
         self.nodes = [Node(-1, KIND_OF["html"])]
         self.stack = [_Open("")]
         self.open_tags = Counter()
-        self.pieces, self.link_chars = [], 0
+        self.pieces, self.holders, self.link_chars = [], [], 0
 
     def handle_starttag(self, tag, attrs):
         if tag in KIND_OF or tag == "hr":
@@ -162,15 +163,13 @@ class _TreeBuilder(HTMLParser):
             outer.is_link or tag == "a",
             attributes.get(LABEL_ATTRIBUTE, "1" if outer.is_main else "0") == "1",
         )
-        name = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
-        hints = 0 if tag in ("html", "body") else _hints(f"{tag} {name}")
-        if tag in KIND_OF or hints & STANDALONE_HINTS:
-            self.end_run()
-            element.block = len(self.nodes)
-            element.block_tag = tag if tag in KIND_OF else element.block_tag
-            kind = KIND_OF.get(tag, KIND_OF["div"])
-            node = Node(outer.block, kind, hints, attributes.get("class", ""), titles=tag == "h1")
-            self.nodes.append(node)
+        names = _names(tag, attributes) if attributes or "-" in tag else UNNAMED
+        if tag in KIND_OF:
+            element.block, element.block_tag = len(self.nodes), tag
+            names = outer.inline if names == UNNAMED else names
+            self.nodes.append(Node(outer.block, KIND_OF[tag], names, titles=tag == "h1"))
+        else:
+            element.inline = names if outer.inline == UNNAMED else outer.inline
         self.stack.append(element)
         self.open_tags[tag] += 1
 
@@ -187,22 +186,35 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         if self.stack[-1].is_shown:
             self.pieces.append(data)
-            self.link_chars += len(data.strip()) if self.stack[-1].is_link else 0
+            if visible := len(data.strip()):
+                self.holders.append(self.stack[-1])
+                self.link_chars += visible * self.stack[-1].is_link
 
     def parse_marked_section(self, i, report=1):
         """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(i, report)
 
     def end_run(self) -> None:
+        """An inline element never parts a run, but it lends its names to one that it fills."""
         if text := " ".join("".join(self.pieces).split()):
-            inner = self.stack[-1]
-            run = Node(inner.block, text=text, is_main=inner.is_main, chars=len(text), runs=1)
+            run = Node(self.stack[-1].block, text=text, chars=len(text), runs=1)
+            run.is_main = any(holder.is_main for holder in self.holders)
+            names = {holder.inline for holder in self.holders}
+            if len(names) == 1 and self.nodes[run.parent].kind >= KIND_OF["div"]:
+                (run.names,) = names
             run.link_chars = min(self.link_chars, len(text))
             run.stops = text.count(".") + text.count(",")
             self.nodes.append(run)
-        self.pieces, self.link_chars = [], 0
-
-
-@lru_cache(maxsize=4096)
-def _hints(words: str) -> int:
-    return sum({HINT_BIT.get(word.lower(), 0) for word in _WORD.findall(words)})
+        self.pieces, self.holders, self.link_chars = [], [], 0
+
+
+def _names(tag: str, attributes: dict[str, str]) -> Names:
+    """A custom element's tag counts as a class. Names on the whole page tell no parts apart."""
+    if tag in ("html", "body"):
+        return UNNAMED
+    classes, own_id = attributes.get("class", ""), attributes.get("id", "")
+    return Names(
+        f"{tag} {classes}" if "-" in tag else classes,
+        *(("", own_id) if tag in ANCHORS else (own_id, "")),
+        attributes.get("role") or attributes.get("itemprop", ""),
+    )

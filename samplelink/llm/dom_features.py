@@ -1,70 +1,114 @@
 """What the main-text model knows about each node of a page."""
 
 from collections import Counter
+from collections.abc import Mapping
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
 
-from samplelink.llm.dom import ASIDE_HINTS, HINT_BIT, HINTS, KIND_OF, Node
+from samplelink.llm.attribute_tokens import NameOdds, name_odds
+from samplelink.llm.dom import KIND_OF, UNNAMED, Node
 
 FIRST_CONTAINER = KIND_OF["div"]
 FURNITURE = KIND_OF["aside"]
-LANDMARK = HINT_BIT["article"]
+LANDMARKS = (KIND_OF["article"], KIND_OF["main"])
+PROSE_OPENINGS = [KIND_OF[tag] for tag in ("h1", "h2", "p", "li")]
 
+# In looking for the core of a page, parts whose names have worse log odds are passed over.
+ASIDE_ODDS = -2.5
 
-class _Place(NamedTuple):
-    """What a node inherits. Its ``container`` is the nearest box at or above it."""
 
-    depth: int
-    hints: int
-    aside_depth: int
-    landmark_depth: int
-    container: int
+class _Place(NamedTuple):
+    """What a node inherits. Its ``container`` is the nearest box at or above it.
+
+    ``worst`` has the lowest log odds of a name on the way up, and ``named`` the nearest named node.
+    ``records`` counts the most look-alike siblings of several runs, as comments and teasers are.
+    """
+
+    depth: int = 0
+    aside_depth: int = -1
+    landmark_depth: int = -1
+    container: int = 0
+    named: int = 0
+    worst: float = 0.0
+    records: int = 0
+    in_furniture: bool = False
+    in_form: bool = False
+    in_header: bool = False
 
     @property
     def is_aside(self) -> bool:
-        """Whether the nearest hint on the way up is that of a menu, an advert or the like."""
+        """Whether the nearest sign on the way up is that of a menu, an advert or the like."""
         return self.aside_depth >= max(self.landmark_depth, 0)
 
 
-def node_features(pages: list[list[Node]]) -> np.ndarray:
+class _Siblings(NamedTuple):
+    """A node's siblings: how many and how long, how many are like it, and its neighbours' kinds."""
+
+    before: int = 0
+    after: int = 0
+    mean_chars: float = 0.0
+    twins: int = 1
+    paragraphs_before: int = 0
+    paragraphs_after: int = 0
+    previous_kind: int = -1
+    next_kind: int = -1
+
+
+def node_features(pages: list[list[Node]], token_odds: Mapping[int, float]) -> np.ndarray:
     """A row for each node of the ``pages``: its subtree, ancestors, siblings and attributes."""
-    rows = np.array([row for nodes in pages if nodes for row in _page_rows(nodes)], np.float32)
-    masks = rows[:, :2].astype(np.int32)
-    bits = masks[:, :, None] >> np.arange(len(HINTS), dtype=np.int32) & 1
-    return np.hstack([rows[:, 2:], bits.reshape(len(rows), -1)], dtype=np.float32)
+    odds_of = cache(partial(name_odds, log_odds=token_odds))
+    rows = [
+        row
+        for nodes in filter(None, pages)
+        for row in _page_rows(nodes, [odds_of(node.names) for node in nodes])
+    ]
+    return np.array(rows, np.float32)
 
 
-def _places(nodes: list[Node]) -> list[_Place]:
-    places = [_Place(0, 0, -1, -1, 0)]
+def _first_kind(nodes: list[Node], node: Node) -> int:
+    return nodes[node.children[0]].kind if node.children else -1
+
+
+def _places(nodes: list[Node], odds: list[NameOdds], siblings: list[_Siblings]) -> list[_Place]:
+    places = [_Place()]
     for position, node in enumerate(nodes[1:], 1):
-        above = places[node.parent]
+        above, own = places[node.parent], odds[position]
         depth = above.depth + 1
         # A box with the title and much of the text is no sidebar, whatever its class says.
         is_wrapper = node.titles and node.kind != FURNITURE and 6 * node.chars > nodes[0].chars
-        is_aside = node.hints & ASIDE_HINTS and not is_wrapper
-        is_landmark = node.hints & LANDMARK and not above.is_aside
+        by_class = own.worst_class + max(own.best_class, 0)
+        worst = 0.0 if is_wrapper else min(by_class, own.id, own.role)
+        is_record = node.runs > 1 and node.kind >= KIND_OF["li"] and node.kind != KIND_OF["tr"]
+        is_record = is_record and _first_kind(nodes, node) not in PROSE_OPENINGS
         places.append(
             _Place(
                 depth,
-                above.hints | node.hints,
-                depth if is_aside else above.aside_depth,
-                depth if is_landmark else above.landmark_depth,
+                depth if worst < ASIDE_ODDS or node.kind == FURNITURE else above.aside_depth,
+                depth if node.kind in LANDMARKS and not above.is_aside else above.landmark_depth,
                 position if node.kind >= FIRST_CONTAINER or node.runs > 1 else above.container,
+                position if node.names != UNNAMED or node.kind in LANDMARKS else above.named,
+                min(above.worst, worst),
+                max(above.records, siblings[position].twins * (is_record and not node.titles)),
+                above.in_furniture or node.kind == FURNITURE,
+                above.in_form or node.kind == KIND_OF["form"] and 2 * node.runs < nodes[0].runs,
+                above.in_header or node.kind == KIND_OF["header"],
             )
         )
     return places
 
 
-def _page_rows(nodes: list[Node]) -> list[tuple]:
-    places = _places(nodes)
+def _page_rows(nodes: list[Node], odds: list[NameOdds]) -> list[tuple]:
+    siblings = _siblings(nodes)
+    places = _places(nodes, odds, siblings)
     # Prose is unlinked text outside menus and the like. The core holds most of it at first hand.
     prose, own_prose = [0] * len(nodes), [0] * len(nodes)
     for position in range(len(nodes) - 1, 0, -1):
         node, place = nodes[position], places[position]
         if node.text and not place.is_aside:
             prose[position] = node.chars - node.link_chars
-            own_prose[place.container] += prose[position]
+            own_prose[place.container] += prose[position] / max(place.records, 1)
         prose[node.parent] += prose[position]
     core = max(range(len(nodes)), key=own_prose.__getitem__)
     titles = [at for at, node in enumerate(nodes) if node.kind == KIND_OF["h1"] and prose[at]]
@@ -74,22 +118,43 @@ def _page_rows(nodes: list[Node]) -> list[tuple]:
     deepest_landmark = max(place.landmark_depth for place in places if not place.is_aside)
     all_prose = max(prose[0], 1)
 
-    rows, siblings = [], _siblings(nodes)
+    @cache
+    def as_ancestor(position: int) -> tuple:
+        node = nodes[position]
+        return (
+            node.kind,
+            _first_kind(nodes, node),
+            node.runs,
+            node.titles,
+            node.controls,
+            node.link_chars / node.chars,
+            node.paragraph_chars / node.chars,
+            prose[position] / all_prose,
+            own_prose[position] / all_prose,
+            siblings[position].twins,
+            sum(odds[position][1:]),
+        )
+
+    rows = []
     for position, (node, place) in enumerate(zip(nodes, places)):
-        parent, box = nodes[max(node.parent, 0)], nodes[place.container]
+        parent = nodes[max(node.parent, 0)]
         # A run that is all of its element stands among that element's siblings.
         stand_in = node.parent if node.text and len(parent.children) == 1 else position
+        named = position if node.names != UNNAMED else stand_in
         rows.append(
             (
-                nodes[stand_in].hints,
-                place.hints,
+                *odds[named],
+                nodes[named].names != UNNAMED,
                 place.is_aside,
                 place.depth,
+                place.worst,
+                place.records,
+                place.in_furniture,
+                place.in_form,
+                place.in_header,
                 node.kind,
                 nodes[stand_in].kind,
                 parent.kind,
-                box.kind,
-                bool(nodes[stand_in].name),
                 node.chars,
                 node.runs,
                 node.titles,
@@ -98,12 +163,8 @@ def _page_rows(nodes: list[Node]) -> list[tuple]:
                 node.chars / (node.tags + 1),
                 node.chars / parent.chars,
                 prose[position] / all_prose,
-                box.runs,
-                box.titles,
-                box.controls,
-                box.link_chars / box.chars,
-                prose[place.container] / all_prose,
-                own_prose[place.container] / all_prose,
+                *as_ancestor(place.container),
+                *as_ancestor(place.named),
                 place.landmark_depth >= 0,
                 deepest_landmark - place.landmark_depth,
                 in_landmarks / all_prose,
@@ -113,7 +174,6 @@ def _page_rows(nodes: list[Node]) -> list[tuple]:
                 *to_core[stand_in],
                 *to_title[stand_in],
                 *siblings[stand_in],
-                siblings[place.container][3],
             )
         )
     return rows
@@ -133,20 +193,23 @@ def _routes(nodes: list[Node], origin: int) -> list[tuple[int, int]]:
     return routes
 
 
-def _siblings(nodes: list[Node]) -> list[tuple]:
-    """Each node's siblings before and after it, their mean size, its twins and its neighbours."""
-    statistics = [(0, 0, 0, 1, -1, -1)] * len(nodes)
+def _siblings(nodes: list[Node]) -> list[_Siblings]:
+    statistics = [_Siblings()] * len(nodes)
     for parent in nodes:
         if len(parent.children) > 1:
             family = [nodes[child] for child in parent.children]
-            twins = Counter((node.kind, node.name) for node in family)
+            twins = Counter((node.kind, node.names.classes.partition(" ")[0]) for node in family)
             kinds = [-1, *(node.kind for node in family), -1]
+            passed, paragraphs = 0, kinds.count(KIND_OF["p"])
             for rank, (child, node) in enumerate(zip(parent.children, family)):
-                statistics[child] = (
+                passed += node.kind == KIND_OF["p"]
+                statistics[child] = _Siblings(
                     rank,
                     len(family) - rank - 1,
                     (parent.chars - node.chars) / (len(family) - 1),
-                    twins[node.kind, node.name],
+                    twins[node.kind, node.names.classes.partition(" ")[0]],
+                    passed,
+                    paragraphs - passed,
                     kinds[rank],
                     kinds[rank + 2],
                 )

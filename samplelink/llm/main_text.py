@@ -1,21 +1,34 @@
 """Extract the main text of web pages with boosted trees over the nodes of their DOM."""
 
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samplelink.llm.attribute_tokens import token_hashes
 from samplelink.llm.batches import Batches, binaries, borders_of, raw_bytes, row_slices
 from samplelink.llm.boosting import BoostedTrees
-from samplelink.llm.cluster import map_rows, prepare_workers, text_function, whole_text
+from samplelink.llm.cluster import map_rows, materialize, text_function, whole_text
 from samplelink.llm.dom import Node, parse_page
 from samplelink.llm.dom_features import node_features
 from samplelink.llm.page_layouts import labelled_page
 
 SLICE_BYTES = 1 << 19
 
+# A token on fewer pages would only learn those pages' labels by heart.
+MIN_TOKEN_PAGES = 12
+
+
+class Extractor(NamedTuple):
+    """The log odds of the hashed attribute tokens, and the trees that weigh them with all else."""
+
+    token_odds: dict[int, float]
+    trees: BoostedTrees
+
 
 def practice_pages(spark: SparkSession, count: int = 2_500, first_seed: int = 0) -> DataFrame:
     """Generated pages whose ``html`` is labelled, for ``train_extractor``."""
@@ -27,28 +40,41 @@ def practice_pages(spark: SparkSession, count: int = 2_500, first_seed: int = 0)
     return map_rows(seeds, generate, pa.schema({"html": pa.string()}))
 
 
-def train_extractor(labelled: DataFrame, max_nodes: int = 80_000) -> BoostedTrees:
+def train_extractor(
+    labelled: DataFrame, max_nodes: int = 80_000, max_tokens: int = 100_000
+) -> Extractor:
     """Learn whether a node holds main text, from ``html`` that is marked with ``data-main``.
 
-    The value 1 marks main text, and 0 other parts within it. Features are computed on the cluster,
-    and the trees are fitted on a sample of at most ``max_nodes`` nodes, chosen by their hashes.
+    The value 1 marks main text, and 0 other parts within it. The attribute tokens of all pages are
+    counted on the cluster, and the ``max_tokens`` commonest are kept. Features are computed there
+    too, and the trees are fitted on a sample of at most ``max_nodes`` nodes, chosen by hash.
     """
-    prepare_workers(labelled.sparkSession)
-    nodes = labelled.select(whole_text("html")).mapInArrow(_examples, "row binary, label boolean")
+    pages = materialize(labelled.select(whole_text("html")))
+    uses = map_rows(pages, _token_uses, pa.schema({"token": pa.int64(), "is_main": pa.bool_()}))
+    counted = uses.groupBy("token").agg(
+        F.expr("ln((count_if(is_main) + 0.5) / (count_if(NOT is_main) + 0.5)) AS log_odds"),
+        F.expr("count(*) AS pages"),
+    )
+    common = counted.where(f"pages >= {MIN_TOKEN_PAGES}").orderBy(F.desc("pages"), "token")
+    token_odds = dict(common.limit(max_tokens).drop("pages").collect())
+    nodes = pages.mapInArrow(partial(_examples, token_odds), "row binary, label boolean")
     sample = nodes.orderBy(F.xxhash64("row", "label")).limit(max_nodes).toArrow()
     if not len(sample):
         raise ValueError("the labelled pages have no text to learn from")
     rows = raw_bytes(sample["row"].combine_chunks())[0].view(np.float32).reshape(len(sample), -1)
-    return BoostedTrees.fit(rows, sample["label"].to_numpy())
+    return Extractor(token_odds, BoostedTrees.fit(rows, sample["label"].to_numpy()))
 
 
-def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
+def extract_main_text(pages: DataFrame, model: Extractor) -> DataFrame:
     """All rows and columns of ``pages``, with the main ``text`` of the whole ``html``.
 
     Character references are decoded, white space becomes one space, and blocks are joined in page
     order by one space. Null, empty and textless pages give empty text, and broken markup is read as
     far as it goes. Each row is handled on its own and without a shuffle, repeated ones too. An
-    existing column ``text`` is replaced.
+    existing column ``text`` is replaced, and an empty table gives an empty one.
+
+    Elements that are hidden by their attribute or inline style are dropped. A part that is just as
+    likely to be main text as not is left out, and of equally likely children the first is taken.
     """
     extract = text_function(pages.sparkSession, partial(_extract, model), pa.string(), SLICE_BYTES)
     return pages.withColumn("text", extract("html"))
@@ -73,9 +99,11 @@ def decode(nodes: list[Node], log_odds: list[float]) -> list[bool]:
     return chosen
 
 
-def _extract(model: BoostedTrees, htmls: pa.Array) -> pa.Array:
+def _extract(model: Extractor, htmls: pa.Array) -> pa.Array:
     pages = [parse_page(html) for html in htmls.to_pylist()]
-    log_odds = model.log_odds(node_features(pages)).tolist() if any(pages) else []
+    log_odds = []
+    if any(pages):
+        log_odds = model.trees.log_odds(node_features(pages, model.token_odds)).tolist()
     texts = []
     for nodes, first in zip(pages, borders_of(list(map(len, pages))).tolist()):
         chosen = decode(nodes, log_odds[first : first + len(nodes)])
@@ -83,11 +111,26 @@ def _extract(model: BoostedTrees, htmls: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
-def _examples(batches: Batches) -> Batches:
+def _token_uses(batches: Batches) -> Iterator[tuple]:
+    """Each token with each label that it has on a page, once per page.
+
+    A wrapper around both kinds of text is often named after the other kind, and is left out.
+    """
+    for html in (html for batch in batches for html in batch["html"].to_pylist()):
+        named, has_other = set(), set()
+        for position, node in reversed(list(enumerate(parse_page(html)))):
+            if not node.is_main or position in has_other:
+                has_other.add(node.parent)
+            if not node.is_main or position not in has_other:
+                named.add((node.names, node.is_main))
+        yield from {(token, is_main) for names, is_main in named for token in token_hashes(names)}
+
+
+def _examples(token_odds: dict[int, float], batches: Batches) -> Batches:
     for batch in row_slices(batches, "html", SLICE_BYTES):
         pages = [parse_page(html) for html in batch["html"].to_pylist()]
         if any(pages):
-            rows = node_features(pages)
+            rows = node_features(pages, token_odds)
             packed = binaries(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
             labels = [node.is_main for nodes in pages for node in nodes]
             yield pa.record_batch({"row": packed, "label": labels})

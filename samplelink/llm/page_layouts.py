@@ -1,16 +1,47 @@
 """Labelled pages in common layouts, for training where no page has been labelled by hand.
 
 The model sees sizes, links, punctuation and markup but no words, so the text is filler. A site
-names its parts by semantic tags, by telling classes, or by classes that mean nothing.
+names its parts by semantic tags, by telling classes, or by classes that mean nothing. Names come
+inflected and compounded, many are invented on the spot, and articles are about topics that sound
+like page furniture. So the model learns how far a name can be trusted, and what to do without one.
 """
 
 from random import Random
 
-from samplelink.llm.dom import HINTS, LABEL_ATTRIBUTE
+from samplelink.llm.dom import LABEL_ATTRIBUTE
 
 MAIN, OTHER = f' {LABEL_ATTRIBUTE}="1"', f' {LABEL_ATTRIBUTE}="0"'
 SEMANTIC_TAGS = {"masthead": "header", "menu": "nav", "footer": "footer", "sidebar": "aside"}
-AFFIXES = ["", "", "", "site-", "box-", "main-", "post-", "banner-"]
+ROLES = {
+    "content": "main",
+    "masthead": "banner",
+    "menu": "navigation",
+    "footer": "contentinfo",
+    "sidebar": "complementary",
+    "notice": "dialog",
+}
+
+# What sites call their parts, in English and some other languages.
+NAMES = {
+    "content": "article main content post entry story text body prose blog inhalt contenu articulo",
+    "inset": "note tip callout highlight example summary lead quote caption code section",
+    "masthead": "header masthead banner topbar logo head kopf entete cabecera",
+    "menu": "nav navbar navigation menu breadcrumb pagination pager toolbar navegacion",
+    "footer": "footer foot copyright legal colophon imprint fusszeile pied pie",
+    "sidebar": "aside sidebar side widget rail related recommended popular trending seitenleiste",
+    "advert": "ad ads advert advertisement sponsor promo anzeige werbeplatz pub publicidad reklame",
+    "notice": "cookie consent gdpr notice alert popup modal newsletter subscribe hinweis aviso",
+    "comments": "comments comment replies responses feedback kommentare comentarios reacties",
+    "trimmings": "share sharing social tags meta byline teilen partager compartir",
+}
+PREFIXES = [*[""] * 6, "site-", "box-", "main-", "post-", "entry-", "article__", "user"]
+SUFFIXES = [*[""] * 8, "-area", "-wrap", "_block", "-content", "box"]
+
+# How sites mark an article with its topics, and a wrapper with what it holds.
+TOPIC_PREFIXES = ["tag-", "category-", "has-", "topic-"]
+TOPIC_FAMILIES = ["menu", "footer", "sidebar", "advert", "notice", "trimmings"]
+
+SIGNATURES = ["<b>{}</b> ", "<div>{} <time>xx</time></div>", "<footer>{}</footer>"]
 
 # What holds the main column, what holds that and the sidebar, and what holds the whole page.
 WRAPPERS = ["{}", "{}", "<div>{}</div>", '<div id="content">{}</div>']
@@ -18,6 +49,7 @@ FRAMES = [
     *["{}{}"] * 4,
     "<div>{}{}</div>",
     '<div class="with-sidebar">{}{}</div>',
+    '<div class="wrap {topic}">{}{}</div>',
     "<table><tr><td>{}</td><td>{}</td></tr></table>",
 ]
 SHELLS = [*["<html><body>{}</body></html>"] * 7, "<body><div>{}</div>", "<form>{}</form>", "{}"]
@@ -51,23 +83,41 @@ class _Site(Random):
     def link(self, most_words: int = 3) -> str:
         return f'<a href="/">{self.words(1, most_words)}</a> '
 
-    def part(self, family: str, inner: str, label: str = OTHER) -> str:
-        """Wrap ``inner`` as this site would wrap a part of that family of ``HINTS``."""
+    def invented(self, most_syllables: int = 3) -> str:
+        syllables = range(self.randint(min(2, most_syllables), most_syllables))
+        return "".join(self.choice("bdfgjklmnprstvz") + self.choice("aeiouy") for _ in syllables)
+
+    def name(self, family: str) -> str:
+        """One of a family's ``NAMES``, mostly one of the first, and at times in another form."""
+        words = NAMES[family].split()
+        word = self.choice(words[: self.choice([2, len(words), len(words)])])
+        if len(word) > 5 and self.chance(0.2):
+            word = word[: self.randint(4, len(word))] + self.invented(2)
+        return word if family == "content" else self.choice(PREFIXES) + word + self.choice(SUFFIXES)
+
+    def topic(self) -> str:
+        """A slug for what an article or one of its sections is about."""
+        misleading = self.choice(NAMES[self.choice(TOPIC_FAMILIES)].split())
+        return "-".join(self.sample([misleading, self.invented(4)], self.randint(1, 2)))
+
+    def part(self, family: str, inner: str, label: str = OTHER, is_plain: bool = False) -> str:
+        """Wrap ``inner`` as this site would. Only a part that ``is_plain`` to see needs no name."""
         naming = self.naming
         if naming == "mixed":
             naming = self.choice(["tags", "classes", "opaque"])
         if naming == "opaque":
             name = self.choice(["", f' class="c{self.randrange(99)}"'])
             return f"<div{name}{label}>{inner}</div>"
-        if naming == "tags" and family == "landmark":
-            tag = self.choice(["article", "article", "main"])
-            name = self.choice(["", "", "", "post", "post has-comments"])
-        elif naming == "tags" and family in SEMANTIC_TAGS:
-            tag, name = SEMANTIC_TAGS[family], self.choice(["", "site"])
-        else:
-            tag = self.choice(["div", "div", "section", *["p"] * ("<" not in inner)])
-            name = self.choice(AFFIXES) * (label != MAIN) + self.choice(HINTS[family].split())
-        return f'<{tag} {self.choice(["class", "class", "id"])}="{name}"{label}>{inner}</{tag}>'
+        tag = self.choice(["div", "div", "section", *["p", "span"] * ("<" not in inner)])
+        tag = self.choice(["ol", "ul"]) if inner.startswith("<li") else tag
+        attribute, name = self.choice(["class", "class", "id"]), self.name(family)
+        if naming == "tags" and family in SEMANTIC_TAGS:
+            tag, name = SEMANTIC_TAGS[family], self.choice(["", "", "site", name])
+        elif is_plain and self.chance(0.35):
+            tag, name = tag if tag in ("ol", "ul", "section") else "div", self.invented(4)
+        elif family in ROLES and self.chance(0.15):
+            attribute, name = "role", ROLES[family]
+        return f'<{tag} {attribute}="{name}"{label}>{inner}</{tag}>' + "<hr>" * (tag == "span")
 
     def links(self, most_words: int = 3) -> str:
         if self.chance(0.3):
@@ -82,7 +132,7 @@ class _Site(Random):
         return f"<h3>{self.words(1, 7)}</h3>"
 
     def menu(self) -> str:
-        return self.part("menu", self.links())
+        return self.part("menu", self.links(), is_plain=True)
 
     def masthead(self) -> str:
         name = self.choice([self.link(), self.words(1, 3)])
@@ -90,7 +140,9 @@ class _Site(Random):
         return self.part("masthead", brand + self.some(0, 2, self.menu, self.blurb, self.form))
 
     def advert(self) -> str:
-        return self.part("advert", self.blurb())
+        blurb = self.blurb()
+        is_plain = "<a" in blurb or self.paragraph_tag == "p" and "<p" not in blurb
+        return self.part("advert", blurb, is_plain=is_plain)
 
     def notice(self) -> str:
         return self.part("notice", self.blurb(3) + self.choice(["", "<button>x</button>"]))
@@ -100,7 +152,7 @@ class _Site(Random):
         return f"<form{OTHER}>{self.some(0, 2, self.blurb, self.heading)}{fields}</form>"
 
     def trimmings(self) -> str:
-        return self.part("trimmings", self.words(0, 2) + self.some(1, 4, self.link))
+        return self.part("trimmings", self.words(0, 2) + self.some(1, 4, self.link), is_plain=True)
 
     def sidebar(self) -> str:
         def teaser() -> str:
@@ -108,20 +160,27 @@ class _Site(Random):
             return f"<{tag}><h3>{self.link(8)}</h3>{self.blurb()}</{tag}>"
 
         widgets = self.some(1, 3, lambda: self.links(8), lambda: self.blurb(4), teaser)
-        return self.part("sidebar", self.some(0, 1, self.heading) + widgets)
+        inner = self.some(0, 1, self.heading) + widgets
+        return self.part("sidebar", inner, is_plain="<h3><a" in inner)
 
     def comments(self) -> str:
         tags = ["div", "div", "li", "p"] + ["article"] * (self.naming == "tags")
         tag, is_signed = self.choice(tags), self.naming in ("opaque", "mixed") or self.chance(0.5)
-        name = "c0" if self.naming == "opaque" else self.choice(["comment", "item", ""])
+        name = self.choice(["comment", "item", "", self.invented()])
+        name = "c0" if self.naming == "opaque" else name
+        signature = self.choice(SIGNATURES)
 
         def comment() -> str:
-            author = f"<b>{self.choice([self.link(2), self.words(1, 2)])}</b> " * is_signed
-            text = self.prose() if tag == "p" else f"<p>{self.prose()}</p>"
+            author = signature.format(self.choice([self.link(2), self.words(1, 2)])) * is_signed
+            if tag == "p":
+                return f'<p class="{name}">{self.link(2) * is_signed}{self.prose()}</p>'
+            text = self.choice([self.prose(), *[self.blurb(4)] * 3])
             return f'<{tag} class="{name}">{author}{text}</{tag}>'
 
-        thread = self.some(0, 1, self.heading) + self.some(1, 6, comment)
-        return self.part("comments", thread + self.some(0, 1, self.form))
+        thread = self.some(1, 6, comment)
+        is_plain = is_signed and tag != "p" and thread.count("<p>") > 1
+        thread = self.some(0, 1, self.heading) + thread + self.some(0, 1, self.form)
+        return self.part("comments", thread, is_plain=is_plain)
 
     def footer(self) -> str:
         return self.part("footer", self.some(1, 2, self.blurb, self.blurb, self.links))
@@ -130,7 +189,29 @@ class _Site(Random):
         text = self.prose(self.choice([0.5, 3, 8]))
         if self.chance(0.2):
             text += self.some(1, 3, lambda: f" {self.link(5)}{self.prose(1)}")
-        return f"<{self.paragraph_tag}>{text}</{self.paragraph_tag}>"
+        if self.paragraph_tag == "div":
+            return f"<div>{text}</div>"
+        name = self.choice([self.name("inset"), self.invented()])
+        return f'<p class="{name}">{text}</p>' if self.chance(0.05) else f"<p>{text}</p>"
+
+    def section(self) -> str:
+        body, title = self.some(1, 4, self.paragraph), self.words(1, 8)
+        return self.choice(
+            [
+                f'<h2 id="{self.topic()}">{title}</h2>{body}',
+                f'<section id="{self.topic()}"><h2>{title}</h2>{body}</section>',
+                f'<section id="{self.topic()}">{self.some(0, 1, self.heading)}{body}</section>',
+                f'<div id="{self.topic()}" class="{self.choice(["", "section"])}">'
+                f"<h2>{title}</h2>{body}</div>",
+            ]
+        )
+
+    def inset(self) -> str:
+        if self.chance(0.5):
+            return f'<div class="{self.name("inset")}">{self.blurb()}</div>'
+        makers = lambda: f"<p>{self.prose()}</p>", lambda: f"<pre>{self.prose()}</pre>"
+        inner = self.some(1, 3, *makers)
+        return f'<div class="{self.invented(4)}">{inner}</div>'
 
     def insert(self) -> str:
         """A piece of an article that is not a plain paragraph."""
@@ -151,6 +232,7 @@ class _Site(Random):
 
     def article(self) -> str:
         makers = [self.paragraph] * 6 + [self.insert] * self.choice([0, 0, 3])
+        makers += self.choice([[], [], [], [self.section] * 3, [self.inset]])
         if self.naming in ("tags", "classes") and self.chance(0.4):
             makers += [self.advert, self.choice([self.notice, self.sidebar, self.form])]
         body = self.paragraph() + self.some(0, self.choice([1, 4, 10, 24]), *makers)
@@ -161,12 +243,18 @@ class _Site(Random):
             title = f"<header>{title}{self.some(0, 1, self.trimmings)}</header>"
         if self.chance(0.25):
             body += self.some(1, 2, self.trimmings, self.form)
-        if self.naming in ("tags", "classes") and self.chance(0.15):
-            body += self.some(1, 2, self.comments, self.footer, self.sidebar)
+        if self.naming in ("tags", "classes") and self.chance(0.25):
+            body += self.some(1, 2, self.comments, self.comments, self.footer, self.sidebar)
         if self.naming == "tags" and self.chance(0.1):
             return f"<span{MAIN}>{title}{body}</span>"
-        family = "landmark" if self.naming == "tags" or self.chance(0.4) else "content"
-        return self.part(family, title + body, MAIN)
+        if self.naming != "tags":
+            return self.part("content", title + body, MAIN)
+        topics = self.some(0, 3, lambda: f" {self.choice(TOPIC_PREFIXES)}{self.topic()}")
+        tag, name = self.choice(["article", "article", "main"]), self.choice(["", f"post{topics}"])
+        above = ""
+        if "h1" in title and self.chance(0.15):
+            above, title = f"<span{MAIN}>{title}</span>", ""
+        return f'{above}<{tag} class="{name}"{MAIN}>{title}{body}</{tag}>'
 
     def page(self) -> str:
         column = self.some(0, 1, self.advert, self.menu, self.notice, str) + self.article()
@@ -177,4 +265,6 @@ class _Site(Random):
         self.shuffle(columns)
         top = self.some(0, 3, self.masthead, self.menu, self.menu, self.notice, self.advert)
         bottom = self.some(0, 1, self.notice, self.advert, str) + self.footer() * self.chance(0.9)
-        return self.choice(SHELLS).format(top + self.choice(FRAMES).format(*columns) + bottom)
+        topic = self.choice(TOPIC_PREFIXES) + self.name("sidebar")
+        middle = self.choice(FRAMES).format(*columns, topic=topic)
+        return self.choice(SHELLS).format(top + middle + bottom)

@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from samplelink.llm.boosting import BoostedTrees
 from samplelink.llm.dom import parse_page
 from samplelink.llm.main_text import decode, extract_main_text, practice_pages, train_extractor
+from samplelink.llm.page_layouts import labelled_page
 from samplelink.llm.queries import page_main_texts
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import prose
@@ -39,6 +41,43 @@ SITES = {
     "bare": "<nav>{menu}</nav>{article}<footer><p>{c}</p></footer>",
 }
 
+# Here all of {title}, {p}, {heading}, {q} and {r} are main text, and {a}, {b} and {c} are not.
+IN_ARTICLE = "<nav>{{menu}}</nav><article><h1>{{title}}</h1><p>{{p}}</p>{}</article><footer>{{c}}"
+REST = "<h2>{heading}</h2><p>{q}</p><p>{r}</p>"
+MISLEADING = [
+    *(
+        IN_ARTICLE.format(inside)
+        for inside in [
+            *(f'<section id="{own}">{REST}</section>' for own in ["discussion", "related-work"]),
+            *(f'<section id="{own}">{REST}</section>' for own in ["side-effects", "advertising"]),
+            REST.replace("<h2>", '<h2 id="social-impact">'),
+            '<p>{heading} <span class="legal-term">{q}</span> {r}</p>',
+            REST + '<ol class="commentlist"><li><p>{a}</p></li><li><p>{b}</p></li></ol>',
+            REST + '<section id="commentaires"><h2>Avis</h2><p>{a}</p><p>{b}</p></section>',
+            '<div class="werbung">{c}</div>' + REST,
+            '<div class="werbung"><p>{c}</p></div>' + REST,
+        ]
+    ),
+    '<nav>{menu}</nav><h1>{title}</h1><article class="post tag-social-media category-legal">'
+    "<p>{p}</p>" + REST + "</article><footer>{c}",
+]
+UNFAMILIAR = [
+    """<div class="valikko">{menu}</div><article class="juttu"><h1>{title}</h1><p>{p}</p>
+    <div class="mainos">{c} <a href="/">Osta nyt</a></div>""" + REST + """</article>
+    <ul class="viestit"><li><cite>Anna</cite><p>{a}</p><li><cite>Otto</cite><p>{b}</p></ul>
+    <div class="alatunniste">{c}</div>""",
+    """<div id="ustbilgi">{menu}</div><div id="govde"><div class="yazi"><h1>{title}</h1>
+    <p>{p}</p>""" + REST + """</div><div class="kenar"><h3>Diger</h3>{menu}{menu}</div></div>
+    <div id="yorumlar"><div class="yorum"><div><a href="/">Ali</a></div><p>{a}</p></div>
+    <div class="yorum"><div><a href="/">Can</a></div><p>{b}</p></div></div><div id="alt">{c}""",
+    """<header class="sc-hKgILt">{menu}</header><main class="jsx-qwzx"><h1>{title}</h1>
+    <div class="xk-intro"><p>{p}</p></div><section id="methods">""" + REST + """</section>
+    <div class="outbrain"><h3><a href="/">{c}</a></h3><h3><a href="/">{c}</a></h3></div></main>
+    <div class="sc-bdfBwQ"><p>{b}</p></div>""",
+    """<table><tr><td class="lewa">{menu}<td class="srodek"><h1>{title}</h1><p class="wstep">{p}
+    """ + REST + """<tr><td class="stopka">{c}</table>""",
+]
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -106,6 +145,39 @@ def test_hand_written_layouts(spark, model, site):
     assert np.mean(np.array(extracted(spark, model, pages)) == np.array(expected)) >= 0.95
 
 
+def filled(layouts, repeats=20):
+    """Pages of these layouts with texts of many lengths, and the main text of each."""
+    random, pages, expected = np.random.default_rng(2), [], []
+    for seed, layout in enumerate(layouts * repeats):
+        p, q, r, a, b = random.integers(12, 90, 5)
+        sizes = dict(title=6, p=p, heading=3, q=q, r=r, a=a, b=b, c=12)
+        texts = {name: prose(10 * seed + n, size) for n, (name, size) in enumerate(sizes.items())}
+        pages.append(layout.format(menu=MENU, **texts))
+        expected.append(" ".join(" ".join(list(texts.values())[:5]).split()))
+    return pages, expected
+
+
+def precision_and_recall(found, expected):
+    bags = [[Counter(text.split()) for text in texts] for texts in (found, expected)]
+    right = sum((own & true).total() for own, true in zip(*bags))
+    return [right / sum(map(Counter.total, own)) for own in bags]
+
+
+def test_misleading_and_inflected_names(spark, model):
+    pages, expected = filled(MISLEADING)
+    assert extracted(spark, model, pages) == expected
+
+
+def test_names_that_training_never_saw(spark, model):
+    def names(pages):
+        return set(re.findall(r'(?:class|id)="([^"]+)"', "".join(pages)))
+
+    assert not names(UNFAMILIAR) & names(map(labelled_page, range(2_500)))
+    pages, expected = filled(UNFAMILIAR)
+    precision, recall = precision_and_recall(extracted(spark, model, pages), expected)
+    assert precision > 0.95 and recall > 0.99
+
+
 def test_odd_pages(spark, model):
     text = prose(1, 40).replace("\n", " ")
     article = f"<article><p>{text}</p></article>"
