@@ -1,24 +1,28 @@
 """Find benchmark text in a corpus by searching suffix arrays of the training documents.
 
 Each task cuts its documents into shards of bounded size, builds a suffix array of each, and
-binary-searches every suffix of the benchmark in it. The corpus is never shuffled. Both sides are
-compared as words, with A-Z lower-cased and all ASCII but letters and digits as separators.
+binary-searches in it every suffix of the benchmark whose first window can occur there. Both sides
+are compared as words, with A-Z lower-cased and all ASCII but letters and digits as separators.
+
+A benchmark of up to ``BLOCK_BYTES`` takes one pass over the corpus and no shuffle. Each further
+block takes a pass of its own, whose hits are handed back to the documents by ``attach``.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samplelink.llm.batches import Batches, Words, ranges, row_slices, split_words
+from samplelink.llm.batches import Batches, ranges, row_slices, split_words
+from samplelink.llm.benchmark_windows import BenchmarkWindows
 from samplelink.llm.cluster import (
     ROW_KEY,
+    attach,
     id_and_text,
     keyed_rows,
     materialize,
@@ -26,8 +30,8 @@ from samplelink.llm.cluster import (
     text_function,
     whole_text,
 )
-from samplelink.llm.suffix_array import SuffixArray
-from samplelink.operators.keys import first_per_key, lookup
+from samplelink.llm.suffix_array import Search, SuffixArray
+from samplelink.operators.keys import first_per_key
 from samplelink.operators.ordering import OrderedGroups
 from samplelink.operators.stacking import stack
 
@@ -35,7 +39,7 @@ SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 SHARD_BYTES = 2 << 20
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 64 << 20
 
 FINDINGS = pa.struct(
     {
@@ -47,11 +51,6 @@ FINDINGS = pa.struct(
 )
 
 
-class _Block(NamedTuple):
-    item_ids: pa.Array
-    words: Words
-
-
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -98,7 +97,7 @@ def longest_matches(
     schema = "item_id string, item_start long, length long, doc_id long, doc_start long"
     found = [
         materialize(id_and_text(docs).mapInArrow(partial(_best_matches, block), schema))
-        for block in _blocks(benchmark, block_bytes)
+        for block in _blocks(_parts(benchmark, block_bytes), window=1)
     ]
     longest_first = ["-length", "doc_id", "doc_start"]
     return first_per_key(stack(found), ["item_id", "item_start"], longest_first)
@@ -108,17 +107,19 @@ def _judged(
     docs: DataFrame, benchmark: DataFrame, window: int, min_hit_percent: int, block_bytes: int
 ) -> DataFrame:
     def search(block: Broadcast) -> Column:
-        findings = partial(_findings, block, window)
+        findings = partial(_findings, block)
         return text_function(docs.sparkSession, findings, FINDINGS, SHARD_BYTES)("row.text")
 
     # A task holds one block at a time, so each further block takes a pass of its own.
-    blocks = _blocks(benchmark, block_bytes)
-    found = keyed_rows(docs).withColumn("found", F.array(search(next(blocks))))
-    passes = (keyed_rows(docs).select(*ROW_KEY, search(block).alias("more")) for block in blocks)
-    if hits := [materialize(rows.where("size(more.spans) > 0")) for rows in passes]:
-        more = materialize(stack(hits).groupBy(*ROW_KEY).agg(F.collect_set("more").alias("more")))
-        found = lookup(found, more, ROW_KEY)
-        found = found.withColumn("found", F.coalesce(F.concat("found", "more"), "found"))
+    (first, *further), rows = _parts(benchmark, block_bytes), keyed_rows(docs)
+    passes = (rows.select(*ROW_KEY, search(own).alias("more")) for own in _blocks(further, window))
+    hits = [materialize(own.where("size(more.spans) > 0")) for own in passes]
+    findings = F.array(search(_broadcast(first, window)))
+    if hits:
+        more = stack(hits).groupBy(*ROW_KEY).agg(F.collect_set("more").alias("more"))
+        rows = attach(rows, materialize(more), ROW_KEY)
+        findings = F.concat(findings, F.coalesce("more", F.array()))
+    found = rows.withColumn("found", findings)
     longest_first = F.array_sort(
         F.array_compact("found.longest"),
         lambda a, b: F.when(a.length == b.length, a.start - b.start)
@@ -149,65 +150,71 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(spans, F.expr("struct(0L AS total, 0L AS reach)"), add).total
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
-    """Broadcast the benchmark in blocks, each of ``block_bytes`` and one more item at most."""
+def _parts(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The benchmark in parts, each of ``block_bytes`` and one more item at most."""
     items = benchmark.select(F.col("item_id").cast("string"), whole_text())
     size = F.octet_length("text") + F.zeroifnull(F.octet_length("item_id")) + 1
-    total = items.agg(F.zeroifnull(F.sum(size))).first()[0]
-    parts = [items]
-    if total > block_bytes:
-        ordered = OrderedGroups.of(items, [], ["item_id", "text"], max_group_rows=0)
-        numbered = ordered.with_running_total("reach", size).rows
-        numbered = materialize(numbered.withColumn("block", F.expr(f"reach div {block_bytes}")))
-        numbers = [row.block for row in numbered.select("block").distinct().collect()]
-        parts = [numbered.where(f"block = {number}") for number in sorted(numbers)]
+    if items.agg(F.zeroifnull(F.sum(size))).first()[0] <= block_bytes:
+        return [items]
+    ordered = OrderedGroups.of(items, [], ["item_id", "text"], max_group_rows=0)
+    numbered = ordered.with_running_total("reach", size).rows
+    numbered = materialize(numbered.withColumn("block", F.expr(f"reach div {block_bytes}")))
+    numbers = [row.block for row in numbered.select("block").distinct().collect()]
+    return [numbered.where(f"block = {number}") for number in sorted(numbers)]
+
+
+def _broadcast(part: DataFrame, window: int) -> Broadcast:
+    rows = part.toArrow()
+    words = split_words(rows["text"].combine_chunks(), SEPARATORS)
+    block = BenchmarkWindows(rows["item_id"].combine_chunks(), words, window)
+    return part.sparkSession.sparkContext.broadcast(block)
+
+
+def _blocks(parts: list[DataFrame], window: int) -> Iterator[Broadcast]:
+    """Broadcast the parts in turn. Each is withdrawn when the next is asked for."""
     for part in parts:
-        rows = part.toArrow()
-        words = split_words(rows["text"].combine_chunks(), SEPARATORS)
-        block = _Block(rows["item_id"].combine_chunks(), words)
-        yield benchmark.sparkSession.sparkContext.broadcast(block)
+        yield (block := _broadcast(part, window))
+        block.destroy()
 
 
-class _Search:
-    """The suffix array of one shard of texts, and a benchmark block in the shard's word ids."""
+class _Shard:
+    """The suffix array of some texts, searched for the suffixes of a benchmark block."""
 
-    def __init__(self, texts: pa.Array, block: _Block):
-        words, tests = split_words(texts, SEPARATORS), block.words
+    def __init__(self, texts: pa.Array, block: BenchmarkWindows):
+        words = split_words(texts, SEPARATORS)
         ends = len(words.vocabulary) + np.arange(len(texts))
         self.index = SuffixArray(np.insert(words.ids, words.borders[1:], ends))
         self.doc_borders = words.borders + np.arange(len(texts) + 1)
-
-        local_ids = pc.index_in(tests.vocabulary, words.vocabulary).fill_null(-1).to_numpy()
-        self.queries = np.insert(local_ids[tests.ids], tests.borders[1:], -1)
-        self.item_sizes = np.diff(tests.borders)
-        self.item_of = np.repeat(np.arange(len(self.item_sizes)), self.item_sizes)
-
-    def matches(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        return self.index.narrow(self.queries, np.arange(len(self.item_of)) + self.item_of)
+        self.queries = block.queries(words)
+        self.search = Search(self.index, self.queries.words)
 
     def doc_of(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.doc_borders, positions, side="right") - 1
 
 
-def _findings(block: Broadcast, window: int, texts: pa.Array) -> pa.Array:
-    search = _Search(texts, block.value)
-    starts, borders = search.index.starts, search.doc_borders
-    needed = np.minimum(search.item_sizes, window)[search.item_of]
-    match_lengths = np.zeros(len(starts), np.int64)
+def _findings(block: Broadcast, texts: pa.Array) -> pa.Array:
+    shard = _Shard(texts, block.value)
+    queries, starts, borders = shard.queries, shard.index.starts, shard.doc_borders
+    lengths, low, high = shard.search.match(queries.suffixes, queries.widths)
+    match_lengths, docs_by_owners = np.zeros(len(starts), np.int64), defaultdict(set)
+    for width in np.unique(lengths[lengths == queries.widths]):
+        own = np.flatnonzero((lengths == width) & (queries.widths == width))
+        own = own[np.unique(low[own] << 32 | queries.items[own], return_index=True)[1]]
+        # Equal windows share their range, which is then visited only once.
+        firsts, cuts = np.unique(low[own], return_index=True)
+        sizes = high[own[cuts]] - firsts
+        positions = starts[ranges(firsts, sizes)]
+        match_lengths[positions] = width
+        holders = np.split(shard.doc_of(positions), sizes.cumsum())
+        for owners, docs in zip(np.split(queries.items[own], cuts[1:]), holders):
+            docs_by_owners[owners.tobytes()].update(docs.tolist())
+    if len(whole := np.flatnonzero(match_lengths == block.value.window)):
+        match_lengths[whole] = shard.search.longest_at(whole, queries.suffixes)
     items = [set() for _ in range(len(texts))]
-    for length, suffixes, low, high in search.matches():
-        counts = needed[suffixes] <= length
-        # Suffixes that agree so far share their range, which is then visited only once.
-        firsts, chosen = np.unique(low[counts], return_index=True)
-        match_lengths[starts[ranges(firsts, (high - low)[counts][chosen])]] = length
-        is_window = needed[suffixes] == length
-        owners = {}
-        for suffix, first, end in zip(suffixes[is_window], low[is_window], high[is_window]):
-            owners.setdefault((first, end), set()).add(search.item_of[suffix])
-        for (first, end), owning in owners.items():
-            names = block.value.item_ids.take(list(owning)).to_pylist()
-            for doc in np.unique(search.doc_of(starts[first:end])):
-                items[doc].update(names)
+    for owners, docs in docs_by_owners.items():
+        names = block.value.item_ids.take(np.frombuffer(owners, np.int64)).to_pylist()
+        for doc in docs:
+            items[doc].update(names)
     found = [
         {"n_words": end - first - 1, "items": list(names), "spans": [], "longest": None}
         | (_locations(match_lengths[first:end]) if names else {})
@@ -233,14 +240,13 @@ def _best_matches(block: Broadcast, batches: Batches) -> Batches:
     lengths, doc_starts = np.zeros((2, len(tests.ids)), np.int64)
     doc_ids = np.full(len(tests.ids), None)
     for rows in row_slices(batches, "text", SHARD_BYTES):
-        search = _Search(rows["text"], block.value)
-        shard_ids = np.array(rows["doc_id"].to_pylist(), object)
-        for length, suffixes, low, _ in search.matches():
-            is_better = length > lengths[suffixes]
-            suffixes, positions = suffixes[is_better], search.index.starts[low[is_better]]
-            docs = search.doc_of(positions)
-            lengths[suffixes], doc_ids[suffixes] = length, shard_ids[docs]
-            doc_starts[suffixes] = positions - search.doc_borders[docs]
+        shard = _Shard(rows["text"], block.value)
+        found, low, _ = shard.search.match(shard.queries.suffixes)
+        is_better = found > lengths[shard.queries.places]
+        places, positions = shard.queries.places[is_better], shard.index.starts[low[is_better]]
+        docs = shard.doc_of(positions)
+        lengths[places], doc_starts[places] = found[is_better], positions - shard.doc_borders[docs]
+        doc_ids[places] = np.array(rows["doc_id"].to_pylist(), object)[docs]
     matched = np.flatnonzero(lengths)
     items = np.searchsorted(tests.borders, matched, side="right") - 1
     yield pa.record_batch(

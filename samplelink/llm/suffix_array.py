@@ -1,6 +1,4 @@
-"""A suffix array over the word ids of one shard of documents."""
-
-from collections.abc import Iterator
+"""A suffix array over the word ids of one shard of documents, and searches in it."""
 
 import numpy as np
 
@@ -14,41 +12,83 @@ class SuffixArray:
 
     def __init__(self, words: np.ndarray):
         self.words = words.astype(np.int64)
-        self.starts = _sort_suffixes(self.words)
-
-    def narrow(
-        self, queries: np.ndarray, firsts: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Binary-search the suffixes of ``queries`` from ``firsts`` on, one more word at a time.
+        self.starts, self.ranks = _sort_suffixes(self.words)
 
-        For each length this yields the positions in ``firsts`` of the suffixes that still match,
-        and the ranges of ``starts`` that hold their occurrences. A negative word matches nothing,
-        and ``queries`` must end with one.
-        """
-        alive = np.flatnonzero(queries[firsts] >= 0)
-        low, high = np.zeros_like(alive), np.full_like(alive, len(self.starts))
-        length = 0
-        while len(alive):
-            wanted = queries[firsts[alive] + length]
-            low = self._first_at_least(wanted, length, low, high)
-            high = self._first_at_least(wanted + 1, length, low, high)
-            found = low < high
-            alive, low, high, length = alive[found], low[found], high[found], length + 1
-            yield length, alive, low, high
-
-    def _first_at_least(
-        self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
+    def first_reaching(
+        self, low: np.ndarray, high: np.ndarray, depth: np.ndarray | int, rank: np.ndarray
     ) -> np.ndarray:
-        """Within each range, the first suffix whose word at ``depth`` is ``wanted`` or higher."""
-        for _ in range(int((high - low).max()).bit_length()):
+        """In ranges whose suffixes share ``depth`` words, the first whose rest reaches ``rank``."""
+        for _ in range(int((high - low).max(initial=0)).bit_length()):
             middle = (low + high) >> 1
-            word = self.words.take(self.starts.take(middle, mode="clip") + depth, mode="clip")
-            is_below = (word < wanted) & (low < high)
+            rest = self.ranks.take(self.starts.take(middle, mode="clip") + depth, mode="clip")
+            is_below = (rest < rank) & (low < high)
             low, high = np.where(is_below, middle + 1, low), np.where(is_below, high, middle)
         return low
 
 
-def _sort_suffixes(words: np.ndarray) -> np.ndarray:
+class Search:
+    """The suffixes of ``queries``, binary-searched in a suffix array.
+
+    The occurrences of a run of words are a range of the array. That of two runs in a row is found
+    by searching the first one's range for suffixes that go on into the second one's. So the ranges
+    of all runs of 1, 2, 4... words are found in turn, and a match of any length is put together
+    from these in logarithmically many steps. A negative word matches nothing, and ``queries`` must
+    end with one.
+    """
+
+    def __init__(self, index: SuffixArray, queries: np.ndarray):
+        self.index, self.levels = index, []
+        firsts, length = index.words[index.starts], 1
+        found = np.searchsorted(firsts, [queries, queries + 1]).astype(np.int32)
+        while len(alive := np.flatnonzero(found[0] < found[1])):
+            self.levels.insert(0, (length, found))
+            doubled = np.zeros_like(found)
+            following = found[:, alive + length]
+            doubled[:, alive] = index.first_reaching(*found[:, alive], length, following)
+            found, length = doubled, 2 * length
+
+    def match(
+        self, suffixes: np.ndarray, limits: np.ndarray | float = np.inf
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The longest match of each of the ``suffixes`` within its limit, and the match's range."""
+        lengths, low = np.zeros((2, len(suffixes)), np.int64)
+        high = np.full_like(low, len(self.index.starts))
+        for length, found in self.levels:
+            rest = found[:, suffixes + lengths]
+            own = np.flatnonzero((rest[0] < rest[1]) & (lengths + length <= limits))
+            first, end = (
+                self.index.first_reaching(low[own], high[own], lengths[own], rank)
+                for rank in rest[:, own]
+            )
+            own = own[occurs := first < end]
+            lengths[own], low[own], high[own] = lengths[own] + length, first[occurs], end[occurs]
+        return lengths, low, high
+
+    def longest_at(self, positions: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+        """For positions in the shard, the longest match with any of the ``suffixes``.
+
+        That is with one of the two which would be its neighbours if they were sorted in. Among
+        those that fall between the same two suffixes, the closer one shares more words.
+        """
+        index, (_, single_words) = self.index, self.levels[-1]
+        lengths, low, high = self.match(suffixes)
+        places = index.first_reaching(low, high, lengths, single_words[0, suffixes + lengths])
+        before, after = (self._shared(index.starts[own], suffixes) for own in (places - 1, places))
+        order = np.lexsort((after - before, places))
+        following = np.searchsorted(places[order], index.ranks[positions], side="right")
+        neighbours = suffixes[order].take([following - 1, following], mode="clip")
+        return self._shared(positions, neighbours).max(axis=0)
+
+    def _shared(self, positions: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+        """How many words the shard from each position on has in common with a suffix."""
+        lengths = np.zeros_like(suffixes)
+        for length, (low, high) in self.levels:
+            rank, rest = self.index.ranks[positions + lengths], suffixes + lengths
+            lengths += length * ((low[rest] <= rank) & (rank < high[rest]))
+        return lengths
+
+
+def _sort_suffixes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Prefix doubling that sorts only the groups still tied.
 
     After Larsson and Sadakane, "Faster suffix sorting", 2007. The first round compares as many
@@ -71,4 +111,4 @@ def _sort_suffixes(words: np.ndarray) -> np.ndarray:
         tied, suffixes = tied[still_tied], suffixes[still_tied]
         keys = ranks[suffixes] * size + ranks[suffixes + depth]
         depth *= 2
-    return starts
+    return starts, ranks

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from samplelink.llm.decontamination import drop_contaminated, find_contamination, longest_matches
 from samplelink.llm.queries import benchmark_contamination
-from samplelink.llm.suffix_array import SuffixArray
+from samplelink.llm.suffix_array import Search, SuffixArray
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_DOCS, documents, prose
 from tests.tables import frame, read_rows
@@ -55,6 +55,38 @@ def test_suffixes_are_sorted(words):
     assert SuffixArray(np.array(words)).starts.tolist() == expected
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 2), max_size=60), st.lists(st.integers(-1, 2), max_size=40))
+def test_longest_matches_both_ways_equal_comparing_all_suffixes(words, queries):
+    words, queries = [0, *words, 3], [0, *queries, -1]
+    search = Search(SuffixArray(np.array(words)), np.array(queries))
+    positions, suffixes = np.arange(len(words)), np.arange(len(queries))
+    shared = np.array(
+        [[len(commonprefix([words[p:], queries[q:]])) for q in suffixes] for p in positions]
+    )
+    assert np.array_equal(search.match(suffixes)[0], shared.max(axis=0))
+    assert np.array_equal(search.longest_at(positions, suffixes), shared.max(axis=1))
+
+
+def test_a_long_quotation_takes_few_search_steps(monkeypatch):
+    words, steps = np.arange(20_001), []
+    index = SuffixArray(words)
+    reaching = index.first_reaching
+    monkeypatch.setattr(index, "first_reaching", lambda *own: steps.append(1) or reaching(*own))
+    lengths = Search(index, np.r_[words[:-1], -1]).longest_at(words, words[:-1])
+    assert np.array_equal(lengths, words[::-1]) and len(steps) < 50
+
+
+def test_a_benchmark_of_twenty_megabytes_takes_one_pass_and_no_shuffle(spark):
+    text = "array_join(transform(sequence(1, 100), n -> hex(hash(id, n) & 1048575)), ' ')"
+    benchmark = spark.range(36_000).selectExpr("id AS item_id", f"{text} AS text")
+    docs = frame(spark, "doc_id long, text string", [benchmark.first(), (1, prose(1, 50))])
+    found = find_contamination(docs, benchmark).select("doc_id", "n_hit", "longest.length")
+    assert_same_rows(found, [(0, 100, 100), (1, 0, None)])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("block_bytes", [150, 1 << 20])
 def test_hits_equal_brute_force(spark, block_bytes):
     random = Random(1)
