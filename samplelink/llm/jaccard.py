@@ -1,23 +1,28 @@
 """An exact Jaccard join on word shingles, by R-trees over count vectors.
 
 1. Each document becomes a point, and documents with equal sets are represented by one of them.
-2. Points are dealt into cells by their rarest shingles, so that any two that link share a cell.
-3. Cells are cut into tiles of bounded size. In each, an R-tree rules out pairs by the points alone.
-4. Only the documents of surviving pairs have their texts fetched and their sets compared.
+2. Points are routed by their rarest shingles into cells, so that any two that link share a cell.
+3. Cells are packed, or cut, into tiles of bounded size. An R-tree indexes all points of a tile and
+   finds the pairs that their count vectors allow.
+4. Only the documents of surviving pairs are shingled again, and their hashes sent to be compared.
 
 To find components, not every link is needed. At first each document takes part only in its home
-cell, whose small parts are joined with themselves and with one hub. That connects a group of near
-copies at linear cost. After that, all cells are searched, but only for pairs of documents that are
-not connected yet. Shingles are compared by 64-bit hashes.
+cell, which connects a group of near copies at linear cost. While crowded cells would still cost
+more than a pass over the corpus, further such waves follow, as long as they help. Then all cells
+are searched, but only for pairs that are not connected yet. Shingles are compared by 64-bit hashes.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
+from math import inf
 from typing import Self
 
 import numpy as np
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import Accumulator, Broadcast
+from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplelink.llm import jaccard_tasks as tasks
@@ -29,20 +34,30 @@ from samplelink.llm.cluster import (
     map_groups,
     materialize,
     prepare_workers,
-    shuffle_partitions,
     text_function,
-    whole_text,
 )
 from samplelink.llm.components import components
 from samplelink.llm.jaccard_tasks import Similarity
+from samplelink.llm.jaccard_tiles import OpenCells, hub_tiles
 from samplelink.operators.keys import lookup, nulls_last
 
-# The smallest tiles are this much lighter than the largest. Those around a hub are always small,
-# since most of their pairs are not needed.
-SMALL_TILE_DIVISOR = 8
+# A wave has helped if it leaves at most this much of the work on crowded cells.
+WAVE_PROGRESS = 0.75
 
 
-def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def search_tally(spark: SparkSession) -> Accumulator:
+    """Counters that show a join's work, to tune ``groups`` and ``tile_weight`` by.
+
+    There are the ``trees``, the points ``indexed``, and the pairs of a query and a point ``routed``
+    to the same tree. Of those, ``inner_boxes``, ``leaf_boxes`` and ``points`` rule some out. The
+    rest are ``verified``, each pair once and only if unconnected. Retried tasks may count twice.
+    """
+    return spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+
+
+def near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), tally: Accumulator | None = None
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
     The component is all that links reach, and its id is the smallest ``doc_id`` in it. Words are
@@ -50,7 +65,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     nothing. Each row gives one row and is judged by its own text, also if its id is repeated or
     null; an empty table gives none. Other columns are ignored.
     """
-    return _Join.of(docs, similarity).classes().selectExpr(
+    return _Join.of(docs, similarity, tally).classes().selectExpr(
         "doc_id", "n_shingles", "keeper.doc_id AS component_id", "component_size"
     )
 
@@ -78,7 +93,7 @@ def similar_pairs(
     """
     join = _Join.of(docs, similarity)
     everyone = join.cells.selectExpr("*", "node AS root")
-    links = join.links(_cross_tiles(everyone, similarity), spanning=False)
+    links = join.links(OpenCells.of(everyone, similarity.tile_weight).tiles(), spanning=False)
     ids = join.points.select("node", "doc_id")
     pairs = lookup(lookup(links, ids, ["node"]), ids.toDF("other", "other_id"), ["other"])
     members = lookup(ids, join.copies, ["node"]).selectExpr(
@@ -97,9 +112,10 @@ class _Join:
     points: DataFrame
     copies: DataFrame
     cells: DataFrame
+    tally: Accumulator | None
 
     @classmethod
-    def of(cls, docs: DataFrame, similarity: Similarity) -> Self:
+    def of(cls, docs: DataFrame, similarity: Similarity, tally: Accumulator | None = None) -> Self:
         to_points = partial(tasks.to_points, similarity, _commonness(docs, similarity))
         point = text_function(docs.sparkSession, to_points, tasks.POINT)("row.text")
         points = materialize(
@@ -114,7 +130,7 @@ class _Join:
         )
         copies = materialize(_copies(points))
         distinct = attach(points, copies.select("node"), ["node"], "left_anti")
-        return cls(docs, similarity, points, copies, materialize(_cells(distinct)))
+        return cls(docs, similarity, points, copies, materialize(_cells(distinct)), tally)
 
     def classes(self) -> DataFrame:
         """Each point's ``keeper``, the first row of its component, and the ``component_size``."""
@@ -139,26 +155,25 @@ class _Join:
         )
 
     def _roots(self) -> DataFrame:
-        homes = self.cells.where("cell = home")
-        part_weight = self.similarity.tile_weight / SMALL_TILE_DIVISOR
-        sizes = homes.groupBy("cell").agg(
-            F.ceil(F.sum("weight") / part_weight).alias("parts"), F.min("node").alias("hub")
-        )
-        parts = "IF(node = hub, sequence(0, parts - 1), array(pmod(xxhash64(node), parts)))"
-        hub_tiles = (
-            lookup(homes, sizes, ["cell"], "inner")
-            .selectExpr("*", f"explode({parts}) AS part")
-            .selectExpr("xxhash64(cell, part) AS tile", "node", "node AS root", "false AS is_query")
-        )
-        roots = components(self.links(hub_tiles, spanning=True))
-        rooted = attach(self.cells, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
-        missed = self.links(_cross_tiles(rooted, self.similarity), spanning=True)
-        return roots if missed.isEmpty() else components(missed.union(roots))
+        tile_weight = self.similarity.tile_weight
+        homes = self.cells.where("cell = home").selectExpr("*", "node AS root")
+        roots = components(self.links(hub_tiles(homes, tile_weight), spanning=True))
+        (one_pass,), before = self.points.agg(F.zeroifnull(F.sum("weight"))).first(), inf
+        while True:
+            rooted = attach(self.cells, roots, ["node"])
+            cells = OpenCells.of(rooted.withColumn("root", F.coalesce("root", "node")), tile_weight)
+            work = cells.crowded_weight()
+            is_last = not one_pass < work <= WAVE_PROGRESS * before
+            missed = self.links(cells.tiles() if is_last else cells.probing_tiles(work), True)
+            roots = roots if missed.isEmpty() else components(missed.union(roots))
+            if is_last:
+                return roots
+            before = work
 
     def links(self, tiles: DataFrame, spanning: bool) -> DataFrame:
         """The links within ``tiles``, whose rows are ``tile``, ``node``, ``root``, ``is_query``."""
         placed = lookup(tiles, self.points.select("node", "vector"), ["node"], "inner")
-        search = partial(tasks.search_tile, self.similarity)
+        search = partial(tasks.search_tile, self.similarity, self.tally)
         survivors = materialize(
             map_groups(placed, "tile", ["is_query", "node"], search, tasks.SURVIVOR)
         )
@@ -167,10 +182,12 @@ class _Join:
         wanted = attach(self.points, survivors.select("node"), ["node"], "left_semi")
         wanted = materialize(wanted.select("node", *ROW_KEY))
         texts = attach(keyed_rows(self.docs.select("doc_id", "text")), wanted, ROW_KEY, "inner")
-        texts = texts.select("node", "row.text").select("node", whole_text())
-        texts = texts.dropDuplicates(["node"])
+        texts = texts.select("node", "row.text").dropDuplicates(["node"])
+        to_sets = partial(tasks.to_sets, self.similarity)
+        shingles = text_function(texts.sparkSession, to_sets, pa.binary())("text")
+        sets = texts.select("node", shingles.alias("shingles"))
         verify = partial(tasks.verify_tile, self.similarity, spanning)
-        links = map_groups(survivors.join(texts, "node"), "tile", ["slot"], verify, tasks.LINK)
+        links = map_groups(survivors.join(sets, "node"), "tile", ["slot"], verify, tasks.LINK)
         ordered = links.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
         return materialize(ordered if spanning else ordered.distinct())
 
@@ -231,54 +248,3 @@ def _cells(points: DataFrame) -> DataFrame:
             "NOT array_contains(early, cell) AS is_late",
         )
     )
-
-
-def _mark_settled(members: DataFrame) -> DataFrame:
-    """Mark the heaviest group in each cell whose members need not be compared with each other.
-
-    They may be connected already, meet in their common home anyway, or all be late, so that none
-    can be the smaller one of a link. A cell that is one such group is left out.
-    """
-    groups = """array_compact(array(
-        'root ' || root, IF(home != cell, 'home ' || home, NULL), IF(is_late, 'late', NULL)
-    ))"""
-    members = members.withColumn("groups", F.expr(groups))
-    weights = (
-        members.selectExpr("cell", "weight", "explode(groups) AS group")
-        .groupBy("cell", "group")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    heaviest = weights.groupBy("cell").agg(
-        F.expr("max(struct(weight, group)).group AS heaviest"),
-        F.expr("max(weight) < sum(IF(group LIKE 'root %', weight, 0)) AS is_divided"),
-    )
-    marked = lookup(members, heaviest.where("is_divided"), ["cell"], "inner")
-    return marked.selectExpr(
-        "cell", "node", "root", "weight", "array_contains(groups, heaviest) AS is_settled"
-    )
-
-
-def _cross_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which every two members of a cell meet, unless both are settled."""
-    members = materialize(_mark_settled(members))
-    open_weight, settled_weight = "sum(IF(is_settled, 0, weight))", "sum(IF(is_settled, weight, 0))"
-    # Parts are as large as still gives every task a tile of a crowded cell, within their bounds.
-    n_tasks, most = shuffle_partitions(members.sparkSession), similarity.tile_weight
-    spreading = f"sqrt(sum(weight) / {n_tasks} * {open_weight})"
-    part_weight = f"least(greatest({spreading}, {most / SMALL_TILE_DIVISOR}), {most})"
-    sizes = members.groupBy("cell").agg(
-        F.expr(f"ceil({open_weight} / {part_weight}) AS open"),
-        F.expr(f"ceil({settled_weight} / {part_weight}) AS settled"),
-    )
-    part = "IF(is_settled, open + pmod(xxhash64(node), settled), pmod(xxhash64(node), open))"
-    partners = "sequence(0, open + IF(is_settled, 0, settled) - 1)"
-    return (
-        lookup(members, sizes.where("open > 0"), ["cell"], "inner")
-        .selectExpr("*", f"{part} AS part", f"explode({partners}) AS partner")
-        .selectExpr(
-            "xxhash64(cell, least(part, partner), greatest(part, partner)) AS tile",
-            "node",
-            "root",
-            "part < partner AS is_query",
-        )
-    )

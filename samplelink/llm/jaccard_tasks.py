@@ -1,14 +1,15 @@
 """What the tasks of the Jaccard join do with a batch of texts or with one tile of documents."""
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Accumulator, Broadcast
 from xxhash import xxh3_128_digest
 
-from samplelink.llm.batches import Batches, row_slices, slices
+from samplelink.llm.batches import Batches, row_slices
 from samplelink.llm.rtree import CountTree, count_vector, is_similar
 from samplelink.llm.shingles import overlap_bitmaps, shingle_sets
 
@@ -96,13 +97,21 @@ def to_points(similarity: Similarity, commonness: Broadcast, texts: pa.Array) ->
     return pa.array(points, POINT)
 
 
-def search_tile(similarity: Similarity, tile: pa.RecordBatch) -> Iterator[tuple]:
+def to_sets(similarity: Similarity, texts: pa.Array) -> pa.Array:
+    """The shingle hashes of each text, as bytes."""
+    return pa.array([own.tobytes() for own in shingle_sets(texts, similarity.shingle_words)])
+
+
+def search_tile(
+    similarity: Similarity, tally: Accumulator | None, tile: pa.RecordBatch
+) -> Iterator[tuple]:
     """Index a tile's first side in an R-tree, and search it for the other side, or for itself.
 
     Yields a ``SURVIVOR`` per document that is in a surviving pair of two different roots. Its
     ``partners`` are a bitmap over the earlier slots of the tile, so no pair becomes a row.
     """
     groups = similarity.groups
+    tile = tile.filter(np.diff(tile["node"].to_numpy(), prepend=-1) != 0)
     vectors = tile["vector"].to_pylist()
     points = np.stack([np.frombuffer(vector, f"u{len(vector) // groups}") for vector in vectors])
     nodes, roots = tile["node"].to_numpy(), tile["root"].to_numpy()
@@ -112,6 +121,10 @@ def search_tile(similarity: Similarity, tile: pa.RecordBatch) -> Iterator[tuple]
     tree = CountTree(points[:n_indexed])
     survives[first_query:] = tree.search(points[first_query:], similarity.min_percent)
     survives = np.tril(survives & (roots[:, None] != roots[:n_indexed]), -1)
+    if tally is not None:
+        pairs = (len(tile) - first_query) * n_indexed
+        sizes = Counter(trees=1, indexed=n_indexed, routed=pairs, verified=int(survives.sum()))
+        tally.add(sizes + tree.ruled_out)
     is_needed = survives.any(axis=1)
     is_needed[:n_indexed] |= survives.any(axis=0)
     name = tile["tile"][0].as_py()
@@ -121,12 +134,7 @@ def search_tile(similarity: Similarity, tile: pa.RecordBatch) -> Iterator[tuple]
 
 def verify_tile(similarity: Similarity, spanning: bool, tile: pa.RecordBatch) -> Iterator[tuple]:
     """The surviving pairs whose sets are similar; if ``spanning``, only enough to connect them."""
-    texts = tile["text"]
-    sets = [
-        hashes
-        for rows in slices(texts)
-        for hashes in shingle_sets(texts[rows], similarity.shingle_words)
-    ]
+    sets = [np.frombuffer(own, np.uint64) for own in tile["shingles"].to_pylist()]
     bitmaps, sizes = overlap_bitmaps(sets), np.array(list(map(len, sets)))
     slots, nodes = tile["slot"].to_numpy(), tile["node"].to_numpy()
     roots = tile["root"].to_numpy().copy()

@@ -3,6 +3,7 @@
 Files go to a new folder under ``spark.checkpoint.dir`` unless an ``output_dir`` is given.
 """
 
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,10 +47,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(docs, labels).select("doc_id", *counts, "base_failed", "kept", failed)
 
 
-def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+def jaccard_components(
+    spark: SparkSession, folder: str, tally: Accumulator | None = None
+) -> DataFrame:
     """Each document's component, where 85% of the four-word shingles make a link."""
     docs = read_table(spark, folder, "documents")
-    return near_duplicates(docs, Similarity(shingle_words=4, min_percent=85))
+    return near_duplicates(docs, Similarity(shingle_words=4, min_percent=85), tally)
 
 
 def balanced_shards(

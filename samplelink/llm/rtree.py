@@ -6,6 +6,7 @@ group are a point. Two sets share at most the sum of the coordinate-wise minima
 the upper corner of a box bounds that for every point inside.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,10 +36,14 @@ class _Box:
 
 
 class CountTree:
-    """Bulk-loaded from the top: a box is cut along its widest side, set size being one of them."""
+    """Bulk-loaded from the top: a box is cut along its widest side, set size being one of them.
+
+    ``ruled_out`` counts the pairs of a query and a point that the searches have dismissed, by
+    whether an inner box, a leaf's box or the point itself did it.
+    """
 
     def __init__(self, points: np.ndarray):
-        self.points = points
+        self.points, self.ruled_out = points, Counter()
         self.sizes = points.sum(axis=1, dtype=np.int64)
         self.root = self._load(np.arange(len(points)))
 
@@ -63,11 +68,15 @@ class CountTree:
             reach = np.minimum(reach, box.largest)
             best_sizes = sizes[asking] + np.maximum(reach, box.smallest)
             asking = asking[is_similar(reach, best_sizes, min_percent)]
+            dismissed = (len(reach) - len(asking)) * len(box.members)
+            self.ruled_out["inner_boxes" if box.children else "leaf_boxes"] += dismissed
             if len(asking) and box.children:
                 pending.extend((child, asking) for child in box.children)
             elif len(asking):
                 minima = np.minimum(queries[asking, None], self.points[box.members])
                 bounds = minima.sum(axis=2, dtype=np.uint32).astype(np.int64)
                 both_sizes = sizes[asking, None] + self.sizes[box.members]
-                survives[asking[:, None], box.members] = is_similar(bounds, both_sizes, min_percent)
+                passes = is_similar(bounds, both_sizes, min_percent)
+                survives[asking[:, None], box.members] = passes
+                self.ruled_out["points"] += passes.size - int(passes.sum())
         return survives

@@ -11,7 +11,7 @@ from samplelink.llm import jaccard
 from samplelink.llm.components import components
 from samplelink.llm.jaccard import Similarity, drop_near_duplicates, near_duplicates, similar_pairs
 from samplelink.llm.queries import jaccard_components
-from samplelink.llm.rtree import CountTree, count_vector, is_similar
+from samplelink.llm.rtree import LEAF_POINTS, CountTree, count_vector, is_similar
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_DOCS, documents, prose
 from tests.tables import frame, read_rows
@@ -104,14 +104,31 @@ def test_all_links_between_different_sets(spark):
     assert_same_rows(members, [(doc_id, first_ids[own]) for own, (doc_id, _) in zip(sets, rows)])
 
 
-def test_large_groups_of_copies_cost_no_more_than_their_size(spark, monkeypatch):
-    tile_rows, links = [], jaccard._Join.links
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The sizes of all tiles that are searched."""
+    sizes, links = [], jaccard._Join.links
 
     def counted(join, tiles, spanning):
-        tile_rows.extend(row["count"] for row in tiles.groupBy("tile").count().collect())
+        sizes.extend(row["count"] for row in tiles.groupBy("tile").count().collect())
         return links(join, tiles, spanning)
 
     monkeypatch.setattr(jaccard._Join, "links", counted)
+    return sizes
+
+
+def test_variants_of_one_template_are_connected_at_linear_cost(spark, tile_rows):
+    random, template = Random(1), list(enumerate(prose(1, 400).split()))
+    rows = [
+        (n, " ".join(random.choice("xy") if at % 16 == 8 else own for at, own in template))
+        for n in range(4_000)
+    ]
+    found = near_duplicates(documents(spark, rows), Similarity(4, 85))
+    assert_same_rows(found.groupBy("component_id").count(), [(0, len(rows))])
+    assert sum(tile_rows) < 3 * len(rows)
+
+
+def test_large_groups_of_copies_cost_no_more_than_their_size(spark, tile_rows):
     near, exact, form = (prose(seed, 80) for seed in range(3))
     rows = [(n, f"{near} copy{n}" if n % 2 else exact) for n in range(12_000)]
     # These share most of their text too, but not enough to link.
@@ -138,6 +155,16 @@ def test_corpus_equals_brute_force(spark, study_source):
     assert_same_rows(jaccard_components(spark, study_source), brute_force(rows, Similarity(4, 85)))
 
 
+def test_inner_boxes_rule_out_most_pairs_of_the_query(spark, tmp_path):
+    rows, tally = families(3, count=120, members=4), jaccard.search_tally(spark)
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jaccard_components(spark, str(tmp_path), tally)
+    assert_same_rows(found, brute_force(rows, Similarity(4, 85)))
+    work = tally.value
+    assert work["indexed"] > 4 * LEAF_POINTS * work["trees"]
+    assert work["inner_boxes"] > work["routed"] / 2 > 50 * work["verified"] > 0
+
+
 @pytest.mark.parametrize("max_task_links", [20, 10_000])
 def test_components_of_chains_and_stars(spark, max_task_links):
     chain = Random(1).sample(range(300), 300)
