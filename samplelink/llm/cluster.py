@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from samplelink.llm.batches import SLICE_BYTES, Batches, runs_of, slices, to_batches
 from samplelink.llm.bloom import sieve
-from samplelink.operators.keys import lookup
+from samplelink.operators.keys import MAX_BROADCAST_BYTES, lookup, measure_table
 from samplelink.operators.stacking import stack
 from samplelink.workspace import shared_folder, write_bytes
 
@@ -61,12 +61,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join wide ``rows`` to a narrow ``table`` that is cheap to read, with null equal to null.
 
-    The table is counted. Up to ``MAX_BROADCAST_ROWS`` it is broadcast and the rows stay where they
-    are. Beyond that only the rows that pass its Bloom filter are shuffled, with the same result.
-    ``how`` is ``inner``, ``left_semi``, ``left`` or ``left_anti``.
+    The table is measured. Within ``MAX_BROADCAST_ROWS`` and ``MAX_BROADCAST_BYTES`` it is broadcast
+    and the rows stay where they are. Beyond either, only the rows that pass its Bloom filter are
+    shuffled, with the same result. ``how`` is ``inner``, ``left_semi``, ``left`` or ``left_anti``.
     """
-    size = table.count()
-    if size <= MAX_BROADCAST_ROWS:
+    size, n_bytes = measure_table(table)
+    if size <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES:
         return lookup(rows, F.broadcast(table), keys, how)
     likely, unmatched = sieve(rows, table, keys, size)
     joined = lookup(likely, table.hint("merge"), keys, how)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from samplelink.llm import bloom
+from samplelink.llm import bloom, cluster
 from samplelink.llm.cluster import attach
 from tests.comparing import assert_same_rows
 from tests.tables import frame
@@ -38,3 +38,11 @@ def test_sieved_joins_equal_plain_ones(spark, monkeypatch, no_broadcasts, how, m
         "left_anti": unmatched,
     }
     assert_same_rows(attach(rows, table, ["id", "name"], how), expected[how])
+
+
+@pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (1_000, False)])
+def test_few_but_wide_rows_are_not_broadcast(spark, monkeypatch, length, is_broadcast):
+    monkeypatch.setattr(cluster, "MAX_BROADCAST_BYTES", 5_000)
+    table = spark.range(10).selectExpr("id", f"struct(array(repeat('x', {length}))) AS wide")
+    plan = attach(spark.range(20), table, ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert ("SortMergeJoin" not in plan) == is_broadcast
