@@ -10,15 +10,19 @@ from itertools import chain
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from samplelink.llm.batches import Batches
 from samplelink.llm.cluster import prepare_workers
+from samplelink.sources.file_tasks import open_root
+from samplelink.sources.listing import list_files
 from samplelink.workspace import exists, qualified, read_note, write_note
 
 MANIFEST = "_manifest.json"
+STARTED = "_started"
+TASK_BYTES = 128 << 20
 BUFFER_BYTES = 1 << 20
 
 
@@ -39,7 +43,7 @@ def write_files(
         first = next(batches, None)
         if first is None:
             return
-        file_system, path = _locate(folder)
+        file_system, path = open_root(folder)
         name = f"part-{TaskContext.get().partitionId():08d}{suffix}"
         attempt = f"{path}/.{name}.{uuid4().hex}"
         file_system.create_dir(path)
@@ -49,6 +53,7 @@ def write_files(
         yield pa.record_batch({"name": [name], "count": [count]})
 
     prepare_workers(spark)
+    write_note(spark, f"{folder}/{STARTED}", "")
     written = rows.mapInArrow(write_partition, "name string, count long").collect()
     files, start = [], 0
     for name, count in sorted(written):
@@ -69,7 +74,7 @@ def read_files(
     listed = spark.sparkContext.broadcast(entries)
 
     def read_partition(batches: Batches) -> Batches:
-        file_system, path = _locate(folder)
+        file_system, path = open_root(folder)
         for number in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
             entry = listed.value[number]
             with file_system.open_input_stream(f"{path}/{entry['name']}", None) as file:
@@ -80,9 +85,32 @@ def read_files(
     return numbers.mapInArrow(read_partition, schema)
 
 
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for an address in Hadoop's spelling."""
-    scheme, _, rest = folder.partition(":")
-    if scheme == "file":
-        return LocalFileSystem(), rest
-    return FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else folder)
+def is_foreign(spark: SparkSession, folder: str) -> bool:
+    """Whether ``write_files`` never began on ``folder``, so that no manifest is to be expected."""
+    return not any(exists(spark, f"{folder}/{name}") for name in (MANIFEST, STARTED))
+
+
+def read_foreign_files(
+    spark: SparkSession,
+    folder: str,
+    pattern: str,
+    read: Callable[[pa.NativeFile, dict], Batches],
+    schema: str,
+) -> DataFrame:
+    """Like ``read_files``, for the files below any folder whose names have the ``pattern``."""
+    root = qualified(spark, folder)
+
+    def read_partition(batches: Batches) -> Batches:
+        file_system, path = open_root(root)
+        for name in chain.from_iterable(batch["file_name"].to_pylist() for batch in batches):
+            with file_system.open_input_stream(f"{path}/{name}", None) as file:
+                yield from read(file, {"name": name})
+
+    prepare_workers(spark)
+    is_wanted = F.expr("status = 'ready'") & F.col("file_name").rlike(pattern)
+    listed = list_files(spark, root).where(is_wanted)
+    count, size = listed.agg(F.count("*"), F.sum("length")).first()
+    if not count:
+        raise FileNotFoundError(f"{root} has neither a manifest nor files like {pattern}")
+    tasks = min(count, max(size // TASK_BYTES, spark.sparkContext.defaultParallelism))
+    return listed.repartition(tasks).mapInArrow(read_partition, schema)

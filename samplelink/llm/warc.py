@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from samplelink.llm.arrays import with_settled
 from samplelink.llm.batches import Batches, row_slices, to_batches
 from samplelink.llm.cluster import attach, materialize, whole_text
-from samplelink.llm.file_sets import BUFFER_BYTES, read_files, write_files
+from samplelink.llm.file_sets import (
+    BUFFER_BYTES,
+    is_foreign,
+    read_files,
+    read_foreign_files,
+    write_files,
+)
 from samplelink.operators.keys import lookup, nulls_last
 
 RECORD = pa.schema({"header": pa.binary(), "payload": pa.binary()})
@@ -132,18 +138,25 @@ def write_warc(records: DataFrame, folder: str, level: int = 4) -> None:
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of a folder from ``write_warc``, streamed. Damage raises an error."""
+    """The records of a folder, streamed. Damage raises an error.
+
+    A folder from ``write_warc`` must be complete and is checked against its manifest. Of any other,
+    such as a crawl, all visible ``.warc.gz`` and ``.warc`` files are read, subfolders included.
+    """
 
     def read(file: pa.NativeFile, entry: dict) -> Batches:
         count = 0
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=file, mode="rb"), BUFFER_BYTES)
-        for batch in to_batches(parse_records(stream), RECORD):
+        raw = gzip.GzipFile(fileobj=file, mode="rb") if entry["name"].endswith(".gz") else file
+        for batch in to_batches(parse_records(io.BufferedReader(raw, BUFFER_BYTES)), RECORD):
             count += len(batch)
             yield batch
-        if count != entry["count"]:
+        if count != entry.get("count", count):
             raise ValueError(f"{entry['name']} has {count} of its {entry['count']} records")
 
-    return read_files(spark, folder, read, "header binary, payload binary")
+    schema = "header binary, payload binary"
+    if is_foreign(spark, folder):
+        return read_foreign_files(spark, folder, r"\.warc(\.gz)?\z", read, schema)
+    return read_files(spark, folder, read, schema)
 
 
 def parse_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:

@@ -14,6 +14,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from samplelink.llm.archive import restore_records, store_records
+from samplelink.llm.file_sets import STARTED
 from samplelink.llm.queries import archived_pages
 from samplelink.llm.statements import PAGE_REVISITS
 from samplelink.llm.warc import describe_records, page_records, parse_records, read_warc, write_warc
@@ -112,3 +113,16 @@ def test_changed_or_lost_payloads_are_noticed(spark, tmp_path, is_lost):
     payloads.write.parquet(f"{tmp_path}/damaged/payloads")
     with pytest.raises(Exception, match="missing or damaged"):
         restore_records(spark, f"{tmp_path}/damaged").collect()
+
+
+def test_a_crawl_needs_no_manifest_but_an_unfinished_folder_is_refused(spark, tmp_path):
+    header = b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 1\r\n\r\n"
+    (tmp_path / "day").mkdir()
+    (tmp_path / "day" / "a.warc.gz").write_bytes(gzip.compress(header + b"a\r\n\r\n") * 2)
+    (tmp_path / "b.warc").write_bytes(header + b"b\r\n\r\n")
+    (tmp_path / "index.cdx").write_text("no record")
+    expected = [(header, b"a"), (header, b"a"), (header, b"b")]
+    assert_same_rows(read_warc(spark, str(tmp_path)), expected)
+    (tmp_path / STARTED).touch()
+    with pytest.raises(FileNotFoundError, match="did not finish"):
+        read_warc(spark, str(tmp_path))
