@@ -61,6 +61,26 @@ def test_search_closes_a_third_of_the_gap_on_lengths_that_are_hard_for_best_fit(
     assert len(improve(start, 2048)) - fewest < 2 / 3 * (len(start) - fewest)
 
 
+def fewest_sequences(lengths, capacity, fills=()):
+    """Try each piece in every open sequence and in a new one."""
+    if not lengths:
+        return len(fills)
+    options = {
+        tuple(sorted([*fills[:at], fill + lengths[0], *fills[at + 1 :]]))
+        for at, fill in enumerate([*fills, 0])
+        if fill + lengths[0] <= capacity
+    }
+    return min(fewest_sequences(lengths[1:], capacity, own) for own in options)
+
+
+def test_small_cases_nearly_always_take_the_fewest_sequences():
+    random, excess = Random(4), []
+    for _ in range(200):
+        lengths = [random.randint(6, 16) for _ in range(9)]
+        excess.append(len(improve(best_fit(lengths, 30), 30)) - fewest_sequences(lengths, 30))
+    assert set(excess) <= {0, 1} and sum(excess) <= 4
+
+
 def test_odd_rows_are_packed_and_assembled(spark, vocabulary, plain_ids):
     rows = [*ODD_DOCS, (20, " a" * 63), (21, " a" * 64)]
     pieces = cut_pieces(documents(spark, rows), vocabulary, end_id=0, capacity=64)

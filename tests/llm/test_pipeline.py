@@ -1,13 +1,12 @@
 """Each stage of the corpus pipeline acts on planted cases and leaves clean documents alone."""
 
-from collections import defaultdict
-
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from samplelink.llm.cluster import materialize
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_DOCS, documents, id_bytes, prose
+from tests.llm.corpus import ODD_DOCS, documents, prose
+from tests.llm.test_packing import plain_pieces, sequences_of
 from tests.tables import frame
 
 ITEM = prose(1_000, 30)
@@ -49,11 +48,12 @@ def test_each_stage_does_its_part(spark, tmp_path, plain_ids):
         assert docs.dtypes == columns
         assert_same_rows(docs, documents(spark, rows).withColumn("n_chars", F.length("text")))
 
-    ids = defaultdict(bytes)
-    for row in corpus_pipeline.pack(spark, docs, str(tmp_path)).orderBy("piece").collect():
-        ids[row.doc_id] += row.ids
-    for doc_id, text in expected[-1]:
-        assert id_bytes([*plain_ids(text), 0]) in ids[doc_id]
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert_same_rows(
+        [(*row[:4], bytes(row.ids)) for row in packed],
+        [own for n, text in expected[-1] for own in plain_pieces(n, [*plain_ids(text), 0], 2048)],
+    )
+    assert len(sequences_of(packed, 2048)) < sum(row.length for row in packed) / 2048 + 2
 
 
 def test_empty_table_runs_through(spark, tmp_path):
