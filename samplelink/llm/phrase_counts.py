@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplelink.llm.batches import Batches, gathered, raw_bytes, split_words, translated
@@ -28,10 +28,10 @@ from samplelink.llm.cluster import (
     map_rows,
     materialize,
     prepare_workers,
+    shuffle_partitions,
     whole_text,
 )
 from samplelink.llm.quotient_filter import Packing, QuotientFilter, Tally, to_filters, to_tally
-from samplelink.operators.ordering import OrderedGroups
 from samplelink.operators.stacking import stack
 
 # No phrase runs across one of these.
@@ -98,23 +98,29 @@ def count_phrases(docs: DataFrame, counting: Counting = Counting()) -> PhraseCou
     words = shards.selectExpr("shard", "lang", "posexplode(words) AS (local_id, own)")
     words = words.select("shard", "lang", "local_id", "own.*")
     vocabulary = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-    vocabulary = vocabulary.where(F.col("count") >= max(counting.min_count, 1))
-    numbered = OrderedGroups.of(vocabulary, [], ["lang", "word"], max_group_rows=0)
-    vocabulary = materialize(numbered.with_number("id").rows)
+    vocabulary = _numbered(vocabulary.where(F.col("count") >= max(counting.min_count, 1)))
     singles = vocabulary.selectExpr("lang", "word AS phrase", "count")
 
     ids = attach(words, vocabulary.drop("count"), ["lang", "word"], "inner")
     parts = stack([shards.select("shard", "stream"), ids.select("shard", "local_id", "id")])
-    n_ids, n_uses = vocabulary.agg(F.count("*"), F.sum("count")).first()
-    if not n_ids or counting.max_words < 2:
+    last_id, n_uses = vocabulary.agg(F.max("id"), F.sum("count")).first()
+    if not last_id or counting.max_words < 2:
         return PhraseCounts(singles, totals)
-    id_bits = max(n_ids.bit_length(), MIN_ID_BITS)
+    id_bits = max(last_id.bit_length(), MIN_ID_BITS)
     relabel, schema = partial(_with_global_ids, id_bits), pa.schema({"stream": pa.binary()})
     streams = materialize(map_groups(parts, "shard", [], relabel, schema))
     longer = stack(_frequent_ngrams(streams, id_bits, n_uses, counting))
     return PhraseCounts(materialize(singles.union(_spelled(longer, vocabulary))), totals)
 
 
+def _numbered(vocabulary: DataFrame) -> DataFrame:
+    """Give each word an ``id`` above ``GAP``. Lanes of near equal size take turns in counting."""
+    lanes = shuffle_partitions(vocabulary.sparkSession)
+    lane = F.pmod(F.xxhash64("lang", "word"), F.lit(lanes))
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy("lang", "word")).cast("long")
+    return materialize(vocabulary.withColumn("id", turn * lanes - lane))
+
+
 def _frequent_ngrams(
     streams: DataFrame, id_bits: int, n_uses: int, counting: Counting
 ) -> Iterator[DataFrame]:
@@ -170,7 +176,8 @@ def _to_shards(shard_bytes: int, batches: Batches) -> Batches:
         by_lang = pa.table(rows).group_by("lang", use_threads=False).aggregate([("text", "list")])
         for lang, texts in zip(by_lang["lang"].to_pylist(), by_lang["text_list"]):
             # The end of each piece and text becomes the word ".", which is never counted.
-            marked = pc.binary_join_element_wise(translated(texts.values, PIECE_ENDS, b"."), "", ".")
+            dotted = translated(texts.values, PIECE_ENDS, b".")
+            marked = pc.binary_join_element_wise(dotted, "", ".")
             words = split_words(pc.replace_substring(marked, ".", " . "))
             counts = np.bincount(words.ids, minlength=len(words.vocabulary))
             counts[words.vocabulary.index(".").as_py()] = 0
