@@ -54,7 +54,7 @@ def row_slices(batches: Batches, column: str, slice_bytes: int = SLICE_BYTES) ->
 
 
 def gathered(batches: Batches, column: str, size: int) -> Batches:
-    """The same rows, cut or joined into batches of about ``size`` bytes of the non-null ``column``."""
+    """The same rows, cut or joined into batches of about ``size`` bytes of ``column``."""
     pending, held = [], 0
     for rows in row_slices(batches, column, max(size // 4, 1)):
         pending.append(rows)
@@ -96,7 +96,7 @@ def to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
 
 
 def translated(texts: pa.Array, characters: bytes, replacement: bytes) -> pa.Array:
-    """The non-null ``texts`` with one ASCII ``replacement`` for each of the ASCII ``characters``."""
+    """The non-null ``texts`` with the byte ``replacement`` for each of the ASCII ``characters``."""
     data, borders = raw_bytes(texts)
     changed = data.tobytes().translate(bytes.maketrans(characters, replacement * len(characters)))
     return binaries(np.frombuffer(changed, np.uint8), borders).view(pa.string())

@@ -49,10 +49,10 @@ def score_phrases(counts: PhraseCounts, covered_percent: int = 100) -> DataFrame
         "lang", "phrase", "count AS a", "size(split(phrase, ' ')) AS size"
     )
     # Whatever a longer phrase covers, its part with just one more word covers too.
-    shorter = "array(substring_index(phrase, ' ', size - 1), substring_index(phrase, ' ', 1 - size))"
+    shorter = "substring_index(phrase, ' ', size - 1), substring_index(phrase, ' ', 1 - size)"
     covers = (
         phrases.where("size > 2")
-        .selectExpr("lang", f"explode({shorter}) AS phrase", "a")
+        .selectExpr("lang", f"explode(array({shorter})) AS phrase", "a")
         .groupBy("lang", "phrase")
         .agg(F.max("a").alias("covered"))
     )

@@ -219,4 +219,5 @@ def _tile_distances(tile: pa.RecordBatch) -> Iterator[tuple]:
         values = np.abs(shares[others] - shares[own]).sum(axis=1)
         values += n_unused * np.abs(unused[others] - unused[own])
         for other, value in zip(others.tolist(), values.tolist()):
-            yield from [(lang, source, sources[other], value), (lang, sources[other], source, value)]
+            yield lang, source, sources[other], value
+            yield lang, sources[other], source, value

@@ -58,12 +58,13 @@ class PieceCodec:
         self.model = model = SentencePieceProcessor(model_proto=definition)
         ids = list(range(len(model)))
         pieces = [piece.replace(SPACE_MARK, " ") for piece in model.id_to_piece(ids)]
-        self.is_byte, self.is_control = np.array(model.is_byte(ids)), np.array(model.is_control(ids))
+        self.is_byte = np.array(model.is_byte(ids))
+        self.is_control = np.array(model.is_control(ids))
         is_plain = ~(self.is_byte | self.is_control | model.is_unknown(ids))
         plain = {pieces[own]: own for own in np.flatnonzero(is_plain).tolist()}
-        byte_ids = {int(pieces[own][1:-1], 16): own for own in np.flatnonzero(self.is_byte).tolist()}
+        byte_ids = {int(pieces[own][1:-1], 16): own for own in ids if self.is_byte[own]}
 
-        self.backtracker = Backtracker({piece: model.get_score(own) for piece, own in plain.items()})
+        self.backtracker = Backtracker({text: model.get_score(own) for text, own in plain.items()})
         self.codes = {key: own.to_bytes(4, "little") for key, own in (plain | byte_ids).items()}
         self.recall = lru_cache(REMEMBERED_SEGMENTS)(self._segment_ids)
         self.parts_pieces = _parting_pairs(pa.array(list(plain)))
@@ -92,7 +93,7 @@ class PieceCodec:
         cuts = np.flatnonzero(is_cut)
         segments = binaries(data, cuts).view(pa.string()).dictionary_encode()
         coded = [
-            self.recall(segment) if len(segment) <= MAX_REMEMBERED_CHARS else self._segment_ids(segment)
+            (self.recall if len(segment) <= MAX_REMEMBERED_CHARS else self._segment_ids)(segment)
             for segment in segments.dictionary.to_numpy(zero_copy_only=False)
         ]
         ids, ends = raw_bytes(pa.array(coded, pa.binary()).take(segments.indices))
@@ -114,13 +115,14 @@ class PieceCodec:
         if _is_utf8(texts) and not may_part_bytes:
             return texts.view(pa.string())
         spans = map(slice, borders, borders[1:])
-        return pa.array([_mended(surfaces[own], self.is_byte[ids[own]]) for own in spans], pa.string())
+        return pa.array([_mended(surfaces[own], self.is_byte[ids[own]]) for own in spans])
 
     def _normalized(self, texts: pa.Array) -> pa.Array:
         if self.settings[CHARACTER_MAP] or self.settings[DROPS_EXTRA_SPACES]:
             texts = pa.array(map(self.model.normalize, texts.to_pylist()), pa.string())
         elif self.settings[ADDS_SPACE]:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            spaced = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.equal(texts, ""), texts, spaced)
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
     def _segment_ids(self, segment: str) -> bytes:

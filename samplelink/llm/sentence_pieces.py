@@ -52,7 +52,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     def encode(texts: pa.Array) -> pa.Array:
         return model.codec().encode(texts)
 
-    return docs.withColumn("ids", text_function(docs.sparkSession, encode, IDS, BATCH_BYTES)("text"))
+    ids = text_function(docs.sparkSession, encode, IDS, BATCH_BYTES)
+    return docs.withColumn("ids", ids("text"))
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:

@@ -63,4 +63,5 @@ def skyband(higher: np.ndarray, lower: np.ndarray, earlier: np.ndarray, k: int)
 def _reduce(k: int, batches: Batches) -> Batches:
     for lane in runs_of(batches, "key"):
         earlier = pc.rank(lane["term"]).to_numpy()
-        yield lane.take(skyband(lane["count"].to_numpy(), lane["lang_count"].to_numpy(), earlier, k))
+        higher, lower = lane["count"].to_numpy(), lane["lang_count"].to_numpy()
+        yield lane.take(skyband(higher, lower, earlier, k))

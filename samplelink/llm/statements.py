@@ -92,7 +92,8 @@ WITH pieces AS (
     FROM cuts AS c
     JOIN counts AS head ON head.lang = c.lang AND head.gram = c.gram[:cut]
     JOIN counts AS tail ON tail.lang = c.lang AND tail.gram = c.gram[cut + 1:]
-    JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) AS t ON t.lang = c.lang
+    JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) AS totals
+        ON totals.lang = c.lang
     QUALIFY row_number() OVER (PARTITION BY c.lang, c.gram ORDER BY score, cut) = 1
 )
 SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,

@@ -62,7 +62,8 @@ def test_merged_filters_give_back_every_ngram_and_count(id_bits, length, cut, ra
         filters = to_filters(Tally(keys, counts * weight), packing, cut)
         tallies += [to_tally(own, packing, cut) for own in filters]
     keys, counts = Tally.merged(tallies)
-    assert sorted(zip(map(tuple, packing.unpack(keys).tolist()), counts)) == sorted(expected.items())
+    ngrams = map(tuple, packing.unpack(keys).tolist())
+    assert sorted(zip(ngrams, counts)) == sorted(expected.items())
 
 
 def test_keys_that_share_their_first_limb_stay_apart():
@@ -89,7 +90,7 @@ def test_filters_are_even_and_smaller_than_their_keys():
 )
 def test_phrases_equal_brute_force(spark, no_broadcasts, counting, top, covered_percent):
     random = Random(1)
-    parts = ["a ", "A\t", "b  ", "É ", "é ", "\uffff ", "𝔘 ", "new york city ", "x y ", ", ", "\x0b"]
+    parts = ["a ", "A\t", "b  ", "É ", "é ", "\uffff ", "𝔘 ", "new york bay ", "x y ", ", ", "\x0b"]
     langs = ["en", "en", "en", None, "und", ""]
     rows = [(random.choice(langs), "".join(random.choices(parts, k=n % 60))) for n in range(300)]
     rows += [(None, text) for _, text in ODD_DOCS] + [("de", "so so " * 40_000), ("fr", "un deux")]

@@ -46,7 +46,7 @@ def brute_force(rows, audit):
         q = shares(sum(by_source.values(), Counter()))
         all_shares = {source: shares(own) for source, own in by_source.items()}
         for source, p in all_shares.items():
-            pairs = {name: sum(abs(p[t] - own[t]) for t in kept) for name, own in all_shares.items()}
+            pairs = {key: sum(abs(p[t] - own[t]) for t in kept) for key, own in all_shares.items()}
             del pairs[source]
             terms = {t: p[t] - q[t] for t in kept if by_source[source][t] and p[t] > q[t]}
             for part, values, top in [("pair", pairs, None), ("term", terms, audit.top_terms)]:

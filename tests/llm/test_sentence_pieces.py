@@ -45,8 +45,11 @@ def library(definition):
 
 
 def merged(text, scores):
+    def joined(parts):
+        return enumerate(map("".join, pairwise(parts)))
+
     parts = list(text)
-    while pairs := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
+    while pairs := [(-scores[own], at) for at, own in joined(parts) if own in scores]:
         _, at = min(pairs)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return parts
@@ -88,7 +91,7 @@ def test_codec_equals_the_library_on_made_up_texts_and_ids(definition, change):
         assert codec.decode(pa.array([own]))[0].as_py() == library.decode(own)
 
 
-@pytest.mark.parametrize(("change", "need"), [(AS_UNIGRAM, "BPE"), (WITH_OWN_SYMBOL, "user-defined")])
+@pytest.mark.parametrize(("change", "need"), [(AS_UNIGRAM, "BPE"), (WITH_OWN_SYMBOL, "defined")])
 def test_models_that_do_more_than_merge_are_refused(definition, change, need):
     with pytest.raises(ValueError, match=need):
         normalizer_settings(definition + change)
@@ -98,7 +101,8 @@ def test_models_that_do_more_than_merge_are_refused(definition, change, need):
 def test_odd_rows_keep_their_other_columns(spark, library, rows):
     docs, model = documents(spark, rows), PieceModel.load(spark)
     expected = [
-        (*row, "row", tuple(ids := library.encode(row[1] or "")), library.decode(ids)) for row in rows
+        (*row, "row", tuple(ids := library.encode(row[1] or "")), library.decode(ids))
+        for row in rows
     ]
     for coded in (decode_pieces(encode_pieces(docs, model), model), encode_and_decode(docs, model)):
         assert coded.columns == [*docs.columns, "decoded"]
