@@ -24,7 +24,7 @@ from samplelink.study import (
     Layout,
     Study,
 )
-from samplelink.workspace import checkpoint, output_folder
+from samplelink.workspace import checkpoint, output_folder, side_by_side
 
 
 def linked_vials(
@@ -161,11 +161,14 @@ def vials_external(
     folder = output_folder(spark, output_dir)
     linker, samples = prepare_linking(spark, source, study.layouts)
     decisions = linker.decide(samples)
-    check_uniqueness(linker, decisions, folder, study.strict)
-    outputs.UNMATCHED.write(unmatched(decisions), folder)
-    outputs.AMBIGUOUS.write(ambiguous(linker, decisions), folder)
     vials = lab_vials(linker, decisions, study)
-    outputs.EXTERNAL.write(vials, folder)
+    check_uniqueness(linker, decisions, folder, study.strict)
+    side_by_side(
+        spark,
+        lambda: outputs.UNMATCHED.write(unmatched(decisions), folder),
+        lambda: outputs.AMBIGUOUS.write(ambiguous(linker, decisions), folder),
+        lambda: outputs.EXTERNAL.write(vials, folder),
+    )
     return vials
 
 
