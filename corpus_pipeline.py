@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder that holds
 the tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that
-they were given, extra ones included, and an empty table passes through all of them.
+they were given, extra ones included, and an empty table passes through all of them. Every stage
+reads each text whole, however long it is.
 """
 
 import argparse
@@ -35,19 +36,26 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row with 5% or more of its words in benchmark passages. Wordless rows stay."""
+    """Drop each row with 5% or more of its words in benchmark passages. Wordless rows stay.
+
+    Each row is judged by its own text, so repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a marker, and count ``n_chars`` anew. All rows stay; null stays null."""
+    """Replace secrets by a marker, and count ``n_chars`` anew. All rows stay; null stays null.
+
+    Repeated rows are each redacted alike, and secrets that overlap share one marker.
+    """
     return redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the token ids of every row, piece by piece, with their places in the sequences.
 
-    Each text ends with the id 0, which is all that a null or empty one has.
+    Each text ends with the id 0, which is all that a null or empty one has. A text longer than a
+    sequence is cut into pieces, and a repeated row is packed once for each time.
     """
     packed = pack_pieces(cut_pieces(docs, Vocabulary.load(spark), end_id=0))
     return packed.withColumn("ids_crc32", F.crc32("ids"))

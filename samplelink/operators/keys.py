@@ -75,7 +75,8 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_bytes_of(value[own.name], own.dataType) for own in kind), slot)
     if isinstance(kind, ArrayType):
-        items = F.aggregate(value, slot, lambda size, item: size + _bytes_of(item, kind.elementType))
+        sizes = F.transform(value, lambda item: _bytes_of(item, kind.elementType))
+        items = F.aggregate(sizes, slot, lambda total, size: total + size)
         return slot + F.zeroifnull(items)
     if isinstance(kind, StringType | BinaryType):
         return slot + F.zeroifnull(F.octet_length(value))

@@ -36,7 +36,7 @@ def republish_corrected_vials(
     each record whose number of rows differs between the old and the new table, so also those of
     untouched captures whose vial gained or lost a conflict. It is stored as ``final_changes``.
 
-    With ``input_dir``, which may be ``output_dir`` itself, the old table is the one published there.
+    With ``input_dir``, which may be ``output_dir``, the old table is the one published there.
     Otherwise it is worked out from the uncorrected source. Links that are not unique stop nothing.
     """
     folder, source = output_folder(spark, output_dir), pinned(source)

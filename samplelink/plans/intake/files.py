@@ -150,7 +150,8 @@ def lab_file_audit(spark: SparkSession, source: Source) -> DataFrame:
         F.expr("max(IF(source_row = 1, array_join(headers, '|'), NULL)) AS headers"),
         F.expr("nullif(count(source_row), 0) - 1 AS data_rows"),
     )
-    digests = checkpoint(files.select("file_id", "file_name", content_digest(files).alias("digest")))
+    digest = content_digest(files).alias("digest")
+    digests = checkpoint(files.select("file_id", "file_name", digest))
     originals = digests.dropna().groupBy("digest").agg(F.min("file_id").alias("first_copy_id"))
     latest = last_deliveries(files.select(*DELIVERY)).selectExpr("file_id", "true AS is_latest")
     return (

@@ -145,12 +145,13 @@ def _settle(surveyed: DataFrame) -> DataFrame:
     A split hands its starting state on, flips it, or ends the same either way. So its own start is
     the end of the last one that ended the same either way, flipped once for each flip since then.
     """
-    before = "OVER (PARTITION BY file ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    flips = "if_plain.ends_quoted AND NOT if_quoted.ends_quoted"
-    anchor = "IF(if_plain.ends_quoted = if_quoted.ends_quoted, if_plain.ends_quoted != flipped, NULL)"
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    before = f"OVER (PARTITION BY file ORDER BY split {frame})"
+    plain, quoted = "if_plain.ends_quoted", "if_quoted.ends_quoted"
+    anchor = f"last(IF({plain} = {quoted}, {plain} != flipped, NULL), true) {before}"
     return checkpoint(
-        surveyed.selectExpr("*", f"count_if({flips}) {before} % 2 = 1 AS flipped")
-        .selectExpr("*", f"coalesce(last({anchor}, true) {before}, false) != flipped AS starts_quoted")
+        surveyed.selectExpr("*", f"count_if({plain} AND NOT {quoted}) {before} % 2 = 1 AS flipped")
+        .selectExpr("*", f"coalesce({anchor}, false) != flipped AS starts_quoted")
         .selectExpr("*", "IF(starts_quoted, if_quoted, if_plain) AS own")
         .select(*SPLIT, "file_bytes", "line_bytes", "is_utf8", "starts_quoted", "own.*")
         .selectExpr("*", f"coalesce(sum(n_records) {before}, 0) AS rows_before")

@@ -94,7 +94,8 @@ def _larger_than(size: int) -> Column:
 
 def _checked_fields(records: DataFrame, names: list[str]) -> DataFrame:
     """The fields of the records below the headers, as text columns."""
-    is_expected = F.transform("fields", lambda name: F.lower(name)) == F.lit([*map(str.lower, names)])
+    expected = F.lit([name.lower() for name in names])
+    is_expected = F.transform("fields", lambda name: F.lower(name)) == expected
     other_header = F.concat(F.lit(f"CSV header does not conform to {names}: "), "record")
     other_count = F.format_string(f"record %d does not have {len(names)} fields", "source_row")
     is_data = F.when(

@@ -64,7 +64,8 @@ def measure_files(root: str, entries: Batches) -> Batches:
         if batch["length"].null_count:
             paths = [f"{base}/{name}" for name in batch["file_name"].to_pylist()]
             lengths, millis = zip(*map(_version, file_system.get_file_info(paths)))
-            batch = pa.record_batch([batch["file_name"], lengths, millis, batch["is_folder"]], ENTRY)
+            columns = [batch["file_name"], lengths, millis, batch["is_folder"]]
+            batch = pa.record_batch(columns, ENTRY)
         yield batch
 
 

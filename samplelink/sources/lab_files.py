@@ -169,7 +169,8 @@ def _small_lines(files: DataFrame, reading: Column) -> DataFrame:
     files = (
         _spread(files, IS_CSV)
         .select(*DELIVERY, F.length("content").alias("bytes"), lines)
-        .selectExpr("*", "get(lines, 0) AS header", "IF(bytes > 0, isnotnull(lines), NULL) AS is_utf8")
+        .withColumn("header", F.get("lines", 0))
+        .withColumn("is_utf8", F.expr("IF(bytes > 0, lines IS NOT NULL, NULL)"))
     )
     return _with_headers(files, reading).selectExpr(
         *_FILE_COLUMNS, "posexplode_outer(lines) AS (position, line)"

@@ -149,8 +149,8 @@ class _RemoteTable:
 
     def scan(self, predicates: Sequence[str]) -> DataFrame:
         rows = self._read(list(predicates))
-        named = rows.select([rows[f"`{own.name}`"].alias(name) for name, own in self._columns.items()])
-        return _declared(named, self.table, self.years)
+        named = [rows[f"`{own.name}`"].alias(name) for name, own in self._columns.items()]
+        return _declared(rows.select(named), self.table, self.years)
 
     def _condition(self) -> str:
         """Ids tend to follow dates, so only the wanted years may count towards the ranges."""
@@ -236,8 +236,8 @@ def pinned(source: Source, years: Years | None = None) -> Source:
     """``source`` for a run that reads it more than once and must see the same rows each time.
 
     A database's table is fetched on its first use and then read from a stored copy, and an inbox is
-    listed once. ``years`` are all that the run needs of the captures. Pinning again changes nothing,
-    so several jobs can share one state of the source.
+    listed once. ``years`` are all that the run needs of the captures. Pinning again changes
+    nothing, so several jobs can share one state of the source.
     """
     if isinstance(source, Mapping):
         return {table: pinned(location, years) for table, location in source.items()}

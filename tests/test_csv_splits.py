@@ -84,7 +84,7 @@ def test_splits_stay_as_surveyed_and_no_line_is_shuffled(spark, settings, tmp_pa
 
 
 @pytest.mark.parametrize("scan_bytes", ["10k", "128m"])
-def test_other_headers_field_counts_and_encodings_are_refused(spark, settings, tmp_path, scan_bytes):
+def test_other_headers_widths_and_encodings_are_refused(spark, settings, tmp_path, scan_bytes):
     settings({SCAN_BYTES: scan_bytes})
     rows = [("a", "b")] * 4_000
     faults = {
