@@ -18,7 +18,7 @@ from samplelink.functions.dates import in_years
 from samplelink.functions.text import sql_text
 from samplelink.operators.keys import lookup, masked_key, pair_up, prefilter
 from samplelink.operators.stacking import stack
-from samplelink.workspace import checkpoint
+from samplelink.workspace import checkpoint_pass
 
 DECISION_COLUMNS = ("match_rule", "match_tier", "candidate_count", "capture_id", "subject_id")
 
@@ -163,17 +163,18 @@ class Linker:
         ``match_rule`` is ``unique``, a tie-breaker's name or ``fallback`` for a linked sample. An
         unlinked one is ``unmatched`` without candidates, ``pruned`` if the tie-breakers passed
         none of them, and a ``violation`` if several remain. Only the few contested samples go
-        through the tie-breakers. The result is checkpointed, so it is cheap to use several times.
+        through the tie-breakers. The result is stored by columns, so each use reads only what it
+        needs.
         """
-        searched = checkpoint(self.search(samples))
+        searched = checkpoint_pass(self.search(samples))
         plain = searched.where("candidate_count <= 1").selectExpr(
             "*", "IF(candidate_count = 1, 'unique', 'unmatched') AS match_rule"
         )
-        contested = checkpoint(self._break_ties(searched.where("candidate_count > 1")))
+        contested = checkpoint_pass(self._break_ties(searched.where("candidate_count > 1")))
         return stack([plain, contested])
 
     def candidates(self, searched: DataFrame) -> DataFrame:
-        """Pair checkpointed rows of ``search`` or ``decide`` with each sample's candidates.
+        """Pair stored rows of ``search`` or ``decide`` with each sample's candidates.
 
         ``capture_id``, ``subject_id`` and ``capture`` are the candidate's; the sample's own choice
         becomes ``chosen_id``. Filter the samples first, so that only wanted pairs are formed.

@@ -42,7 +42,7 @@ def prepare_linking(
 def _prepare_without_vials(
     spark: SparkSession, source: Source, layouts: Sequence[Layout]
 ) -> tuple[Linker, DataFrame]:
-    """Spark cannot prune columns through the linker's checkpoint, so these are dropped first."""
+    """The linker stores all columns that it is given, so these are dropped first."""
     linker, samples = prepare_linking(spark, source, layouts)
     return linker, samples.drop("vial_id", "sample_time")
 

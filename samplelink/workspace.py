@@ -52,10 +52,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_pass(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, for rows that one pass of a loop hands to the next.
+    """Like ``checkpoint``, but as a written table, whose readers can skip columns and rows.
 
-    A checkpoint keeps the planner's size estimate, and joins multiply estimates. Within a dozen
-    passes the number has millions of digits and planning stalls. A written table has its real size.
+    Loops need this too. A checkpoint keeps the planner's size estimate, and joins multiply
+    estimates. Within a dozen passes the number has millions of digits and planning stalls.
     """
     return store(rows, scratch_folder(rows.sparkSession, "pass"))
 
