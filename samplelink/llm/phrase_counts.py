@@ -1,9 +1,8 @@
 """The exact counts of all frequent phrases of a corpus, by counting quotient filters.
 
-1. The texts are read once, into shards of word ids that each have a vocabulary of their own.
-2. The frequent words of each language get global ids, which a join hands to the shards.
-3. For each length in turn, every shard counts its n-grams into a filter and cuts it by leading
-   bits. Equal parts of all shards are merged, and what is frequent is read back into words.
+The corpus first becomes streams of word ids. Then, for each length in turn, every shard of them
+counts its n-grams into a filter and cuts it by leading bits. Equal parts of all shards are merged,
+and what is frequent is read back into words.
 
 An n-gram is at most as frequent as the two shorter ones within it, so most are never counted. A
 phrase travels once per shard however common it is, and the permuted keys load all tasks alike.
@@ -16,31 +15,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplelink.llm.batches import Batches, gathered, raw_bytes, split_words, translated
-from samplelink.llm.cluster import (
-    attach,
-    map_groups,
-    map_rows,
-    materialize,
-    prepare_workers,
-    shuffle_partitions,
-    whole_text,
-)
+from samplelink.llm.batches import Batches, gathered, raw_bytes
+from samplelink.llm.cluster import attach, map_groups, map_rows, materialize, whole_text
 from samplelink.llm.quotient_filter import Packing, QuotientFilter, Tally, to_filters, to_tally
+from samplelink.llm.word_streams import GAP, id_type, word_streams
 from samplelink.operators.stacking import stack
 
-# No phrase runs across one of these.
-PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 UNKNOWN_LANG = "und"
 
-# In a stream of word ids, this stands for the end of a piece and for words too rare to matter.
-GAP = 0
-MIN_ID_BITS = 16
 MIN_PART_BITS = 4
 MAX_PART_BITS = 30
 
@@ -82,43 +68,20 @@ class PhraseCounts(NamedTuple):
 def count_phrases(docs: DataFrame, counting: Counting = Counting()) -> PhraseCounts:
     """Count the frequent words and phrases of each ``lang`` over all whole texts.
 
-    A-Z are lower-cased, texts are cut at ``PIECE_ENDS``, and words are parted by spaces and tabs.
-    A phrase's words are joined by one space, and overlapping occurrences all count. A null language
-    is ``und`` and a null text is empty. Repeated rows count each time, an empty table gives no
-    rows, and other columns are ignored.
+    A-Z are lower-cased, texts are cut at line ends and ``.,;:!?``, and words are parted by spaces
+    and tabs. A phrase's words are joined by one space, and overlapping occurrences all count. A
+    null language is ``und`` and a null text is empty. Repeated rows count each time, an empty table
+    gives no rows, and other columns are ignored.
     """
-    prepare_workers(docs.sparkSession)
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANG)).alias("lang")
-    shards = docs.select(lang, whole_text()).mapInArrow(
-        partial(_to_shards, counting.shard_bytes),
-        "lang string, n_words long, stream binary, words array<struct<word: string, count: long>>",
+    streams, vocabulary, totals, id_bits, n_uses = word_streams(
+        docs.select(lang, whole_text()), counting.min_count, counting.shard_bytes
     )
-    shards = materialize(shards.withColumn("shard", F.monotonically_increasing_id()))
-    totals = materialize(shards.groupBy("lang").agg(F.sum("n_words").alias("n_words")))
-    words = shards.selectExpr("shard", "lang", "posexplode(words) AS (local_id, own)")
-    words = words.select("shard", "lang", "local_id", "own.*")
-    vocabulary = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-    vocabulary = _numbered(vocabulary.where(F.col("count") >= max(counting.min_count, 1)))
-    singles = vocabulary.selectExpr("lang", "word AS phrase", "count")
-
-    ids = attach(words, vocabulary.drop("count"), ["lang", "word"], "inner")
-    parts = stack([shards.select("shard", "stream"), ids.select("shard", "local_id", "id")])
-    last_id, n_uses = vocabulary.agg(F.max("id"), F.sum("count")).first()
-    if not last_id or counting.max_words < 2:
-        return PhraseCounts(singles, totals)
-    id_bits = max(last_id.bit_length(), MIN_ID_BITS)
-    relabel, schema = partial(_with_global_ids, id_bits), pa.schema({"stream": pa.binary()})
-    streams = materialize(map_groups(parts, "shard", [], relabel, schema))
-    longer = stack(_frequent_ngrams(streams, id_bits, n_uses, counting))
-    return PhraseCounts(materialize(singles.union(_spelled(longer, vocabulary))), totals)
-
-
-def _numbered(vocabulary: DataFrame) -> DataFrame:
-    """Give each word an ``id`` above ``GAP``. Lanes of near equal size take turns in counting."""
-    lanes = shuffle_partitions(vocabulary.sparkSession)
-    lane = F.pmod(F.xxhash64("lang", "word"), F.lit(lanes))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy("lang", "word")).cast("long")
-    return materialize(vocabulary.withColumn("id", turn * lanes - lane))
+    phrases = vocabulary.selectExpr("lang", "word AS phrase", "count")
+    if n_uses and counting.max_words > 1:
+        longer = stack(_frequent_ngrams(streams, id_bits, n_uses, counting))
+        phrases = materialize(phrases.union(_spelled(longer, vocabulary)))
+    return PhraseCounts(phrases, totals)
 
 
 def _frequent_ngrams(
@@ -170,51 +133,13 @@ def _spelled(ngrams: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return spelled.select("lang", "phrase", "count")
 
 
-def _to_shards(shard_bytes: int, batches: Batches) -> Batches:
-    """A row for each language among each ``shard_bytes`` of text."""
-    for rows in gathered(batches, "text", shard_bytes):
-        by_lang = pa.table(rows).group_by("lang", use_threads=False).aggregate([("text", "list")])
-        for lang, texts in zip(by_lang["lang"].to_pylist(), by_lang["text_list"]):
-            # The end of each piece and text becomes the word ".", which is never counted.
-            dotted = translated(texts.values, PIECE_ENDS, b".")
-            marked = pc.binary_join_element_wise(dotted, "", ".")
-            words = split_words(pc.replace_substring(marked, ".", " . "))
-            counts = np.bincount(words.ids, minlength=len(words.vocabulary))
-            counts[words.vocabulary.index(".").as_py()] = 0
-            listed = pa.StructArray.from_arrays([words.vocabulary, counts], ["word", "count"])
-            yield pa.record_batch(
-                {
-                    "lang": [lang],
-                    "n_words": [counts.sum()],
-                    "stream": [words.ids.astype("<u4").tobytes()],
-                    "words": pa.ListArray.from_arrays([0, len(listed)], listed),
-                }
-            )
-
-
-def _id_type(id_bits: int) -> np.dtype:
-    return np.min_scalar_type((1 << id_bits) - 1).newbyteorder("<")
-
-
-def _with_global_ids(id_bits: int, shard: pa.RecordBatch) -> Iterator[tuple]:
-    """The shard's runs of two or more frequent words, each followed by one ``GAP``."""
-    local = np.frombuffer(shard["stream"].drop_null()[0].as_py(), "<u4")
-    known = shard.select(["local_id", "id"]).drop_null()
-    table = np.full(int(local.max()) + 1, GAP, _id_type(id_bits))
-    table[known["local_id"].to_numpy()] = known["id"].to_numpy()
-    ids = table[local]
-    starts_pair = (ids[:-1] != GAP) & (ids[1:] != GAP)
-    padded = np.r_[False, False, starts_pair, False]
-    yield (ids[padded[2:] | padded[1:-1] | padded[:-2]].tobytes(),)
-
-
 def _count(
     packing: Packing, screens: Sequence[Broadcast], cut: int, filter_keys: int, batches: Batches
 ) -> Iterator[QuotientFilter]:
     """Filters of the n-grams whose shorter parts all pass their ``screens``."""
-    id_type = _id_type(packing.id_bits)
-    for rows in gathered(batches, "stream", filter_keys * id_type.itemsize):
-        ids = np.frombuffer(raw_bytes(rows["stream"])[0].tobytes(), id_type)
+    kind = id_type(packing.id_bits)
+    for rows in gathered(batches, "stream", filter_keys * kind.itemsize):
+        ids = np.frombuffer(raw_bytes(rows["stream"])[0].tobytes(), kind)
         passes = ids != GAP
         for length, screen in enumerate(screens, 2):
             (bits, bitmap), shorter = screen.value, Packing(packing.id_bits, length)
