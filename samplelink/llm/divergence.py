@@ -40,15 +40,17 @@ DISTANCE = pa.schema(dict.fromkeys([*GROUP, "item"], pa.string()) | {"value": pa
 class Audit:
     """A language keeps the terms of ``min_documents``, and adds ``smoothing`` to each count.
 
-    Each source's ``top_terms`` are listed. The other settings change only the cost: a task holds
-    about ``lane_terms`` terms at once, of one source or of two blocks of ``block_sources``.
+    Each source's ``top_terms`` are listed. The other settings change only the cost: a skyband
+    is made of about ``lane_terms`` terms at once, and distances are summed over ``tile_terms`` for
+    two blocks of ``block_sources``.
     """
 
     min_documents: int = 30
     smoothing: int = 5
     top_terms: int = 50
     lane_terms: int = 16_384
-    block_sources: int = 24
+    tile_terms: int = 128
+    block_sources: int = 64
 
     def share(self, count: str, total: str) -> Column:
         """One more than the smoothed billionths of ``count``, rounded down; null without terms."""
@@ -148,7 +150,7 @@ class TermUsage:
         none. Ties go to the earlier source in UTF-8. The sums are made in tiles of some terms and
         two blocks of sources, so no row is ever formed for a pair of sources and a single term.
         """
-        lanes = f"greatest(ceil(lang_terms / {self.audit.lane_terms}), 1)"
+        lanes = f"greatest(ceil(lang_terms / {self.audit.tile_terms}), 1)"
         blocks = f"ceil(lang_sources / {self.audit.block_sources})"
         used = attach(self.terms, self.groups, GROUP, "inner").selectExpr(
             "*", f"pmod(xxhash64(term), {lanes}) AS lane"

@@ -74,7 +74,7 @@ def test_merged_skybands_are_the_skyband_of_all(spark):
 
 @pytest.mark.parametrize(
     "audit",
-    [Audit(), Audit(min_documents=3, top_terms=4, lane_terms=7, block_sources=3)],
+    [Audit(), Audit(min_documents=3, top_terms=4, lane_terms=7, tile_terms=7, block_sources=3)],
     ids=["one tile", "many tiles"],
 )
 def test_audit_equals_brute_force(spark, no_broadcasts, audit):
