@@ -1,8 +1,10 @@
 """What the main-text model knows about each node of a page."""
 
+from array import array
 from collections import Counter
 from collections.abc import Mapping
 from functools import cache, partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -59,12 +61,11 @@ class _Siblings(NamedTuple):
 def node_features(pages: list[list[Node]], token_odds: Mapping[int, float]) -> np.ndarray:
     """A row for each node of the ``pages``: its subtree, ancestors, siblings and attributes."""
     odds_of = cache(partial(name_odds, log_odds=token_odds))
-    rows = [
-        row
-        for nodes in filter(None, pages)
-        for row in _page_rows(nodes, [odds_of(node.names) for node in nodes])
-    ]
-    return np.array(rows, np.float32)
+    values = array("f")
+    for nodes in filter(None, pages):
+        rows = _page_rows(nodes, [odds_of(node.names) for node in nodes])
+        values.fromlist(list(chain.from_iterable(rows)))
+    return np.frombuffer(values, np.float32).reshape(sum(map(len, pages)), -1)
 
 
 def _first_kind(nodes: list[Node], node: Node) -> int:
