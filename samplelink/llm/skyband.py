@@ -10,7 +10,6 @@ and Seeger, 2005), and the skyband of the skybands of some parts is that of the
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
