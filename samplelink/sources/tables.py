@@ -240,10 +240,20 @@ def pinned(source: Source, years: Years | None = None) -> Source:
     nothing, so several jobs can share one state of the source.
     """
     if isinstance(source, Mapping):
-        return {table: pinned(location, years) for table, location in source.items()}
+        return _PinnedTables(source, years)
     return _place(source).pinned(years)
 
 
+class _PinnedTables(dict):
+    """Pins each table's location when it is first asked for, so a mapping keeps its defaults."""
+
+    def __init__(self, locations: Mapping[str, Location], years: Years | None):
+        self.locations, self.years = locations, years
+
+    def __missing__(self, table: str) -> Place:
+        return self.setdefault(table, locate(self.locations, table).pinned(self.years))
+
+
 def read_table(
     spark: SparkSession, source: Source, table: str, years: Years | None = None
 ) -> DataFrame:

@@ -34,10 +34,10 @@ def assert_same_rows(actual, expected) -> None:
     )
 
 
-def run_sql(sql: str, folder) -> pa.Table:
-    """Run ``sql`` in DuckDB, with a view for each source table that ``folder`` holds."""
+def run_sql(sql: str, folder, tables=SOURCE_TABLES) -> pa.Table:
+    """Run ``sql`` in DuckDB, with a view for each of the ``tables`` that ``folder`` holds."""
     with duckdb.connect() as database:
-        for table in SOURCE_TABLES:
+        for table in tables:
             path = Path(folder, f"{table}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
