@@ -9,6 +9,7 @@ import os
 from collections.abc import Iterator
 from contextlib import suppress
 from itertools import batched, chain
+from pathlib import Path
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
@@ -49,7 +50,16 @@ def _names_only(_: FileSystem, folder: str) -> Iterator[tuple]:
         for entry in entries:
             is_checksum = entry.name.startswith(".") and entry.name.endswith(".crc")
             if not is_checksum:
-                yield os.fsencode(entry.name).decode(errors="replace"), None, None, entry.is_dir()
+                name = os.fsencode(entry.name).decode(errors="replace")
+                yield name, None, None, _leads_further(entry)
+
+
+def _leads_further(entry: os.DirEntry) -> bool:
+    """Whether this is a folder, or a link to one that the walk has not come through."""
+    if not entry.is_symlink():
+        return entry.is_dir()
+    link = Path(entry)
+    return os.path.isdir(link) and not any(map(link.samefile, link.parents))
 
 
 def _with_sizes(file_system: FileSystem, folder: str) -> Iterator[tuple]:

@@ -38,7 +38,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     ``file_name`` is the path within the folder, and ``millis`` the time of the last change.
     ``file_id`` changes with either and with the ``length``. ``status`` is ``hidden``, ``empty``,
-    ``ready``, or ``missing`` for a name that leads to no file, such as a broken link.
+    ``ready``, or ``missing`` for a name that leads to no file: a broken link, or one that leads
+    back to a folder above it. Other links are followed.
 
     The executors must be able to open the folder through Arrow: on a shared mount, HDFS, S3 or GCS.
     Any other file system that Hadoop knows gives the same table, but is walked by the driver.

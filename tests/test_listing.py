@@ -42,6 +42,16 @@ def test_manifest_has_hidden_empty_and_broken_files(spark, inbox):
         list_files(spark, f"{inbox.path}/absent")
 
 
+def test_links_are_followed_unless_they_lead_in_a_circle(spark, inbox, tmp_path):
+    outside = deliver(tmp_path / "outside", {"late.csv": b"Vial"})
+    links = {"a/b/up": "..", "itself": "itself", "lab": outside.path, "lab/back": inbox.path}
+    for name, target in links.items():
+        os.symlink(target, f"{inbox.path}/{name}")
+    circles = [(name, None, None, "missing") for name in ("a/b/up", "itself", "lab/back")]
+    listed = list_files(spark, inbox.path).drop("file_id")
+    assert_same_rows(listed, [*MANIFEST, *circles, ("lab/late.csv", 4, 1_000, "ready")])
+
+
 def test_the_work_of_sparks_driver_does_not_grow_with_the_files(spark, tmp_path, monkeypatch):
     client, calls = spark.sparkContext._gateway._gateway_client, []
     send = client.send_command
