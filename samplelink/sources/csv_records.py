@@ -7,8 +7,8 @@ byte ranges all the same, at the price of a second pass and without shuffling it
 1. Each task surveys its split twice over, as if it started inside quotes and as if it did not.
 2. A prefix scan over those summaries settles how each split really starts, and how many records
    come before it.
-3. Each task cuts its split into numbered records. The few that cross a border are put together
-   from the edges that the survey kept.
+3. Each task cuts its split into numbered records and their fields. The few records that cross a
+   border are put together from the edges that the survey kept.
 """
 
 from functools import partial
@@ -42,7 +42,7 @@ class SplitFiles(NamedTuple):
     """Large CSV files, each known by a number ``file``.
 
     ``files`` has each one's ``header``, null if it has only empty lines, and ``is_utf8``.
-    ``records`` has each further ``record`` with its ``source_row``, the header's being 1.
+    ``records`` has each further record's ``fields`` and ``source_row``, the header's being 1.
     """
 
     files: DataFrame
@@ -123,15 +123,12 @@ def _split(texts: DataFrame, is_scan: bool) -> SplitFiles:
     inner = beside_texts(splits.select(*SPLIT, "starts_quoted", "rows_before"), "inner").mapInArrow(
         csv_tasks.cut, from_arrow_schema(csv_tasks.RECORD)
     )
-    as_text = "CAST(record AS string) AS"
     edges = _stitch(splits)
-    headers = edges.where("source_row = 1").selectExpr("file", f"{as_text} header")
+    headers = edges.where("source_row = 1").selectExpr("file", "record AS header")
     files = splits.groupBy("file").agg(F.every("is_utf8").alias("is_utf8"))
-    records = inner.unionByName(edges.where("source_row > 1"))
-    return SplitFiles(
-        files.join(headers, "file", "left"),
-        records.selectExpr("file", "source_row", f"{as_text} record"),
-    )
+    crossing = edges.where("source_row > 1").withColumn("fields", csv_fields(F.col("record")))
+    records = inner.unionByName(crossing.drop("record"))
+    return SplitFiles(files.join(headers, "file", "left"), records)
 
 
 def _survey(texts: DataFrame, max_edge_bytes: float) -> DataFrame:
@@ -172,5 +169,5 @@ def _stitch(splits: DataFrame) -> DataFrame:
         "AS (source_row, edge)",
     )
     in_order = F.sort_array(F.collect_list(F.struct("split", "edge"))).edge
-    record = F.array_join(in_order.cast("array<string>"), "\n").cast("binary").alias("record")
+    record = F.array_join(in_order.cast("array<string>"), "\n").alias("record")
     return edges.where("edge IS NOT NULL").groupBy("file", "source_row").agg(record)

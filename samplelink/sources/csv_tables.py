@@ -55,12 +55,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, null_text: str
     lines = spark.read.text(path, lineSep="\n").where(is_large)
     not_utf8 = F.raise_error(f"a CSV file at {path} is not UTF-8")
     listed = F.posexplode_outer(F.coalesce(whole_records(F.col("value")), not_utf8))
-    records = small.select(listed).selectExpr("pos + 1L AS source_row", "col AS record")
+    records = _parsed(small.select(listed).selectExpr("pos + 1L AS source_row", "col AS record"))
     if not lines.isEmpty():
         files, further = split_lines(lines)
         header = F.when(F.col("is_utf8"), F.col("header")).otherwise(not_utf8)
-        records = records.union(files.select(F.lit(1), header)).union(further.drop("file"))
-    return _typed(_checked_fields(records.dropna(), schema.names), schema, null_text)
+        headers = files.select(F.lit(1).alias("source_row"), header.alias("record"))
+        records = records.union(_parsed(headers)).union(further.drop("file"))
+    return _typed(_checked_fields(records, schema.names), schema, null_text)
 
 
 def read_written_csv(
@@ -92,19 +93,25 @@ def _larger_than(size: int) -> Column:
     return F.col("_metadata.file_size") > size
 
 
+def _parsed(records: DataFrame) -> DataFrame:
+    # Generating the fields keeps the optimizer from parsing a record again for each use of them.
+    fields = F.explode_outer(F.array(csv_fields(F.col("record")))).alias("fields")
+    return records.dropna().select("source_row", fields)
+
+
 def _checked_fields(records: DataFrame, names: list[str]) -> DataFrame:
     """The fields of the records below the headers, as text columns."""
     expected = F.lit([name.lower() for name in names])
-    is_expected = F.transform("fields", lambda name: F.lower(name)) == expected
-    other_header = F.concat(F.lit(f"CSV header does not conform to {names}: "), "record")
+    columns = [F.get("fields", at) for at in range(len(names))]
+    is_complete = F.size("fields") == len(names)
+    is_expected = is_complete & (F.array(*map(F.lower, columns)) == expected)
+    header = F.array_join("fields", ",")
+    other_header = F.concat(F.lit(f"CSV header does not conform to {names}: "), header)
     other_count = F.format_string(f"record %d does not have {len(names)} fields", "source_row")
     is_data = F.when(
         F.col("source_row") == 1, F.assert_true(is_expected, other_header).isNotNull()
-    ).otherwise(F.assert_true(F.size("fields") == len(names), other_count).isNull())
-    # Generating the fields keeps the optimizer from parsing a record again for each use of them.
-    fields = F.explode_outer(F.array(csv_fields(F.col("record")))).alias("fields")
-    checked = records.select("*", fields).where(is_data)
-    return checked.select([F.get("fields", at).alias(name) for at, name in enumerate(names)])
+    ).otherwise(F.assert_true(is_complete, other_count).isNull())
+    return records.where(is_data).select(columns).toDF(*names)
 
 
 def _typed(fields: DataFrame, schema: StructType, null_text: str) -> DataFrame:

@@ -1,9 +1,10 @@
-"""What tasks do with the splits of a large CSV file: survey them, then cut them into records.
+"""What tasks do with the splits of a large CSV file: survey them, then cut them into fields.
 
 This imports nothing else from the package, so it can travel inside the task. A split arrives as
 consecutive rows whose ``text`` holds whole lines, without the last line feed.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import groupby
 from math import inf
@@ -32,7 +33,8 @@ SURVEY = pa.schema(
         "if_quoted": READING,
     }
 )
-RECORD = pa.schema({"file": pa.int64(), "source_row": pa.int64(), "record": pa.binary()})
+FIELDS = pa.list_(pa.string())
+RECORD = pa.schema({"file": pa.int64(), "source_row": pa.int64(), "fields": FIELDS})
 
 # A quote opens a field only at its start. After the closing one, plain text runs up to a comma.
 _INSIDE = r'(?:[^"]|"")*'
@@ -40,6 +42,10 @@ _PLAIN = r'(?:[^,"][^,]*)?'
 _OPENS = rf'(?:(?:"{_INSIDE}")?{_PLAIN},)*"{_INSIDE}'
 _STAYS_OPEN = rf'{_INSIDE}(?:"{_PLAIN},{_OPENS})?'
 
+# These are for records with a comma after every field. A tidy one has no quote in plain text.
+_TIDY = rf'\A(?:(?:"{_INSIDE}")?[^,"]*,)*\z'
+_FIELD = re.compile(rb'(?:"((?:[^"]++|"")*+)")?([^,]*+),')
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -47,11 +53,12 @@ class Lines:
     """Some lines, and how each one changes whether the reader is inside quotes."""
 
     def __init__(self, texts: pa.Array):
-        self.texts = pc.split_pattern(texts, "\n").flatten()
-        self.if_plain, self.if_quoted = (
-            pc.match_substring_regex(self.texts, rf"\A{pattern}\z").to_numpy(zero_copy_only=False)
-            for pattern in (_OPENS, _STAYS_OPEN)
-        )
+        has_breaks = len(_holding(texts, "\n")) > 0
+        self.texts = pc.split_pattern(texts, "\n").flatten() if has_breaks else texts
+        self.if_plain, self.if_quoted = np.repeat([[False], [True]], len(self.texts), axis=1)
+        quoting = _holding(self.texts, '"')
+        for ends_quoted, pattern in [(self.if_plain, _OPENS), (self.if_quoted, _STAYS_OPEN)]:
+            ends_quoted[quoting] = _matches(self.texts.take(quoting), rf"\A{pattern}\z")
 
     def end_quoted(self, starts_quoted: bool) -> np.ndarray:
         """Whether each line ends inside quotes. A line keeps, flips or settles that state."""
@@ -85,8 +92,7 @@ class Reading:
             return lines.texts[:0]
         borders = np.r_[0, ends + sum(map(len, self.waiting))]
         runs = pa.ListArray.from_arrays(borders, pa.concat_arrays([*self.waiting, lines.texts]))
-        records = pc.binary_join(runs, b"\n")
-        records = pc.if_else(pc.ends_with(records, "\r"), pc.binary_slice(records, 0, -1), records)
+        records = _without_return(pc.binary_join(runs, b"\n"))
         records = records.filter(pc.not_equal(records, b""))
         has_head = len(records) > 0 and self.n_records == 0
         if has_head and max(self.waiting_bytes, len(records[0].as_py())) <= self.max_edge_bytes:
@@ -132,10 +138,43 @@ def cut(batches: Batches) -> Batches:
     for split, texts in _splits(batches):
         reading = Reading(split["starts_quoted"])
         for lines in map(Lines, texts):
-            records = reading.feed(lines)
-            last = split["rows_before"] + reading.n_records
-            numbers = np.arange(last - len(records), last) + 1
-            yield pa.record_batch([np.full_like(numbers, split["file"]), numbers, records], RECORD)
+            if len(records := reading.feed(lines)):
+                last = split["rows_before"] + reading.n_records
+                numbers = np.arange(last - len(records), last) + 1
+                columns = [np.full_like(numbers, split["file"]), numbers, to_fields(records)]
+                yield pa.record_batch(columns, RECORD)
+
+
+def to_fields(records: pa.Array) -> pa.Array:
+    """The ``FIELDS`` of records that leave no quote open, for all of them at once.
+
+    In tidy records a comma ends a field exactly if an even number of quotes come before it, and the
+    only quotes that are text are those that reopen a field right after it was closed.
+    """
+    ended = pc.binary_join_element_wise(_without_return(records), b"", b",")
+    data, borders = _raw_bytes(_tidied(ended))
+    is_quote = data == ord('"')
+    is_inside = np.logical_xor.accumulate(is_quote)
+    is_end = (data == ord(",")) & ~is_inside
+    is_markup = is_end | is_quote & ~(is_inside & np.roll(is_quote, 1))
+    markup = np.flatnonzero(is_markup)
+    markup_before = np.flatnonzero(is_end[markup])
+    ends = markup[markup_before]
+    offsets = np.r_[0, ends - markup_before].astype(np.int32)
+    fields = pa.StringArray.from_buffers(len(ends), *map(pa.py_buffer, (offsets, data[~is_markup])))
+    return pa.ListArray.from_arrays(np.searchsorted(ends, borders), fields)
+
+
+def _tidied(records: pa.Array) -> pa.Array:
+    """Write the records with a stray quote, as in ``5" tail``, again with every field quoted."""
+
+    def quoted(field: re.Match) -> bytes:
+        return b'"' + (field[1] or b"") + field[2].replace(b'"', b'""') + b'",'
+
+    quoting, is_untidy = _holding(records, '"'), np.zeros(len(records), bool)
+    is_untidy[quoting] = ~_matches(records.take(quoting), _TIDY)
+    rewritten = [_FIELD.sub(quoted, record) for record in records.filter(is_untidy).to_pylist()]
+    return pc.replace_with_mask(records, is_untidy, pa.array(rewritten)) if rewritten else records
 
 
 def cut_values(split_bytes: int, files: Batches) -> Batches:
@@ -162,7 +201,32 @@ def _splits(batches: Batches) -> Iterator[tuple[dict, Iterator[pa.Array]]]:
             yield from (batch[start:end] for start, end in zip([0, *cuts], [*cuts, len(batch)]))
 
     for split, own in groupby(runs(), lambda run: run[:1].drop_columns("text").to_pylist()[0]):
-        yield dict(split), (run["text"] for run in own)
+        yield dict(split), (run["text"].cast(pa.binary()) for run in own)
+
+
+def _raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all ``texts`` in a row, and the borders between them."""
+    _, offsets, data = texts.buffers()
+    borders = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    return np.frombuffer(data or b"", np.uint8)[borders[0] : borders[-1]], borders - borders[0]
+
+
+def _holding(texts: pa.Array, character: str) -> np.ndarray:
+    """The positions of the texts that have ``character``, found far faster than by a pattern."""
+    data, borders = _raw_bytes(texts)
+    before = np.searchsorted(np.flatnonzero(data == ord(character)), borders)
+    return np.flatnonzero(np.diff(before))
+
+
+def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+
+
+def _without_return(texts: pa.Array) -> pa.Array:
+    has_return = pc.ends_with(texts, "\r")
+    if not has_return.true_count:
+        return texts
+    return pc.if_else(has_return, pc.binary_slice(texts, 0, -1), texts)
 
 
 def _with_line_feeds(texts: pa.Array) -> int:

@@ -172,9 +172,10 @@ def _small_lines(files: DataFrame, reading: Column) -> DataFrame:
         .withColumn("header", F.get("lines", 0))
         .withColumn("is_utf8", F.expr("IF(bytes > 0, lines IS NOT NULL, NULL)"))
     )
-    return _with_headers(files, reading).selectExpr(
+    numbered = _with_headers(files, reading).selectExpr(
         *_FILE_COLUMNS, "posexplode_outer(lines) AS (position, line)"
     )
+    return numbered.withColumn("fields", csv_fields(F.col("line"))).drop("line")
 
 
 def _large_lines(large: SplitFiles, reading: Column) -> DataFrame:
@@ -183,9 +184,10 @@ def _large_lines(large: SplitFiles, reading: Column) -> DataFrame:
     _, size = measure_table(sound)
     sound = F.broadcast(sound) if size <= MAX_BROADCAST_BYTES else sound
     records = lookup(large.records, sound, ["file"], "inner").selectExpr(
-        *_FILE_COLUMNS, "int(source_row - 1) AS position", "record AS line"
+        *_FILE_COLUMNS, "int(source_row - 1) AS position", "fields"
     )
-    return records.union(files.selectExpr(*_FILE_COLUMNS, "0", "IF(is_utf8, header, NULL)"))
+    header = csv_fields(F.expr("IF(is_utf8, header, NULL)"))
+    return records.union(files.select(*_FILE_COLUMNS, F.lit(0), header))
 
 
 def _with_headers(files: DataFrame, reading: Column) -> DataFrame:
@@ -208,19 +210,16 @@ def _with_headers(files: DataFrame, reading: Column) -> DataFrame:
 
 def _csv_records(lines: DataFrame) -> DataFrame:
     named = F.transform("wanted", lambda place: clean_field(F.try_element_at("fields", place)))
-    return (
-        lines.withColumn("fields", csv_fields(F.col("line")))
-        .withColumn("named", F.when(F.expr("size(fields) = size(headers)"), named))
-        .selectExpr(
-            *DELIVERY,
-            "CAST(NULL AS string) AS sheet_name",
-            "IF(damage IS NULL, coalesce(position, 0) + 1, NULL) AS source_row",
-            "transform(fields, (field, place) -> place + 1) AS column_numbers",
-            "IF(damage IS NULL, headers, NULL) AS headers",
-            "fields",
-            "named",
-            "IF(position > 0 AND size(fields) != size(headers), 'field_count', damage) AS problem",
-        )
+    is_complete = F.expr("size(fields) = size(headers)")
+    return lines.withColumn("named", F.when(is_complete, named)).selectExpr(
+        *DELIVERY,
+        "CAST(NULL AS string) AS sheet_name",
+        "IF(damage IS NULL, coalesce(position, 0) + 1, NULL) AS source_row",
+        "transform(fields, (field, place) -> place + 1) AS column_numbers",
+        "IF(damage IS NULL, headers, NULL) AS headers",
+        "fields",
+        "named",
+        "IF(position > 0 AND size(fields) != size(headers), 'field_count', damage) AS problem",
     )
 
 

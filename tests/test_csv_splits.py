@@ -6,13 +6,14 @@ import io
 import itertools
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from samplelink import jobs
 from samplelink.schemas import TEXT
-from samplelink.sources import csv_records
+from samplelink.sources import csv_records, csv_tasks
 from samplelink.sources.csv_tables import CsvOutput, read_csv
 from samplelink.sources.lab_files import decode_csv_files, reading
 from samplelink.sources.tables import read_table
@@ -62,6 +63,17 @@ def test_awkward_texts_survive_whether_split_or_not(spark, settings, tmp_path, e
     assert (tasks_of(rows) > 8) == (scan_bytes == "20k")
 
 
+def test_tasks_find_the_same_fields_as_the_expression_in_every_short_record(spark):
+    texts = ["".join(own) for n in range(1, 7) for own in itertools.product('",é\r', repeat=n)]
+    lines = csv_tasks.Lines(pa.array(texts, pa.binary()))
+    closed = lines.texts.filter(~lines.if_plain)[1:]
+    records = closed.cast(pa.string())
+    table = spark.createDataFrame(pa.table({"record": records}))
+    expected = dict(table.select("record", csv_records.csv_fields(F.col("record"))).collect())
+    assert len(expected) > 3_000 and expected['"é"é",'] == ['éé"', ""]
+    assert dict(zip(records.to_pylist(), csv_tasks.to_fields(closed).to_pylist())) == expected
+
+
 def test_large_small_and_compressed_files_lie_side_by_side(spark, settings, tmp_path):
     rows = [(f"{n}", f"line\n{Random(n).random()}") for n in range(3_000)]
     (tmp_path / "large.csv").write_bytes(as_csv([PAIR.names, *rows]))
