@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,40 +22,50 @@ MAX_REMEMBERED_CHARS = 32
 
 # Numbers in the model file, a protocol buffer: its fields, two kinds of piece, a kind of model.
 PIECES, TRAINER, NORMALIZER, DENORMALIZER = 1, 2, 3, 5
-PIECE_KIND, MODEL_KIND, SPACE_AS_SUFFIX, BYTE_FALLBACK = 3, 3, 24, 35
+PIECE_TEXT, PIECE_KIND, MODEL_KIND, SPACE_AS_SUFFIX = 1, 3, 3, 24
 CHARACTER_MAP, ADDS_SPACE, DROPS_EXTRA_SPACES, MARKS_SPACES = 2, 3, 4, 5
 USER_DEFINED, UNUSED = 4, 5
 BPE = 2
 
 
-def normalizer_settings(definition: bytes) -> dict[int, int | bytes]:
-    """How the model prepares a text. A model that does more than merge pieces is refused."""
+class Preparation(NamedTuple):
+    """The settings of a model's normalizer, and the user-defined symbols that it keeps whole."""
+
+    settings: dict[int, int | bytes]
+    symbols: list[str]
+
+
+def read_preparation(definition: bytes) -> Preparation:
+    """How the model prepares a text. A model that then does more than merge pieces is refused."""
     parts = {TRAINER: {}, DENORMALIZER: {}}
     parts[NORMALIZER] = {CHARACTER_MAP: b"", ADDS_SPACE: 1, DROPS_EXTRA_SPACES: 1, MARKS_SPACES: 1}
-    kinds = set()
+    special = {USER_DEFINED: [], UNUSED: []}
     for number, content in _fields(definition):
         if number == PIECES:
-            kinds.add(dict(_fields(content)).get(PIECE_KIND))
+            piece = dict(_fields(content))
+            if (kind := piece.get(PIECE_KIND)) in special:
+                special[kind].append(piece[PIECE_TEXT].decode().replace(SPACE_MARK, " "))
         elif number in parts:
             parts[number].update(_fields(content))
     needs = {
         "be of the type BPE": parts[TRAINER].get(MODEL_KIND) == BPE,
-        "fall back on bytes": parts[TRAINER].get(BYTE_FALLBACK),
         "mark spaces": parts[NORMALIZER][MARKS_SPACES],
         "put spaces before words": not parts[TRAINER].get(SPACE_AS_SUFFIX),
-        "have no user-defined or unused pieces": not kinds & {USER_DEFINED, UNUSED},
+        "have no unused pieces": not special[UNUSED],
         "have no denormalizer": not parts[DENORMALIZER].get(CHARACTER_MAP),
     }
     if unmet := [need for need, is_met in needs.items() if not is_met]:
         raise ValueError(f"the model must {' and '.join(unmet)}")
-    return parts[NORMALIZER]
+    return Preparation(parts[NORMALIZER], special[USER_DEFINED])
 
 
 class PieceCodec:
     """The ``sentencepiece`` library only reads the model and applies its normalization rules."""
 
     def __init__(self, definition: bytes):
-        self.settings = normalizer_settings(definition)
+        self.settings, symbols = read_preparation(definition)
+        longest_first = map(re.escape, sorted(symbols, key=len, reverse=True))
+        self.symbols = re.compile(f"({'|'.join(longest_first)})") if symbols else None
         self.model = model = SentencePieceProcessor(model_proto=definition)
         ids = list(range(len(model)))
         pieces = [piece.replace(SPACE_MARK, " ") for piece in model.id_to_piece(ids)]
@@ -66,6 +77,7 @@ class PieceCodec:
 
         self.backtracker = Backtracker({text: model.get_score(own) for text, own in plain.items()})
         self.codes = {key: own.to_bytes(4, "little") for key, own in (plain | byte_ids).items()}
+        self.unknown = None if byte_ids else model.unk_id().to_bytes(4, "little")
         self.recall = lru_cache(REMEMBERED_SEGMENTS)(self._segment_ids)
         self.parts_pieces = _parting_pairs(pa.array(list(plain)))
 
@@ -98,7 +110,10 @@ class PieceCodec:
         ]
         ids, ends = raw_bytes(pa.array(coded, pa.binary()).take(segments.indices))
         offsets = ends[np.searchsorted(cuts, borders)] // ID_TYPE.itemsize
-        return pa.ListArray.from_arrays(offsets, ids.view(ID_TYPE))
+        ids = ids.view(ID_TYPE)
+        if self.unknown:
+            offsets, ids = _without_repeats(offsets, ids, self.model.unk_id())
+        return pa.ListArray.from_arrays(offsets, ids)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids; empty for null."""
@@ -126,8 +141,23 @@ class PieceCodec:
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
     def _segment_ids(self, segment: str) -> bytes:
-        code, pieces = self.codes.get, self.backtracker.split(segment)
-        return b"".join([code(own) or b"".join(map(code, own.encode())) for own in pieces])
+        code, unknown = self.codes.get, self.unknown
+        pieces = self._around_symbols(segment) if self.symbols else self.backtracker.split(segment)
+        coded = [code(own) or unknown or b"".join(map(code, own.encode())) for own in pieces]
+        return b"".join(coded)
+
+    def _around_symbols(self, segment: str) -> Iterator[str]:
+        """The leftmost, longest symbols as they are, and the pieces of the text between them."""
+        for place, part in enumerate(self.symbols.split(segment)):
+            yield from [part] if place % 2 else self.backtracker.split(part)
+
+
+def _without_repeats(offsets: np.ndarray, ids: np.ndarray, own: int) -> tuple[np.ndarray, ...]:
+    """The same lists of ids, with each run of the id ``own`` within a list cut down to one."""
+    is_kept = np.ones(len(ids) + 1, bool)
+    is_kept[1:-1] = (ids[1:] != own) | (ids[:-1] != own)
+    is_kept[offsets] = True
+    return borders_of(is_kept)[offsets], ids[is_kept[:-1]]
 
 
 def _parting_pairs(pieces: pa.Array) -> np.ndarray:

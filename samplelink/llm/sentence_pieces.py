@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplelink.llm.cluster import BATCH_BYTES, prepare_workers, text_function
-from samplelink.llm.piece_codec import PieceCodec, normalizer_settings
+from samplelink.llm.piece_codec import PieceCodec, read_preparation
 
 DEFAULT_FILE = "piece_bpe_32k.model"
 IDS = pa.list_(pa.int32())
@@ -37,7 +37,7 @@ class PieceModel:
         """Read the BPE model at ``path``, by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         definition = file.read_bytes()
-        normalizer_settings(definition)
+        read_preparation(definition)
         prepare_workers(spark)
         return cls(spark.sparkContext.broadcast(definition))
 
@@ -47,7 +47,11 @@ class PieceModel:
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Set ``ids`` to those of the whole ``text``, however long. Null and empty texts have none."""
+    """Set ``ids`` to those of the whole ``text``, however long. Null and empty texts have none.
+
+    A user-defined symbol stays one piece. Characters that the model lacks give the ids of their
+    bytes, or one unknown id for each run of them if the model has no byte pieces.
+    """
 
     def encode(texts: pa.Array) -> pa.Array:
         return model.codec().encode(texts)

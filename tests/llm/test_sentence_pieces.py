@@ -1,6 +1,7 @@
 """Backtracking against plain merging, and the ids and texts against the library's own."""
 
 import os
+import struct
 from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from samplelink.llm.backtracking import Backtracker
-from samplelink.llm.piece_codec import PieceCodec, normalizer_settings
+from samplelink.llm.piece_codec import PieceCodec, read_preparation
 from samplelink.llm.queries import piece_round_trip
 from samplelink.llm.sentence_pieces import (
     DEFAULT_FILE,
@@ -30,8 +31,11 @@ from tests.tables import frame, read_rows
 AS_GIVEN = b""
 WITHOUT_FIRST_SPACE = b"\x1a\x02\x18\x00"
 WITHOUT_EXTRA_SPACES = b"\x1a\x02\x20\x01"
+WITH_EXTRA_SPACES = b"\x1a\x02\x20\x00"
 AS_UNIGRAM = b"\x12\x02\x18\x01"
+AS_BPE = b"\x12\x02\x18\x02"
 WITH_OWN_SYMBOL = b"\x0a\x07\x0a\x03<x>\x18\x04"
+WITH_UNUSED_PIECE = b"\x0a\x07\x0a\x03<x>\x18\x05"
 
 
 @pytest.fixture(scope="module")
@@ -72,14 +76,16 @@ def test_checks_grow_with_the_text_even_if_its_end_undoes_every_choice():
     assert sum(backtracker.is_compatible.cache_info()[:2]) < 4 * len(letters)
 
 
-@pytest.mark.parametrize("change", [AS_GIVEN, WITHOUT_FIRST_SPACE, WITHOUT_EXTRA_SPACES])
+@pytest.mark.parametrize(
+    "change", [AS_GIVEN, WITHOUT_FIRST_SPACE, WITHOUT_EXTRA_SPACES, WITH_OWN_SYMBOL]
+)
 def test_codec_equals_the_library_on_made_up_texts_and_ids(definition, change):
     codec, random = PieceCodec(definition + change), Random(1)
     library = SentencePieceProcessor(model_proto=definition + change)
     pieces = library.id_to_piece(list(range(len(library))))
     odd = [" ", "  ", "▁", "\n", "\t", "\0", "é", "e\u0301", "𝔘", "\ufffd", "<s>", "=", "-", "1"]
     texts = ["", *pieces, *(f"{unit * n}x" for unit in " =-." for n in range(70))]
-    for parts in (pieces, pieces[259:900], odd, "aeinrst "):
+    for parts in (pieces, pieces[259:900], odd, "aeinrst ", "<x> "):
         texts += ["".join(random.choices(parts, k=random.randint(1, 20))) for _ in range(2_000)]
     lists = library.encode(texts)
     assert codec.encode(pa.array(texts)).to_pylist() == lists
@@ -91,10 +97,40 @@ def test_codec_equals_the_library_on_made_up_texts_and_ids(definition, change):
         assert codec.decode(pa.array([own]))[0].as_py() == library.decode(own)
 
 
-@pytest.mark.parametrize(("change", "need"), [(AS_UNIGRAM, "BPE"), (WITH_OWN_SYMBOL, "defined")])
+def small_model(scores, symbols):
+    """The file of a made-up BPE model that has an unknown piece but no byte pieces."""
+
+    def first_field(content):
+        return bytes([0x0A, len(content)]) + content
+
+    def piece(text, score, kind):
+        numbers = struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return first_field(first_field(text.encode()) + numbers)
+
+    normal = [piece(text, score, 1) for text, score in scores.items() if text not in symbols]
+    defined = [piece(text, 0, 4) for text in symbols]
+    return b"".join([piece("<unk>", 0, 2), *normal, *defined, AS_BPE])
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(
+    st.dictionaries(st.text("abé▁", min_size=1, max_size=4), st.integers(0, 6), min_size=1),
+    st.lists(st.text("ab*", min_size=1, max_size=3), max_size=3, unique=True),
+    st.lists(st.text("aabbé*𝔘 ", max_size=30), min_size=1, max_size=8),
+    st.sampled_from([AS_GIVEN, WITHOUT_FIRST_SPACE, WITH_EXTRA_SPACES]),
+)
+def test_overlapping_symbols_and_unknown_runs_equal_the_library(scores, symbols, texts, change):
+    definition = small_model(scores, symbols) + change
+    codec, library = PieceCodec(definition), SentencePieceProcessor(model_proto=definition)
+    lists = codec.encode(pa.array(texts))
+    assert lists.to_pylist() == list(map(library.encode, texts))
+    assert codec.decode(lists).to_pylist() == list(map(library.decode, lists.to_pylist()))
+
+
+@pytest.mark.parametrize(("change", "need"), [(AS_UNIGRAM, "BPE"), (WITH_UNUSED_PIECE, "unused")])
 def test_models_that_do_more_than_merge_are_refused(definition, change, need):
     with pytest.raises(ValueError, match=need):
-        normalizer_settings(definition + change)
+        read_preparation(definition + change)
 
 
 @pytest.mark.parametrize("rows", [[*ODD_DOCS, (8, "ab" * 100_000), (9, " " * 50_000)], []])
