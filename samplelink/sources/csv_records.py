@@ -11,6 +11,7 @@ byte ranges all the same, at the price of a second pass and without shuffling it
    border are put together from the edges that the survey kept.
 """
 
+from collections.abc import Callable
 from functools import partial
 from math import ceil, inf
 from typing import NamedTuple
@@ -19,11 +20,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from samplelink.sources import csv_tasks
+from samplelink.sources import csv_tasks, file_tasks
 from samplelink.workspace import checkpoint
 
 cloudpickle.register_pickle_by_value(csv_tasks)
+cloudpickle.register_pickle_by_value(file_tasks)
 
 # A CSV field is an optional quoted part and then plain text. A lone CR ends no record. All
 # repeats are possessive, which keeps matching linear and off the stack for fields of any length.
@@ -37,6 +40,8 @@ SPLITS_PER_TASK = 4
 
 SPLIT = ["file", "split"]
 
+Task = Callable[[csv_tasks.Batches], csv_tasks.Batches]
+
 
 class SplitFiles(NamedTuple):
     """Large CSV files, each known by a number ``file``.
@@ -79,16 +84,11 @@ def max_whole_bytes(spark: SparkSession) -> int:
     return min(MAX_WHOLE_BYTES, scan_bytes(spark))
 
 
-def file_number() -> Column:
-    """The ``file`` of ``split_lines``, on any scan of the same files."""
-    return F.xxhash64("_metadata.file_path").alias("file")
-
-
 def split_lines(lines: DataFrame) -> SplitFiles:
     """The uncompressed CSV files of a text scan whose lines end only at line feeds."""
     spark = lines.sparkSession
     texts = lines.select(
-        file_number(),
+        F.expr("xxhash64(_metadata.file_path) AS file"),
         F.expr("_metadata.file_block_start AS split"),
         F.expr("_metadata.file_size AS file_bytes"),
         F.expr("CAST(value AS binary) AS text"),
@@ -107,22 +107,55 @@ def split_values(files: DataFrame, total_bytes: int) -> SplitFiles:
         "file long, split long, file_bytes long, text binary",
     )
     tasks = max(ceil(total_bytes / task_bytes), files.sparkSession.sparkContext.defaultParallelism)
-    return _split(checkpoint(texts.repartition(tasks, *SPLIT)), is_scan=False)
+    return _split(checkpoint(texts.repartition(tasks, *SPLIT)))
+
+
+def split_located(files: DataFrame, total_bytes: int) -> SplitFiles:
+    """The CSV files of which a table has only the ``location``, read by the tasks themselves.
+
+    The byte ranges are rows of a table too, so Spark's driver never sees a file's name, and their
+    text never passes through the JVM. A file that has changed since it was listed, or is gone, is
+    left out. One that changes between the two passes is an error, as its versions would be mixed.
+    """
+    spark = files.sparkSession
+    step = max_whole_bytes(spark)
+    ranges = files.selectExpr(
+        "file",
+        "location",
+        "location.length AS file_bytes",
+        f"explode(sequence(0L, location.length - 1, {step}L)) AS split",
+    ).withColumn("end", F.expr(f"least(split + {step}, file_bytes)"))
+    tasks = max(ceil(total_bytes / scan_bytes(spark)), spark.sparkContext.defaultParallelism)
+
+    def on_ranges(rows: DataFrame, task: Task, schema: StructType) -> DataFrame:
+        dealt = rows.repartition(tasks)
+        return dealt.mapInArrow(lambda batches: task(file_tasks.read_ranges(batches)), schema)
 
+    return _split(checkpoint(ranges), on_ranges)
+
+
+def _on_texts(rows: DataFrame, task: Task, schema: StructType) -> DataFrame:
+    return rows.mapInArrow(task, schema)
+
+
+def _split(texts: DataFrame, run: Callable = _on_texts, is_scan: bool = False) -> SplitFiles:
+    """``run`` applies a task to the splits that some rows of ``texts`` hold or stand for."""
 
-def _split(texts: DataFrame, is_scan: bool) -> SplitFiles:
     def beside_texts(splits: DataFrame, how: str) -> DataFrame:
         # A scan's lines must stay in order. It has a few splits per task at most to be told about.
         return texts.join(F.broadcast(splits) if is_scan else splits, SPLIT, how)
 
-    surveyed = _survey(texts, MAX_EDGE_BYTES)
+    def survey(rows: DataFrame, max_edge_bytes: float) -> DataFrame:
+        task = partial(csv_tasks.survey, max_edge_bytes)
+        return checkpoint(run(rows, task, from_arrow_schema(csv_tasks.SURVEY)))
+
+    surveyed = survey(texts, MAX_EDGE_BYTES)
     splits = _settle(surveyed)
     if not (long_edged := splits.where("has_long_edge").select(*SPLIT)).isEmpty():
-        again = _survey(beside_texts(long_edged, "left_semi"), inf)
+        again = survey(beside_texts(long_edged, "left_semi"), inf)
         splits = _settle(surveyed.join(long_edged, SPLIT, "left_anti").unionByName(again))
-    inner = beside_texts(splits.select(*SPLIT, "starts_quoted", "rows_before"), "inner").mapInArrow(
-        csv_tasks.cut, from_arrow_schema(csv_tasks.RECORD)
-    )
+    told = beside_texts(splits.select(*SPLIT, "starts_quoted", "rows_before"), "inner")
+    inner = run(told, csv_tasks.cut, from_arrow_schema(csv_tasks.RECORD))
     edges = _stitch(splits)
     headers = edges.where("source_row = 1").selectExpr("file", "record AS header")
     files = splits.groupBy("file").agg(F.every("is_utf8").alias("is_utf8"))
@@ -131,23 +164,21 @@ def _split(texts: DataFrame, is_scan: bool) -> SplitFiles:
     return SplitFiles(files.join(headers, "file", "left"), records)
 
 
-def _survey(texts: DataFrame, max_edge_bytes: float) -> DataFrame:
-    survey = partial(csv_tasks.survey, max_edge_bytes)
-    return checkpoint(texts.mapInArrow(survey, from_arrow_schema(csv_tasks.SURVEY)))
-
-
 def _settle(surveyed: DataFrame) -> DataFrame:
     """Keep the reading of each split that is true, and count the records before it.
 
     A split hands its starting state on, flips it, or ends the same either way. So its own start is
     the end of the last one that ended the same either way, flipped once for each flip since then.
+    A file that any task found changed loses all its splits.
     """
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     before = f"OVER (PARTITION BY file ORDER BY split {frame})"
     plain, quoted = "if_plain.ends_quoted", "if_quoted.ends_quoted"
     anchor = f"last(IF({plain} = {quoted}, {plain} != flipped, NULL), true) {before}"
     return checkpoint(
-        surveyed.selectExpr("*", f"count_if({plain} AND NOT {quoted}) {before} % 2 = 1 AS flipped")
+        surveyed.selectExpr("*", "any(is_utf8 IS NULL) OVER (PARTITION BY file) AS has_changed")
+        .where("NOT has_changed")
+        .selectExpr("*", f"count_if({plain} AND NOT {quoted}) {before} % 2 = 1 AS flipped")
         .selectExpr("*", f"coalesce({anchor}, false) != flipped AS starts_quoted")
         .selectExpr("*", "IF(starts_quoted, if_quoted, if_plain) AS own")
         .select(*SPLIT, "file_bytes", "line_bytes", "is_utf8", "starts_quoted", "own.*")

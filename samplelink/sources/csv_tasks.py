@@ -1,7 +1,8 @@
 """What tasks do with the splits of a large CSV file: survey them, then cut them into fields.
 
 This imports nothing else from the package, so it can travel inside the task. A split arrives as
-consecutive rows whose ``text`` holds whole lines, without the last line feed.
+consecutive rows whose ``text`` holds whole lines, without the last line feed. A null text says that
+the file has changed since it was listed.
 """
 
 import re
@@ -120,12 +121,15 @@ class Reading:
 
 
 def survey(max_edge_bytes: float, batches: Batches) -> Batches:
-    """The ``SURVEY`` of each split: what it holds under either assumption."""
+    """The ``SURVEY`` of each split under either assumption. A changed file has no ``is_utf8``."""
     for split, texts in _splits(batches):
         plain, quoted = Reading(False, max_edge_bytes), Reading(True, max_edge_bytes)
         split |= {"line_bytes": 0, "is_utf8": True}
-        for lines in map(Lines, texts):
-            plain.feed(lines)
+        for some in texts:
+            if some.null_count:
+                split["is_utf8"] = None
+                break
+            plain.feed(lines := Lines(some))
             quoted.feed(lines)
             split["line_bytes"] += _with_line_feeds(lines.texts)
             split["is_utf8"] &= _is_utf8(lines.texts)
@@ -137,8 +141,10 @@ def cut(batches: Batches) -> Batches:
     """The ``RECORD`` rows between each split's edges, given its state and the rows before it."""
     for split, texts in _splits(batches):
         reading = Reading(split["starts_quoted"])
-        for lines in map(Lines, texts):
-            if len(records := reading.feed(lines)):
+        for some in texts:
+            if some.null_count:
+                raise OSError("a CSV file changed while it was being read; run the job again")
+            if len(records := reading.feed(Lines(some))):
                 last = split["rows_before"] + reading.n_records
                 numbers = np.arange(last - len(records), last) + 1
                 columns = [np.full_like(numbers, split["file"]), numbers, to_fields(records)]

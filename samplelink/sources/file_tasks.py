@@ -1,13 +1,17 @@
 """What tasks do to list a folder and read its files, through Arrow's file systems.
 
 This imports nothing else from the package, so it can travel inside the task. Files are named by
-their path within a ``root``, which is an address in Hadoop's spelling.
+their path within a ``root``, which is an address in Hadoop's spelling. A ``location`` is a file's
+whole ``address`` with the ``length`` and ``millis`` that it had when it was listed.
 """
 
 import hashlib
 import os
-from collections.abc import Iterator
+from codecs import BOM_UTF8
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
+from functools import partial
+from io import BufferedReader
 from itertools import batched, chain
 from pathlib import Path
 
@@ -18,7 +22,8 @@ ENTRY = pa.schema(
     {"file_name": pa.string(), "length": pa.int64(), "millis": pa.int64(), "is_folder": pa.bool_()}
 )
 ENTRIES_PER_BATCH = 10_000
-BUFFER_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+READ_AHEAD_BYTES = 256 << 10
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -94,19 +99,57 @@ def read_files(root: str, names: pa.Array, lengths: pa.Array, millis: pa.Array)
     return pa.array([name and read(f"{base}/{name}", own) for name, own in files], pa.binary())
 
 
-def digest_files(addresses: pa.Array) -> pa.Array:
-    """The SHA-256 of each file, streamed; null without an address or if the file is gone."""
-
-    def digest(address: str) -> str | None:
-        file_system, path = open_root(address)
-        with suppress(FileNotFoundError), file_system.open_input_stream(path, None) as file:
-            running = hashlib.sha256()
-            while chunk := file.read(BUFFER_BYTES):
-                running.update(chunk)
-            return running.hexdigest()
-        return None
-
-    return pa.array([address and digest(address) for address in addresses.to_pylist()], pa.string())
+def digest_files(locations: pa.Array) -> pa.Array:
+    """The SHA-256 of each file, streamed; null without a location or if the file has changed."""
+
+    def digest(location: dict) -> str | None:
+        running = hashlib.sha256()
+        for chunk in _stream(location, lambda file: iter(partial(file.read, CHUNK_BYTES), b"")):
+            if chunk is None:
+                return None
+            running.update(chunk)
+        return running.hexdigest()
+
+    return pa.array([own and digest(own) for own in locations.to_pylist()], pa.string())
+
+
+def read_ranges(ranges: Batches) -> Batches:
+    """Repeat each row for every ``text`` of ``whole_lines`` from its ``split`` up to its ``end``.
+
+    If the file is not as its ``location`` says, or is gone, the range's last text is null.
+    """
+    for batch in ranges:
+        for position, own in enumerate(batch.to_pylist()):
+            row = batch.slice(position, 1).drop_columns("location")
+            for text in _stream(own["location"], partial(whole_lines, own["split"], own["end"])):
+                yield row.append_column("text", pa.array([text], pa.binary()))
+
+
+def whole_lines(start: int, end: int, file: BufferedReader) -> Iterator[bytes]:
+    """The lines that begin from ``start`` up to ``end``, in runs without their last line feed.
+
+    So ranges that adjoin give every line once. A byte order mark is no part of the first line.
+    """
+    if start:
+        file.seek(start - 1)
+        file.readline(end - start + 1)
+    elif file.read(len(BOM_UTF8)) != BOM_UTF8:
+        file.seek(0)
+    while (left := end - file.tell()) > 0 and (text := file.read(min(left, CHUNK_BYTES))):
+        rest = b"" if text.endswith(b"\n") else file.readline()
+        yield (text + rest).removesuffix(b"\n")
+
+
+def _stream(
+    location: dict, read: Callable[[BufferedReader], Iterable[bytes]]
+) -> Iterator[bytes | None]:
+    """What ``read`` takes from a file, followed by ``None`` unless it is the version listed."""
+    file_system, path = open_root(location["address"])
+    with suppress(FileNotFoundError), file_system.open_input_file(path) as file:
+        yield from read(BufferedReader(file, READ_AHEAD_BYTES))
+        if _version(file_system.get_file_info(path)) == (location["length"], location["millis"]):
+            return
+    yield None
 
 
 def _version(info: FileInfo) -> tuple[int | None, int | None]:

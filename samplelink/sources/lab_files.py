@@ -9,7 +9,6 @@ Both formats give rows of ``RECORDS``. A readable file has a row for its header,
 were asked for, which are looked up once per file.
 """
 
-import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -34,13 +33,12 @@ from samplelink.sources import xlsx
 from samplelink.sources.csv_records import (
     SplitFiles,
     csv_fields,
-    file_number,
     max_whole_bytes,
-    split_lines,
+    split_located,
     split_values,
     whole_records,
 )
-from samplelink.workspace import checkpoint, exists
+from samplelink.workspace import checkpoint
 
 cloudpickle.register_pickle_by_value(xlsx)
 
@@ -131,39 +129,20 @@ def decode_csv_files(files: DataFrame, reading: Column) -> DataFrame:
     """
     files = files.where(IS_CSV)
     if "location" in files.columns:
-        is_large, split_up = F.isnotnull("location"), _split_located
+        size, split_up = F.col("location.length"), split_located
+        is_large = size.isNotNull()
     else:
-        limit = max_whole_bytes(files.sparkSession)
-        is_large, split_up = F.expr(f"coalesce(length(content), 0) > {limit}"), _split_held
-    if (large := split_up(files.where(is_large))) is None:
+        size, split_up = F.expr("coalesce(length(content), 0)"), split_values
+        is_large = size > max_whole_bytes(files.sparkSession)
+    large = files.where(is_large).withColumn("file", F.col("file_id"))
+    if not (total_bytes := large.agg(F.sum(size)).first()[0]):
         return _csv_records(_small_lines(files, reading))
-    lines = _small_lines(files.where(~is_large), reading).unionByName(_large_lines(large, reading))
+    split = split_up(large, total_bytes)
+    split = split._replace(files=large.select(*DELIVERY, "file").join(split.files, "file", "left"))
+    lines = _small_lines(files.where(~is_large), reading).unionByName(_large_lines(split, reading))
     return _csv_records(lines)
 
 
-def _split_held(files: DataFrame) -> SplitFiles | None:
-    if not (size := files.agg(F.sum(F.length("content"))).first()[0]):
-        return None
-    files = files.withColumn("file", F.col("file_id"))
-    split = split_values(files, size)
-    return split._replace(files=files.select(*DELIVERY, "file").join(split.files, "file", "left"))
-
-
-def _split_located(files: DataFrame) -> SplitFiles | None:
-    """Spark's scan needs these files' names on the driver, which has a task for each anyway."""
-    spark, files = files.sparkSession, files.select(*DELIVERY, "location")
-    if not (located := files.select("location").distinct().collect()):
-        return None
-    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in located if exists(spark, path)]
-    split = split_lines(spark.read.text(paths, lineSep="\n"))
-    # A file that has been rewritten since it was listed has another id by now, and so no content.
-    current = spark.read.load(paths, "binaryFile").select(
-        file_number(), F.expr("xxhash64(path, length, unix_millis(modificationTime)) AS file_id")
-    )
-    described = files.drop("location").join(current.join(split.files, "file"), "file_id", "left")
-    return split._replace(files=described)
-
-
 def _small_lines(files: DataFrame, reading: Column) -> DataFrame:
     lines = whole_records(F.col("content")).alias("lines")
     files = (

@@ -68,7 +68,8 @@ def with_contents(manifest: DataFrame, folder: str, is_too_large: Column) -> Dat
 
     A file is opened only if its row and its content are still wanted after all later filters. One
     that has changed since it was listed has no content, and the next listing gives it a new id.
-    One that ``is_too_large`` stays where it is and gets its ``location`` instead.
+    One that ``is_too_large`` stays where it is and gets its ``location`` instead: its ``address``,
+    with the ``length`` and ``millis`` by which later readers know that it is still the same.
     """
     spark = manifest.sparkSession
     root = _root(spark, folder)
@@ -82,10 +83,11 @@ def with_contents(manifest: DataFrame, folder: str, is_too_large: Column) -> Dat
     is_read = is_ready & ~is_too_large
     files, size = manifest.agg(F.count("*"), F.sum(F.when(is_read, F.col("length")))).first()
     wanted = F.when(is_read, F.col("file_name"))
+    location = F.struct(_address(root).alias("address"), "length", "millis")
     return manifest.repartition(_tasks(spark, files, size or 0), "file_id").withColumns(
         {
             "content": F.arrow_udf(read, "binary")(wanted, "length", "millis"),
-            "location": F.when(is_ready & is_too_large, _address(root)),
+            "location": F.when(is_ready & is_too_large, location),
         }
     )
 
@@ -93,8 +95,8 @@ def with_contents(manifest: DataFrame, folder: str, is_too_large: Column) -> Dat
 def content_digest(files: DataFrame) -> Column:
     """The SHA-256 of each file, from its ``content`` or else from its ``location``."""
 
-    def digest(addresses: pa.Array) -> pa.Array:
-        return file_tasks.digest_files(addresses)
+    def digest(locations: pa.Array) -> pa.Array:
+        return file_tasks.digest_files(locations)
 
     if "location" not in files.columns:
         return F.sha2("content", 256)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from samplelink import jobs
 from samplelink.schemas import TEXT
-from samplelink.sources import csv_records, csv_tasks
+from samplelink.sources import csv_records, csv_tasks, file_tasks
 from samplelink.sources.csv_tables import CsvOutput, read_csv
 from samplelink.sources.lab_files import decode_csv_files, reading
 from samplelink.sources.tables import read_table
@@ -74,6 +74,20 @@ def test_tasks_find_the_same_fields_as_the_expression_in_every_short_record(spar
     assert dict(zip(records.to_pylist(), csv_tasks.to_fields(closed).to_pylist())) == expected
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 3, 100])
+def test_adjoining_ranges_give_every_line_once_wherever_they_meet(monkeypatch, chunk_bytes):
+    monkeypatch.setattr(file_tasks, "CHUNK_BYTES", chunk_bytes)
+    texts = [bytes(own) for n in range(1, 9) for own in itertools.product(b"a\n", repeat=n)]
+    for text, mark, step in itertools.product(texts, [b"", b"\xef\xbb\xbf"], [4, 5, 7, 20]):
+        content = mark + text
+        runs = [
+            run
+            for start in range(0, len(content), step)
+            for run in file_tasks.whole_lines(start, start + step, io.BytesIO(content))
+        ]
+        assert b"\n".join(runs) == text.removesuffix(b"\n")
+
+
 def test_large_small_and_compressed_files_lie_side_by_side(spark, settings, tmp_path):
     rows = [(f"{n}", f"line\n{Random(n).random()}") for n in range(3_000)]
     (tmp_path / "large.csv").write_bytes(as_csv([PAIR.names, *rows]))

@@ -8,12 +8,12 @@ import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
 from samplelink import jobs
-from samplelink.sources import file_tasks, tables
+from samplelink.sources import csv_records, file_tasks, tables
 from samplelink.sources.listing import content_digest, list_files
 from samplelink.sources.tables import Folder, Inbox, pinned, read_table
 from tests.comparing import assert_same_rows
 from tests.tables import write_tables
-from tests.test_csv_splits import SCAN_BYTES
+from tests.test_csv_splits import SCAN_BYTES, decoded
 from tests.test_raw_workflow import CAPTURES, deliver, vial_file
 
 FILES = {
@@ -52,7 +52,9 @@ def test_links_are_followed_unless_they_lead_in_a_circle(spark, inbox, tmp_path)
     assert_same_rows(listed, [*MANIFEST, *circles, ("lab/late.csv", 4, 1_000, "ready")])
 
 
-def test_the_work_of_sparks_driver_does_not_grow_with_the_files(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def calls(spark, monkeypatch):
+    """The kinds of the commands that go to the JVM; ``c`` is a call."""
     client, calls = spark.sparkContext._gateway._gateway_client, []
     send = client.send_command
 
@@ -60,6 +62,11 @@ def test_the_work_of_sparks_driver_does_not_grow_with_the_files(spark, tmp_path,
         calls.append(command[0])
         return send(command, *args, **options)
 
+    monkeypatch.setattr(client, "send_command", counted)
+    return calls
+
+
+def test_the_work_of_sparks_driver_does_not_grow_with_the_files(spark, tmp_path, calls):
     def calls_for(n_files):
         files = {f"{n % 40}/{n}.csv": b"Vial" for n in range(n_files)}
         inbox = deliver(tmp_path / f"{n_files}.csv", files)
@@ -69,11 +76,24 @@ def test_the_work_of_sparks_driver_does_not_grow_with_the_files(spark, tmp_path,
         Folder(str(tmp_path), "csv").fingerprint(spark, str(n_files))
         return calls.count("c")
 
-    monkeypatch.setattr(client, "send_command", counted)
     few = calls_for(10)
     assert 0 < calls_for(3_000) <= few + 20
 
 
+def test_nor_does_it_grow_with_the_files_that_are_split(spark, tmp_path, monkeypatch, calls):
+    monkeypatch.setattr(csv_records, "MAX_WHOLE_BYTES", 100)
+
+    def calls_for(n_files):
+        files = {f"{n}.csv": b"a\n" + b'"two\nlines"\n' * 29 for n in range(n_files)}
+        inbox = deliver(tmp_path / str(n_files), files)
+        calls.clear()
+        assert decoded(spark, inbox).count() == 30 * n_files
+        return calls.count("c")
+
+    few = calls_for(3)
+    assert 0 < calls_for(200) <= few + 20
+
+
 def test_file_system_that_only_hadoop_knows_gives_the_same(spark, inbox):
     mounts = spark._jsc.hadoopConfiguration()
     mounts.set("fs.viewfs.mounttable.labs.link./inbox", f"file://{inbox.path}")
@@ -118,6 +138,17 @@ def test_files_that_change_after_the_listing_are_quarantined(spark, settings, tm
     assert_same_rows(loaded, [("kept",)] * n_vials)
     rejected = spark.read.parquet(f"{tmp_path}/quarantine/file_set").select("file_name", "reason")
     assert_same_rows(rejected, [("2010_new.csv", "no_content"), ("2010_gone.csv", "no_content")])
+    listed = read_table(spark, source, "lab_files")
+    digests = [sha256(files["2010_kept.csv"]).hexdigest(), None, None]
+    assert_same_rows(listed.select(content_digest(listed)), zip(digests))
+
+
+def test_two_versions_of_a_large_file_are_never_mixed(spark, settings, tmp_path):
+    settings({SCAN_BYTES: "2k"})
+    surveyed = decoded(spark, deliver(tmp_path / "inbox", {"a.csv": b"a\n" + b"old\n" * 1_000}))
+    deliver(tmp_path / "inbox", {"a.csv": b"a\n" + b"n\nw\n" * 1_000}, second=2)
+    with pytest.raises(Exception, match="changed while it was being read"):
+        surveyed.collect()
 
 
 def test_large_files_are_audited_and_streamed_without_being_loaded(spark, settings, tmp_path):
