@@ -157,21 +157,21 @@ class Linker:
             }
         )
 
-    def decide(self, samples: DataFrame) -> DataFrame:
+    def decide(self, samples: DataFrame, *, used_once: bool = False) -> DataFrame:
         """Add ``DECISION_COLUMNS`` to each sample.
 
         ``match_rule`` is ``unique``, a tie-breaker's name or ``fallback`` for a linked sample. An
         unlinked one is ``unmatched`` without candidates, ``pruned`` if the tie-breakers passed
         none of them, and a ``violation`` if several remain. Only the few contested samples go
         through the tie-breakers. The result is stored by columns, so each use reads only what it
-        needs.
+        needs. If it is ``used_once``, the ties are broken by that use instead of being stored.
         """
         searched = checkpoint_pass(self.search(samples))
         plain = searched.where("candidate_count <= 1").selectExpr(
             "*", "IF(candidate_count = 1, 'unique', 'unmatched') AS match_rule"
         )
-        contested = checkpoint_pass(self._break_ties(searched.where("candidate_count > 1")))
-        return stack([plain, contested])
+        contested = self._break_ties(searched.where("candidate_count > 1"))
+        return stack([plain, contested if used_once else checkpoint_pass(contested)])
 
     def candidates(self, searched: DataFrame) -> DataFrame:
         """Pair stored rows of ``search`` or ``decide`` with each sample's candidates.

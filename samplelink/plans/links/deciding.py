@@ -74,7 +74,7 @@ def link_decisions(
 ) -> DataFrame:
     """Record for every sample its capture and the rule that chose it, or why it has none."""
     linker, samples = _prepare_without_vials(spark, source, layouts)
-    return linker.decide(samples).selectExpr(*linker.sample_key, *DECISION_COLUMNS)
+    return linker.decide(samples, used_once=True).selectExpr(*linker.sample_key, *DECISION_COLUMNS)
 
 
 def link_uniqueness_violations(

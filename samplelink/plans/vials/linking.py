@@ -83,7 +83,8 @@ def combined_vials(
 
 def _layout_vials(spark: SparkSession, source: Source, layout: Layout) -> DataFrame:
     linker, samples = prepare_linking(spark, source, [layout])
-    return linked_vials(linker, linker.decide(samples), [layout], ["sample_id"])
+    decisions = linker.decide(samples, used_once=not layout.borrows_comments)
+    return linked_vials(linker, decisions, [layout], ["sample_id"])
 
 
 def _validated_vials(
