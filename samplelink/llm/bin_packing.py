@@ -55,7 +55,8 @@ def improve(bins: list[Bin], capacity: int) -> list[Bin]:
     """
     bins = [list(lengths) for lengths in bins]
     fewest = -(-sum(map(sum, bins)) // capacity)
-    while len(bins) > fewest and _sweep(bins, capacity):
+    # Of two equally full bins only the later one gains in a sweep, so both orders are tried.
+    while len(bins) > fewest and (_sweep(bins, capacity) or _sweep(bins[::-1], capacity)):
         bins = [lengths for lengths in bins if lengths]
     return bins
 

@@ -6,7 +6,7 @@ from itertools import accumulate, combinations, permutations
 from random import Random
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from samplelink.llm.bin_packing import best_fit, improve
@@ -42,6 +42,7 @@ def test_swaps_empty_a_bin_that_best_fit_leaves():
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 30), max_size=25))
+@example([1, 1, 1, 1, 6, 6, 23, 25, 25])
 def test_search_ends_at_the_bound_or_where_no_exchange_raises_squared_fill(lengths):
     bins = improve([[length] for length in lengths], 30)
     assert sorted(sum(bins, [])) == sorted(lengths) and all(0 < sum(own) <= 30 for own in bins)
