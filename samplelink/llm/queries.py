@@ -3,6 +3,8 @@
 Files go to a new folder under ``spark.checkpoint.dir`` unless an ``output_dir`` is given.
 """
 
+from dataclasses import replace
+
 from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from samplelink.llm.jaccard import Similarity, near_duplicates
 from samplelink.llm.main_text import extract_main_text, practice_pages, train_extractor
 from samplelink.llm.packing import cut_pieces, pack_pieces
 from samplelink.llm.quality import judge_quality
-from samplelink.llm.secret_scan import BASE_RULES, find_secrets
+from samplelink.llm.secret_scan import BASE_RULES, RULES, find_secrets
 from samplelink.llm.sentence_pieces import PieceModel, encode_and_decode
 from samplelink.llm.sharding import assign_shards, read_shards, write_shards
 from samplelink.llm.token_files import read_token_files, write_token_files
@@ -86,7 +88,10 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds.
+
+    The span of a base kind is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -96,7 +101,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(texts, ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_table(spark, folder, "documents")).select(
+    rules = [replace(rule, whole_match=rule in BASE_RULES) for rule in RULES]
+    return find_secrets(read_table(spark, folder, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(joined(of_kinds(*base)), 256).alias("base_sha256"),

@@ -16,13 +16,15 @@ class SecretRule:
     """Takes the leftmost matches of a Java ``pattern`` that do not overlap.
 
     The secret is capture ``group``, which must end where the match ends. A match whose secret has
-    fewer than ``min_length`` characters is dropped. The pattern must not match empty text.
+    fewer than ``min_length`` characters is dropped. The pattern must not match empty text. A span
+    covers the secret alone, or with ``whole_match`` also what leads up to it, such as its name.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal keys.
@@ -149,8 +151,10 @@ def _matches(text: Column, rule: SecretRule, rank: int) -> Column:
     gaps = F.split(text, rule.pattern)
     strides = F.zip_with(gaps, lengths(0), lambda gap, size: F.length(gap) + F.zeroifnull(size))
     ends = F.filter(running(strides, lambda total, stride: total + stride), lambda _, at: at > 0)
-    spans = F.zip_with(ends, lengths(rule.group), span)
-    return F.filter(spans, lambda each: each.end - each.start >= rule.min_length)
+    kept = F.transform(lengths(rule.group), lambda size: F.when(size >= rule.min_length, size))
+    if rule.whole_match and rule.group:
+        kept = F.zip_with(kept, lengths(0), lambda secret, size: F.when(secret.isNotNull(), size))
+    return F.filter(F.zip_with(ends, kept, span), lambda each: each.start.isNotNull())
 
 
 def _redacted(text: Column, spans: Column, marker: str) -> Column:
