@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplelink.operators.keys import first_per_key, newest_first
+from samplelink.operators.keys import first_per_key, may_occur, newest_first
 from samplelink.schemas import CAPTURE_COLUMNS
+from samplelink.workspace import checkpoint_pass
 
 # The latest edit decides, and then the highest id; ``~`` reverses the order of an integer.
 EDIT_ORDER = (newest_first("edited_at"), "~edit_id")
@@ -38,8 +39,14 @@ def upserted_captures(edits: DataFrame) -> DataFrame:
 
 
 def apply_edits(captures: DataFrame, deciding: DataFrame) -> DataFrame:
-    """The captures as they are after the ``deciding`` edits."""
-    untouched = captures.join(deciding, "capture_id", "left_anti").select(*CAPTURE_COLUMNS)
+    """The captures as they are after the ``deciding`` edits, as cheap to read as they were before.
+
+    Only the edits and the captures that they may concern are shuffled and stored.
+    """
+    captures, deciding = captures.select(*CAPTURE_COLUMNS), checkpoint_pass(deciding)
+    may_be_edited = may_occur(captures, deciding, ["capture_id"], deciding.count())
+    spared = captures.where(may_be_edited).join(deciding, "capture_id", "left_anti")
+    untouched = captures.where(~may_be_edited).union(checkpoint_pass(spared))
     return untouched.union(upserted_captures(deciding))
 
 

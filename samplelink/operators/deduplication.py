@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplelink.operators.cleaning import clean_text
-from samplelink.operators.keys import lookup, nulls_last
+from samplelink.operators.keys import lookup, may_occur, nulls_last
+from samplelink.workspace import checkpoint_pass
 
 CONFLICT_ON = ("year", "comments")
 KEEP_FIRST_BY = ("capture_id", "vial_number", "sample_time", "subject_id")
@@ -21,8 +22,17 @@ def deduplicate(vials: DataFrame, conflict_on: Sequence[str] = CONFLICT_ON) -> D
 
     No task ever holds a whole group, which matters because missing and placeholder ids form huge
     ones: the verdict comes from a partial aggregation, and conflicting rows from a split join.
+    The ids are counted first, so that hardly any row whose id stands alone is shuffled; ``vials``
+    should be cheap to read.
     """
     vials = clean_text(vials)
+    repeated = checkpoint_pass(vials.groupBy("vial_id").count().where("count > 1").drop("count"))
+    may_repeat = may_occur(vials, repeated, ["vial_id"], repeated.count())
+    alone = vials.where(~may_repeat).withColumn("problem_duplicate", F.lit(False))
+    return alone.unionByName(_settle_repeats(checkpoint_pass(vials.where(may_repeat)), conflict_on))
+
+
+def _settle_repeats(vials: DataFrame, conflict_on: Sequence[str]) -> DataFrame:
     values = [name for name in vials.columns if name != "vial_id"]
     order = [name for name in dict.fromkeys([*KEEP_FIRST_BY, *values]) if name not in conflict_on]
     claim = F.struct(*conflict_on).alias("claim")

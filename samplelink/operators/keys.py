@@ -9,6 +9,15 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 MAX_BROADCAST_HASHES = 1_000_000
 MAX_BROADCAST_BYTES = 64 << 20
 
+# A Bloom filter has at most 32 MB. All bits of a key lie in the same word of 64 bits.
+MAX_FILTER_WORDS = 4 << 20
+KEYS_PER_WORD = 4
+BITS_PER_KEY = 4
+WORDS_PER_PAGE = 4096
+
+# With more keys than this, even the largest filter lets over half of all rows through.
+MAX_FILTER_KEYS = 32 * MAX_FILTER_WORDS
+
 LANE_ROWS = 32
 MAX_LANES = 100_000
 
@@ -39,7 +48,7 @@ def pair_up(
     """
     crowded = rows.groupBy(*keys).count().where(f"count > {LANE_ROWS}")
     if crowded.isEmpty():
-        return lookup(rows, partners, keys, "inner")
+        return lookup(rows, partners.hint("merge"), keys, "inner")
     lanes = crowded.selectExpr(*keys, f"least(ceil(count / {LANE_ROWS}), {MAX_LANES}) AS _lanes")
 
     def in_lanes(side: DataFrame, lane: str) -> DataFrame:
@@ -55,15 +64,42 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     """Thin ``rows`` out to those whose ``keys`` occur in ``wanted``, ahead of an exact join.
 
     ``wanted`` is counted first and should be cheap to read. If it is small, only the hashes of its
-    keys are broadcast: ``rows`` is then not shuffled at all, but a stray row may remain.
+    keys are broadcast, and otherwise a Bloom filter stands in for them. Stray rows may remain, but
+    ``rows`` is not shuffled unless there are too many keys for any filter.
     """
-    if wanted.count() > MAX_BROADCAST_HASHES:
+    n_keys = wanted.count()
+    if n_keys > MAX_FILTER_KEYS:
         return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+    if n_keys > MAX_BROADCAST_HASHES:
+        return rows.where(may_occur(rows, wanted, keys, n_keys))
     hashed = f"xxhash64({_key_of(rows, wanted, keys)})"
     hashes = F.broadcast(wanted.selectExpr(f"{hashed} AS _wanted"))
     return rows.join(hashes, F.expr(f"{hashed} = _wanted"), "left_semi")
 
 
+def may_occur(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_keys: int) -> Column:
+    """A Bloom filter: true for all ``rows`` whose ``keys`` occur in ``wanted``, and for few others.
+
+    It is never null, and the same for equal keys, with null equal to null. ``n_keys``, the size of
+    ``wanted``, affects only how many rows pass in vain.
+    """
+    n_words = min(n_keys // KEYS_PER_WORD + WORDS_PER_PAGE, MAX_FILTER_WORDS)
+    hashed = f"xxhash64({_key_of(rows, wanted, keys)})"
+    word = F.expr(f"int(shiftrightunsigned({hashed}, {6 * BITS_PER_KEY}) % {n_words})")
+    places = [f"int(shiftright({hashed}, {6 * n}) & 63)" for n in range(BITS_PER_KEY)]
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    blank = wanted.sparkSession.range(n_words).selectExpr("int(id) AS word", "0L AS bits")
+    words = (
+        blank.union(wanted.select(word, bits))
+        .groupBy("word")
+        .agg(F.expr("bit_or(bits) AS bits"))
+        .groupBy(F.expr(f"word div {WORDS_PER_PAGE} AS page"))
+        .agg(F.expr("sort_array(collect_list(struct(word, bits))).bits AS words"))
+        .agg(F.expr("flatten(sort_array(collect_list(struct(page, words))).words)"))
+    )
+    return bits.bitwiseAND(F.bitwise_not(F.get(words.scalar(), word))) == 0
+
+
 def measure_table(table: DataFrame) -> tuple[int, int]:
     """The rows of a ``table`` that is cheap to read, and about their bytes in a broadcast."""
     size = _bytes_of(F.struct("*"), table.schema)

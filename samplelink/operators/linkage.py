@@ -25,6 +25,8 @@ DECISION_COLUMNS = ("match_rule", "match_tier", "candidate_count", "capture_id",
 # Captures are compared with samples under the samples' column names.
 AS_SAMPLE = {"capture_date": "sample_date", "wgt": "weight"}
 
+_TEST_OUTCOME = ("test_number", "passed_count", "passed_capture_id", "passed_subject_id")
+
 
 @dataclass(frozen=True)
 class TieBreaker:
@@ -147,15 +149,26 @@ class Linker:
         """For each ``link_key`` its ``candidate_count`` and its lowest capture."""
         return self.pool.groupBy("link_key").agg(*count_and_lowest("candidate_count"))
 
-    def search(self, samples: DataFrame) -> DataFrame:
-        """Add ``link_key``, ``match_tier``, ``candidate_count`` and the lowest candidate."""
-        tried = lookup(self.with_keys(samples), self.key_counts, ["link_key"])
-        return self._first_per_sample(tried, "candidate_count IS NULL, match_tier").withColumns(
-            {
-                "match_tier": F.expr("IF(candidate_count > 0, match_tier, NULL)"),
-                "candidate_count": F.expr("coalesce(candidate_count, 0)"),
-            }
-        )
+    def search(self, samples: DataFrame, from_tier: int = 1) -> DataFrame:
+        """Add ``link_key``, ``match_tier``, ``candidate_count`` and the lowest candidate.
+
+        All tiers from ``from_tier`` on are tried at once. ``samples`` should be cheap to read.
+        """
+        return self._strictest(self._try_keys(samples, f"match_tier >= {from_tier}"))
+
+    def stored_search(self, samples: DataFrame) -> DataFrame:
+        """``search`` in two stored passes, for a result that is read more than once.
+
+        A sample that its strictest key settles is shuffled once, instead of twice for every tier.
+        Only the others, and the captures that they ask for, are repeated for the looser keys.
+        """
+        searched = first = checkpoint_pass(self._try_keys(samples, "match_tier = 1"))
+        if tiered := [name for name, rule in self.rules.items() if len(rule.tiers) > 1]:
+            is_open = F.col("layout").isin(tiered) & F.expr("candidate_count = 0")
+            looser = self.search(first.where(is_open).select(*samples.columns), from_tier=2)
+            searched = stack([first.where(~is_open), checkpoint_pass(looser)])
+        repeated = first.groupBy(*self.sample_key).count().where("count > 1")
+        return searched if repeated.isEmpty() else checkpoint_pass(self._strictest(searched))
 
     def decide(self, samples: DataFrame, *, used_once: bool = False) -> DataFrame:
         """Add ``DECISION_COLUMNS`` to each sample.
@@ -166,7 +179,7 @@ class Linker:
         through the tie-breakers. The result is stored by columns, so each use reads only what it
         needs. If it is ``used_once``, the ties are broken by that use instead of being stored.
         """
-        searched = checkpoint_pass(self.search(samples))
+        searched = self.stored_search(samples)
         plain = searched.where("candidate_count <= 1").selectExpr(
             "*", "IF(candidate_count = 1, 'unique', 'unmatched') AS match_rule"
         )
@@ -201,10 +214,29 @@ class Linker:
         pairs = pair_up(samples, self._admitted(samples), ["link_key", "test_key"], self.sample_key)
         return pairs.select(*self.sample_key, "capture_id", "subject_id", "remaining_count")
 
+    def _try_keys(self, samples: DataFrame, tiers: str) -> DataFrame:
+        """Repeat each sample for the tiers that satisfy the SQL ``tiers``, with what each finds."""
+        asked = self.with_keys(samples).where(tiers)
+        counts = (
+            prefilter(self.pool.where(tiers), asked, ["link_key"])
+            .groupBy("link_key")
+            .agg(*count_and_lowest("candidate_count"))
+        )
+        return lookup(asked, counts, ["link_key"]).withColumns(
+            {
+                "match_tier": F.expr("IF(candidate_count > 0, match_tier, NULL)"),
+                "candidate_count": F.expr("coalesce(candidate_count, 0)"),
+            }
+        )
+
+    def _strictest(self, tried: DataFrame) -> DataFrame:
+        return self._first_per_sample(tried, "candidate_count = 0, link_key.key_number")
+
     def _break_ties(self, contested: DataFrame) -> DataFrame:
         """Decide samples with several candidates, listing in ``singled_out`` each test's choice."""
         tested = self._run_tests(contested).selectExpr(
-            "*",
+            *self.sample_key,
+            *_TEST_OUTCOME,
             "collect_list(IF(passed_count = 1, passed_capture_id, NULL)) "
             f"OVER (PARTITION BY {', '.join(self.sample_key)}) AS singled_out",
         )
@@ -225,7 +257,8 @@ class Linker:
             for name in ("capture_id", "subject_id")
         }
         return (
-            best.withColumn("match_rule", match_rule)
+            lookup(contested, best, self.sample_key)
+            .withColumn("match_rule", match_rule)
             .withColumns(chosen)
             .drop("passed_capture_id", "passed_subject_id")
         )
@@ -233,8 +266,7 @@ class Linker:
     def _run_tests(self, contested: DataFrame) -> DataFrame:
         """Repeat each sample per tie-breaker, with how many candidates pass it, and which."""
         if not self._tests:
-            untested = ("test_number", "passed_count", "passed_capture_id", "passed_subject_id")
-            return contested.withColumns(dict.fromkeys(untested, F.lit(None).cast("int")))
+            return contested.withColumns(dict.fromkeys(_TEST_OUTCOME, F.lit(None).cast("int")))
         passed = (
             self._admitted(contested)
             .where("test_key.test_number IS NOT NULL")

@@ -29,7 +29,7 @@ def match_one_to_one(
     without their pairs being formed.
     """
     block = ["layout", *block]
-    searched = checkpoint(linker.search(samples).where("candidate_count > 0"))
+    searched = linker.stored_search(samples).where("candidate_count > 0")
     sizes = searched.groupBy(*block).agg(F.expr("sum(double(candidate_count)) AS pairs"))
     crowded = checkpoint(sizes.where(f"pairs > {max_block_pairs}").drop("pairs"))
     if crowded.isEmpty():

@@ -61,7 +61,7 @@ def republish_corrected_vials(
 def _corrected_vials(spark: SparkSession, source: Source, study: Study) -> DataFrame:
     """What stages 1 and 2 give over the corrected captures and the checked links."""
     edits = deciding_edits(read_table(spark, source, "capture_edits"))
-    captures = checkpoint_pass(apply_edits(read_table(spark, source, "captures"), edits))
+    captures = apply_edits(read_table(spark, source, "captures"), edits)
     noted = vials_in_comments(captures, study.comment_periods)
     database = noted.union(vials_2012(spark, source, years=study.column_years))
 

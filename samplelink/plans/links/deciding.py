@@ -23,7 +23,7 @@ from samplelink.study import (
     Layout,
     rules_of,
 )
-from samplelink.workspace import checkpoint, output_folder
+from samplelink.workspace import output_folder
 
 
 class AmbiguousLinkError(ValueError):
@@ -64,7 +64,7 @@ def check_uniqueness(linker: Linker, decisions: DataFrame, folder: str, strict:
 def link_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """List each sample's candidates: the captures of the strictest key that finds any."""
     linker, samples = _prepare_without_vials(spark, source, LAYOUTS)
-    return linker.candidates(checkpoint(linker.search(samples))).select(
+    return linker.candidates(linker.stored_search(samples)).select(
         "layout", "sample_id", "capture_id", "subject_id", "match_tier", "candidate_count"
     )
 

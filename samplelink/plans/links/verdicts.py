@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samplelink.operators.keys import prefilter
 from samplelink.operators.linkage import count_and_lowest, linkable
 from samplelink.plans.links.deciding import link_decisions
 from samplelink.sources.tables import Source, pinned, read_table
@@ -23,9 +24,10 @@ def apply_verdicts(links: DataFrame, verdicts: DataFrame, captures: DataFrame) -
 
     All columns of ``links`` are passed on. A ``sample_date`` among them stays the capture's date.
     """
+    approvals = verdicts.where("verdict")
+    cited = prefilter(linkable(captures), approvals, ["capture_id"])
     approved = (
-        verdicts.where("verdict")
-        .join(linkable(captures).select("capture_id", "subject_id", "sample_date"), "capture_id")
+        approvals.join(cited.select("capture_id", "subject_id", "sample_date"), "capture_id")
         .groupBy("layout", "sample_id")
         .agg(
             *count_and_lowest("approvals", "approved_"),

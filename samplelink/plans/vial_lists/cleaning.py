@@ -12,7 +12,7 @@ from samplelink.operators.stacking import stack
 from samplelink.schemas import FLAGGED_VIALS, VIAL_COLUMNS, VIALS
 from samplelink.sources.csv_tables import CsvOutput, write_csv
 from samplelink.sources.keyed_table import KeyedTable
-from samplelink.sources.tables import Source, read_table
+from samplelink.sources.tables import Source, pinned, read_table
 from samplelink.workspace import output_folder, store
 
 # How each CSV dialect writes a null.
@@ -46,7 +46,7 @@ def deduplicate_vial_records(
     """
     folder = output_folder(spark, output_dir)
     output = CsvOutput("vial_records_deduplicated", FLAGGED_VIALS)
-    output.write(deduplicate(_read_vials(spark, source), conflict_on), folder)
+    output.write(deduplicate(_read_vials(spark, pinned(source)), conflict_on), folder)
     return output.read(spark, folder)
 
 

@@ -8,20 +8,20 @@ from samplelink.plans.vials import outputs
 from samplelink.plans.vials.linking import combined_vials
 from samplelink.sources.tables import Source
 from samplelink.study import STUDY, Study
-from samplelink.workspace import checkpoint, output_folder
+from samplelink.workspace import checkpoint, checkpoint_pass, output_folder
 
 
 def deduplicated_vials(
     spark: SparkSession, source: Source, study: Study = STUDY, output_dir: str | None = None
 ) -> DataFrame:
     """The rows of ``vials_deduplicated``, unpublished. A strict study reports to ``output_dir``."""
-    combined = checkpoint(combined_vials(spark, source, study, output_dir))
+    combined = checkpoint_pass(combined_vials(spark, source, study, output_dir))
     return deduplicate(combined, study.conflict_on)
 
 
 def usable_vials(spark: SparkSession, source: Source, study: Study = STUDY) -> DataFrame:
     """The final vials that an analysis can rely on: with an id, and free of conflict."""
-    vials = deduplicate(combined_vials(spark, source, study), study.conflict_on)
+    vials = deduplicated_vials(spark, source, study)
     return fill_times(vials.where("vial_id IS NOT NULL AND NOT problem_duplicate"))
 
 

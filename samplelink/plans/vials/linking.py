@@ -136,7 +136,7 @@ def report_unmatched(
 ) -> DataFrame:
     """Publish the samples without any candidate capture, as typed, to be resolved by hand."""
     linker, samples = prepare_linking(spark, source, LAYOUTS)
-    report = checkpoint(unmatched(linker.search(samples)).selectExpr(*samples.columns))
+    report = unmatched(linker.stored_search(samples)).selectExpr(*samples.columns)
     outputs.UNMATCHED.write(report, output_folder(spark, output_dir))
     return report
 

@@ -57,12 +57,12 @@ def checkpoint_pass(rows: DataFrame) -> DataFrame:
     Loops need this too. A checkpoint keeps the planner's size estimate, and joins multiply
     estimates. Within a dozen passes the number has millions of digits and planning stalls.
     """
-    return store(rows, scratch_folder(rows.sparkSession, "pass"))
+    return store(rows, scratch_folder(rows.sparkSession, "pass"), compression="zstd")
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Overwrite the Parquet table at ``path`` with ``rows``, and return what it then holds."""
-    rows.write.options(**MARK_COMMIT).parquet(path, mode="overwrite")
+    rows.write.options(**MARK_COMMIT).parquet(path, mode="overwrite", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from samplelink.operators import keys
 from samplelink.session import build_session
 from tests.odd_tables import odd_tables
 from tests.tables import write_tables
@@ -42,6 +43,13 @@ def settings(spark):
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@pytest.fixture
+def large_plans(settings, monkeypatch):
+    """Plan small tables like those that are too large to broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(keys, "MAX_BROADCAST_HASHES", 0)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""

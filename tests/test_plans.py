@@ -1,6 +1,7 @@
 """The shapes of the plans that matter on large tables."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,6 +124,27 @@ def test_prefilter_broadcasts_only_up_to_its_limit(
     assert_same_rows(kept, spark.range(10))
 
 
+def test_large_prefilter_keeps_every_match_and_few_others_without_a_join(spark, large_plans):
+    rows = spark.range(100_000).selectExpr("id", "string(nullif(id, 0)) AS key")
+    kept = prefilter(rows, rows.where("id % 5 = 0"), ["key"])
+    assert "Join" not in final_plan(kept)
+    ids = {row.id for row in kept.collect()}
+    assert ids >= set(range(0, 100_000, 5)) and len(ids) < 21_000
+
+
+def test_stored_search_gives_each_sample_its_strictest_tier_once(spark):
+    day = dict.fromkeys(["sample_date", "capture_date"], date(2010, 6, 1))
+    capture = day | dict(capture_id=1, subject_id=1, tag_left="L", tag_right="R")
+    tags = [(1, "LR"), (1, "LR"), (2, "XR"), (2, "LR"), (3, "XR"), (4, "XX"), (None, "LX")]
+    samples = [
+        day | dict(layout="2010", sample_id=n, tag_left=left, tag_right=right)
+        for n, (left, right) in tags
+    ]
+    linker = Linker(frame(spark, SOURCE_TABLES["captures"], [capture]), rules_of([LAYOUT_2010]))
+    found = linker.stored_search(frame(spark, SAMPLES, samples)).select("sample_id", "match_tier")
+    assert_same_rows(found, [(1, 1), (2, 1), (3, 3), (4, None), (None, 2)])
+
+
 def test_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
