@@ -21,13 +21,13 @@ CLUES = {
 def diagnose(
     unmatched: DataFrame, captures: DataFrame, rules: Mapping[str, LinkRules]
 ) -> DataFrame:
-    """Add the ``reason``. The captures are reduced to their distinct clues, so no pairs arise."""
-    ears = _by_ear(unmatched)
-    related = prefilter(_by_ear(captures.withColumnsRenamed(AS_SAMPLE)), ears, ["tag"])
-    seen = _by_clue(related).groupBy("clue").agg(F.expr("bool_or(subject_id IS NULL) AS unnamed"))
+    """Add the ``reason``. The captures are reduced to the clues asked for, so no pairs arise."""
+    asked = _by_clue(_by_ear(unmatched))
+    related = prefilter(_by_clue(_by_ear(captures.withColumnsRenamed(AS_SAMPLE))), asked, ["clue"])
+    seen = related.groupBy("clue").agg(F.expr("bool_or(subject_id IS NULL) AS unnamed"))
     # Spark's size estimate overlooks that rows were repeated, and would broadcast far too many.
     closest = (
-        lookup(_by_clue(ears), seen.hint("merge"), ["clue"], "inner")
+        lookup(asked, seen.hint("merge"), ["clue"], "inner")
         .groupBy("layout", "sample_id")
         .agg(
             F.expr("min(clue_number) AS clue_number"),

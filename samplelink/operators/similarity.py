@@ -41,8 +41,9 @@ def nearest_date(samples: DataFrame, captures: DataFrame, max_days: int) -> Data
         .withColumn("sample_date", F.date_add("sample_date", "day_offset"))
     )
     days = prefilter(captures, shifted, key).groupBy(*key).agg(*count_and_lowest("fits"))
+    # Spark's size estimate overlooks that the samples were repeated, and would broadcast them.
     return (
-        lookup(shifted, days, key, "inner")
+        lookup(shifted, days.hint("merge"), key, "inner")
         .groupBy(*SAMPLE_KEY)
         .agg(
             F.expr("min(struct(abs(day_offset), day_offset, capture_id, subject_id)) AS best"),

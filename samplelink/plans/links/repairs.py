@@ -26,9 +26,11 @@ SHEET_ROW = (*SAMPLE_KEY, "source_file", "source_row", "vial_id")
 def _unmatched_and_captures(
     spark: SparkSession, source: Source, layouts: Sequence[Layout]
 ) -> tuple[DataFrame, DataFrame]:
-    linker = Linker(read_table(spark, pinned(source), "captures"), rules_of(layouts))
-    searched = linker.search(read_sheets(spark, source, layouts).where("is_due"))
-    unmatched = searched.where("candidate_count = 0").select(*SHEET_ROW, *TAGGED_DAY, "comments")
+    source = pinned(source)
+    linker = Linker(read_table(spark, source, "captures"), rules_of(layouts))
+    columns = (*SHEET_ROW, *TAGGED_DAY, "comments")
+    samples = read_sheets(spark, source, layouts).where("is_due").select(*columns, "obs")
+    unmatched = linker.stored_search(samples).where("candidate_count = 0").select(*columns)
     return checkpoint(unmatched), linker.captures
 
 
