@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from samplelink.functions.dates import in_years
 from samplelink.functions.text import sql_text
-from samplelink.operators.keys import lookup, masked_key, pair_up, prefilter
+from samplelink.operators.keys import lookup, masked_key, may_occur, pair_up, prefilter
 from samplelink.operators.stacking import stack
 from samplelink.workspace import checkpoint_pass
 
@@ -149,6 +149,27 @@ class Linker:
         """For each ``link_key`` its ``candidate_count`` and its lowest capture."""
         return self.pool.groupBy("link_key").agg(*count_and_lowest("candidate_count"))
 
+    def over(self, captures: DataFrame) -> "Linker":
+        """A linker by the same rules over a few other ``captures``, which are computed once."""
+        seasons = checkpoint_pass(captures.where(in_years("capture_date", self.years)))
+        return Linker(seasons, self.rules, self.sample_key[1:])
+
+    def limited_to(self, keyed: DataFrame) -> "Linker":
+        """A linker that finds the same candidates, but only for the ``link_key`` of ``keyed``.
+
+        The captures are read once here, and all its passes then read the stored candidates.
+        """
+        limited = Linker(self.captures, self.rules, self.sample_key[1:])
+        limited.pool = checkpoint_pass(prefilter(self.pool, keyed, ["link_key"]))
+        return limited
+
+    def within_reach(self, samples: DataFrame) -> DataFrame:
+        """Thin ``samples`` out to those that share a key with a capture, once for each such key.
+
+        Stray samples may remain. The captures should be few and cheap to read.
+        """
+        return prefilter(self.with_keys(samples), self.pool, ["link_key"]).select(*samples.columns)
+
     def search(self, samples: DataFrame, from_tier: int = 1) -> DataFrame:
         """Add ``link_key``, ``match_tier``, ``candidate_count`` and the lowest candidate.
 
@@ -186,6 +207,20 @@ class Linker:
         contested = self._break_ties(searched.where("candidate_count > 1"))
         return stack([plain, contested if used_once else checkpoint_pass(contested)])
 
+    def revise(self, samples: DataFrame, decisions: DataFrame, changed: DataFrame) -> DataFrame:
+        """``decide`` for ``samples`` that got ``decisions`` before some of the captures changed.
+
+        ``changed`` holds those captures both as they were and as they are. A sample that shares no
+        key with any of them keeps its decision. The result is meant to be read once.
+        """
+        reached = self.over(changed).within_reach(samples)
+        touched = checkpoint_pass(reached.select(*self.sample_key))
+        # Going by id keeps all rows of a repeated id together, since they compete for one decision.
+        may_change = may_occur(samples, touched, self.sample_key, touched.count())
+        again = checkpoint_pass(samples.where(may_change))
+        revised = self.limited_to(self.with_keys(again)).decide(again, used_once=True)
+        return stack([decisions.where(~may_change), revised])
+
     def candidates(self, searched: DataFrame) -> DataFrame:
         """Pair stored rows of ``search`` or ``decide`` with each sample's candidates.
 

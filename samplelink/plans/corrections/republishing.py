@@ -5,11 +5,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samplelink.operators.changes import apply_edits, count_changes, deciding_edits
+from samplelink.operators.changes import (
+    apply_edits,
+    count_changes,
+    deciding_edits,
+    edited_versions,
+    valid_edits,
+)
 from samplelink.operators.cleaning import fill_times, split_id_lists
 from samplelink.operators.deduplication import deduplicate
 from samplelink.operators.extraction import vials_in_comments
 from samplelink.operators.linkage import Linker
+from samplelink.plans.links.deciding import prepare_linking
 from samplelink.plans.links.verdicts import apply_verdicts, read_verdicts
 from samplelink.plans.sheets.standardizing import samples_standardized
 from samplelink.plans.vials import outputs
@@ -20,6 +27,18 @@ from samplelink.sources.tables import Source, pinned, read_table
 from samplelink.study import DETAILED_LAYOUTS, STUDY, Study, rules_of
 from samplelink.workspace import checkpoint_pass, output_folder, side_by_side, store
 
+# All that the verdicts and the vials need of a decision.
+_LINK_COLUMNS = (
+    "layout",
+    "sample_id",
+    "sample_date",
+    "capture_id",
+    "subject_id",
+    "vial_id",
+    "sample_time",
+    "comments",
+)
+
 
 def republish_corrected_vials(
     spark: SparkSession,
@@ -37,18 +56,24 @@ def republish_corrected_vials(
     untouched captures whose vial gained or lost a conflict. It is stored as ``final_changes``.
 
     With ``input_dir``, which may be ``output_dir``, the old table is the one published there.
-    Otherwise it is worked out from the uncorrected source. Links that are not unique stop nothing.
+    Otherwise it is worked out from the uncorrected source, and the new table takes over the links
+    that no edit can affect. Links that are not unique stop nothing.
     """
     folder, source = output_folder(spark, output_dir), pinned(source)
     columns = outputs.FINAL.schema.names
+    old_links = None
+    if not input_dir:
+        linker, samples = prepare_linking(spark, source, study.layouts)
+        old_links = linker.decide(samples)
 
     def old_table() -> DataFrame:
         if input_dir:
             return outputs.FINAL.read(spark, input_dir)
-        return fill_times(deduplicated_vials(spark, source, replace(study, strict=False)))[columns]
+        lenient = replace(study, strict=False)
+        return fill_times(deduplicated_vials(spark, source, lenient, decisions=old_links))[columns]
 
     def new_table() -> DataFrame:
-        combined = checkpoint_pass(_corrected_vials(spark, source, study))
+        combined = checkpoint_pass(_corrected_vials(spark, source, study, old_links))
         return checkpoint_pass(fill_times(deduplicate(combined, study.conflict_on))[columns])
 
     old, new = side_by_side(spark, old_table, new_table)
@@ -58,7 +83,9 @@ def republish_corrected_vials(
     return changes
 
 
-def _corrected_vials(spark: SparkSession, source: Source, study: Study) -> DataFrame:
+def _corrected_vials(
+    spark: SparkSession, source: Source, study: Study, old_links: DataFrame | None
+) -> DataFrame:
     """What stages 1 and 2 give over the corrected captures and the checked links."""
     edits = deciding_edits(read_table(spark, source, "capture_edits"))
     captures = apply_edits(read_table(spark, source, "captures"), edits)
@@ -66,7 +93,14 @@ def _corrected_vials(spark: SparkSession, source: Source, study: Study) -> DataF
     database = noted.union(vials_2012(spark, source, years=study.column_years))
 
     linker = Linker(captures, rules_of(study.layouts))
-    decisions = linker.decide(samples_standardized(spark, source, layouts=study.layouts))
+    samples = samples_standardized(spark, source, layouts=study.layouts)
+    if old_links is None:
+        decisions = linker.decide(samples)
+    else:
+        logged = valid_edits(read_table(spark, source, "capture_edits"))
+        changed = edited_versions(read_table(spark, source, "captures"), logged)
+        revised = linker.revise(samples, old_links, changed)
+        decisions = checkpoint_pass(revised.select(*_LINK_COLUMNS))
     is_checked = F.col("layout").isin([layout.name for layout in DETAILED_LAYOUTS])
     checked = apply_verdicts(decisions.where(is_checked), read_verdicts(spark, source), captures)
     links = decisions.where(~is_checked).unionByName(checked.drop("status"))

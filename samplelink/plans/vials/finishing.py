@@ -12,11 +12,18 @@ from samplelink.workspace import checkpoint, checkpoint_pass, output_folder
 
 
 def deduplicated_vials(
-    spark: SparkSession, source: Source, study: Study = STUDY, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    study: Study = STUDY,
+    output_dir: str | None = None,
+    decisions: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows of ``vials_deduplicated``, unpublished. A strict study reports to ``output_dir``."""
-    combined = checkpoint_pass(combined_vials(spark, source, study, output_dir))
-    return deduplicate(combined, study.conflict_on)
+    """The rows of ``vials_deduplicated``, unpublished. A strict study reports to ``output_dir``.
+
+    A caller that has linked the source's samples already can pass their ``decisions``.
+    """
+    combined = combined_vials(spark, source, study, output_dir, decisions=decisions)
+    return deduplicate(checkpoint_pass(combined), study.conflict_on)
 
 
 def usable_vials(spark: SparkSession, source: Source, study: Study = STUDY) -> DataFrame:

@@ -67,15 +67,20 @@ def combined_vials(
     study: Study,
     output_dir: str | None = None,
     input_dir: str | None = None,
+    decisions: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows of ``vials_combined``, unpublished. A strict study reports to ``output_dir``."""
+    """The rows of ``vials_combined``, unpublished. A strict study reports to ``output_dir``.
+
+    A caller that has linked the source's samples already can pass their ``decisions``.
+    """
     source = pinned(source, study.years)
     if input_dir:
         database = outputs.DATABASE.read(spark, input_dir)
     else:
         database = database_vials(spark, source, study)
     linker, samples = prepare_linking(spark, source, study.layouts)
-    decisions = linker.decide(samples)
+    if decisions is None:
+        decisions = linker.decide(samples)
     if study.strict:
         check_uniqueness(linker, decisions, output_folder(spark, output_dir), strict=True)
     return combine(database, lab_vials(linker, decisions, study))
