@@ -8,17 +8,19 @@ anywhere and run again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samplelink.functions.dates import in_years
 from samplelink.operators.changes import (
     EDIT_ORDER,
     apply_edits,
     deciding_edits,
     differences,
+    edited_versions,
     invalid_edits,
     upserted_captures,
     valid_edits,
 )
 from samplelink.operators.extraction import vials_in_comments
-from samplelink.operators.keys import lookup, prefilter
+from samplelink.operators.keys import lookup
 from samplelink.operators.linkage import DECISION_COLUMNS, Linker, on_days_of
 from samplelink.plans.links.deciding import prepare_linking
 from samplelink.schemas import CAPTURE_COLUMNS, SOURCE_TABLES, VIAL_COLUMNS
@@ -110,12 +112,16 @@ def links_incremental_refresh(
         retyped, vanished = samples.limit(0), None
 
     edits = valid_edits(read_table(spark, source, "capture_edits"))
-    originals = prefilter(linker.captures, edits, ["capture_id"])
-    versions = originals.selectExpr(*CAPTURE_COLUMNS).union(upserted_captures(edits))
-    touched = Linker(versions, linker.rules).search(samples).where("candidate_count > 0")
+    seasons = linker.captures.where(in_years("capture_date", linker.years))
+    versions = linker.over(edited_versions(seasons, edits))
+    reached = checkpoint(versions.within_reach(samples))
+    touched = versions.search(reached).where("candidate_count > 0")
     touched = checkpoint(touched.selectExpr(*samples.columns).unionByName(retyped).distinct())
-    nearby = checkpoint(on_days_of(apply_edits(linker.captures, deciding_edits(edits)), touched))
-    new = Linker(nearby, linker.rules).decide(touched).select(*stored_columns)
+    # The edits are applied last, since one may move a capture onto these days from anywhere.
+    nearby = checkpoint(on_days_of(seasons.select(*CAPTURE_COLUMNS), touched))
+    corrected = Linker(apply_edits(nearby, deciding_edits(edits)), linker.rules)
+    relinker = corrected.limited_to(corrected.with_keys(touched))
+    new = relinker.decide(touched, used_once=True).select(*stored_columns)
     changed = checkpoint(differences(lookup(table.read(), touched, key, "left_semi"), new, key))
 
     shown = ("capture_id", "subject_id", "match_rule")

@@ -1,15 +1,21 @@
 """Stored tables end up the same in whatever batches their changes arrive."""
 
 import random
+from datetime import date, datetime
 
 import pytest
 
 from samplelink import jobs
+from samplelink.operators.linkage import Linker
+from samplelink.schemas import SOURCE_TABLES
 from samplelink.sources.keyed_table import KeyedTable
 from samplelink.statements import statement
 from tests.comparing import assert_matches_statement, assert_same_rows, run_sql
 from tests.tables import write_tables
 
+DAY = date(2010, 6, 1)
+EDITED = dict(edited_at=datetime(2020, 1, 1))
+
 
 def shuffled_batches(rows, count=3):
     rows = random.Random(2).sample(rows, len(rows))
@@ -62,6 +68,49 @@ def test_refreshed_table_equals_a_rebuild(
     assert_same_rows(table.read().drop("sample_digest"), run_sql(statement(rebuilt), afresh))
 
 
+def capture(capture_id, day=DAY, **more):
+    return dict(capture_id=capture_id, subject_id=capture_id, capture_date=day, **more)
+
+
+def test_samples_that_share_no_key_with_an_edit_are_not_searched(spark, monkeypatch, tmp_path):
+    searched, search = [], Linker.search
+
+    def counted(linker, samples, **options):
+        searched.append(samples.select("sample_id").distinct().count())
+        return search(linker, samples, **options)
+
+    monkeypatch.setattr(Linker, "search", counted)
+    tables = dict.fromkeys(SOURCE_TABLES, []) | dict(
+        captures=[capture(n, grid=str(n)) for n in range(50)],
+        capture_edits=[EDITED | dict(edit_id=1, edit_kind="delete", capture_id=7)],
+        sheet_2010=[
+            dict(sample_id=n, sample_date=DAY, grid=str(n), vial_id="V") for n in range(50)
+        ],
+    )
+    changes = jobs.links_incremental_refresh(spark, write_tables(tmp_path, **tables))
+    assert_same_rows(changes.select("sample_id", "new_match_rule"), [(7, "unmatched")])
+    assert max(searched) == 1
+
+
+def test_links_follow_captures_that_move_between_seasons(spark, tmp_path):
+    upsert = EDITED | dict(edit_kind="upsert")
+    samples = [dict(sample_id=1, grid="A"), *[dict(sample_id=2, grid="B")] * 2, dict(sample_id=3)]
+    tables = dict.fromkeys(SOURCE_TABLES, []) | dict(
+        captures=[capture(1, grid="A"), capture(2, None), capture(3), capture(4), capture(4)],
+        capture_edits=[
+            upsert | capture(1, date(2015, 6, 1), grid="A", edit_id=1),
+            upsert | capture(2, grid="B", edit_id=2),
+            EDITED | dict(edit_id=3, edit_kind="delete", capture_id=3),
+        ],
+        sheet_2010=[sample | dict(sample_date=DAY, vial_id="V") for sample in samples],
+    )
+    changes = jobs.links_incremental_refresh(spark, write_tables(tmp_path, **tables))
+    assert_same_rows(
+        changes.select("sample_id", "old_capture_id", "new_capture_id", "new_match_rule"),
+        [(1, 1, None, "unmatched"), (2, None, 2, "unique"), (3, 3, 4, "fallback")],
+    )
+
+
 def test_stored_links_follow_added_retyped_and_removed_samples(
     spark, odd_rows, odd_source, tmp_path
 ):
