@@ -44,16 +44,24 @@ def edited_versions(captures: DataFrame, edits: DataFrame) -> DataFrame:
     return originals.selectExpr(*CAPTURE_COLUMNS).union(upserted_captures(edits))
 
 
+def set_apart(captures: DataFrame, named: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``captures`` into those whose id is in ``named``, with a few strays, and the others.
+
+    Nothing but the ids is shuffled. The first part is stored, so that all steps that look for these
+    captures share one scan. The second is as cheap to read as ``captures``.
+    """
+    captures = captures.select(*CAPTURE_COLUMNS)
+    may_be_named = may_occur(captures, named, ["capture_id"], named.count())
+    return checkpoint_pass(captures.where(may_be_named)), captures.where(~may_be_named)
+
+
 def apply_edits(captures: DataFrame, deciding: DataFrame) -> DataFrame:
-    """The captures as they are after the ``deciding`` edits, as cheap to read as they were before.
+    """The captures as they are after the ``deciding`` edits.
 
-    Only the edits and the captures that they may concern are shuffled and stored.
+    All ``captures`` are shuffled, so ``set_apart`` those that the edits may concern first.
     """
-    captures, deciding = captures.select(*CAPTURE_COLUMNS), checkpoint_pass(deciding)
-    may_be_edited = may_occur(captures, deciding, ["capture_id"], deciding.count())
-    spared = captures.where(may_be_edited).join(deciding, "capture_id", "left_anti")
-    untouched = captures.where(~may_be_edited).union(checkpoint_pass(spared))
-    return untouched.union(upserted_captures(deciding))
+    spared = captures.join(deciding, "capture_id", "left_anti").select(*CAPTURE_COLUMNS)
+    return spared.union(upserted_captures(deciding))
 
 
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from samplelink.operators.changes import (
     count_changes,
     deciding_edits,
     edited_versions,
+    set_apart,
     valid_edits,
 )
 from samplelink.operators.cleaning import fill_times, split_id_lists
@@ -87,8 +88,13 @@ def _corrected_vials(
     spark: SparkSession, source: Source, study: Study, old_links: DataFrame | None
 ) -> DataFrame:
     """What stages 1 and 2 give over the corrected captures and the checked links."""
-    edits = deciding_edits(read_table(spark, source, "capture_edits"))
-    captures = apply_edits(read_table(spark, source, "captures"), edits)
+    edits = valid_edits(read_table(spark, source, "capture_edits"))
+    verdicts = checkpoint_pass(read_verdicts(spark, source))
+    # Edits and approvals name their captures by id, so one scan finds all that either needs.
+    named = edits.select("capture_id").union(verdicts.where("verdict").select("capture_id"))
+    originals, others = set_apart(read_table(spark, source, "captures"), named)
+    corrected = checkpoint_pass(apply_edits(originals, deciding_edits(edits)))
+    captures = others.union(corrected)
     noted = vials_in_comments(captures, study.comment_periods)
     database = noted.union(vials_2012(spark, source, years=study.column_years))
 
@@ -97,12 +103,15 @@ def _corrected_vials(
     if old_links is None:
         decisions = linker.decide(samples)
     else:
-        logged = valid_edits(read_table(spark, source, "capture_edits"))
-        changed = edited_versions(read_table(spark, source, "captures"), logged)
-        revised = linker.revise(samples, old_links, changed)
+        revised = linker.revise(samples, old_links, edited_versions(originals, edits))
         decisions = checkpoint_pass(revised.select(*_LINK_COLUMNS))
-    is_checked = F.col("layout").isin([layout.name for layout in DETAILED_LAYOUTS])
-    checked = apply_verdicts(decisions.where(is_checked), read_verdicts(spark, source), captures)
-    links = decisions.where(~is_checked).unionByName(checked.drop("status"))
-    external = split_id_lists(linked_vials(linker, links, study.layouts), study.placeholder)
-    return combine(database, external)
+    checked_names = [layout.name for layout in DETAILED_LAYOUTS]
+    is_checked = F.col("layout").isin(checked_names)
+    checked = apply_verdicts(decisions.where(is_checked), verdicts, corrected)
+    # A layout that borrows comments reads its links twice, so each part gets only its own layouts.
+    detailed = [layout for layout in study.layouts if layout.name in checked_names]
+    early = [layout for layout in study.layouts if layout.name not in checked_names]
+    vials = linked_vials(linker, decisions.where(~is_checked), early).union(
+        linked_vials(linker, checked, detailed)
+    )
+    return combine(database, split_id_lists(vials, study.placeholder))
