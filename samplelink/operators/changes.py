links_incremental_refresh: stop storing tables that are read only once

Symptom: A refresh wrote several intermediate tables only to read them straight back, and looked for the edited captures twice.
Evidence: On 20,000 captures it ran 104 stages and 82 scans; the tie-break results, nearby captures, deciding edits and spared captures each had a stored step of their own.
Fix: The edited captures are set apart once and serve both for finding the affected samples and for applying the edits; nearby captures and tie-breaks flow into the step that uses them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1635 -> 1452 s, shuffle 5.51 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.62 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 370 -> 226 MB; at 6 GB of input CPU 5213 -> 4317 s, shuffle 34.28 -> 18.32 GB, spill 0.00 -> 0.00 GB, read 20.62 -> 15.77 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 336 -> 579 MB; with hot keys, at 1 GB of input CPU 1502 -> 1294 s, shuffle 5.55 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.61 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 370 -> 253 MB.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplelink.operators.keys import first_per_key, may_occur, newest_first, prefilter
+from samplelink.operators.keys import first_per_key, may_occur, newest_first
 from samplelink.schemas import CAPTURE_COLUMNS
 from samplelink.workspace import checkpoint_pass
 
@@ -38,9 +38,8 @@ def upserted_captures(edits: DataFrame) -> DataFrame:
     return edits.where("edit_kind = 'upsert'").select(*CAPTURE_COLUMNS)
 
 
-def edited_versions(captures: DataFrame, edits: DataFrame) -> DataFrame:
-    """Every row that the captures of ``edits`` have had, the originals too, and a few strays."""
-    originals = prefilter(captures, edits, ["capture_id"])
+def edited_versions(originals: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every row that the edited captures have had: their ``originals`` and those of ``edits``."""
     return originals.selectExpr(*CAPTURE_COLUMNS).union(upserted_captures(edits))
 
 

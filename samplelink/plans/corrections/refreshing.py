@@ -16,6 +16,7 @@ from samplelink.operators.changes import (
     differences,
     edited_versions,
     invalid_edits,
+    set_apart,
     upserted_captures,
     valid_edits,
 )
@@ -108,18 +109,19 @@ def links_incremental_refresh(
         retyped = samples.join(table.read(), [*key, "sample_digest"], "left_anti")
         vanished = table.read().join(samples, key, "left_anti")
     else:
-        table.merge(linker.decide(samples).select(*stored_columns))
+        table.merge(linker.decide(samples, used_once=True).select(*stored_columns))
         retyped, vanished = samples.limit(0), None
 
     edits = valid_edits(read_table(spark, source, "capture_edits"))
     seasons = linker.captures.where(in_years("capture_date", linker.years))
-    versions = linker.over(edited_versions(seasons, edits))
+    originals, others = set_apart(seasons, edits)
+    versions = linker.over(edited_versions(originals, edits))
     reached = checkpoint(versions.within_reach(samples))
     touched = versions.search(reached).where("candidate_count > 0")
     touched = checkpoint(touched.selectExpr(*samples.columns).unionByName(retyped).distinct())
     # The edits are applied last, since one may move a capture onto these days from anywhere.
-    nearby = checkpoint(on_days_of(seasons.select(*CAPTURE_COLUMNS), touched))
-    corrected = Linker(apply_edits(nearby, deciding_edits(edits)), linker.rules)
+    nearby = on_days_of(others, touched)
+    corrected = Linker(nearby.union(apply_edits(originals, deciding_edits(edits))), linker.rules)
     relinker = corrected.limited_to(corrected.with_keys(touched))
     new = relinker.decide(touched, used_once=True).select(*stored_columns)
     changed = checkpoint(differences(lookup(table.read(), touched, key, "left_semi"), new, key))

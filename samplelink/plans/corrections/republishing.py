@@ -16,6 +16,7 @@ from samplelink.operators.changes import (
 from samplelink.operators.cleaning import fill_times, split_id_lists
 from samplelink.operators.deduplication import deduplicate
 from samplelink.operators.extraction import vials_in_comments
+from samplelink.operators.keys import prefilter
 from samplelink.operators.linkage import Linker
 from samplelink.plans.links.deciding import prepare_linking
 from samplelink.plans.links.verdicts import apply_verdicts, read_verdicts
@@ -103,7 +104,8 @@ def _corrected_vials(
     if old_links is None:
         decisions = linker.decide(samples)
     else:
-        revised = linker.revise(samples, old_links, edited_versions(originals, edits))
+        changed = edited_versions(prefilter(originals, edits, ["capture_id"]), edits)
+        revised = linker.revise(samples, old_links, changed)
         decisions = checkpoint_pass(revised.select(*_LINK_COLUMNS))
     checked_names = [layout.name for layout in DETAILED_LAYOUTS]
     is_checked = F.col("layout").isin(checked_names)

@@ -11,6 +11,7 @@ from samplelink.schemas import SOURCE_TABLES
 from samplelink.sources.keyed_table import KeyedTable
 from samplelink.statements import statement
 from tests.comparing import assert_matches_statement, assert_same_rows, run_sql
+from tests.scans import record_scans
 from tests.tables import write_tables
 
 DAY = date(2010, 6, 1)
@@ -111,6 +112,23 @@ def test_links_follow_captures_that_move_between_seasons(spark, tmp_path):
     )
 
 
+def test_relinking_stores_no_table_that_one_step_alone_reads(spark, monkeypatch, tmp_path):
+    tables = dict.fromkeys(SOURCE_TABLES, []) | dict(
+        captures=[capture(1), capture(1), capture(2), capture(None, grid="A")],
+        capture_edits=[
+            EDITED | dict(edit_id=1, edit_kind="delete", capture_id=1),
+            EDITED | dict(edit_id=2, edit_kind="delete", capture_id=None),
+        ],
+        sheet_2010=[dict(sample_id=1, sample_date=DAY, vial_id="V")],
+    )
+    source = write_tables(tmp_path, **tables)
+    writes = record_scans(monkeypatch)
+    changes = jobs.links_incremental_refresh(spark, source)
+    shown = changes.select("old_capture_id", "old_match_rule", "new_capture_id", "new_match_rule")
+    assert_same_rows(shown, [(1, "fallback", 2, "unique")])
+    assert len(writes) <= 10
+
+
 def test_stored_links_follow_added_retyped_and_removed_samples(
     spark, odd_rows, odd_source, tmp_path
 ):
