@@ -24,7 +24,7 @@ from samplelink.study import (
     Layout,
     Study,
 )
-from samplelink.workspace import checkpoint, output_folder, side_by_side
+from samplelink.workspace import checkpoint, checkpoint_pass, output_folder, side_by_side
 
 
 def linked_vials(
@@ -163,16 +163,19 @@ def vials_external(
     """Stage 2: link all layouts, and publish their vials and the reports on doubtful samples.
 
     The samples are linked once, and the vials and all reports are drawn from those same links.
+    The vials are stored, so a caller that goes on with them reads no links or captures again.
     """
     folder = output_folder(spark, output_dir)
     linker, samples = prepare_linking(spark, source, study.layouts)
     decisions = linker.decide(samples)
-    vials = lab_vials(linker, decisions, study)
-    check_uniqueness(linker, decisions, folder, study.strict)
+    # Both reports list the candidates of undecided samples, so one scan finds them for both.
+    undecided = linker.limited_to(decisions.where("match_rule IN ('violation', 'fallback')"))
+    check_uniqueness(undecided, decisions, folder, study.strict)
+    vials = checkpoint_pass(lab_vials(linker, decisions, study))
     side_by_side(
         spark,
         lambda: outputs.UNMATCHED.write(unmatched(decisions), folder),
-        lambda: outputs.AMBIGUOUS.write(ambiguous(linker, decisions), folder),
+        lambda: outputs.AMBIGUOUS.write(ambiguous(undecided, decisions), folder),
         lambda: outputs.EXTERNAL.write(vials, folder),
     )
     return vials

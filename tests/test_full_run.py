@@ -10,6 +10,7 @@ from samplelink.plans.vials import outputs
 from samplelink.sources.csv_tables import CsvOutput, UnfinishedOutputError
 from samplelink.study import STUDY
 from tests.comparing import assert_matches_statement
+from tests.scans import record_scans, scans_of
 from tests.tables import write_tables
 
 
@@ -59,6 +60,17 @@ def test_restart_goes_on_after_the_last_finished_stage(spark, odd_source, tmp_pa
     assert_matches_statement(summary, "vials_full_run", odd_source)
 
 
+def test_outputs_of_linking_share_their_scans_of_the_captures(
+    spark, odd_rows, monkeypatch, tmp_path
+):
+    source = write_tables(tmp_path / "source", **odd_rows)
+    scans = record_scans(monkeypatch)
+    summary = jobs.vials_full_run(spark, source, tmp_path)
+    assert_matches_statement(summary, "vials_full_run", source)
+    # Two for the comments, three to decide, one for both reports and one for borrowed comments.
+    assert scans_of("captures", scans) == 7
+
+
 def test_restart_notices_that_the_source_changed(spark, odd_rows, tmp_path, writes):
     source = write_tables(tmp_path / "source", **dict.fromkeys(odd_rows, []))
     writes.stop_after = ["report_unmatched"]
